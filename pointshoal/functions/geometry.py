@@ -76,5 +76,10 @@ def slot_sql(value: str, side: str) -> str:
 
 
 def cell_number(name: str, size: float) -> Column:
-    """The number of the cell that holds a coordinate; cells start at 0 and include their lower edge."""
-    return F.expr(f"floor({quoted(name)} / {double_sql(size)})")
+    """The number ``n`` of the cell that holds a coordinate: ``n * size <= value < (n + 1) * size``."""
+    value, side = quoted(name), double_sql(size)
+    number = f"floor({value} / {side})"
+    if math.frexp(size)[0] == 0.5:
+        return F.expr(number)
+    # Unless the size is a power of two, the quotient and the edges can round in different directions.
+    return F.expr(f"{number} - int({number} * {side} > {value}) + int(({number} + 1D) * {side} <= {value})")

@@ -11,6 +11,7 @@ from pointshoal.functions.geometry import XY, require_positive
 from pointshoal.operators.dbscan import dbscan
 from pointshoal.operators.meters import complete_readings
 from pointshoal.operators.projection import project_2d
+from pointshoal.operators.relational import small_frame
 from pointshoal.operators.tuning import suggest_eps
 from pointshoal.sources import filesystem
 from pointshoal.sources.outputs import write_labels, write_table
@@ -45,7 +46,7 @@ def cluster_readings(readings: DataFrame, output: str, eps: float | None = None,
     if eps is None:
         knee = _once(spark, f"{output}/tuned_eps", lambda: suggest_eps(points)).first()
         if knee is None:
-            return spark.createDataFrame([], _LABELS)
+            return small_frame(spark, _LABELS)
         eps = knee["eps"]
 
     def cluster() -> DataFrame:

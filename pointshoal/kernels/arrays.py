@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,13 @@ def coordinates(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     return np.array([table[name].to_numpy() for name in names], dtype=np.float64)
 
 
+def with_columns(table: pa.Table, kept: Sequence[str], added: Mapping[str, pa.Array | np.ndarray]) -> pa.Table:
+    """A task's result. Spark sends instants in the session's time zone but takes them back only in UTC."""
+    columns = {name: table[name] for name in kept}
+    instants = (name for name, column in columns.items() if getattr(column.type, "tz", None))
+    return pa.table(columns | {name: table[name].cast(pa.timestamp("us", "UTC")) for name in instants} | added)
+
+
 def group_codes(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     """A number from 0 for each distinct combination of the named columns; null is a value of its own."""
     codes = np.zeros(table.num_rows, dtype=np.int64)
@@ -32,6 +39,13 @@ def list_column(owner: np.ndarray, values: pa.Array, n_rows: int) -> pa.ListArra
     return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(n_rows + 1)).astype(np.int32), values)
 
 
+def from_block_origin(block: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values less the lowest of their block: small numbers, however far out the block lies."""
+    origin = np.full(block.max() + 1, np.inf)
+    np.minimum.at(origin, block, values)
+    return values - origin[block]
+
+
 def runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of each run of equal keys."""
     is_first = np.ones(len(sorted_keys), dtype=bool)

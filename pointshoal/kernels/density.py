@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 
-from pointshoal.kernels.arrays import expand, expand_in_chunks, runs
+from pointshoal.kernels.arrays import expand, expand_in_chunks, from_block_origin, runs
 from pointshoal.kernels.graph import component_roots
 from pointshoal.kernels.kdtree import BlockSearch
 from pointshoal.kernels.metrics import GROUP_SPACING, euclidean, within_window
@@ -24,9 +24,7 @@ class _Cells:
         key, shifts = block, [0]
         for axis, values in enumerate(points):
             side, reach = (spatial_side, 2) if axis < n_spatial else (window, 1)
-            origin = np.full(block.max() + 1, np.inf)
-            np.minimum.at(origin, block, values)
-            number = ((values - origin[block]) / side).astype(np.int64)
+            number = (from_block_origin(block, values) / side).astype(np.int64)
             extent = int(number.max()) + 2 * reach + 1
             key = key * extent + number
             steps = range(-reach, reach + 1) if axis < len(points) - 1 else [0]

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import BOX, XY, double_sql, is_finite, require_positive, slot_sql
+from pointshoal.functions.geometry import BOX, XY, cell_number, double_sql, is_finite, require_positive, slot_sql
 from pointshoal.operators.relational import union_all
 from pointshoal.staging import stage_counted, stage_observed
 
@@ -173,11 +173,11 @@ def count_points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
 def whole_cell_totals(cells: DataFrame, boxes: DataFrame, size: float, by: Sequence[str] = ()) -> DataFrame:
     """``box_totals`` over those cells of a histogram that lie wholly inside each box."""
     require_positive("size", size)
-    side = double_sql(size)
-    ranges = boxes.filter(is_finite(*BOX)).selectExpr(
+    mirrored = boxes.filter(is_finite(*BOX)).withColumns({f"{axis}min": -F.col(f"{axis}min") for axis in XY})
+    ranges = mirrored.select(
         "box_id",
-        *(f"double(ceil({axis}min / {side})) AS {axis}min" for axis in XY),
-        *(f"double(floor({axis}max / {side})) - 1 AS {axis}max" for axis in XY),
+        *((0.0 - cell_number(f"{axis}min", size)).alias(f"{axis}min") for axis in XY),
+        *((cell_number(f"{axis}max", size) - 1.0).alias(f"{axis}max") for axis in XY),
     )
     return box_totals(cells.withColumns({axis: F.col(f"c{axis}").cast("double") for axis in XY}), ranges, by)
 

@@ -19,12 +19,12 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from pointshoal.functions.geometry import ROUNDING_MARGIN, double_sql, quoted, slot_sql
-from pointshoal.kernels.arrays import coordinates, group_codes, list_column
+from pointshoal.kernels.arrays import coordinates, group_codes, list_column, with_columns
 from pointshoal.kernels.density import label_blocks
 from pointshoal.operators.clustering.crowding import thin_hot_blocks
 from pointshoal.operators.clustering.rule import TIME_AXIS, DensityRule
@@ -60,6 +60,13 @@ def copy_to_blocks(points: DataFrame, rule: DensityRule) -> DataFrame:
     return copies.withColumns({"_home": F.expr(" AND ".join(at_home)), "_shared": F.expr(" OR ".join(shared))})
 
 
+def group_blocks(copies: DataFrame, rule: DensityRule, expected_rows: float) -> GroupedData:
+    """Bundle whole blocks into groups of about ``TASK_ROWS`` rows."""
+    spread = min(copies.sparkSession.sparkContext.defaultParallelism, expected_rows / MIN_TASK_ROWS)
+    n_tasks = math.ceil(max(expected_rows / TASK_ROWS, spread, 1))
+    return group_into_tasks(copies, F.pmod(F.xxhash64(*rule.groups, *rule.blocks), F.lit(n_tasks)), n_tasks)
+
+
 def cluster_blocks(copies: DataFrame, rule: DensityRule) -> DataFrame:
     """Label the copies. What a block gives depends on its own rows only, so blocks can be redone one by one."""
     fraction = min(_SAMPLE_ROWS_PER_HOT_BLOCK / HOT_BLOCK_ROWS, 1.0)
@@ -86,15 +93,13 @@ def _run_kernel(copies: DataFrame, rule: DensityRule, expected_rows: float) -> D
             "_fragment": ids,
             "_rivals": pc.if_else(n_fragments > 1, list_column(member, pa.array(fragments), len(ids)), None),
         }
-        return pa.table({name: rows[name] for name in kept} | added)
+        return with_columns(rows, kept, added)
 
     valid = f"{rule.radius_sql} > 0 AND {rule.radius_sql} < double('inf') AND {rule.need_sql} >= 1"
     parameters = {
         "_limit": F.expr(f"if({valid}, {rule.limit_sql}, raise_error('eps must be positive and min_points at least 1'))"),
         "_need": F.expr(f"if(_home IS NULL, 1, {rule.need_sql})"),
     }
-    spread = min(copies.sparkSession.sparkContext.defaultParallelism, expected_rows / MIN_TASK_ROWS)
-    n_tasks = math.ceil(max(expected_rows / TASK_ROWS, spread, 1))
     schema = StructType(list(copies.schema)).add("flag", "string").add("_fragment", "long")
-    grouped = group_into_tasks(copies.withColumns(parameters), F.pmod(F.xxhash64(*keys), F.lit(n_tasks)), n_tasks)
-    return grouped.applyInArrow(label, schema.add("_rivals", ArrayType(LongType())))
+    tasks = group_blocks(copies.withColumns(parameters), rule, expected_rows)
+    return tasks.applyInArrow(label, schema.add("_rivals", ArrayType(LongType())))

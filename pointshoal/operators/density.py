@@ -5,20 +5,25 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY, double_sql, is_finite, require_positive, slot_sql
+from pointshoal.kernels.arrays import coordinates, group_codes
+from pointshoal.kernels.lattice import disc_sums
+from pointshoal.operators.clustering.blocks import copy_to_blocks, group_blocks
+from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.dbscan import dbscan
 from pointshoal.operators.grid import distinct_points
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.radius import radius_digest
 from pointshoal.operators.ranking import with_ordered_ids
-from pointshoal.operators.relational import for_each
-from pointshoal.staging import stage
+from pointshoal.operators.relational import for_each, small_frame
+from pointshoal.staging import stage, stage_counted
 
 # Positions whose neighbours are counted for each radius of ``estimate_neighbour_pairs``.
-_PAIR_SAMPLE_ROWS = 4_000
+_PAIR_SAMPLE_ROWS = 10_000
 
 
 def neighbour_counts(points: DataFrame, eps: float, *, id_col: str = "point_id") -> DataFrame:
@@ -41,20 +46,34 @@ def classify_points(points: DataFrame, eps: float, min_points: int = 4, *, id_co
     return labelled.fillna({"n_neighbours": 0, "flag": "noise"}).select(*points.columns, "n_neighbours", "flag")
 
 
-def _snapped(distance_error: float, names: Sequence[str] = XY) -> dict[str, Column]:
-    """``x, y`` moved to a lattice so fine that no distance changes by more than ``distance_error``."""
+def _lattice_step(distance_error: float) -> float:
+    """The step of a lattice so fine that moving points onto it changes no distance by more than the error."""
     require_positive("the allowed error", distance_error)
-    step = double_sql(2.0 ** math.floor(math.log2(distance_error / 1.42)))
-    return {name: F.expr(f"{slot_sql(axis, step)} * {step}") for name, axis in zip(names, XY)}
+    return 2.0 ** math.floor(math.log2(distance_error / 1.42))
+
+
+def _snapped(step: float, names: Sequence[str] = XY) -> dict[str, Column]:
+    return {name: F.expr(slot_sql(axis, double_sql(step))) * step for name, axis in zip(names, XY)}
 
 
 def approx_local_density(points: DataFrame, radius: float, slack: float = 0.1, *, id_col: str = "point_id") -> DataFrame:
     """Id and ``n_neighbours`` of each finite point, between the exact counts for ``radius * (1 -+ slack)``.
 
-    Points are pooled on a lattice, so the work per position is bounded however dense the data is.
+    Points are pooled on a lattice, so the work per site is bounded however dense the data is.
     """
-    pooled = points.filter(is_finite(*XY)).select(id_col, *XY).withColumns(_snapped(radius * slack))
-    counts = stage(neighbour_counts(pooled, radius, id_col=id_col).drop(id_col))
+    step = _lattice_step(radius * slack)
+    pooled = points.filter(is_finite(*XY)).select(id_col, *XY).withColumns(_snapped(step))
+    sites, n_sites = stage_counted(pooled.groupBy(*XY).count())
+    # Blocks overlap by two radii of their rule.
+    rule = DensityRule(radius / 2)
+    keys = rule.blocks
+
+    def count_around(rows: pa.Table) -> pa.Table:
+        sums = disc_sums(group_codes(rows, keys), coordinates(rows, XY) / step, rows["count"].to_numpy(), radius / step)
+        return rows.select(XY).append_column("n_neighbours", pa.array(sums)).filter(rows["_home"])
+
+    tasks = group_blocks(copy_to_blocks(sites, rule), rule, n_sites)
+    counts = stage(tasks.applyInArrow(count_around, "x double, y double, n_neighbours long"))
     return pooled.join(counts, list(XY)).select(id_col, "n_neighbours")
 
 
@@ -64,39 +83,38 @@ def approx_dbscan(points: DataFrame, eps: float, min_points: int = 4, slack: flo
     Points are moved to a lattice, which bounds the distinct positions that any search in a dense area meets.
     """
     error, lattice = eps * slack / 2, ("_lattice_x", "_lattice_y")
-    moved = points.withColumns(_snapped(error, lattice))
+    moved = points.withColumns(_snapped(_lattice_step(error), lattice))
     return dbscan(moved, eps + error, min_points, coords=lattice, **options).drop(*lattice)
 
 
+def _lot(*columns: str) -> Column:
+    """A repeatable number that is uniform between 0 and 1."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def estimate_neighbour_pairs(points: DataFrame, radii: Sequence[float]) -> DataFrame:
     """Per ``eps``: an estimate ``n_pairs`` of the ordered neighbour pairs, and ``n_cells`` of side ``2 * eps``.
 
-    Neighbours are counted for a sample of positions. Dense spots make most of the pairs, so a position is drawn
-    in proportion to the points in its cell, which keeps the error to a few percent at any skew.
+    Neighbours are counted for a sample of positions. Dense spots make most of the pairs, so a position's chance
+    grows with the points in its cell, which keeps the error to a few percent at any skew.
     """
-    radii = [float(eps) for eps in radii]
-    require_positive("eps", min(radii))
+    radii = sorted(set(map(float, radii)))
+    require_positive("eps", radii[0])
     positions = stage(points.filter(is_finite(*XY)).groupBy(*XY).agg(F.count("*").alias("n_points")))
     cell = ["eps", "cx", "cy"]
     placed = for_each(positions, "eps", radii).withColumns({f"c{a}": F.expr(f"floor({a} / (2 * eps))") for a in XY})
-    uniform = "(shiftrightunsigned(xxhash64({}), 12) + 0.5D) / power(2, 52)"
-    # The winner of this race is a position of the cell, drawn in proportion to its points.
-    race = F.expr(f"-ln({uniform.format('x, y')}) / n_points")
-    cells = placed.groupBy(*cell).agg(
-        F.sum("n_points").cast("double").alias("mass"), *(F.min_by(axis, race).alias(axis) for axis in XY)
-    )
-    cells = stage(cells)
+    cells = stage(placed.groupBy(*cell).agg(F.sum("n_points").cast("double").alias("mass")))
     totals = cells.groupBy("eps").agg(F.count("*").alias("n_cells"), F.expr("sum(mass * mass)").alias("scale"))
 
-    chance = F.expr(f"least({_PAIR_SAMPLE_ROWS} * mass * mass / scale, 1D)")
-    drawn = cells.join(F.broadcast(totals), "eps").withColumn("chance", chance)
-    drawn = stage(drawn.filter(f"{uniform.format('eps, cx, cy')} < chance"))
+    # Cells are drawn first. Their chances add up to no more than the sample size, so they can be broadcast.
+    cell_chance, chance = (F.expr(f"least({_PAIR_SAMPLE_ROWS} * mass * {n} / scale, 1D)") for n in ("mass", "n_points"))
+    drawn_cells = cells.join(F.broadcast(totals), "eps").filter(_lot(*cell) < cell_chance)
+    drawn = stage(placed.join(F.broadcast(drawn_cells), cell).filter(_lot(*XY) * cell_chance < chance))
     counted = PointIndex(positions, XY, weight="n_points").weight_within(drawn, F.expr("eps * eps"), "n_near")
-    nothing = for_each(points.sparkSession.range(1), "eps", radii).select("eps")
     return (
-        counted.unionByName(nothing, allowMissingColumns=True)
+        counted.unionByName(small_frame(points.sparkSession, "eps double", zip(radii)), allowMissingColumns=True)
         .groupBy("eps")
-        .agg(F.expr("ceil(sum(mass * n_near / chance))").alias("n_pairs"), F.max("n_cells").alias("n_cells"))
+        .agg(F.ceil(F.sum(F.col("n_points") / chance * F.col("n_near"))).alias("n_pairs"), F.max("n_cells").alias("n_cells"))
         .fillna(0)
     )
 

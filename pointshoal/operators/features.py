@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,24 +41,27 @@ def profile_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def feature_covariance(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``feature_a, feature_b, n_rows, mean_a, covariance`` over the complete rows of a table or stream."""
-    index = range(len(features))
-    moments = rows.filter(is_finite(*features)).agg(
-        F.count("*").alias("n_rows"),
-        *(F.avg(features[i]).alias(f"mean{i}") for i in index),
-        *((F.min(features[i]) < F.max(features[i])).cast("int").alias(f"varies{i}") for i in index),
-        *(
-            F.covar_samp(features[i], features[j]).alias(f"covariance{i}_{j}")
-            for i, j in itertools.combinations_with_replacement(index, 2)
-        ),
-    )
-    # A constant feature gets an exact 0 in place of rounding residue.
-    entries = ", ".join(
-        f"named_struct('a', {i}, 'b', {j}, 'mean_a', mean{i}, "
-        f"'covariance', covariance{min(i, j)}_{max(i, j)} * varies{i} * varies{j})"
-        for i, j in itertools.product(index, index)
+    """``feature_a, feature_b, n_rows, mean_a, covariance`` over the complete rows of a table or stream.
+
+    The matrix is aggregated row by row: all its entries in one aggregate would be too wide for code generation.
+    """
+    complete = rows.filter(is_finite(*features)).select(*features)
+    if not rows.isStreaming:
+        # A row of nulls counts for nothing, but gives an empty table its matrix too.
+        complete = complete.unionByName(rows.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
+    values = complete.select("*", F.posexplode(F.array(*features)).alias("_a", "_value"))
+    matrix = values.groupBy("_a").agg(
+        F.count("_value").alias("n_rows"),
+        F.avg("_value").alias("mean_a"),
+        (F.min("_value") < F.max("_value")).cast("int").alias("_varies"),
+        F.array(*(F.covar_samp("_value", name) for name in features)).alias("_entries"),
     )
     names = F.lit(list(features))
-    return moments.selectExpr("n_rows", f"inline(array({entries}))").select(
-        names[F.col("a")].alias("feature_a"), names[F.col("b")].alias("feature_b"), "n_rows", "mean_a", "covariance"
+    return matrix.select("*", F.posexplode("_entries").alias("_b", "_entry")).select(
+        names[F.col("_a")].alias("feature_a"),
+        names[F.col("_b")].alias("feature_b"),
+        "n_rows",
+        "mean_a",
+        # A constant feature gets an exact 0 in place of rounding residue.
+        (F.col("_entry") * F.col("_varies")).alias("covariance"),
     )

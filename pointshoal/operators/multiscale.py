@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import XY, is_finite
 from pointshoal.operators.dbscan import dbscan
 from pointshoal.operators.ranking import number_rows
-from pointshoal.operators.relational import for_each, union_all
+from pointshoal.operators.relational import for_each, small_frame, union_all
 from pointshoal.operators.tuning import core_radii
 from pointshoal.staging import stage, stage_observed
 
@@ -39,7 +39,7 @@ def parameter_sweep(
     """``label_counts`` for every combination of ``eps`` and ``min_points``."""
     counts = sorted(set(min_points))
     labels = cluster_at_radii(for_each(points.select(id_col, *XY), "min_points", counts), radii, "min_points", id_col=id_col)
-    grid = points.sparkSession.createDataFrame(itertools.product(map(float, radii), counts), "eps double, min_points int")
+    grid = small_frame(points.sparkSession, "eps double, min_points int", itertools.product(radii, counts))
     return label_counts(labels.unionByName(grid, allowMissingColumns=True), ["eps", "min_points"])
 
 

@@ -84,7 +84,8 @@ def nearest_positions(
     away as the nearest.
     """
     positions = stage(distinct_points(points, coords, id_col=id_col, by=by))
-    found = PointIndex(positions, coords, payload=[id_col], by=by).nearest(positions, 2, slack=slack)
+    index = PointIndex(positions, coords, payload=[id_col], by=by)
+    found = index.nearest(index.points, 2, slack=slack)
     first, second = F.get("neighbours", 0), F.get("neighbours", 1)
     other = F.when(first[id_col] == F.col(id_col), second).otherwise(first)
     return found.select(

@@ -14,11 +14,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from pointshoal.kernels.arrays import coordinates, list_column
+from pointshoal.kernels.arrays import coordinates, list_column, with_columns
 from pointshoal.kernels.kdtree import BlockSearch, KdTree, build_tree
 from pointshoal.kernels.metrics import GROUP_SPACING, UNLIMITED, Metric, euclidean
 from pointshoal.operators.relational import group_into_tasks, join_groups
@@ -33,6 +33,8 @@ MAX_BLOCKS = 1 << 20
 MAX_SAMPLE_ROWS = 1 << 22
 _SAMPLE_ROWS_PER_BLOCK = 128
 
+BLOCK = "_block"
+
 
 def _stacked(pairs: Iterable[tuple[np.ndarray, ...]]) -> np.ndarray:
     return np.hstack([np.empty((2, 0), dtype=np.int64), *(np.array(pair[:2]) for pair in pairs)])
@@ -76,16 +78,19 @@ class _Nearest:
         return answer, _stacked(tree.search(asked, bound, self.metric, self.slack))
 
 
+@dataclass(frozen=True)
 class _Weight:
     """The weight within a radius, as a question that blocks answer in part."""
 
+    payload: list[str]
     answer_type = LongType()
     gather = "sum(_answer)"
     is_news = "_answer > 0"
     combine = "_answer + _more"
 
     def in_block(self, asked: np.ndarray, bound: np.ndarray, block: pa.Table, axes: list[str]) -> np.ndarray:
-        return BlockSearch(coordinates(block, axes), weights=block["_weight"].to_numpy()).weight_within(asked, bound)
+        search = BlockSearch(coordinates(block, axes), weights=block[self.payload[0]].to_numpy())
+        return search.weight_within(asked, bound)
 
     def beyond(self, asked: np.ndarray, bound: np.ndarray, answer: np.ndarray, tree: KdTree, home: int) -> tuple:
         """Blocks that lie wholly within the radius are counted without a visit."""
@@ -95,12 +100,19 @@ class _Weight:
         return total, rim
 
 
+_Question = _Nearest | _Weight
+
+
 class PointIndex:
     """Points with finite coordinates, stored by block. Queries see only the points of their own ``by`` group.
 
     ``payload`` names the columns reported for a neighbour; the first one breaks ties. ``weight`` names the
     column that ``weight_within`` adds up. Collapse coincident points first, as a search examines all that tie.
     Points and queries are read more than once, so stage them if they are costly to compute.
+
+    Attributes:
+        points: The stored points with their ``BLOCK``. As queries they need neither routing nor a second copy.
+        n_blocks: The number of blocks.
     """
 
     def __init__(
@@ -115,18 +127,15 @@ class PointIndex:
     ):
         self._spark = points.sparkSession
         self._axes = ["_group", *coords] if by else list(coords)
-        self._payload, self._by, self._metric = list(payload), list(by), metric
+        self._payload, self._by, self._weight, self._metric = list(payload), list(by), weight, metric
         if by:
             number = F.monotonically_increasing_id() * GROUP_SPACING
             self._groups = stage(points.select(*by).distinct().withColumn("_group", number))
-        amount = (F.col(weight) if weight else F.lit(1)).cast("long").alias("_weight")
-        points = self._with_group(points).select(*dict.fromkeys([*self._axes, *payload]), amount)
+        points = self._with_group(points)
 
         tree = self._fit_cuts(points)
         self.n_blocks = len(tree.leaves)
-        cuts = _SharedTree(self._spark, tree)
-        self.block = self._route(cuts, KdTree.leaf_of)
-        self._points = stage(points.withColumn("_block", self.block))
+        self.points = stage(points.withColumn(BLOCK, self._route(_SharedTree(self._spark, tree), KdTree.leaf_of)))
         self._fit_boxes(tree)
         self._tree = _SharedTree(self._spark, tree)
         self._is_empty = not tree.weight[0]
@@ -137,7 +146,7 @@ class PointIndex:
         ``limit`` bounds the squared distance. With ``slack`` above 1, each neighbour may be up to that many
         times as far away as the true one.
         """
-        fields = [StructField(name, self._points.schema[name].dataType) for name in self._payload]
+        fields = [StructField(name, self.points.schema[name].dataType) for name in self._payload]
         found = ArrayType(StructType([StructField("squared", DoubleType()), *fields]))
         if self._is_empty:
             return queries.withColumn("neighbours", F.array().cast(found))
@@ -148,7 +157,7 @@ class PointIndex:
         """Add ``name``: the total weight of the points whose squared distance is at most ``limit``."""
         if self._is_empty:
             return queries.withColumn(name, F.lit(0).cast("long"))
-        return self._ask(queries, limit, _Weight()).withColumnRenamed("_answer", name)
+        return self._ask(queries, limit, _Weight([self._weight])).withColumnRenamed("_answer", name)
 
     def _with_group(self, rows: DataFrame) -> DataFrame:
         if not self._by:
@@ -158,23 +167,23 @@ class PointIndex:
     def _fit_cuts(self, points: DataFrame) -> KdTree:
         count = points.count()
         spread = min(self._spark.sparkContext.defaultParallelism, count // MIN_BLOCK_ROWS)
-        n_blocks = min(max(math.ceil(count / BLOCK_ROWS), spread), MAX_BLOCKS)
+        n_blocks = min(max(math.ceil(count / BLOCK_ROWS), spread, 1), MAX_BLOCKS)
         sample = np.zeros((len(self._axes), 1))
         if n_blocks > 1:
             fraction = min(min(n_blocks * _SAMPLE_ROWS_PER_BLOCK, MAX_SAMPLE_ROWS) / count, 1.0)
             sample = coordinates(points.select(*self._axes).sample(fraction, seed=0).toArrow(), self._axes)
         size = sample.shape[1]
-        return build_tree(sample, math.ceil(1.4 * size / max(n_blocks, 1)), np.ones(size, dtype=np.int64))[0]
+        return build_tree(sample, math.ceil(1.4 * size / n_blocks), np.ones(size, dtype=np.int64))[0]
 
     def _fit_boxes(self, tree: KdTree) -> None:
         lows, highs = ([f"{side}{index}" for index in range(len(self._axes))] for side in ("low", "high"))
-        boxes = self._points.groupBy("_block").agg(
-            F.sum("_weight").alias("weight"),
+        boxes = self.points.groupBy(BLOCK).agg(
+            F.sum(self._weight or F.lit(1)).alias("weight"),
             *(F.min(axis).alias(name) for axis, name in zip(self._axes, lows)),
             *(F.max(axis).alias(name) for axis, name in zip(self._axes, highs)),
         )
         boxes = boxes.toArrow()
-        leaves = tree.leaves[boxes["_block"].to_numpy()]
+        leaves = tree.leaves[boxes[BLOCK].to_numpy()]
         tree.refit(leaves, coordinates(boxes, lows), coordinates(boxes, highs), boxes["weight"].to_numpy())
 
     def _route(self, shared: _SharedTree, choose_leaf: Callable[[KdTree, np.ndarray], np.ndarray]) -> Column:
@@ -187,61 +196,73 @@ class PointIndex:
 
         return F.arrow_udf(route, IntegerType())(*self._axes)
 
-    def _ask(self, queries: DataFrame, limit: Column | None, question: _Nearest | _Weight) -> DataFrame:
-        axes, metric, shared = self._axes, self._metric, self._tree
-        asked = self._with_group(queries).withColumn("_bound", F.lit(UNLIMITED) if limit is None else limit)
-        carried = [name for name in asked.columns if name != "_bound"]
+    def _ask(self, queries: DataFrame, limit: Column | None, question: _Question) -> DataFrame:
+        first = self._ask_at_home(queries, F.lit(UNLIMITED) if limit is None else limit, question)
+        first = first.withColumn("_query", F.monotonically_increasing_id())
+        first, seen = stage_observed(first, visits=F.sum(F.size("_visits")))
+        kept = [*queries.columns, "_answer"]
+        if not seen["visits"]:
+            return first.select(kept)
 
-        def at_home(rows: pa.Table, block: pa.Table) -> pa.Table:
+        settled, unsettled = first.filter("size(_visits) = 0"), first.filter("size(_visits) > 0")
+        news = self._ask_elsewhere(unsettled, seen["visits"], question).filter(question.is_news)
+        revised = unsettled.join(news.groupBy("_query").agg(F.expr(question.gather).alias("_more")), "_query", "left")
+        revised = revised.withColumn("_answer", F.expr(f"coalesce({question.combine}, _answer)"))
+        return settled.select(kept).unionByName(revised.select(kept))
+
+    def _ask_at_home(self, queries: DataFrame, limit: Column, question: _Question) -> DataFrame:
+        """Adds the closest block's ``_answer``, the ``_bound`` that it leaves, and the blocks still to visit."""
+        axes, metric, shared, are_stored = self._axes, self._metric, self._tree, queries is self.points
+        asked = (queries if are_stored else self._with_group(queries)).withColumn("_bound", limit)
+        carried = asked.columns
+
+        def answer(rows: pa.Table, block: pa.Table) -> pa.Table:
             points, bound, tree = coordinates(rows, axes), rows["_bound"].to_numpy().copy(), shared.value
-            home = tree.leaves[block["_block"][0].as_py()]
-            answer = question.in_block(points, bound, block, axes)
-            answer, (who, leaf) = question.beyond(points, bound, answer, tree, home)
+            home = tree.leaves[block[BLOCK][0].as_py()]
+            found = question.in_block(points, bound, block, axes)
+            found, (who, leaf) = question.beyond(points, bound, found, tree, home)
             away = np.flatnonzero(leaf != home)
             away = away[np.argsort(who[away])]
             visits = list_column(who[away], pa.array(np.searchsorted(tree.leaves, leaf[away])), len(bound))
-            return pa.table({name: rows[name] for name in carried} | {"_bound": bound, "_answer": answer, "_visits": visits})
-
-        def on_visit(rows: pa.Table, block: pa.Table) -> pa.Table:
-            answer = question.in_block(coordinates(rows, axes), rows["_bound"].to_numpy().copy(), block, axes)
-            return pa.table({"_query": rows["_query"], "_answer": answer})
+            return with_columns(rows, carried, {"_bound": bound, "_answer": found, "_visits": visits})
 
-        answer = StructField("_answer", question.answer_type)
+        schema = StructType(list(asked.schema)).add("_answer", question.answer_type).add("_visits", ArrayType(LongType()))
+        if are_stored:
+            blocks = group_into_tasks(asked, F.col(BLOCK), self.n_blocks)
+            return blocks.applyInArrow(lambda block: answer(block, block), schema)
         closest = self._route(shared, lambda tree, points: tree.closest_leaf(points, metric))
-        schema = StructType([*asked.schema, answer, StructField("_visits", ArrayType(LongType()))])
-        first = self._per_block(asked, closest, queries.count(), at_home, schema)
-        first = first.withColumn("_query", F.monotonically_increasing_id())
-        first, seen = stage_observed(first, visits=F.sum(F.size("_visits")))
-        if not seen["visits"]:
-            return first.select(*queries.columns, "_answer")
+        return self._meet(asked, closest, queries.count(), question).applyInArrow(answer, schema)
+
+    def _ask_elsewhere(self, unsettled: DataFrame, n_visits: int, question: _Question) -> DataFrame:
+        axes = self._axes
+
+        def answer(rows: pa.Table, block: pa.Table) -> pa.Table:
+            found = question.in_block(coordinates(rows, axes), rows["_bound"].to_numpy().copy(), block, axes)
+            return pa.table({"_query": rows["_query"], "_answer": found})
 
-        settled, unsettled = first.filter("size(_visits) = 0"), first.filter("size(_visits) > 0")
         visits = unsettled.select("_query", *axes, "_bound", F.explode("_visits").alias("_visit"))
-        schema = StructType([StructField("_query", LongType()), answer])
-        news = self._per_block(visits, F.col("_visit"), seen["visits"], on_visit, schema).filter(question.is_news)
-        news = news.groupBy("_query").agg(F.expr(question.gather).alias("_more"))
-        revised = unsettled.join(news, "_query", "left")
-        revised = revised.withColumn("_answer", F.expr(f"coalesce({question.combine}, _answer)"))
-        return settled.select(*queries.columns, "_answer").unionByName(revised.select(*queries.columns, "_answer"))
+        schema = StructType().add("_query", LongType()).add("_answer", question.answer_type)
+        return self._meet(visits, F.col("_visit"), n_visits, question).applyInArrow(answer, schema)
 
-    def _per_block(self, asked: DataFrame, block: Column, count: int, step: Callable, schema: StructType) -> DataFrame:
-        """Run ``step`` on each block with its queries. A block in high demand is copied to several tasks."""
-        points, task, n_tasks = self._points, F.col("_block"), self.n_blocks
+    def _meet(self, asked: DataFrame, block: Column, count: int, question: _Question) -> PandasCogroupedOps:
+        """Bring each block together with its queries. A block in high demand is copied to several tasks."""
+        points = self.points.select(BLOCK, *dict.fromkeys([*self._axes, *question.payload]))
+        task, n_tasks, salt = F.col(BLOCK), self.n_blocks, F.xxhash64(*asked.columns)
         copies = self._copies_needed(asked, block) if count > 4 * BLOCK_ROWS else np.ones(n_tasks, dtype=np.int64)
-        salt = F.xxhash64(*asked.columns)
-        asked = asked.withColumn("_block", block)
+        asked = asked.withColumn(BLOCK, block)
         if copies.max() > 1:
-            plan = {"_block": np.arange(n_tasks), "_first": np.cumsum(copies) - copies, "_copies": copies}
+            plan = {BLOCK: np.arange(n_tasks), "_first": np.cumsum(copies) - copies, "_copies": copies}
             plan = F.broadcast(self._spark.createDataFrame(pa.table(plan)))
-            asked = asked.join(plan, "_block").withColumn("_copy", F.pmod(salt, "_copies"))
-            points = points.join(plan, "_block").withColumn("_copy", F.expr("explode(sequence(0, _copies - 1))"))
+            asked = asked.join(plan, BLOCK).withColumn("_copy", F.pmod(salt, "_copies"))
+            points = points.join(plan, BLOCK).withColumn("_copy", F.expr("explode(sequence(0, _copies - 1))"))
             task, n_tasks = F.expr("_first + _copy"), int(copies.sum())
-        together = group_into_tasks(asked, task, n_tasks).cogroup(group_into_tasks(points, task, n_tasks))
-        return together.applyInArrow(step, schema)
+        # Spark refuses to cogroup two frames that share columns of a common ancestor; renaming makes them new.
+        points = points.toDF(*points.columns)
+        return group_into_tasks(asked, task, n_tasks).cogroup(group_into_tasks(points, task, n_tasks))
 
     def _copies_needed(self, asked: DataFrame, block: Column) -> np.ndarray:
         fraction = min(_SAMPLE_ROWS_PER_BLOCK / BLOCK_ROWS, 1.0)
-        demand = asked.sample(fraction, seed=0).select(block.alias("block")).groupBy("block").count().toArrow()
+        demand = asked.sample(fraction, seed=0).select(block.alias(BLOCK)).groupBy(BLOCK).count().toArrow()
         copies = np.ones(self.n_blocks, dtype=np.int64)
-        copies[demand["block"].to_numpy()] = np.ceil(demand["count"].to_numpy() / fraction / (2 * BLOCK_ROWS))
+        copies[demand[BLOCK].to_numpy()] = np.ceil(demand["count"].to_numpy() / fraction / (2 * BLOCK_ROWS))
         return copies

@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY, double_sql, is_finite, quoted
 from pointshoal.operators.features import feature_covariance
+from pointshoal.operators.relational import small_frame
 
-_MODEL_COLUMNS = ["features", "n_rows", "means", "scales", "components", "variances"]
+_MODEL_SCHEMA = (
+    "features array<string>, n_rows long, means array<double>, scales array<double>, "
+    "components array<array<double>>, variances array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -79,14 +82,14 @@ class Projection:
             if total > 0
         ]
         schema = "component int, feature string, loading double, explained_variance double, variance_share double"
-        return spark.createDataFrame(rows, schema)
+        return small_frame(spark, schema, rows)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame(pa.table([[value] for value in astuple(self)], names=_MODEL_COLUMNS)).write.parquet(path)
+        small_frame(spark, _MODEL_SCHEMA, [astuple(self)]).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Projection:
-        return cls(*spark.read.parquet(path).select(*_MODEL_COLUMNS).first())
+        return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
 
 
 def project_2d(rows: DataFrame, features: Sequence[str], standardize: bool = False) -> DataFrame:

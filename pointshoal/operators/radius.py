@@ -26,44 +26,55 @@ from pointshoal.staging import stage
 # A grid slot with about this many targets or more is heavy: queries are not compared with each of them.
 HEAVY_SLOT_ROWS = 2_048
 _SAMPLE_ROWS_PER_HEAVY_SLOT = 64
+# Further axes count towards the distance but are left out of the grid, as each one doubles the copies of a query.
+_MAX_GRID_AXES = 3
 
 NEAR = "near_"
 
 
 class _Grid:
-    """Targets lie in one slot each; a query goes to every slot that its ball touches."""
+    """Targets lie in one ``_slot`` each; a query goes to every slot that its ball touches."""
 
     def __init__(self, radius: float, coords: Sequence[str], by: Sequence[str]):
         require_positive("radius", radius)
         self.coords, self.by = list(coords), list(by)
-        self.slots = [f"_slot{axis}" for axis in range(len(coords))]
         self.limit = float(radius) * radius
+        self._gridded = [quoted(name) for name in coords[:_MAX_GRID_AXES]]
         self._side = double_sql(2.0 ** math.ceil(math.log2(1.4 * radius)))
         self._reach = double_sql(radius * ROUNDING_MARGIN)
 
+    @staticmethod
+    def _key(numbers: Sequence[str]) -> Column:
+        """The low bits of each axis in one long, which Spark sorts by radix. Only remote slots share a key."""
+        bits = 60 // len(numbers)
+        parts = (f"try_cast(pmod({number}, {2**bits}D) AS long)" for number in numbers)
+        return F.expr(" + ".join(f"shiftleft({part}, {bits * i})" for i, part in enumerate(parts))).alias("_slot")
+
     def place_targets(self, targets: DataFrame) -> DataFrame:
-        slots = (F.expr(slot_sql(quoted(name), self._side)).alias(slot) for name, slot in zip(self.coords, self.slots))
+        slot = self._key([slot_sql(name, self._side) for name in self._gridded])
         renamed = (F.col(name).alias(NEAR + name) for name in targets.columns if name not in self.by)
-        return targets.filter(is_finite(*self.coords)).select(*self.by, *slots, *renamed)
+        return targets.filter(is_finite(*self.coords)).select(*self.by, slot, *renamed)
 
     def place_queries(self, queries: DataFrame) -> DataFrame:
-        queries = queries.filter(is_finite(*self.coords))
-        for name, slot in zip(map(quoted, self.coords), self.slots):
-            low, own, high = (slot_sql(name + step, self._side) for step in (f" - {self._reach}", "", f" + {self._reach}"))
+        placed, numbers = queries.filter(is_finite(*self.coords)), []
+        for name in self._gridded:
+            ends = f"{name} - {self._reach}", name, f"{name} + {self._reach}"
+            low, own, high = (slot_sql(value, self._side) for value in ends)
             touched = f"array({own}, if({low} < {own}, {low}, NULL), if({high} > {own}, {high}, NULL))"
-            queries = queries.withColumn(slot, F.expr(f"explode({touched})")).filter(f"{slot} IS NOT NULL")
-        return queries
+            numbers.append(f"_number{len(numbers)}")
+            placed = placed.withColumn(numbers[-1], F.expr(f"explode({touched})")).dropna(subset=numbers[-1])
+        return placed.withColumn("_slot", self._key(numbers)).drop(*numbers)
 
     def heavy_slots(self, targets: DataFrame) -> DataFrame | None:
         """The heavy slots, judged from a sample, with the number of ``_parts`` that would make them light."""
         fraction = min(_SAMPLE_ROWS_PER_HEAVY_SLOT / HEAVY_SLOT_ROWS, 1.0)
         parts = F.ceil(F.count("*") / fraction / HEAVY_SLOT_ROWS).alias("_parts")
-        heavy = targets.sample(fraction, seed=0).groupBy(*self.by, *self.slots).agg(parts).filter("_parts > 1")
+        heavy = targets.sample(fraction, seed=0).groupBy(*self.by, "_slot").agg(parts).filter("_parts > 1")
         return None if heavy.isEmpty() else stage(heavy)
 
     def pairs(self, queries: DataFrame, targets: DataFrame, *more_keys: str) -> DataFrame:
         squared = squared_distance_sql([quoted(c) for c in self.coords], [quoted(NEAR + c) for c in self.coords])
-        joined = join_groups(queries, targets, self.by, [*self.slots, *more_keys]).drop(*self.slots, *more_keys)
+        joined = join_groups(queries, targets, self.by, ["_slot", *more_keys]).drop("_slot", *more_keys)
         return joined.withColumn("squared", F.expr(squared)).filter(F.col("squared") <= self.limit)
 
 
@@ -82,9 +93,9 @@ def radius_join(
         return grid.pairs(queries, targets)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        rows = join_groups(rows, heavy, by, grid.slots, "left").fillna({"_parts": 1})
+        rows = join_groups(rows, heavy, by, ["_slot"], "left").fillna({"_parts": 1})
         rows = rows.withColumn("_salt", F.expr(salt)).drop("_parts")
-        return rows.repartition(partition_budget(rows.sparkSession), *by, *grid.slots, "_salt")
+        return rows.repartition(partition_budget(rows.sparkSession), *by, "_slot", "_salt")
 
     every_part, one_part = "explode(sequence(0, _parts - 1))", "pmod(xxhash64(*), _parts)"
     return grid.pairs(salted(queries, every_part), salted(targets, one_part), "_salt")
@@ -113,18 +124,18 @@ def radius_digest(
     if heavy is None:
         return grid.pairs(asked, targets)
 
-    light = grid.pairs(asked, join_groups(targets, heavy, by, grid.slots, "left_anti"))
-    crowd = join_groups(targets, heavy, by, grid.slots, "left_semi")
+    light = grid.pairs(asked, join_groups(targets, heavy, by, ["_slot"], "left_anti"))
+    crowd = join_groups(targets, heavy, by, ["_slot"], "left_semi")
     crowd = stage(crowd.withColumns({name: F.col(NEAR + name) for name in coords}))
-    keys = [*by, *grid.slots, *(NEAR + name for name in labels)]
+    keys = [*by, "_slot", *(NEAR + name for name in labels)]
     reported = [NEAR + name for name in dict.fromkeys([id_col, *positions.columns]) if name not in {*by, *labels, weight}]
     index = PointIndex(crowd, coords, payload=reported, by=keys, weight=weight and NEAR + weight)
 
-    asked = stage(join_groups(asked, stage(crowd.select(*keys).distinct()), by, grid.slots))
+    asked = stage(join_groups(asked, stage(crowd.select(*keys).distinct()), by, ["_slot"]))
     if weight:
         asked = stage(index.weight_within(asked, F.lit(grid.limit), NEAR + weight).filter(F.col(NEAR + weight) > 0))
     nearest = index.nearest(asked, 1, F.lit(grid.limit)).select("*", F.inline("neighbours"))
-    return light.unionByName(nearest.drop("neighbours", *grid.slots))
+    return light.unionByName(nearest.drop("neighbours", "_slot"))
 
 
 def radius_pairs(points: DataFrame, radius: float, coords: Sequence[str] = XY, *, id_col: str = "point_id") -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pointshoal.functions.geometry import quoted
 
@@ -19,7 +22,7 @@ def join_groups(
     """Equi-join on ``by``, where null is a group like any other, and on ``on``. Keeps the left key columns."""
     if not by and on:
         return left.join(right, list(on), how)
-    renamed = {name: f"_right_{index}" for index, name in enumerate([*by, *on])}
+    renamed = {name: f"_right_{index}" for index, name in enumerate([*on, *by])}
     tests = [f"{quoted(name)} {'<=>' if name in by else '='} {other}" for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how).drop(*renamed.values())
 
@@ -28,6 +31,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def small_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few literal rows. Going through Arrow keeps them in the plan, where a list would start Python workers."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
 def for_each(rows: DataFrame, name: str, values: Iterable) -> DataFrame:
     """One copy of the rows per parameter value, so that a single grouped run covers all of them."""
     return rows.withColumn(name, F.explode(F.lit(list(values))))

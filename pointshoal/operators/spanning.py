@@ -12,7 +12,7 @@ from pointshoal.kernels.graph import grow_forest
 from pointshoal.kernels.metrics import first_octant
 from pointshoal.operators.components import lowest_connected
 from pointshoal.operators.grid import distinct_points
-from pointshoal.operators.point_index import PointIndex
+from pointshoal.operators.point_index import BLOCK, PointIndex
 from pointshoal.operators.ranking import top_per_group
 from pointshoal.operators.relational import TASK, group_into_tasks, union_all
 from pointshoal.staging import stage, stage_counted, stage_observed
@@ -88,7 +88,7 @@ def core_positions(points: DataFrame, max_distance: float, min_points: int, id_c
     require_positive("max_distance", max_distance)
     positions = stage(distinct_points(points, id_col=id_col).withColumnRenamed(id_col, "id"))
     index = PointIndex(positions, XY, payload=["n_points"])
-    found = index.nearest(positions.withColumn("part", index.block), min_points, _limit(max_distance))
+    found = index.nearest(index.points, min_points, _limit(max_distance)).withColumnRenamed(BLOCK, "part")
     each_point = f"flatten(transform(neighbours, n -> array_repeat(n.squared, int(least(n.n_points, {min_points})))))"
     cores = found.withColumn("core_distance", F.expr(f"sqrt(get({each_point}, {min_points - 1}))"))
     return stage(cores.drop("neighbours").filter("core_distance IS NOT NULL")), index.n_blocks
@@ -107,7 +107,7 @@ def position_forest(cores: DataFrame, n_parts: int, max_distance: float, min_poi
     views = cores.selectExpr("id", "core_distance", "part", _UPPER_OCTANTS)
     payload = ["id", "core_distance", "part"]
     index = PointIndex(views, ["along", "across"], payload=payload, by=["octant"], metric=first_octant)
-    found = index.nearest(views, max(min_points - 2, 1), _limit(max_distance))
+    found = index.nearest(index.points, max(min_points - 2, 1), _limit(max_distance))
     links = found.select(*payload, F.explode("neighbours").alias("other")).selectExpr(
         "id AS src",
         "other.id AS dst",

@@ -27,7 +27,8 @@ _BINS_PER_E_FOLD = 256
 def position_gaps(points: DataFrame, coords: Sequence[str] = XY, *, by: Sequence[str] = ()) -> DataFrame:
     """For each distinct finite position of a group, its ``n_points`` and the ``distance`` to the nearest other."""
     positions = stage(points.filter(is_finite(*coords)).groupBy(*by, *coords).agg(F.count("*").alias("n_points")))
-    found = PointIndex(positions, coords, by=by).nearest(positions, 2)
+    index = PointIndex(positions, coords, by=by)
+    found = index.nearest(index.points, 2)
     return found.select(*by, "n_points", F.sqrt(F.get("neighbours", 1)["squared"]).alias("distance"))
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointshoal.operators.relational import small_frame
 from pointshoal.sources import filesystem
 
 
@@ -22,7 +23,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pointshoal.functions.geometry import finite_or_null
 from pointshoal.operators.features import feature_covariance
 from pointshoal.operators.meters import complete_readings, current_readings
+from pointshoal.operators.relational import small_frame
 from pointshoal.sources.partitioned_table import PartitionedTable
 from pointshoal.sources.tables import FEATURE_SCHEMA, FEATURES, SCHEMAS
 from pointshoal.streaming.batches import for_each_batch
@@ -51,5 +52,5 @@ class FeatureCovariance:
     def read(self) -> DataFrame:
         stored = self._table.read()
         if stored.isEmpty():
-            return feature_covariance(self._spark.createDataFrame([], FEATURE_SCHEMA), FEATURES)
+            return feature_covariance(small_frame(self._spark, FEATURE_SCHEMA), FEATURES)
         return stored.select("feature_a", "feature_b", "n_rows", "mean_a", "covariance")
