@@ -6,7 +6,8 @@ from pyspark import cloudpickle
 
 from pointshoal.jobs.cluster_files import cluster_file
 from pointshoal.jobs.cluster_store import ClusterStore
-from pointshoal.operators.boxes import box_counts, box_join, count_points_in_boxes, points_in_box
+from pointshoal.operators.box_join import box_join
+from pointshoal.operators.boxes import box_counts, count_points_in_boxes, points_in_box
 from pointshoal.operators.components import connected_components
 from pointshoal.operators.dbscan import dbscan, dbscan_by_group, flag_points
 from pointshoal.operators.density import classify_points

@@ -36,6 +36,10 @@ def require_positive(name: str, value: float) -> None:
         raise ValueError(f"{name} must be positive and finite, not {value!r}")
 
 
+def power_of_two(at_least: float) -> float:
+    return 2.0 ** math.ceil(math.log2(at_least))
+
+
 def is_finite(*names: str) -> Column:
     """True if none of the columns is null, NaN or infinite; never null itself.
 
@@ -75,6 +79,12 @@ def slot_sql(value: str, side: str) -> str:
     return f"(rint(({value}) / {side}) + 0D)"
 
 
+def slot_range_sql(low: str, high: str, side: str) -> str:
+    """An array of the slots from that of ``low`` to that of ``high``."""
+    first, last = slot_sql(low, side), slot_sql(high, side)
+    return f"array_distinct(transform(sequence(0, int({last} - {first})), step -> {first} + step))"
+
+
 def cell_number(name: str, size: float) -> Column:
     """The number ``n`` of the cell that holds a coordinate: ``n * size <= value < (n + 1) * size``."""
     value, side = quoted(name), double_sql(size)

@@ -46,8 +46,8 @@ def cluster_file(
 
     points, rejected = parse_point_files(read_lines(spark, source), header)
     write_csv(rejected, rejected_path(output), header=True, overwrite=True)
-    if n_rejected := rejected.count():
-        log.warning("%d files were rejected; see %s", n_rejected, rejected_path(output))
+    for file in rejected.toLocalIterator():
+        log.warning("rejected %s: line %d is not two or more numbers", file.file_id, file.first_bad_line)
 
     labels = dbscan(with_ordered_ids(points.select(*XY), XY, "point_id"), eps, min_points)
     return write_labels(labels, output, single_file, overwrite)

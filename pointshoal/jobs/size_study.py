@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY, is_finite
+from pointshoal.functions.sampling import lot
 from pointshoal.operators.dbscan import dbscan_by_group
 from pointshoal.operators.multiscale import label_counts
 from pointshoal.operators.ranking import first_rows
@@ -28,7 +29,7 @@ def _nested_subsets(points: DataFrame, order: str, sizes: Sequence[int]) -> Data
 
 def write_subsets(points: DataFrame, output: str, sizes: Sequence[int] = STUDY_SIZES, overwrite: bool = False) -> DataFrame:
     """Draw a repeatable random subset of each size, write one CSV folder for each, and return them as written."""
-    subsets = _nested_subsets(points.withColumn("lot", F.xxhash64("point_id")), "lot", sizes)
+    subsets = _nested_subsets(points.withColumn("lot", lot("point_id")), "lot", sizes)
     return write_csv(subsets, output, header=True, overwrite=overwrite, partition_by=["subset_size"])
 
 

@@ -1,105 +1,40 @@
-"""Joins and aggregates between points ``x, y`` and rectangles ``xmin, ymin, xmax, ymax`` of any size."""
+"""Range queries and totals over rectangles ``box_id, xmin, ymin, xmax, ymax``."""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import BOX, XY, cell_number, double_sql, is_finite, require_positive, slot_sql
-from pointshoal.operators.relational import union_all
-from pointshoal.staging import stage_counted, stage_observed
+from pointshoal.functions.geometry import BOX, XY, cell_number, double_sql, is_finite, power_of_two, require_positive
+from pointshoal.operators.box_join import IN_BOX, STRICTLY_IN_BOX, BoxLookup, proper_boxes
+from pointshoal.operators.grid import count_by_position
+from pointshoal.operators.relational import spread_out, union_all
+from pointshoal.staging import stage, stage_counted, stage_observed
 
-IN_BOX = "x >= xmin AND x <= xmax AND y >= ymin AND y <= ymax"
-STRICTLY_IN_BOX = "x > xmin AND x < xmax AND y > ymin AND y < ymax"
-
-# Boxes are broadcast up to this many (box, grid slot) rows; the rest are joined by shuffle.
-BROADCAST_ROWS = 500_000
-# With more (box, item) pairs than this per input row, totals are taken from pre-aggregated squares.
-PAIRS_PER_ROW = 64
+# With more boxes than this around the average item, totals are taken from pre-aggregated squares.
+BOXES_PER_ITEM = 64
 # Items of a square on a box's edge are tested one by one if they are no more than this.
 SQUARE_ITEMS = 256
-_ESTIMATE_SAMPLE_ROWS = 10_000
+_ESTIMATE_SAMPLE_ROWS = 2_000
+
+_SQUARE = ["_square_x", "_square_y"]
+_PARENT = ["_parent_x", "_parent_y"]
 
 
 def points_in_box(points: DataFrame, box: Sequence[float], strict: bool = False) -> DataFrame:
     """The points of one box, with ``strictly_inside`` false on its edge. The range reaches the file scan."""
-    bounded = points.filter(is_finite(*XY)).withColumns({name: F.lit(float(v)) for name, v in zip(BOX, box, strict=True)})
-    inside = bounded.filter(STRICTLY_IN_BOX if strict else IN_BOX)
+    bounds = {name: F.lit(float(value)) for name, value in zip(BOX, box, strict=True)}
+    inside = points.filter(is_finite(*XY)).withColumns(bounds).filter(STRICTLY_IN_BOX if strict else IN_BOX)
     return inside.withColumn("strictly_inside", F.expr(STRICTLY_IN_BOX)).drop(*BOX)
 
 
-def proper_boxes(boxes: DataFrame) -> DataFrame:
-    """The boxes that can hold a point: finite and not inverted."""
-    return boxes.filter(is_finite(*BOX)).filter("xmin <= xmax AND ymin <= ymax")
-
-
-def _grid_levels(counts: Counter) -> dict[int, int]:
-    """For each size class of one axis, the power of two of its grid: few grids, and at most 16 slots per box."""
-    sized = sorted(scale for scale in counts if scale != _FLAT)
-    remaining, median = sum(counts[scale] for scale in sized) / 2, 0
-    for median in sized:
-        remaining -= counts[median]
-        if remaining <= 0:
-            break
-    usual = median - 1
-    near_usual = {_FLAT, *range(usual - 7, usual + 5)}
-    return {scale: usual if scale in near_usual else usual + 4 * ((scale - usual - 1) // 4) for scale in counts}
-
-
-# The size class of a box without extent; the others are the rounded logarithms of their extents.
-_FLAT = -64
-
-
-def box_join(points: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Every point with every box that holds it, edges included.
-
-    Boxes of similar size share a grid, and a point is looked up once in each grid, so this is an equi-join
-    however much the boxes differ in size or shape.
-    """
-    scales = {f"_scale_{a}": F.expr(f"int(greatest(ceil(log2({a}max - {a}min)), {_FLAT}))") for a in XY}
-    boxes, kept = proper_boxes(boxes).withColumns(scales), [*points.columns, *boxes.columns]
-    classes = boxes.groupBy(*scales).count().collect() or [(0, 0, 0)]
-
-    levels = []
-    for index, axis in enumerate(XY):
-        counts = Counter()
-        for size_class in classes:
-            counts[size_class[index]] += size_class[2]
-        levels.append(_grid_levels(counts))
-        sides = ", ".join(f"{scale}, {double_sql(2.0**level)}" for scale, level in levels[-1].items())
-        first, last = (slot_sql(f"{axis}{end}", f"_side_{axis}") for end in ("min", "max"))
-        covered = f"array_distinct(transform(sequence(0, int({last} - {first})), step -> {first} + step))"
-        boxes = boxes.withColumn(f"_side_{axis}", F.expr(f"map({sides})[_scale_{axis}]"))
-        boxes = boxes.withColumn(f"_slot_{axis}", F.explode(F.expr(covered)))
-
-    grid_rows = Counter()
-    for *scale, count in classes:
-        grid = tuple(level[value] for level, value in zip(levels, scale))
-        grid_rows[grid] += count * math.prod(math.ceil(2.0 ** (value - own)) + 2 for value, own in zip(scale, grid))
-    small, large, broadcast_rows = [], [], 0
-    for grid, rows in reversed(grid_rows.most_common()):
-        broadcast_rows += rows
-        (small if broadcast_rows <= BROADCAST_ROWS else large).append([double_sql(2.0**level) for level in grid])
-
-    def join(grids: list[list[str]], broadcast: bool) -> DataFrame:
-        chosen = boxes.filter(" OR ".join(f"(_side_x = {width} AND _side_y = {height})" for width, height in grids))
-        sides = ", ".join(side for grid in grids for side in grid)
-        probes = points.filter(is_finite(*XY)).selectExpr("*", f"stack({len(grids)}, {sides}) AS (_side_x, _side_y)")
-        probes = probes.withColumns({f"_slot_{axis}": F.expr(slot_sql(axis, f"_side_{axis}")) for axis in XY})
-        pairs = probes.join(F.broadcast(chosen) if broadcast else chosen, ["_side_x", "_side_y", "_slot_x", "_slot_y"])
-        return pairs.filter(IN_BOX).select(*kept)
-
-    return union_all(join(grids, grids is small) for grids in (small, large) if grids)
-
-
-def _squares(side: float, prefix: str) -> dict[str, Column]:
+def _squares(names: Sequence[str], side: float) -> dict[str, Column]:
     """A point's square. Rounding down nests the squares of all powers of two."""
-    quotients = {axis: f"({axis} / {double_sql(side)})" for axis in XY}
-    return {f"{prefix}_{axis}": F.expr(f"rint({q}) - if(rint({q}) > {q}, 1, 0)") for axis, q in quotients.items()}
+    quotients = (f"({axis} / {double_sql(side)})" for axis in XY)
+    return {name: F.expr(f"rint({q}) - if(rint({q}) > {q}, 1, 0)") for name, q in zip(names, quotients)}
 
 
 def _single_items(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -107,57 +42,60 @@ def _single_items(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     return pairs.select("box_id", *by, F.lit(1).alias("n_items"), "n_points", strict)
 
 
+def _judge_squares(items: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The occupied squares that each box touches within its parent squares, and what is to be done ``_next``."""
+    outlines = items.groupBy(*_PARENT, *_SQUARE).agg(
+        F.count("*").alias("_size"),
+        *(F.min(axis).alias(f"_low_{axis}") for axis in XY),
+        *(F.max(axis).alias(f"_high_{axis}") for axis in XY),
+        F.expr("greatest(max(x) - min(x), max(y) - min(y))").alias("_extent"),
+    )
+    touches = "_high_x >= xmin AND _low_x <= xmax AND _high_y >= ymin AND _low_y <= ymax"
+    verdict = (
+        "CASE WHEN _low_x > xmin AND _high_x < xmax AND _low_y > ymin AND _high_y < ymax THEN 'take' "
+        f"WHEN _size <= {SQUARE_ITEMS} OR _extent = 0 THEN 'test' ELSE 'refine' END AS _next"
+    )
+    touched = spread_out(boxes, "box_id").join(stage(outlines), _PARENT).filter(touches)
+    return touched.selectExpr("box_id", *BOX, *_SQUARE, "_size", "_extent", verdict)
+
+
 def _descend(items: DataFrame, boxes: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
-    """Partial totals from ever finer squares. Only squares on a box's edge are refined, so a box costs its
-    perimeter rather than its area."""
-    parent, square = ["_parent_x", "_parent_y"], ["_square_x", "_square_y"]
-    extent = boxes.selectExpr("max(greatest(xmax - xmin, ymax - ymin))").first()[0] or 1.0
-    outer = 2.0 ** math.ceil(math.log2(extent) + 1)
+    """Partial totals from ever finer squares.
+
+    Only squares on a box's edge are refined, so a box costs its perimeter rather than its area.
+    """
+    outer = 2 * power_of_two(boxes.selectExpr("max(greatest(xmax - xmin, ymax - ymin))").first()[0] or 1.0)
     corners = boxes.selectExpr("*", "stack(4, xmin, ymin, xmin, ymax, xmax, ymin, xmax, ymax) AS (x, y)")
-    on_edge = corners.withColumns(_squares(outer, "_parent")).drop(*XY).distinct()
-    while extent:
-        side = min(2.0 ** math.ceil(math.log2(extent)), outer) / 16
-        nearby = items.withColumns(_squares(outer, "_parent") | _squares(side, "_square"))
-        nearby = nearby.join(on_edge.select(*parent).distinct(), parent, "left_semi")
-        outlines, _ = stage_counted(
-            nearby.groupBy(*parent, *square).agg(
-                F.count("*").alias("_size"),
-                *(F.min(axis).alias(f"_low_{axis}") for axis in XY),
-                *(F.max(axis).alias(f"_high_{axis}") for axis in XY),
-            )
-        )
-        touched = on_edge.join(outlines, parent).filter(
-            "_high_x >= xmin AND _low_x <= xmax AND _high_y >= ymin AND _low_y <= ymax"
-        )
-        touched = touched.selectExpr(
-            "box_id",
-            *BOX,
-            *square,
-            "greatest(_high_x - _low_x, _high_y - _low_y) AS _extent",
-            "CASE WHEN _low_x > xmin AND _high_x < xmax AND _low_y > ymin AND _high_y < ymax THEN 'take' "
-            f"WHEN _size <= {SQUARE_ITEMS} OR _extent = 0 THEN 'test' ELSE 'refine' END AS _next",
-        )
-        touched, seen = stage_observed(touched, extent=F.expr("max(if(_next = 'refine', _extent, NULL))"))
-
-        sums = nearby.groupBy(*square, *by).agg(F.count("*").alias("n_items"), F.sum("n_points").alias("n_points"))
-        taken = touched.filter("_next = 'take'").join(sums, square)
+    on_edge, side = corners.withColumns(_squares(_PARENT, outer)).drop(*XY).distinct(), outer / 16
+    while True:
+        nearby = items.withColumns(_squares(_PARENT, outer) | _squares(_SQUARE, side))
+        nearby = nearby.join(on_edge.select(_PARENT).distinct(), _PARENT, "left_semi")
+        largest = {name: F.expr(f"max(if(_next = 'refine', _{name}, NULL))") for name in ("extent", "size")}
+        judged, largest = stage_observed(_judge_squares(nearby, on_edge), **largest)
+
+        sums = nearby.groupBy(*_SQUARE, *by).agg(F.count("*").alias("n_items"), F.sum("n_points").alias("n_points"))
+        taken = judged.filter("_next = 'take'").join(sums, _SQUARE)
         yield taken.select("box_id", *by, "n_items", "n_points", F.col("n_points").alias("n_strict"))
-        yield _single_items(touched.filter("_next = 'test'").join(nearby, square).filter(IN_BOX), by)
-        on_edge = touched.filter("_next = 'refine'").select("box_id", *BOX, *square).toDF("box_id", *BOX, *parent)
-        extent, outer = seen["extent"], side
+        yield _single_items(judged.filter("_next = 'test'").join(nearby, _SQUARE).filter(IN_BOX), by)
+        if not largest["size"]:
+            return
+        on_edge = judged.filter("_next = 'refine'").select("box_id", *BOX, *_SQUARE).toDF("box_id", *BOX, *_PARENT)
+        cuts = min(power_of_two(1.2 * math.sqrt(largest["size"] / SQUARE_ITEMS)), 16)
+        outer, side = side, power_of_two(largest["extent"]) / cuts
 
 
 def box_totals(items: DataFrame, boxes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up weighted items ``x, y, n_points`` per ``box_id`` and ``by`` value of the items.
 
     Gives ``n_items`` and ``n_points`` with the edges included and ``n_strict`` without; no row for an empty box.
+    A sample shows whether the boxes overlap too much for a plain join. Both ways are exact.
     """
     items, n_items = stage_counted(items.filter(is_finite(*XY)).select(*XY, "n_points", *by))
     boxes = proper_boxes(boxes).select("box_id", *BOX)
-    fraction = min(_ESTIMATE_SAMPLE_ROWS / max(n_items, 1), 1.0)
-    n_pairs = box_join(items.sample(fraction, seed=0), boxes).count() / fraction
-    if n_pairs <= PAIRS_PER_ROW * n_items:
-        parts = _single_items(box_join(items, boxes), by)
+    lookup, n_sampled = BoxLookup(boxes), min(_ESTIMATE_SAMPLE_ROWS, n_items)
+    sample, affordable = items.sample(n_sampled / max(n_items, 1), seed=0), BOXES_PER_ITEM * n_sampled
+    if lookup.join(sample).limit(affordable + 1).count() <= affordable:
+        parts = _single_items(lookup.join(items), by)
     else:
         parts = union_all(_descend(items, boxes, by))
     return parts.groupBy("box_id", *by).agg(*(F.sum(name).alias(name) for name in ("n_items", "n_points", "n_strict")))
@@ -165,14 +103,14 @@ def box_totals(items: DataFrame, boxes: DataFrame, by: Sequence[str] = ()) -> Da
 
 def count_points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """``box_id, n_closed, n_strict``: the points of every box with and without its edges."""
-    positions = points.filter(is_finite(*XY)).groupBy(*XY).agg(F.count("*").alias("n_points"))
-    counts = boxes.select("box_id").join(box_totals(positions, boxes), "box_id", "left").fillna(0)
+    counts = boxes.select("box_id").join(box_totals(count_by_position(points), boxes), "box_id", "left").fillna(0)
     return counts.select("box_id", F.col("n_points").alias("n_closed"), "n_strict")
 
 
 def whole_cell_totals(cells: DataFrame, boxes: DataFrame, size: float, by: Sequence[str] = ()) -> DataFrame:
     """``box_totals`` over those cells of a histogram that lie wholly inside each box."""
     require_positive("size", size)
+    # Lower bounds must round up to a grid line, which is rounding down in the mirror.
     mirrored = boxes.filter(is_finite(*BOX)).withColumns({f"{axis}min": -F.col(f"{axis}min") for axis in XY})
     ranges = mirrored.select(
         "box_id",

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from pointshoal.functions.geometry import ROUNDING_MARGIN, double_sql, quoted, slot_sql
+from pointshoal.functions.sampling import lot
 from pointshoal.kernels.arrays import coordinates, group_codes, list_column, with_columns
 from pointshoal.kernels.density import label_blocks
 from pointshoal.operators.clustering.crowding import thin_hot_blocks
@@ -70,7 +71,7 @@ def group_blocks(copies: DataFrame, rule: DensityRule, expected_rows: float) ->
 def cluster_blocks(copies: DataFrame, rule: DensityRule) -> DataFrame:
     """Label the copies. What a block gives depends on its own rows only, so blocks can be redone one by one."""
     fraction = min(_SAMPLE_ROWS_PER_HOT_BLOCK / HOT_BLOCK_ROWS, 1.0)
-    sample = copies.select(*rule.groups, *rule.blocks).sample(fraction, seed=0)
+    sample = copies.filter(lot(rule.id_col) < fraction).select(*rule.groups, *rule.blocks)
     sizes = sample.groupBy(*sample.columns).agg((F.count("*") / fraction).alias("_rows"))
     total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
     if (largest or 0) <= HOT_BLOCK_ROWS:

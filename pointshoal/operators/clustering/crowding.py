@@ -14,15 +14,15 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import ROUNDING_MARGIN, double_sql, quoted, slot_sql
+from pointshoal.functions.geometry import ROUNDING_MARGIN, double_sql, quoted, slot_range_sql, slot_sql
 from pointshoal.kernels.metrics import euclidean, within_window
 from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.ranking import top_per_group
-from pointshoal.operators.relational import join_groups, union_all
+from pointshoal.operators.relational import join_groups, never_broadcast, spread_out, union_all
 from pointshoal.staging import stage, stage_counted, stage_observed
 
 # Cells of a hot block that hold more points than this, and at least ``min_points``, are crowded.
@@ -78,18 +78,17 @@ class _Crowds:
     def _open_pairs(self) -> DataFrame:
         """(cell, crowded cell) that may hold neighbours, unless both are dense and their corners touch."""
         rule = self.rule
-        crowds = self.crowded.selectExpr(
+        crowds = spread_out(self.crowded, "_cell").selectExpr(
             *map(quoted, [*rule.groups, *self.address]),
             *(f"_{name} AS _crowd_{name}" for name in ("low", "high", "corners")),
             "_cell AS _crowd",
         )
         for axis, slot, reach in zip(self.dims, self.slots, rule.reaches_sql):
             reach = f"{reach} * {double_sql(ROUNDING_MARGIN)}"
-            first = slot_sql(f"_crowd_low[{axis}] - {reach}", rule.side_sql)
-            last = slot_sql(f"_crowd_high[{axis}] + {reach}", rule.side_sql)
-            nearby = f"transform(sequence(0, int({last} - {first})), step -> {first} + step)"
-            crowds = crowds.withColumn(slot, F.expr(f"explode(array_distinct({nearby}))"))
-        pairs = self.join_cells(crowds, self.cells, "_cell", "_dense", "_crowded", "_low", "_high", "_corners")
+            nearby = slot_range_sql(f"_crowd_low[{axis}] - {reach}", f"_crowd_high[{axis}] + {reach}", rule.side_sql)
+            crowds = crowds.withColumn(slot, F.expr(f"explode({nearby})"))
+        described = "_cell", "_dense", "_crowded", "_low", "_high", "_corners"
+        pairs = self.join_cells(never_broadcast(crowds), self.cells, *described)
         touch = rule.admits_sql([f"one[{i}] - other[{i}]" for i in self.dims])
         return (
             pairs.filter("NOT _crowded OR _cell < _crowd")

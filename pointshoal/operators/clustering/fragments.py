@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointshoal.functions.geometry import quoted
 from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.components import lowest_connected
 from pointshoal.operators.ranking import running_total, top_per_group
 from pointshoal.operators.relational import join_groups
 
 
-def anchor_fragments(blocks: DataFrame, rule: DensityRule) -> DataFrame:
+def merge_size(rule: DensityRule) -> Column:
+    """An aggregate over the blocks that bounds both the links between fragments and the fragments themselves."""
+    return F.expr(f"count_if(flag = 'core' AND (_shared OR {quoted(rule.id_col)} = _fragment))")
+
+
+def anchor_fragments(blocks: DataFrame, rule: DensityRule, at_most: float = math.inf) -> DataFrame:
     """``_fragment, anchor_id`` for every fragment; the anchor is the lowest core id of the whole cluster."""
     groups, cores = rule.groups, blocks.filter("flag = 'core'")
     # A point lies in at most two blocks per axis, so these sets are tiny.
@@ -19,7 +27,7 @@ def anchor_fragments(blocks: DataFrame, rule: DensityRule) -> DataFrame:
     links = shared.filter("size(_seen) > 1").select(
         *groups, F.array_min("_seen").alias("src"), F.explode("_seen").alias("dst")
     )
-    linked = lowest_connected(links.distinct(), groups, contracted=True)
+    linked = lowest_connected(links.distinct(), groups, contracted=True, at_most=at_most)
     founders = cores.filter(F.col(rule.id_col) == F.col("_fragment"))
     return (
         founders.select(*groups, F.col("_fragment").alias("vertex"), F.col("_fragment").alias("root"))
@@ -29,11 +37,11 @@ def anchor_fragments(blocks: DataFrame, rule: DensityRule) -> DataFrame:
     )
 
 
-def number_fragments(blocks: DataFrame, rule: DensityRule) -> DataFrame:
+def number_fragments(blocks: DataFrame, rule: DensityRule, at_most: float = math.inf) -> DataFrame:
     """``_fragment, cluster_id``, with the clusters of each group numbered from 1 by their anchor."""
-    is_anchor = F.expr("_fragment = anchor_id")
+    anchored, is_anchor = anchor_fragments(blocks, rule, at_most), F.expr("_fragment = anchor_id")
     order = ["anchor_id", "_fragment"]
-    return running_total(anchor_fragments(blocks, rule), order, is_anchor, "cluster_id", rule.groups).drop("anchor_id")
+    return running_total(anchored, order, is_anchor, "cluster_id", rule.groups, at_most=at_most).drop("anchor_id")
 
 
 def label_home_rows(

@@ -11,7 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pointshoal.functions.clock import clock_micros
-from pointshoal.functions.geometry import XY, double_sql, is_finite, quoted, require_positive, squared_limit_sql
+from pointshoal.functions.geometry import (
+    XY,
+    double_sql,
+    is_finite,
+    power_of_two,
+    quoted,
+    require_positive,
+    squared_limit_sql,
+)
 
 TIME_AXIS = "_time"
 
@@ -121,4 +129,4 @@ class DensityRule:
     @property
     def _time_scale(self) -> float:
         """A power of two, hence exact, that makes the window a little longer than a cell."""
-        return 2.0 ** math.ceil(math.log2(1.001 * self.eps / self._diagonal / self._window_micros))
+        return power_of_two(1.001 * self.eps / self._diagonal / self._window_micros)

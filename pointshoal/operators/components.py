@@ -6,6 +6,7 @@ share of the vertices whatever the graph's diameter, and needs only a partial ag
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -60,14 +61,16 @@ def _finish(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return group_into_tasks(edges, F.lit(0), 1).applyInArrow(roots, schema)
 
 
-def lowest_connected(edges: DataFrame, by: Sequence[str] = (), *, contracted: bool = False) -> DataFrame:
+def lowest_connected(
+    edges: DataFrame, by: Sequence[str] = (), *, contracted: bool = False, at_most: float = math.inf
+) -> DataFrame:
     """``vertex, root`` for each vertex with a link to another; ``root`` is the lowest vertex of its component.
 
     Every ``by`` group is a graph of its own. Pass ``contracted`` for edges that an earlier step has already
-    reduced: they get no further pass if they are few.
+    reduced: they get no further pass if they are few. A known bound ``at_most`` may save counting them.
     """
     edges, passes = proper_edges(edges, by), []
-    while True:
+    while at_most > TASK_EDGES:
         if contracted or passes:
             edges, count = stage_counted(edges)
             if count <= TASK_EDGES:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.operators.clustering.blocks import cluster_blocks, copy_to_blocks
-from pointshoal.operators.clustering.fragments import label_home_rows, number_fragments
+from pointshoal.operators.clustering.fragments import label_home_rows, merge_size, number_fragments
 from pointshoal.operators.clustering.rule import DensityRule
-from pointshoal.staging import stage
+from pointshoal.staging import stage, stage_observed
 
 
 def _with_unusable(labelled: DataFrame, points: DataFrame, rule: DensityRule) -> DataFrame:
@@ -32,9 +32,10 @@ def dbscan(
     """
     rule = DensityRule(eps, min_points, **options)
     points = points.drop("cluster_id", "flag")
-    blocks = stage(cluster_blocks(copy_to_blocks(points, rule), rule))
-    labelled = label_home_rows(blocks, number_fragments(blocks, rule), "cluster_id", rule, all_memberships)
-    return _with_unusable(labelled.select(*points.columns, "cluster_id", "flag"), points, rule).fillna({"cluster_id": 0})
+    blocks, seen = stage_observed(cluster_blocks(copy_to_blocks(points, rule), rule), size=merge_size(rule))
+    numbers = stage(number_fragments(blocks, rule, at_most=seen["size"]))
+    labels = label_home_rows(blocks, numbers, "cluster_id", rule, all_memberships)
+    return _with_unusable(labels.select(*points.columns, "cluster_id", "flag"), points, rule).fillna({"cluster_id": 0})
 
 
 def dbscan_by_group(

@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import XY, double_sql, is_finite, require_positive, slot_sql
+from pointshoal.functions.geometry import XY, double_sql, is_finite, power_of_two, require_positive, slot_sql
+from pointshoal.functions.sampling import lot
 from pointshoal.kernels.arrays import coordinates, group_codes
 from pointshoal.kernels.lattice import disc_sums
 from pointshoal.operators.clustering.blocks import copy_to_blocks, group_blocks
 from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.dbscan import dbscan
-from pointshoal.operators.grid import distinct_points
+from pointshoal.operators.grid import count_by_position
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.radius import radius_digest
 from pointshoal.operators.ranking import with_ordered_ids
@@ -26,21 +27,22 @@ from pointshoal.staging import stage, stage_counted
 _PAIR_SAMPLE_ROWS = 10_000
 
 
-def neighbour_counts(points: DataFrame, eps: float, *, id_col: str = "point_id") -> DataFrame:
-    """Each distinct position (lowest id, ``x, y``) with ``n_neighbours``, the points within ``eps`` of it."""
-    positions = stage(distinct_points(points, id_col=id_col))
-    near = radius_digest(positions.drop("n_points"), positions, eps, id_col=id_col, weight="n_points")
-    return near.groupBy(id_col, *XY).agg(F.sum("near_n_points").alias("n_neighbours"))
+def neighbour_counts(points: DataFrame, eps: float) -> DataFrame:
+    """Each distinct position ``x, y`` with ``n_neighbours``, the number of points within ``eps`` of it."""
+    positions = stage(count_by_position(points))
+    near = radius_digest(positions.select(*XY), positions, eps, weight="n_points", nearest=False)
+    return near.groupBy(*XY).agg(F.sum("near_n_points").alias("n_neighbours"))
 
 
-def classify_points(points: DataFrame, eps: float, min_points: int = 4, *, id_col: str = "point_id") -> DataFrame:
+def classify_points(points: DataFrame, eps: float, min_points: int = 4) -> DataFrame:
     """Add the exact ``n_neighbours`` and the ``flag`` to every row. ``flag_points`` is cheaper without counts."""
     require_positive("min_points", min_points)
-    counts = stage(neighbour_counts(points, eps, id_col=id_col))
+    counts = stage(neighbour_counts(points, eps))
     is_core = F.col("n_neighbours") >= min_points
-    borders = radius_digest(counts.filter(~is_core).select(*XY), counts.filter(is_core), eps, id_col=id_col)
-    flagged = counts.join(borders.select(*XY, F.lit("border").alias("flag")).distinct(), list(XY), "left")
-    flagged = stage(flagged.drop(id_col).withColumn("flag", F.when(is_core, "core").otherwise(F.col("flag"))))
+    cores, others = counts.filter(is_core), counts.filter(~is_core)
+    reached = radius_digest(others, cores, eps).unionByName(others, allowMissingColumns=True)
+    others = reached.groupBy(*others.columns).agg(F.expr("if(count(squared) > 0, 'border', 'noise')").alias("flag"))
+    flagged = cores.withColumn("flag", F.lit("core")).unionByName(stage(others))
     labelled = points.filter(is_finite(*XY)).join(flagged, list(XY))
     labelled = labelled.unionByName(points.filter(~is_finite(*XY)), allowMissingColumns=True)
     return labelled.fillna({"n_neighbours": 0, "flag": "noise"}).select(*points.columns, "n_neighbours", "flag")
@@ -49,7 +51,7 @@ def classify_points(points: DataFrame, eps: float, min_points: int = 4, *, id_co
 def _lattice_step(distance_error: float) -> float:
     """The step of a lattice so fine that moving points onto it changes no distance by more than the error."""
     require_positive("the allowed error", distance_error)
-    return 2.0 ** math.floor(math.log2(distance_error / 1.42))
+    return power_of_two(distance_error / math.sqrt(2)) / 2
 
 
 def _snapped(step: float, names: Sequence[str] = XY) -> dict[str, Column]:
@@ -87,11 +89,6 @@ def approx_dbscan(points: DataFrame, eps: float, min_points: int = 4, slack: flo
     return dbscan(moved, eps + error, min_points, coords=lattice, **options).drop(*lattice)
 
 
-def _lot(*columns: str) -> Column:
-    """A repeatable number that is uniform between 0 and 1."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
-
-
 def estimate_neighbour_pairs(points: DataFrame, radii: Sequence[float]) -> DataFrame:
     """Per ``eps``: an estimate ``n_pairs`` of the ordered neighbour pairs, and ``n_cells`` of side ``2 * eps``.
 
@@ -100,7 +97,7 @@ def estimate_neighbour_pairs(points: DataFrame, radii: Sequence[float]) -> DataF
     """
     radii = sorted(set(map(float, radii)))
     require_positive("eps", radii[0])
-    positions = stage(points.filter(is_finite(*XY)).groupBy(*XY).agg(F.count("*").alias("n_points")))
+    positions = stage(count_by_position(points))
     cell = ["eps", "cx", "cy"]
     placed = for_each(positions, "eps", radii).withColumns({f"c{a}": F.expr(f"floor({a} / (2 * eps))") for a in XY})
     cells = stage(placed.groupBy(*cell).agg(F.sum("n_points").cast("double").alias("mass")))
@@ -108,8 +105,8 @@ def estimate_neighbour_pairs(points: DataFrame, radii: Sequence[float]) -> DataF
 
     # Cells are drawn first. Their chances add up to no more than the sample size, so they can be broadcast.
     cell_chance, chance = (F.expr(f"least({_PAIR_SAMPLE_ROWS} * mass * {n} / scale, 1D)") for n in ("mass", "n_points"))
-    drawn_cells = cells.join(F.broadcast(totals), "eps").filter(_lot(*cell) < cell_chance)
-    drawn = stage(placed.join(F.broadcast(drawn_cells), cell).filter(_lot(*XY) * cell_chance < chance))
+    drawn_cells = cells.join(F.broadcast(totals), "eps").filter(lot(*cell) < cell_chance)
+    drawn = stage(placed.join(F.broadcast(drawn_cells), cell).filter(lot(*XY) * cell_chance < chance))
     counted = PointIndex(positions, XY, weight="n_points").weight_within(drawn, F.expr("eps * eps"), "n_near")
     return (
         counted.unionByName(small_frame(points.sparkSession, "eps double", zip(radii)), allowMissingColumns=True)

@@ -34,10 +34,15 @@ def bounding_box(cells: DataFrame, size: float) -> DataFrame:
     )
 
 
+def count_by_position(points: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] = ()) -> DataFrame:
+    """One row per finite position of each group, with its number of points, ``n_points``."""
+    return points.filter(is_finite(*coords)).groupBy(*by, *coords).agg(F.count("*").alias("n_points"))
+
+
 def distinct_points(
     points: DataFrame, coords: Sequence[str] = XY, *, id_col: str = "point_id", by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per finite position of each group, with its lowest id and its number of points, ``n_points``."""
+    """``count_by_position`` with each position named by its lowest id."""
     return (
         points.filter(is_finite(*coords))
         .groupBy(*by, *coords)

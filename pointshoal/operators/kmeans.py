@@ -65,5 +65,6 @@ def kmeans(rows: DataFrame, features: Sequence[str], k: int, *, id_col: str, tol
         if len(centres) < k and (extra := _worst_fit(_assign(rows, features, centres), features)):
             previous, centres = None, centres + extra
 
-    distance = F.expr(f"sqrt({_squares_sql(features, centres)}[group_id - 1])")
+    own_mean = [f"array({', '.join(map(double_sql, values))})[group_id - 1]" for values in zip(*centres)]
+    distance = F.sqrt(F.expr(squared_distance_sql([quoted(name) for name in features], own_mean)))
     return _assign(rows, features, previous).select(*rows.columns, "group_id", distance.alias("distance"))

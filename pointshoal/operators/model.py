@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY, is_finite
 from pointshoal.operators.dbscan import dbscan, flag_points
-from pointshoal.operators.grid import distinct_points
+from pointshoal.operators.grid import count_by_position
 from pointshoal.operators.radius import radius_digest
 from pointshoal.operators.reports import labelled_core_positions
 from pointshoal.staging import stage
@@ -17,7 +17,7 @@ from pointshoal.staging import stage
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """``cores`` has a row ``cluster_id, point_id, x, y`` per core position. It stays a distributed table."""
+    """``cores`` has a row ``cluster_id, x, y`` per core position. It stays a distributed table."""
 
     cores: DataFrame
     eps: float
@@ -25,7 +25,7 @@ class ClusterModel:
 
     @classmethod
     def fit(cls, points: DataFrame, eps: float, min_points: int = 4, *, id_col: str = "point_id") -> ClusterModel:
-        labels = dbscan(points.select(F.col(id_col).alias("point_id"), *XY), eps, min_points)
+        labels = dbscan(points.select(id_col, *XY), eps, min_points, id_col=id_col)
         return cls(labelled_core_positions(labels).drop("n_points"), eps, min_points)
 
     def save(self, path: str) -> None:
@@ -54,9 +54,9 @@ class ClusterModel:
 
 
 def known_cores(points: DataFrame, eps: float, min_points: int = 4, *, id_col: str = "point_id") -> DataFrame:
-    """``point_id, x, y`` of the core positions, staged. Cheaper than a model where clusters need not be told apart."""
-    flags = flag_points(points.select(F.col(id_col).alias("point_id"), *XY), eps, min_points)
-    return stage(distinct_points(flags.filter("flag = 'core'")).drop("n_points"))
+    """The core positions ``x, y``, staged. Cheaper than a model where clusters need not be told apart."""
+    flags = flag_points(points.select(id_col, *XY), eps, min_points, id_col=id_col)
+    return stage(count_by_position(flags.filter("flag = 'core'")).drop("n_points"))
 
 
 def unexplained(points: DataFrame, cores: DataFrame, eps: float, id_col: str) -> DataFrame:

@@ -166,7 +166,9 @@ class PointIndex:
 
     def _fit_cuts(self, points: DataFrame) -> KdTree:
         count = points.count()
-        spread = min(self._spark.sparkContext.defaultParallelism, count // MIN_BLOCK_ROWS)
+        # The cost of counting varies widely between blocks, so each core gets several to even it out.
+        wanted = self._spark.sparkContext.defaultParallelism * (4 if self._weight else 1)
+        spread = min(wanted, count // MIN_BLOCK_ROWS)
         n_blocks = min(max(math.ceil(count / BLOCK_ROWS), spread, 1), MAX_BLOCKS)
         sample = np.zeros((len(self._axes), 1))
         if n_blocks > 1:

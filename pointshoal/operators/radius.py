@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import (
@@ -13,6 +12,7 @@ from pointshoal.functions.geometry import (
     XY,
     double_sql,
     is_finite,
+    power_of_two,
     quoted,
     require_positive,
     slot_sql,
@@ -20,7 +20,7 @@ from pointshoal.functions.geometry import (
 )
 from pointshoal.operators.grid import distinct_points
 from pointshoal.operators.point_index import PointIndex
-from pointshoal.operators.relational import join_groups, partition_budget
+from pointshoal.operators.relational import join_groups, spread_out
 from pointshoal.staging import stage
 
 # A grid slot with about this many targets or more is heavy: queries are not compared with each of them.
@@ -40,7 +40,7 @@ class _Grid:
         self.coords, self.by = list(coords), list(by)
         self.limit = float(radius) * radius
         self._gridded = [quoted(name) for name in coords[:_MAX_GRID_AXES]]
-        self._side = double_sql(2.0 ** math.ceil(math.log2(1.4 * radius)))
+        self._side = double_sql(power_of_two(1.4 * radius))
         self._reach = double_sql(radius * ROUNDING_MARGIN)
 
     @staticmethod
@@ -94,8 +94,7 @@ def radius_join(
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         rows = join_groups(rows, heavy, by, ["_slot"], "left").fillna({"_parts": 1})
-        rows = rows.withColumn("_salt", F.expr(salt)).drop("_parts")
-        return rows.repartition(partition_budget(rows.sparkSession), *by, "_slot", "_salt")
+        return spread_out(rows.withColumn("_salt", F.expr(salt)).drop("_parts"), "_slot", "_salt")
 
     every_part, one_part = "explode(sequence(0, _parts - 1))", "pmod(xxhash64(*), _parts)"
     return grid.pairs(salted(queries, every_part), salted(targets, one_part), "_salt")
@@ -108,34 +107,36 @@ def radius_digest(
     coords: Sequence[str] = XY,
     *,
     by: Sequence[str] = (),
-    id_col: str = "point_id",
     labels: Sequence[str] = (),
     weight: str | None = None,
+    nearest: bool = True,
+    id_col: str | None = None,
 ) -> DataFrame:
-    """``radius_join`` against distinct positions, with a bounded number of rows per query at any density.
+    """A ``radius_join`` against distinct positions for use under an aggregate. It stays small at any density.
 
-    A heavy slot gives one row per query and value of ``labels``: its nearest position (lowest ``id_col`` on
-    ties), whose ``weight`` is replaced by that of all it stands for. Sums of the weight, nearest positions and
-    the labels within reach are therefore exactly those of the full join.
+    A row stands for one or more positions with the same ``labels``. It has their total ``weight`` and, with
+    ``nearest``, the ``squared`` distance and ``id_col`` of the closest (the lowest id on ties). Sums, minima and
+    the labels within reach are therefore exactly those of the full join. Position columns get the prefix ``near_``.
     """
     grid = _Grid(radius, coords, by)
+    label_cols, weight_cols, id_cols = ([NEAR + n for n in names if n] for names in (labels, [weight], [id_col]))
+    columns = [*queries.columns, *label_cols, *weight_cols, *(["squared", *id_cols] if nearest else [])]
     asked, targets = grid.place_queries(queries), grid.place_targets(positions)
     heavy = grid.heavy_slots(targets)
     if heavy is None:
-        return grid.pairs(asked, targets)
+        return grid.pairs(asked, targets).select(columns)
 
     light = grid.pairs(asked, join_groups(targets, heavy, by, ["_slot"], "left_anti"))
+    keys, limit = [*by, "_slot", *label_cols], F.lit(grid.limit)
     crowd = join_groups(targets, heavy, by, ["_slot"], "left_semi")
-    crowd = stage(crowd.withColumns({name: F.col(NEAR + name) for name in coords}))
-    keys = [*by, "_slot", *(NEAR + name for name in labels)]
-    reported = [NEAR + name for name in dict.fromkeys([id_col, *positions.columns]) if name not in {*by, *labels, weight}]
-    index = PointIndex(crowd, coords, payload=reported, by=keys, weight=weight and NEAR + weight)
-
-    asked = stage(join_groups(asked, stage(crowd.select(*keys).distinct()), by, ["_slot"]))
+    crowd = stage(crowd.select(*keys, *weight_cols, *id_cols, *(F.col(NEAR + name).alias(name) for name in coords)))
+    index = PointIndex(crowd, coords, payload=id_cols, by=keys, weight=weight and NEAR + weight)
+    asked = join_groups(asked, stage(crowd.select(*keys).distinct()), by, ["_slot"])
     if weight:
-        asked = stage(index.weight_within(asked, F.lit(grid.limit), NEAR + weight).filter(F.col(NEAR + weight) > 0))
-    nearest = index.nearest(asked, 1, F.lit(grid.limit)).select("*", F.inline("neighbours"))
-    return light.unionByName(nearest.drop("neighbours", "_slot"))
+        asked = index.weight_within(stage(asked), limit, NEAR + weight).filter(F.col(NEAR + weight) > 0)
+    if nearest:
+        asked = index.nearest(stage(asked), 1, limit).select("*", F.inline("neighbours"))
+    return light.select(columns).unionByName(asked.select(columns))
 
 
 def radius_pairs(points: DataFrame, radius: float, coords: Sequence[str] = XY, *, id_col: str = "point_id") -> DataFrame:

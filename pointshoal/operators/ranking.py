@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,14 +24,19 @@ def running_total(
     amount: Column,
     name: str,
     by: Sequence[str] = (),
+    *,
     grand_total: str | None = None,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the same group up to and including this one.
 
-    ``grand_total`` names a further column for the sum over the whole group.
+    ``grand_total`` names a further column for the sum over the whole group. A known bound ``at_most`` may save
+    counting the rows.
+
     Large inputs are cut into ranges that are summed separately and then shifted by the ranges before them.
     """
-    rows, count = stage_counted(rows.withColumns({"_amount": amount.cast("long"), "_range": F.lit(0)}))
+    rows = rows.withColumns({"_amount": amount.cast("long"), "_range": F.lit(0)})
+    rows, count = (rows, at_most) if at_most <= WINDOW_ROWS else stage_counted(rows)
     within = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total, whole = F.sum("_amount").over(within), F.sum("_amount").over(Window.partitionBy(*by, "_range"))
     if count > WINDOW_ROWS:

@@ -48,6 +48,16 @@ def partition_budget(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all partitions for rows that are few but about to multiply. Spark would size the tasks by their bytes."""
+    return rows.repartition(partition_budget(rows.sparkSession), *keys)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """For exploded rows, whose size Spark estimates as if they had not been exploded."""
+    return rows.hint("merge")
+
+
 def group_into_tasks(rows: DataFrame, task: Column, n_tasks: int) -> GroupedData:
     """Group rows by a number below ``n_tasks``, dealing the groups out evenly where hashing would collide."""
     partitions = max(1, min(n_tasks, partition_budget(rows.sparkSession)))

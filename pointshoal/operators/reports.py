@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY, is_finite
-from pointshoal.operators.grid import distinct_points
+from pointshoal.functions.sampling import lot
+from pointshoal.operators.grid import count_by_position
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.radius import radius_digest
 from pointshoal.operators.ranking import number_rows, top_per_group
 from pointshoal.staging import stage
 
 
-def labelled_core_positions(labels: DataFrame, *more: str, id_col: str = "point_id") -> DataFrame:
-    """The distinct positions of the cores, each with its ``cluster_id``."""
-    return distinct_points(labels.filter("flag = 'core'"), id_col=id_col, by=[*more, "cluster_id"])
+def labelled_core_positions(labels: DataFrame, *by: str) -> DataFrame:
+    """The distinct positions of the cores, each with its ``cluster_id`` and ``n_points``."""
+    return count_by_position(labels.filter("flag = 'core'"), by=[*by, "cluster_id"])
 
 
 def cluster_summary(labels: DataFrame, time_col: str = "seen_at") -> DataFrame:
@@ -51,7 +52,7 @@ def name_clusters(labels: DataFrame, class_col: str) -> DataFrame:
 def sample_clusters(labels: DataFrame, per_cluster: int, from_noise: int, *, id_col: str = "point_id") -> DataFrame:
     """A repeatable sample of every cluster and of the noise; ``weight`` is how many points a row stands for."""
     labels = stage(labels.filter(is_finite(*XY)))
-    is_noise, order = F.col("cluster_id") == 0, [F.xxhash64(id_col), id_col]
+    is_noise, order = F.col("cluster_id") == 0, [lot(id_col), id_col]
     drawn = top_per_group(labels.filter(~is_noise), ["cluster_id"], order, per_cluster).unionByName(
         top_per_group(labels.filter(is_noise), ["cluster_id"], order, from_noise)
     )
@@ -59,10 +60,10 @@ def sample_clusters(labels: DataFrame, per_cluster: int, from_noise: int, *, id_
     return drawn.join(labels.groupBy("cluster_id").agg(weight.alias("weight")), "cluster_id")
 
 
-def cluster_gaps(labels: DataFrame, max_gap: float, *, id_col: str = "point_id") -> DataFrame:
+def cluster_gaps(labels: DataFrame, max_gap: float) -> DataFrame:
     """``cluster_a < cluster_b`` whose cores come within ``max_gap`` of each other, and their smallest ``gap``."""
-    cores = stage(labelled_core_positions(labels, id_col=id_col))
-    near = radius_digest(cores.select("cluster_id", *XY), cores, max_gap, id_col=id_col, labels=["cluster_id"])
+    cores = stage(labelled_core_positions(labels))
+    near = radius_digest(cores.select("cluster_id", *XY), cores, max_gap, labels=["cluster_id"])
     return (
         near.filter("cluster_id < near_cluster_id")
         .groupBy(F.col("cluster_id").alias("cluster_a"), F.col("near_cluster_id").alias("cluster_b"))
@@ -80,16 +81,16 @@ def rank_noise(flags: DataFrame, *, id_col: str = "point_id") -> DataFrame:
     return ranked.select(id_col, "nearest_core_id", F.sqrt("squared").alias("distance"), "outlier_rank")
 
 
-def track_clusters(labels: DataFrame, period_col: str, days: int, eps: float, *, id_col: str = "point_id") -> DataFrame:
+def track_clusters(labels: DataFrame, period_col: str, days: int, eps: float) -> DataFrame:
     """Follow clusters through periods that start ``days`` apart and were clustered on their own.
 
     A cluster follows one of the previous period if their cores come within ``eps``. Returns per period and cluster
     ``n_core``, ``n_previous`` and the lowest ``previous_id`` of those it follows, and ``n_next`` that follow it.
     """
-    cores = stage(labelled_core_positions(labels, period_col, id_col=id_col))
+    cores = stage(labelled_core_positions(labels, period_col))
     earlier = cores.withColumn(period_col, F.date_add(period_col, days))
     near = radius_digest(
-        cores.select(period_col, "cluster_id", *XY), earlier, eps, by=[period_col], id_col=id_col, labels=["cluster_id"]
+        cores.select(period_col, "cluster_id", *XY), earlier, eps, by=[period_col], labels=["cluster_id"]
     )
     links = stage(near.select(period_col, "cluster_id", "near_cluster_id").distinct())
 

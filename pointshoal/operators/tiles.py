@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import BOX, XY, is_finite, require_positive
-from pointshoal.operators.boxes import box_join
+from pointshoal.operators.box_join import box_join
 from pointshoal.operators.dbscan import dbscan_by_group
 from pointshoal.operators.merging import merge_tile_labels
 from pointshoal.staging import stage

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import XY, is_finite
+from pointshoal.functions.geometry import XY
 from pointshoal.operators.dbscan import dbscan
+from pointshoal.operators.grid import count_by_position
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.ranking import number_rows, running_total, top_per_group
@@ -26,8 +27,7 @@ _BINS_PER_E_FOLD = 256
 
 def position_gaps(points: DataFrame, coords: Sequence[str] = XY, *, by: Sequence[str] = ()) -> DataFrame:
     """For each distinct finite position of a group, its ``n_points`` and the ``distance`` to the nearest other."""
-    positions = stage(points.filter(is_finite(*coords)).groupBy(*by, *coords).agg(F.count("*").alias("n_points")))
-    index = PointIndex(positions, coords, by=by)
+    index = PointIndex(stage(count_by_position(points, coords, by)), coords, by=by)
     found = index.nearest(index.points, 2)
     return found.select(*by, "n_points", F.sqrt(F.get("neighbours", 1)["squared"]).alias("distance"))
 

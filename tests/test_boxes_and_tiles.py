@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from pointshoal.operators import boxes, grid, tiles, tiling
+from pointshoal.operators import box_join, boxes, grid, tiles, tiling
 from pointshoal.operators.relational import small_frame
 from pointshoal.plans import grid as grid_queries
 from pointshoal.plans import tiles as tile_queries
@@ -24,7 +24,7 @@ def test_a_range_query_reaches_the_scan(spark, data_dir):
 
 @pytest.fixture
 def pre_aggregated_squares(monkeypatch):
-    monkeypatch.setattr(boxes, "PAIRS_PER_ROW", 0)
+    monkeypatch.setattr(boxes, "BOXES_PER_ITEM", 0)
     monkeypatch.setattr(boxes, "SQUARE_ITEMS", 6)
 
 
@@ -37,13 +37,13 @@ def test_splits_from_pre_aggregated_squares(spark, data_dir, duck, pre_aggregate
 
 
 def test_boxes_of_all_sizes_when_only_some_are_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(boxes, "BROADCAST_ROWS", 1_000)
+    monkeypatch.setattr(box_join, "BROADCAST_ROWS", 1_000)
     random = np.random.default_rng(6)
     points = random.normal(size=(300, 2)) * 10.0 ** random.integers(-3, 6, (300, 1))
     low, high = (points[:100] + sign * 10.0 ** random.integers(-4, 7, (100, 2)) for sign in (-1, 1))
     table = small_frame(spark, f"box_id long, {BOUNDS}", [(number, *low[number], *high[number]) for number in range(100)])
     expected = np.argwhere(((points[:, None] >= low) & (points[:, None] <= high)).all(axis=2))
-    assert rows_of(boxes.box_join(point_frame(spark, points), table), "point_id", "box_id") == list(map(tuple, expected))
+    assert rows_of(box_join.box_join(point_frame(spark, points), table), "point_id", "box_id") == list(map(tuple, expected))
 
 
 def test_distributed_cuts_give_the_same_tiles(spark, data_dir, duck, monkeypatch):

@@ -57,7 +57,7 @@ def test_salted_radius_join_lists_every_pair_once(spark, cloud, tiny_blocks):
 def test_digest_keeps_sums_and_minima_without_listing_dense_pairs(spark, cloud, tiny_blocks):
     points = point_frame(spark, cloud)
     targets = points.withColumns({"label": F.col("x") > 0.5, "weight": F.col("point_id") + 1})
-    digest = radius.radius_digest(points, targets, 0.75, labels=["label"], weight="weight")
+    digest = radius.radius_digest(points, targets, 0.75, labels=["label"], weight="weight", id_col="point_id")
     summary = digest.groupBy("point_id", "near_label").agg(
         F.sum("near_weight"), F.min(F.struct("squared", "near_point_id"))["near_point_id"], F.count("*")
     )
