@@ -103,4 +103,5 @@ class ClusterStore:
             self._bucket("point_id").alias("bucket"),
         )
         merged = stage(merged)
-        return merged.join(merged.filter(F.col("changed_in") == batch).select("bucket").distinct(), "bucket", "left_semi")
+        changed_buckets = merged.filter(F.col("changed_in") == batch).select("bucket").distinct()
+        return merged.join(F.broadcast(changed_buckets), "bucket", "left_semi")

@@ -27,7 +27,9 @@ def _nested_subsets(points: DataFrame, order: str, sizes: Sequence[int]) -> Data
     return placed.filter("place <= subset_size").select("subset_size", "point_id", *XY)
 
 
-def write_subsets(points: DataFrame, output: str, sizes: Sequence[int] = STUDY_SIZES, overwrite: bool = False) -> DataFrame:
+def write_subsets(
+    points: DataFrame, output: str, sizes: Sequence[int] = STUDY_SIZES, overwrite: bool = False
+) -> DataFrame:
     """Draw a repeatable random subset of each size, write one CSV folder for each, and return them as written."""
     subsets = _nested_subsets(points.withColumn("lot", lot("point_id")), "lot", sizes)
     return write_csv(subsets, output, header=True, overwrite=overwrite, partition_by=["subset_size"])

@@ -86,7 +86,8 @@ def _run_kernel(copies: DataFrame, rule: DensityRule, expected_rows: float) -> D
     def label(rows: pa.Table) -> pa.Table:
         ids = rows[id_col].to_numpy().astype(np.int64)
         limit, need = rows["_limit"].to_numpy(), rows["_need"].to_numpy()
-        core, member, fragments = label_blocks(group_codes(rows, keys), coordinates(rows, axes), ids, limit, need, window)
+        block, positions = group_codes(rows, keys), coordinates(rows, axes)
+        core, member, fragments = label_blocks(block, positions, ids, limit, need, window)
         n_fragments = np.bincount(member, minlength=len(ids))
         ids[member] = fragments
         added = {
@@ -97,8 +98,9 @@ def _run_kernel(copies: DataFrame, rule: DensityRule, expected_rows: float) -> D
         return with_columns(rows, kept, added)
 
     valid = f"{rule.radius_sql} > 0 AND {rule.radius_sql} < double('inf') AND {rule.need_sql} >= 1"
+    refusal = "raise_error('eps must be positive and min_points at least 1')"
     parameters = {
-        "_limit": F.expr(f"if({valid}, {rule.limit_sql}, raise_error('eps must be positive and min_points at least 1'))"),
+        "_limit": F.expr(f"if({valid}, {rule.limit_sql}, {refusal})"),
         "_need": F.expr(f"if(_home IS NULL, 1, {rule.need_sql})"),
     }
     schema = StructType(list(copies.schema)).add("flag", "string").add("_fragment", "long")

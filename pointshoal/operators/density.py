@@ -58,7 +58,9 @@ def _snapped(step: float, names: Sequence[str] = XY) -> dict[str, Column]:
     return {name: F.expr(slot_sql(axis, double_sql(step))) * step for name, axis in zip(names, XY)}
 
 
-def approx_local_density(points: DataFrame, radius: float, slack: float = 0.1, *, id_col: str = "point_id") -> DataFrame:
+def approx_local_density(
+    points: DataFrame, radius: float, slack: float = 0.1, *, id_col: str = "point_id"
+) -> DataFrame:
     """Id and ``n_neighbours`` of each finite point, between the exact counts for ``radius * (1 -+ slack)``.
 
     Points are pooled on a lattice, so the work per site is bounded however dense the data is.
@@ -111,7 +113,10 @@ def estimate_neighbour_pairs(points: DataFrame, radii: Sequence[float]) -> DataF
     return (
         counted.unionByName(small_frame(points.sparkSession, "eps double", zip(radii)), allowMissingColumns=True)
         .groupBy("eps")
-        .agg(F.ceil(F.sum(F.col("n_points") / chance * F.col("n_near"))).alias("n_pairs"), F.max("n_cells").alias("n_cells"))
+        .agg(
+            F.ceil(F.sum(F.col("n_points") / chance * F.col("n_near"))).alias("n_pairs"),
+            F.max("n_cells").alias("n_cells"),
+        )
         .fillna(0)
     )
 

@@ -59,7 +59,8 @@ def compare_clusterings(a: DataFrame, b: DataFrame, *, id_col: str = "point_id")
 
 def _separations(cores: DataFrame) -> DataFrame:
     """The least distance from each cluster's cores to another cluster's, however far that is."""
-    cores = cores.select("id", "cluster_id", *XY, F.col("cluster_id") * 2.0**-200).toDF("id", "cluster_id", *XY, "label")
+    # The label is scaled down so that the index never prefers it to a spatial axis.
+    cores = cores.select("id", "cluster_id", *XY, (F.col("cluster_id") * 2.0**-200).alias("label"))
     index = PointIndex(cores, [*XY, "label"], metric=other_label)
     closest = F.get("neighbours", 0)["squared"]
     # One core per cluster searches without limit; what it finds limits the search of all the others.
@@ -82,6 +83,8 @@ def density_validity(labels: DataFrame, eps: float, min_points: int = 4, *, id_c
     cores = stage(cores.join(labels.filter("cluster_id > 0").select(F.col(id_col).alias("id"), "cluster_id"), "id"))
     links = position_forest(cores, n_parts, eps, min_points).groupBy(F.col("id_a").alias("id")).max("weight")
     inside = cores.join(links.toDF("id", "weight"), "id", "left").groupBy("cluster_id")
-    inside = inside.agg(F.sum("n_points").alias("n_core"), F.max(F.greatest("weight", "core_distance")).alias("sparseness"))
+    inside = inside.agg(
+        F.sum("n_points").alias("n_core"), F.max(F.greatest("weight", "core_distance")).alias("sparseness")
+    )
     scored = inside.join(_separations(cores), "cluster_id", "left")
     return scored.withColumn("validity", F.expr("1 - sparseness / separation"))

@@ -48,7 +48,8 @@ def feature_covariance(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     complete = rows.filter(is_finite(*features)).select(*features)
     if not rows.isStreaming:
         # A row of nulls counts for nothing, but gives an empty table its matrix too.
-        complete = complete.unionByName(rows.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
+        nulls = rows.sparkSession.range(1, numPartitions=1).drop("id")
+        complete = complete.unionByName(nulls, allowMissingColumns=True)
     values = complete.select("*", F.posexplode(F.array(*features)).alias("_a", "_value"))
     matrix = values.groupBy("_a").agg(
         F.count("_value").alias("n_rows"),

@@ -41,7 +41,7 @@ class ClusterModel:
         return cls(spark.read.parquet(f"{path}/cores"), parameters["eps"], parameters["min_points"])
 
     def assign(self, points: DataFrame, id_col: str) -> DataFrame:
-        """Per id: the lowest ``cluster_id`` with a core within the radius (else 0), and how many have, ``n_clusters``."""
+        """Per id: the lowest ``cluster_id`` with a core in reach, else 0, and the number of such, ``n_clusters``."""
         near = radius_digest(points.select(id_col, *XY), self.cores, self.eps, labels=["cluster_id"])
         reached = near.select(id_col, "near_cluster_id").unionByName(points.select(id_col), allowMissingColumns=True)
         # At most five clusters can have a core within the radius of one point.

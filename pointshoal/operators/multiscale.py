@@ -16,6 +16,8 @@ from pointshoal.operators.relational import for_each, small_frame, union_all
 from pointshoal.operators.tuning import core_radii
 from pointshoal.staging import stage
 
+_CLUSTER = ["eps", "cluster_id"]
+
 
 def cluster_at_radii(points: DataFrame, radii: Sequence[float], min_points: int | str = 4, **options) -> DataFrame:
     """``dbscan`` for each radius in a single run; the column ``eps`` tells the results apart."""
@@ -38,7 +40,8 @@ def parameter_sweep(
 ) -> DataFrame:
     """``label_counts`` for every combination of ``eps`` and ``min_points``."""
     counts = sorted(set(min_points))
-    labels = cluster_at_radii(for_each(points.select(id_col, *XY), "min_points", counts), radii, "min_points", id_col=id_col)
+    copies = for_each(points.select(id_col, *XY), "min_points", counts)
+    labels = cluster_at_radii(copies, radii, "min_points", id_col=id_col)
     grid = small_frame(points.sparkSession, "eps double, min_points int", itertools.product(radii, counts))
     return label_counts(labels.unionByName(grid, allowMissingColumns=True), ["eps", "min_points"])
 
@@ -83,7 +86,7 @@ def cluster_hierarchy(
     """``eps, cluster_id, n_core``, ``parent_id`` at the next larger radius and ``n_children`` at the next smaller."""
     radii = sorted(set(map(float, radii)))
     clusters = _nesting(_cores_at_radii(points, radii, min_points, id_col), radii, id_col)
-    family = clusters.join(_per_parent(clusters, F.count("*").alias("n_children")), ["eps", "cluster_id"], "left")
+    family = clusters.join(_per_parent(clusters, F.count("*").alias("n_children")), _CLUSTER, "left")
     return family.fillna({"n_children": 0}).select("eps", "cluster_id", "n_core", "parent_id", "n_children")
 
 
@@ -97,6 +100,26 @@ def radius_ladder(points: DataFrame, min_points: int = 4, steps: int = 8, *, id_
     return (2.0 ** (np.linspace(low, max(high, low + 4), steps) / 4)).tolist()
 
 
+def _with_stability(clusters: DataFrame, radii: Sequence[float]) -> DataFrame:
+    """From the narrowest radius up, add each cluster's ``stability`` and the best that it yields ``if_split``.
+
+    A cluster with a single child is the same cluster, grown, and carries on the child's account.
+    """
+    beyond = radii[-1] * (radii[-1] / radii[-2] if len(radii) > 1 else 2)
+    levels = [clusters.limit(0).withColumns({"if_split": F.lit(0.0), "stability": F.lit(0.0)})]
+    for eps, wider in itertools.pairwise([*radii, beyond]):
+        inherited = _per_parent(
+            levels[-1],
+            F.expr("if(count(*) = 1, sum(stability), 0)").alias("stability"),
+            F.expr("if(count(*) = 1, sum(if_split), sum(greatest(stability, if_split)))").alias("if_split"),
+        )
+        level = clusters.filter(F.col("eps") == eps).join(inherited, _CLUSTER, "left")
+        level = level.fillna(0.0, ["stability", "if_split"])
+        gained = F.col("n_core") * (1 / eps - 1 / wider)
+        levels.append(stage(level.withColumn("stability", F.col("stability") + gained)))
+    return union_all(levels)
+
+
 def stable_clusters(
     points: DataFrame,
     min_points: int = 4,
@@ -114,24 +137,10 @@ def stable_clusters(
     radii = sorted(set(map(float, radii or radius_ladder(points, min_points, id_col=id_col))))
     cores = _cores_at_radii(points, radii, min_points, id_col)
     clusters = _nesting(cores, radii, id_col).filter(F.col("n_core") >= min_cluster_size)
-    key = ["eps", "cluster_id"]
-
-    beyond = radii[-1] * (radii[-1] / radii[-2] if len(radii) > 1 else 2)
-    levels = []
-    for eps, wider in itertools.pairwise([*radii, beyond]):
-        level = clusters.filter(F.col("eps") == eps).withColumns({"inherited": F.lit(0.0), "if_split": F.lit(0.0)})
-        if levels:
-            children = _per_parent(
-                levels[-1],
-                F.expr("if(count(*) = 1, sum(stability), 0)").alias("inherited"),
-                F.expr("if(count(*) = 1, sum(if_split), sum(greatest(stability, if_split)))").alias("if_split"),
-            )
-            level = level.drop("inherited", "if_split").join(children, key, "left").fillna(0.0, ["inherited", "if_split"])
-        levels.append(stage(level.withColumn("stability", F.col("inherited") + F.col("n_core") * (1 / eps - 1 / wider))))
 
     # The widest candidate that holds a point contains all others that do, and overrules them.
-    candidates = union_all(levels).filter("stability >= if_split").withColumnRenamed(id_col, "anchor")
-    members = cores.join(candidates, key).groupBy(id_col)
+    candidates = _with_stability(clusters, radii).filter("stability >= if_split")
+    members = cores.join(candidates.withColumnRenamed(id_col, "anchor"), _CLUSTER).groupBy(id_col)
     members = stage(members.agg(*(F.max_by(name, "eps").alias(name) for name in ("anchor", "eps", "stability"))))
     numbers = number_rows(members.select("anchor").distinct(), ["anchor"], "cluster_id")
     labels = points.select(id_col).join(members.join(numbers, "anchor"), id_col, "left")

@@ -102,7 +102,8 @@ def knn_classify(points: DataFrame, class_col: str, k: int, *, id_col: str = "po
     unknown = points.filter(~has_class).select(id_col, *XY)
     found = nearest_join(unknown, points.filter(has_class), k, id_col=id_col, carry=[class_col])
     ballots = found.select(id_col, F.col("neighbours")[class_col].alias("classes"))
-    ballots = ballots.withColumn("tally", F.expr("transform(classes, one -> size(filter(classes, other -> other = one)))"))
+    tally = F.expr("transform(classes, one -> size(filter(classes, other -> other = one)))")
+    ballots = ballots.withColumn("tally", tally)
     return ballots.select(
         id_col,
         F.expr("get(classes, int(array_position(tally, array_max(tally))) - 1)").alias("predicted_class"),

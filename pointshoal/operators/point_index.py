@@ -228,7 +228,8 @@ class PointIndex:
             visits = list_column(who[away], pa.array(np.searchsorted(tree.leaves, leaf[away])), len(bound))
             return with_columns(rows, carried, {"_bound": bound, "_answer": found, "_visits": visits})
 
-        schema = StructType(list(asked.schema)).add("_answer", question.answer_type).add("_visits", ArrayType(LongType()))
+        schema = StructType(list(asked.schema)).add("_answer", question.answer_type)
+        schema.add("_visits", ArrayType(LongType()))
         if are_stored:
             blocks = group_into_tasks(asked, F.col(BLOCK), self.n_blocks)
             return blocks.applyInArrow(lambda block: answer(block, block), schema)

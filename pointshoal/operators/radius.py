@@ -139,7 +139,9 @@ def radius_digest(
     return light.select(columns).unionByName(asked.select(columns))
 
 
-def radius_pairs(points: DataFrame, radius: float, coords: Sequence[str] = XY, *, id_col: str = "point_id") -> DataFrame:
+def radius_pairs(
+    points: DataFrame, radius: float, coords: Sequence[str] = XY, *, id_col: str = "point_id"
+) -> DataFrame:
     """``id_a <= id_b``, ``distance`` and point counts ``n_a, n_b`` of all pairs of positions within ``radius``.
 
     A position is named by its lowest id, and is paired with itself too.
@@ -178,5 +180,5 @@ def radius_match(
         .unionByName(queries.select(query_id, F.lit(0).alias("near_n_points")), allowMissingColumns=True)
         .groupBy(query_id)
         .agg(F.sum("near_n_points").alias("n_matches"), F.min("closest").alias("closest"))
-        .select(query_id, "n_matches", F.col("closest.id").alias("nearest_id"), F.sqrt("closest.squared").alias("distance"))
+        .selectExpr(quoted(query_id), "n_matches", "closest.id AS nearest_id", "sqrt(closest.squared) AS distance")
     )

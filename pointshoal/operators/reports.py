@@ -37,7 +37,7 @@ def cluster_summary(labels: DataFrame, time_col: str = "seen_at") -> DataFrame:
 
 
 def name_clusters(labels: DataFrame, class_col: str) -> DataFrame:
-    """Per cluster: ``n_points, n_labelled``, the most frequent class (the first in order on ties) and its ``purity``."""
+    """Per cluster: ``n_points, n_labelled``, the most frequent class (the lowest on ties) and its ``purity``."""
     votes = labels.filter("cluster_id > 0").groupBy("cluster_id", class_col).count()
     known = F.when(F.col(class_col).isNotNull(), F.col("count"))
     winner = F.min(F.when(known.isNotNull(), F.struct(-known, class_col)))[class_col]

@@ -27,7 +27,7 @@ def _by_line(cells: DataFrame) -> DataFrame:
 
 
 def _best_lines(lines: DataFrame, box: list[str]) -> DataFrame:
-    """From the ``n_points`` per box, ``axis`` and occupied ``line``, each box's best cut: ``axis, line, n_low, n_high``."""
+    """Each box's best cut ``axis, line, n_low, n_high``, from its ``n_points`` per axis and occupied line."""
     below = running_total(lines, ["line"], F.col("n_points"), "n_low", [*box, "axis"], grand_total="n_all")
     best = top_per_group(below.filter("n_low < n_all"), box, [F.expr("abs(n_all div 2 - n_low)"), "axis", "line"], 1)
     return best.selectExpr(*box, "axis", "line + 1 AS line", "n_low", "n_all - n_low AS n_high")

@@ -109,7 +109,12 @@ def suggest_eps(points: DataFrame, coords: Sequence[str] = XY, *, by: Sequence[s
 
 
 def dbscan_with_tuned_eps(
-    points: DataFrame, min_points: int = 4, *, coords: Sequence[str] = XY, by: Sequence[str] = (), id_col: str = "point_id"
+    points: DataFrame,
+    min_points: int = 4,
+    *,
+    coords: Sequence[str] = XY,
+    by: Sequence[str] = (),
+    id_col: str = "point_id",
 ) -> DataFrame:
     """Cluster each group with its suggested radius, added as ``eps``. A group with one position gives no rows."""
     knees = suggest_eps(points, coords, by=by).select(*by, "eps")

@@ -29,7 +29,8 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLUSTER_SUMMARY_SQL = f"""
-    SELECT cluster_id, count(*) AS n_points, count(*) FILTER (flag = 'core') AS n_core, avg(x) AS mean_x, avg(y) AS mean_y,
+    SELECT cluster_id, count(*) AS n_points, count(*) FILTER (flag = 'core') AS n_core,
+           avg(x) AS mean_x, avg(y) AS mean_y,
            min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax,
            min(seen_at) AS first_seen, max(seen_at) AS last_seen
     FROM {sql.clustered()} WHERE cluster_id > 0 GROUP BY cluster_id"""

@@ -77,7 +77,8 @@ def cluster_space_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _NEAR_IN_TIME = f"abs(epoch_us(a.seen_at) - epoch_us(b.seen_at)) <= {TIME_WINDOW // timedelta(microseconds=1)}"
 CLUSTER_SPACE_TIME_SQL = f"""
-    SELECT point_id, cluster_id, flag FROM {sql.clustered(test=f"{sql.squared()} <= {EPS * EPS} AND {_NEAR_IN_TIME}")}"""
+    SELECT point_id, cluster_id, flag
+    FROM {sql.clustered(test=f"{sql.squared()} <= {EPS * EPS} AND {_NEAR_IN_TIME}")}"""
 
 
 def cluster_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

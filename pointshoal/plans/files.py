@@ -86,6 +86,7 @@ SUBSET_SIZE_STUDY_SQL = f"""
         SELECT subsets.*, eps
         FROM subsets JOIN {sql.knees(sql.gaps("(SELECT DISTINCT subset_size AS grp, x, y FROM subsets)"))}
         ON grp = subset_size)
-    SELECT subset_size, eps, count(*) AS n_points, max(cluster_id) AS n_clusters, count(*) FILTER (flag = 'core') AS n_core,
+    SELECT subset_size, eps, count(*) AS n_points, max(cluster_id) AS n_clusters,
+           count(*) FILTER (flag = 'core') AS n_core,
            count(*) FILTER (flag = 'border') AS n_border, count(*) FILTER (flag = 'noise') AS n_noise
     FROM {sql.clustered("tuned", "eps", by="subset_size", test=f"sqrt({sql.squared()}) <= a.eps")} GROUP BY ALL"""

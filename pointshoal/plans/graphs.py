@@ -30,7 +30,8 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(edges, vertices)
 
 
-_VERTICES = f"(SELECT src, src FROM {_BOTH_WAYS} WHERE src IS NOT NULL UNION SELECT vertex_id, vertex_id FROM graph_vertices)"
+_VERTICES = f"""(
+    SELECT src, src FROM {_BOTH_WAYS} WHERE src IS NOT NULL UNION SELECT vertex_id, vertex_id FROM graph_vertices)"""
 CONNECTED_COMPONENTS_SQL = f"""
     SELECT vertex AS vertex_id, label AS component_id, count(*) OVER (PARTITION BY label) AS component_size
     FROM {_lowest_connected_sql(_VERTICES, _BOTH_WAYS)}"""
@@ -104,7 +105,8 @@ def relabel_shard_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RELABEL_SHARD_COPIES_SQL = f"""
-    SELECT DISTINCT member_id, shard_id, local_cluster, flag, if(flag IN ('core', 'border'), cluster_id, 0) AS cluster_id
+    SELECT DISTINCT member_id, shard_id, local_cluster, flag,
+                    if(flag IN ('core', 'border'), cluster_id, 0) AS cluster_id
     FROM shard_labels LEFT JOIN ({GLOBAL_CLUSTER_IDS_SQL}) USING (shard_id, local_cluster)"""
 
 
@@ -115,6 +117,6 @@ def merge_shard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_SHARD_LABELS_SQL = f"""
     SELECT member_id, coalesce(min(nullif(cluster_id, 0)), 0) AS cluster_id,
-           CASE WHEN bool_or(flag = 'core') THEN 'core' WHEN bool_or(flag = 'border') THEN 'border' ELSE 'noise' END AS flag,
+           if(bool_or(flag = 'core'), 'core', if(bool_or(flag = 'border'), 'border', 'noise')) AS flag,
            count(DISTINCT shard_id) AS n_shards
     FROM ({RELABEL_SHARD_COPIES_SQL}) GROUP BY member_id"""

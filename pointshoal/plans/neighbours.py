@@ -20,7 +20,8 @@ def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RADIUS_PAIRS_SQL = f"""
-    SELECT a.point_id AS id_a, b.point_id AS id_b, sqrt({sql.squared()}) AS distance, a.n_points AS n_a, b.n_points AS n_b
+    SELECT a.point_id AS id_a, b.point_id AS id_b, sqrt({sql.squared()}) AS distance,
+           a.n_points AS n_a, b.n_points AS n_b
     FROM {sql.close_pairs(sql.POSITIONS, sql.POSITIONS)} AND a.point_id <= b.point_id"""
 
 
@@ -86,7 +87,8 @@ KNN_LOAD_CLASSES_SQL = f"""
     SELECT point_id, load_class AS predicted_class, count(place)::INT AS votes
     FROM {_UNLABELLED} LEFT JOIN {_closest_sql(_UNLABELLED, _EXAMPLES, VOTERS)} USING (point_id)
     LEFT JOIN (SELECT point_id AS neighbour_id, load_class FROM points) USING (neighbour_id)
-    GROUP BY point_id, load_class QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY votes DESC, min(place)) = 1"""
+    GROUP BY point_id, load_class
+    QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY votes DESC, min(place)) = 1"""
 
 
 def approx_local_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ _FEATURE_LIST = ", ".join(FEATURES)
 
 
 def _complete(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return meters.complete_readings(read_table(spark, data_dir, "meter_readings").select("reading_id", *more, *FEATURES))
+    readings = read_table(spark, data_dir, "meter_readings")
+    return meters.complete_readings(readings.select("reading_id", *more, *FEATURES))
 
 
 def profile_reading_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def profile_reading_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROFILE_READING_FEATURES_SQL = f"""
-    SELECT feature, count(*) - count(raw) AS n_null, count(raw) - count(value) AS n_non_finite, count(value) AS n_finite,
+    SELECT feature, count(*) - count(raw) AS n_null, count(raw) - count(value) AS n_non_finite,
+           count(value) AS n_finite,
            min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value, stddev_samp(value) AS std_dev
     FROM (SELECT feature, raw, if(isfinite(raw), raw, NULL) AS value
           FROM (SELECT DISTINCT ON (reading_id) * FROM meter_readings)
@@ -82,7 +84,8 @@ NEAREST_READING_DISTANCES_SQL = f"""
     WITH vectors AS MATERIALIZED (
         SELECT min(reading_id) AS reading_id, count(*) AS n_readings, {_FEATURE_LIST}
         FROM {sql.COMPLETE_READINGS} GROUP BY {_FEATURE_LIST})
-    SELECT a.reading_id, a.n_readings, sqrt(min({sql.squared(FEATURES)}) FILTER (a.reading_id <> b.reading_id)) AS distance
+    SELECT a.reading_id, a.n_readings,
+           sqrt(min({sql.squared(FEATURES)}) FILTER (a.reading_id <> b.reading_id)) AS distance
     FROM vectors a, vectors b GROUP BY ALL"""
 
 
@@ -123,6 +126,7 @@ ABNORMAL_METER_EPISODES_SQL = f"""
         SELECT *, coalesce(read_at > lag(read_at) OVER in_order + INTERVAL 60 SECONDS, true)::INT AS opens
         FROM {_power_clusters_sql(sql.CURRENT_READINGS, "meter_id")} WHERE flag = 'noise'
         WINDOW in_order AS (PARTITION BY meter_id ORDER BY read_at))
-    SELECT meter_id, min(read_at) AS started_at, max(read_at) AS ended_at, count(*) AS n_readings, max(active_kw) AS peak_kw
+    SELECT meter_id, min(read_at) AS started_at, max(read_at) AS ended_at, count(*) AS n_readings,
+           max(active_kw) AS peak_kw
     FROM (SELECT *, sum(opens) OVER (PARTITION BY meter_id ORDER BY read_at) AS episode FROM unusual)
     GROUP BY meter_id, episode"""

@@ -84,4 +84,5 @@ def stream_daily_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _DAILY_ARRIVALS = f"(SELECT *, seen_at::DATE AS seen_on FROM {sql.ARRIVALS})"
 DAILY_CLUSTERS_SQL = f"""
-    SELECT arrival_id, seen_on, cluster_id, flag FROM {sql.clustered(_DAILY_ARRIVALS, key="arrival_id", by="seen_on")}"""
+    SELECT arrival_id, seen_on, cluster_id, flag
+    FROM {sql.clustered(_DAILY_ARRIVALS, key="arrival_id", by="seen_on")}"""

@@ -53,15 +53,18 @@ def tile_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TILE_MARGINS_SQL = f"""
     SELECT tile_id,
-           xmin + {EPS} AS inner_xmin, ymin + {EPS} AS inner_ymin, xmax - {EPS} AS inner_xmax, ymax - {EPS} AS inner_ymax,
-           xmin - {EPS} AS outer_xmin, ymin - {EPS} AS outer_ymin, xmax + {EPS} AS outer_xmax, ymax + {EPS} AS outer_ymax,
+           xmin + {EPS} AS inner_xmin, ymin + {EPS} AS inner_ymin,
+           xmax - {EPS} AS inner_xmax, ymax - {EPS} AS inner_ymax,
+           xmin - {EPS} AS outer_xmin, ymin - {EPS} AS outer_ymin,
+           xmax + {EPS} AS outer_xmax, ymax + {EPS} AS outer_ymax,
            inner_xmin < inner_xmax AND inner_ymin < inner_ymax AS has_interior
     FROM {_TILES}"""
 
 
 def halo_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point copied to every tile within the radius, so that tiles can be processed on their own."""
-    return tiles.halo_join(read_positions(spark, data_dir), read_table(spark, data_dir, "tiles"), EPS).drop("is_interior")
+    copies = tiles.halo_join(read_positions(spark, data_dir), read_table(spark, data_dir, "tiles"), EPS)
+    return copies.drop("is_interior")
 
 
 HALO_COPIES_SQL = f"""
@@ -86,14 +89,16 @@ def tile_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TILE_LOAD_REPORT_SQL = f"""
-    SELECT tile_id, count(*) FILTER ({_AT_HOME}) AS n_home, count(*) FILTER ({_AT_HOME} AND NOT ({_INTERIOR})) AS n_margin,
+    SELECT tile_id, count(*) FILTER ({_AT_HOME}) AS n_home,
+           count(*) FILTER ({_AT_HOME} AND NOT ({_INTERIOR})) AS n_margin,
            count(point_id) AS n_halo, n_halo / nullif(n_home, 0) AS copy_ratio
     FROM {_TILES} LEFT JOIN {sql.FINITE_POINTS} ON {_IN_HALO} GROUP BY tile_id"""
 
 
 def cluster_per_tile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tile clustered with its halo, with every membership kept for merging."""
-    return tiles.cluster_per_tile(read_positions(spark, data_dir), read_table(spark, data_dir, "tiles"), EPS, MIN_POINTS)
+    shard_map = read_table(spark, data_dir, "tiles")
+    return tiles.cluster_per_tile(read_positions(spark, data_dir), shard_map, EPS, MIN_POINTS)
 
 
 CLUSTER_PER_TILE_SQL = f"""
@@ -103,7 +108,8 @@ CLUSTER_PER_TILE_SQL = f"""
 
 def cluster_points_tiled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelling of all points, together with their balanced tile."""
-    labels = cluster_and_shard(read_positions(spark, data_dir), scratch_path(spark, "tiles"), EPS, MIN_POINTS, TILE_POINTS)
+    points = read_positions(spark, data_dir)
+    labels = cluster_and_shard(points, scratch_path(spark, "tiles"), EPS, MIN_POINTS, TILE_POINTS)
     return labels.select("point_id", "tile_id", "cluster_id", "flag")
 
 

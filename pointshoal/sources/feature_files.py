@@ -31,7 +31,9 @@ def split_fields(lines: DataFrame, n_columns: int) -> DataFrame:
     return split.filter(F.size("_fields") == n_columns).withColumns(columns).drop("_fields", "line_text")
 
 
-def read_points_lenient(spark: SparkSession, path: str, header: bool = False, n_columns: int | None = None) -> DataFrame:
+def read_points_lenient(
+    spark: SparkSession, path: str, header: bool = False, n_columns: int | None = None
+) -> DataFrame:
     """``file_id, c0, c1, ...`` from a CSV file or folder. ``n_columns`` defaults to the files' ``usual_width``."""
     lines = read_lines(spark, path, numbered=header)
     if header:

@@ -15,7 +15,8 @@ _BOX = "xmin double, ymin double, xmax double, ymax double"
 
 SCHEMAS = {
     "meter_readings": (
-        f"reading_id long, site_id long, meter_id long, read_at timestamp_ntz, received_at timestamp_ntz, {FEATURE_SCHEMA}"
+        "reading_id long, site_id long, meter_id long, read_at timestamp_ntz, received_at timestamp_ntz, "
+        + FEATURE_SCHEMA
     ),
     "meter_lines": _LINES,
     "point_lines": _LINES,

@@ -72,7 +72,8 @@ class NoiseAlerts:
 
     def _append(self, rows: DataFrame, batch: int) -> None:
         write_table(rows.filter(~is_finite(*XY)), f"{self._unusable.path}/batch={batch}", overwrite=True)
-        write_table(unexplained(rows, self._cores, self._eps, _ID), f"{self._alerts.path}/batch={batch}", overwrite=True)
+        alerts = unexplained(rows, self._cores, self._eps, _ID)
+        write_table(alerts, f"{self._alerts.path}/batch={batch}", overwrite=True)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("batch")

@@ -12,7 +12,8 @@ BOUNDS = "xmin double, ymin double, xmax double, ymax double"
 
 def test_cells_round_towards_minus_infinity(spark):
     points = point_frame(spark, [(x, 0) for x in (-2.5, -2, -0.5, 0, 1.5, 2, 1e14)])
-    assert [cx for _, cx in rows_of(grid.assign_cells(points, 2), "point_id", "cx")] == [-2, -1, -1, 0, 0, 1, 5 * 10**13]
+    cells = rows_of(grid.assign_cells(points, 2), "point_id", "cx")
+    assert [cx for _, cx in cells] == [-2, -1, -1, 0, 0, 1, 5 * 10**13]
 
 
 def test_a_range_query_reaches_the_scan(spark, data_dir):
@@ -41,9 +42,10 @@ def test_boxes_of_all_sizes_when_only_some_are_broadcast(spark, monkeypatch):
     random = np.random.default_rng(6)
     points = random.normal(size=(300, 2)) * 10.0 ** random.integers(-3, 6, (300, 1))
     low, high = (points[:100] + sign * 10.0 ** random.integers(-4, 7, (100, 2)) for sign in (-1, 1))
-    table = small_frame(spark, f"box_id long, {BOUNDS}", [(number, *low[number], *high[number]) for number in range(100)])
+    table = small_frame(spark, f"box_id long, {BOUNDS}", zip(range(100), *low.T, *high.T))
     expected = np.argwhere(((points[:, None] >= low) & (points[:, None] <= high)).all(axis=2))
-    assert rows_of(box_join.box_join(point_frame(spark, points), table), "point_id", "box_id") == list(map(tuple, expected))
+    pairs = box_join.box_join(point_frame(spark, points), table)
+    assert rows_of(pairs, "point_id", "box_id") == list(map(tuple, expected))
 
 
 def test_distributed_cuts_give_the_same_tiles(spark, data_dir, duck, monkeypatch):
@@ -62,7 +64,8 @@ def test_a_point_on_a_shared_edge_has_one_home(spark):
 def test_tiles_hold_their_points_when_the_radius_has_no_exact_binary_form(spark):
     points = point_frame(spark, [(step / 10, (step * 7 % 50) / 10) for step in range(-400, 400)])
     table = tiling.balanced_tiles(points, 0.1, 5)
-    assert rows_of(tiles.assign_tiles(points, table).groupBy("tile_id").count()) == rows_of(table, "tile_id", "n_points")
+    loads = tiles.assign_tiles(points, table).groupBy("tile_id").count()
+    assert rows_of(loads) == rows_of(table, "tile_id", "n_points")
 
 
 def test_no_points_give_no_tiles(spark):

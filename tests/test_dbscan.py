@@ -98,7 +98,8 @@ def test_thinning_hot_blocks_changes_no_label(spark, every_block_is_hot):
 def test_thinning_respects_the_time_window(spark, every_block_is_hot):
     cloud = lumpy_cloud(3, seed=2)
     minutes = np.rint(cloud[:, 2] * 60)
-    rows = [(i, x, y, datetime(2024, 3, 9) + timedelta(minutes=m)) for i, ((x, y, _), m) in enumerate(zip(cloud, minutes))]
+    times = [datetime(2024, 3, 9) + timedelta(minutes=minute) for minute in minutes]
+    rows = zip(range(len(cloud)), cloud[:, 0], cloud[:, 1], times)
     points = small_frame(spark, "point_id long, x double, y double, at timestamp_ntz", rows)
     labels = dbscan(points, 0.8, 6, time_col="at", time_window=timedelta(minutes=40))
     neighbours = (brute_force.squared_distances(cloud[:, :2]) <= 0.8 * 0.8) & (abs(minutes[:, None] - minutes) <= 40)

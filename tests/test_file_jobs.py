@@ -123,7 +123,11 @@ def test_converting_exports_twice_doubles_nothing(spark, tmp_path):
     source, output = write_files(tmp_path / "in", meter=EXPORT), str(tmp_path / "out")
     assert cli.main(["convert", source, output]) == 0
     converted = rows_of(convert_exports(spark, source, output), "read_at", "current_a")
-    assert converted == [(datetime(2024, 1, 1), 4), (datetime(2024, 1, 1, 0, 1), 8), (datetime(2024, 3, 10, 2, 30), None)]
+    assert converted == [
+        (datetime(2024, 1, 1, 0, 0), 4),
+        (datetime(2024, 1, 1, 0, 1), 8),
+        (datetime(2024, 3, 10, 2, 30), None),
+    ]
     reasons = rows_of(spark.read.parquet(f"{output}/quarantine"), "line_no", "reason")
     assert reasons == [(6, "bad date"), (7, "bad time"), (8, "bad voltage"), (9, "wrong number of fields")]
 
@@ -146,7 +150,8 @@ def test_subsets_are_the_same_in_any_row_order(spark, tmp_path):
 def test_study_command_names_folders_by_their_settings(spark, tmp_path, capsys):
     points = point_frame(spark, [(step / 2, 0) for step in range(20)]).withColumn("seen_at", F.col("point_id"))
     points.write.parquet(str(tmp_path / "in"))
-    assert cli.main(["study", str(tmp_path / "in"), str(tmp_path / "out"), "--sizes", "1", "50", "--min-points", "3"]) == 0
+    options = ["--sizes", "1", "50", "--min-points", "3"]
+    assert cli.main(["study", str(tmp_path / "in"), str(tmp_path / "out"), *options]) == 0
     assert capsys.readouterr().out == "subset_size=50 eps=0.5 n_points=20 n_clusters=1 n_core=18 n_border=2 n_noise=0\n"
     assert len(written_lines(tmp_path / "out/subset_size=50/eps=0.5/min_points=3/n_points=20")) == 20
 

@@ -17,7 +17,8 @@ def test_a_long_path_takes_few_passes(spark, monkeypatch):
     monkeypatch.setattr(components, "_contract", lambda *args, seed: passes.append(seed) or contract(*args, seed))
     path, star = [(v, v + 1) for v in range(10_000)], [(30_000, v) for v in range(20_000, 25_000)]
     found = components.connected_components(edge_frame(spark, path + star))
-    assert rows_of(found.groupBy("component_id", "component_size").count()) == [(0, 10_001, 10_001), (20_000, 5_001, 5_001)]
+    sizes = found.groupBy("component_id", "component_size").count()
+    assert rows_of(sizes) == [(0, 10_001, 10_001), (20_000, 5_001, 5_001)]
     assert 1 < len(passes) <= 6
 
 
@@ -39,8 +40,10 @@ def test_directed_reach_in_a_graph_too_large_to_copy(spark, monkeypatch, copied_
     adjacent[tuple(np.array(edges).T)] = True
     sources = [0, 7, 301, 320, 399, 400]
 
-    found = reachability.reachable_from(edge_frame(spark, edges), small_frame(spark, "vertex_id long", zip(sources)), True)
-    assert rows_of(found) == [(s, v) for s in sources for v in np.flatnonzero(brute_force.reached(adjacent, s)) if v != s]
+    starts = small_frame(spark, "vertex_id long", zip(sources))
+    found = reachability.reachable_from(edge_frame(spark, edges), starts, directed=True)
+    expected = [(s, v) for s in sources for v in np.flatnonzero(brute_force.reached(adjacent, s)) if v != s]
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize(("min_points", "task_edges"), [(4, 150), (7, 10_000)])
@@ -48,7 +51,8 @@ def test_density_forest_is_a_minimum_forest(spark, monkeypatch, min_points, task
     monkeypatch.setattr(point_index, "BLOCK_ROWS", 100)
     monkeypatch.setattr(spanning, "TASK_EDGES", task_edges)
     random = np.random.default_rng(5)
-    cloud = np.vstack([random.random((300, 2)) * 8, random.normal(size=(200, 2)) / 9, random.integers(9, 20, (200, 2)) / 4])
+    haze, lump = random.random((300, 2)) * 8, random.normal(size=(200, 2)) / 9
+    cloud = np.vstack([haze, lump, random.integers(9, 20, (200, 2)) / 4])
     weight = brute_force.mutual_reachability(cloud, min_points)
 
     links = rows_of(spanning.density_spanning_forest(point_frame(spark, cloud), 0.5, min_points))

@@ -58,7 +58,8 @@ def test_stored_projection_is_fitted_on_history_only(spark, data_dir, complete,
 
 def test_exports_are_projected_like_readings(spark, data_dir, duck):
     lines = duck.sql(f"""
-        SELECT file_id, line_no, list_transform(string_split(line_text, ';')[3:], lambda f: {sql.decimal("f")}) AS numbers
+        SELECT file_id, line_no,
+               list_transform(string_split(line_text, ';')[3:], lambda field: {sql.decimal("field")}) AS numbers
         FROM meter_lines WHERE len(numbers) = 7 AND list_count(numbers) = 7 ORDER BY file_id, line_no""").fetchall()
     projected = rows_of(files.prepare_point_files(spark, data_dir))
     assert [row[:2] for row in projected] == [line[:2] for line in lines]

@@ -10,7 +10,13 @@ from tests.support import point_frame, rows_of
 
 
 def test_knees_of_ordinary_flat_and_empty_curves(spark):
-    curves = {"ordinary": [20, 1, 5, 0, 2, 1], "flat": [3, 3, 3], "straight": [1, 2, 3], "ties": [1, 1, 1, 9], "zero": [0]}
+    curves = {
+        "ordinary": [20, 1, 5, 0, 2, 1],
+        "flat": [3, 3, 3],
+        "straight": [1, 2, 3],
+        "ties": [1, 1, 1, 9],
+        "zero": [0],
+    }
     rows = [(name, distance) for name, distances in curves.items() for distance in distances]
     knees = tuning.curve_knee(small_frame(spark, "name string, distance double", rows), ["name"])
     assert rows_of(knees) == [

@@ -19,6 +19,11 @@ _POSITIONS = [
     *[(FAR + 0.125 * step, -FAR) for step in (0, 1, 2, 2, 4, 7)],
 ]
 _LOAD = (0.5, 0.1, 230.0, 2.0, 0.0, 0.0, 0.0)
+_BAD_POINT_LINES = ["", "1", "1,2,", '"1",2', "1e999,2", "NaN,2", "1d,2", "0x1p1,2", "1,\t2"]
+_FEATURE_LINES = [
+    *['"1.5",+1.50,15E-1', "1.5,1.5,1.5", "1.5,1.5,9"],
+    *[',"",', '"a,b", c ,é', "", "1,2", "1,2,3,", "1,2,1e999"],
+]
 
 EXTRA_ROWS = {
     "points": [
@@ -49,15 +54,23 @@ EXTRA_ROWS = {
         (6, FAR, -FAR - 1, FAR + 1, -FAR + 1),
         (7, 0.0, -0.0, -0.0, 0.0),
     ],
-    "tiles": [(1, -4.0, -2.0, 0.0, 0.0), (2, 30.0, 29.5, 30.5, 1e12), (3, NAN, 0.0, 1.0, 1.0), (4, 30.75, 30.0, 30.5, 31.0)],
+    "tiles": [
+        (1, -4.0, -2.0, 0.0, 0.0),
+        (2, 30.0, 29.5, 30.5, 1e12),
+        (3, NAN, 0.0, 1.0, 1.0),
+        (4, 30.75, 30.0, 30.5, 31.0),
+    ],
     "shard_labels": [
         *[(1, 1, 1, "border"), (1, 2, 1, "border"), (1, 3, 1, "core"), (2, 1, 2, "border"), (2, 1, 3, "border")],
         *[(3, 1, 1, "Core"), (4, 4, 0, "core"), (4, 4, 0, "noise"), (4, 4, 0, "border"), (5, 4, 0, "noise")] * 2,
     ],
-    "graph_edges": [(1, 2), (2, 3), (3, 1), (1, 2), (4, 4), (5, None), (None, None), (-(2**63), 2**63 - 1), (3, 2**63 - 1)],
+    "graph_edges": [
+        *[(1, 2), (2, 3), (3, 1), (1, 2), (4, 4), (5, None), (None, None)],
+        *[(-(2**63), 2**63 - 1), (3, 2**63 - 1)],
+    ],
     "graph_vertices": [(1, True), (2, True), (4, True), (6, True), (7, None)],
     "meter_readings": [
-        *[(minute, None, 1, MIDNIGHT + timedelta(minutes=minute), NOON, 4.0 + minute, *_LOAD[1:]) for minute in range(-2, 3)],
+        *[(n, None, 1, MIDNIGHT + timedelta(minutes=n), NOON, 4.0 + n, *_LOAD[1:]) for n in range(-2, 3)],
         *[(10 + copy // 2, None, 1, SKIPPED_HOUR, NOON, *_LOAD) for copy in range(4)],
         (20, 2, 2, NOON, NOON, *_LOAD),
         (21, 2, 2, NOON, MIDNIGHT, NAN, INF, None, *_LOAD[3:]),
@@ -67,16 +80,11 @@ EXTRA_ROWS = {
         *[(2, 1, "x,y"), (3, 1, ""), (3, 2, ""), (3, 3, "7,7")],
         *[
             (file_id, number, text)
-            for file_id, bad in enumerate(["", "1", "1,2,", '"1",2', "1e999,2", "NaN,2", "1d,2", "0x1p1,2", "1,\t2"], 10)
+            for file_id, bad in enumerate(_BAD_POINT_LINES, 10)
             for number, text in enumerate(["x,y", "3,4", bad], 1)
         ],
     ],
-    "feature_lines": [
-        (1, number, text)
-        for number, text in enumerate(
-            ['"1.5",+1.50,15E-1', "1.5,1.5,1.5", "1.5,1.5,9", ',"",', '"a,b", c ,é', "", "1,2", "1,2,3,", "1,2,1e999"], 1
-        )
-    ],
+    "feature_lines": [(1, number, text) for number, text in enumerate(_FEATURE_LINES, 1)],
     "meter_lines": [
         (1, number, text)
         for number, text in enumerate(
