@@ -44,7 +44,8 @@ FLAGS = ("noise", "border", "core")
 
 def copy_to_blocks(points: DataFrame, rule: DensityRule) -> DataFrame:
     """A row for each usable point and each block within two radii of it."""
-    copies = points.filter(rule.usable)
+    rule.check_columns(points)
+    copies = points.filter(rule.usable).withColumn("_side", F.expr(rule.side_sql))
     if rule.time_col:
         copies = copies.withColumn(TIME_AXIS, rule.time_axis)
     cells_per_side = double_sql(128 if len(rule.axes) < 3 else 64)
@@ -52,13 +53,14 @@ def copy_to_blocks(points: DataFrame, rule: DensityRule) -> DataFrame:
     for axis, reach, block in zip(map(quoted, rule.axes), rule.reaches_sql, rule.blocks):
         halo = f"{reach} * {double_sql(2 * ROUNDING_MARGIN)}"
         low, own, high = (
-            slot_sql(slot_sql(value, rule.side_sql), cells_per_side)
+            slot_sql(slot_sql(value, "_side"), cells_per_side)
             for value in (f"{axis} - {halo}", axis, f"{axis} + {halo}")
         )
         copies = copies.withColumn(block, F.expr(f"explode(if({low} = {high}, array({low}), array({low}, {high})))"))
         at_home.append(f"{block} = {own}")
         shared.append(f"{low} <> {high}")
-    return copies.withColumns({"_home": F.expr(" AND ".join(at_home)), "_shared": F.expr(" OR ".join(shared))})
+    roles = {"_home": F.expr(" AND ".join(at_home)), "_shared": F.expr(" OR ".join(shared))}
+    return copies.withColumns(roles).drop("_side")
 
 
 def group_blocks(copies: DataFrame, rule: DensityRule, expected_rows: float) -> GroupedData:

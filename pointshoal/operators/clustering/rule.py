@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.clock import clock_micros
@@ -59,6 +59,16 @@ class DensityRule:
         if self.time_col and (isinstance(self.eps, str) or (self.time_window or timedelta()) <= timedelta()):
             raise ValueError("time_col needs a positive time_window and one eps for all groups")
 
+    def check_columns(self, points: DataFrame) -> None:
+        """Fail early, and in plain words, where a task would fail late or compute in the wrong precision."""
+        wanted = {self.id_col: ("bigint", "int")} | dict.fromkeys(self.coords, ("double",))
+        if self.time_col:
+            wanted[self.time_col] = ("timestamp_ntz",)
+        present = dict(points.dtypes)
+        for name, types in wanted.items():
+            if present.get(name) not in types:
+                raise TypeError(f"column {name} must be {types[0]} but is {present.get(name, 'missing')}")
+
     @property
     def groups(self) -> list[str]:
         """All columns that separate one clustering from another."""

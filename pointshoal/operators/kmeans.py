@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import double_sql, is_finite, quoted, squared_distance_sql
@@ -14,29 +16,36 @@ from pointshoal.staging import stage_counted
 Centres = list[list[float]]
 
 
-def _squares_sql(features: Sequence[str], centres: Centres) -> str:
-    columns = [quoted(name) for name in features]
-    return f"array({', '.join(squared_distance_sql(columns, list(map(double_sql, centre))) for centre in centres)})"
+def _nearest_centre(features: Sequence[str], centres: Centres) -> Column:
+    """Its number, from 1. As a SQL formula this would have to be compiled anew in every pass."""
 
+    def choose(*columns):
+        values = np.array([column.to_numpy() for column in columns], dtype=np.float64)
+        squares = [np.square(values - np.array(centre)[:, None]).sum(axis=0) for centre in centres]
+        return pa.array(np.argmin(squares, axis=0) + 1, pa.int32())
 
-def _assign(rows: DataFrame, features: Sequence[str], centres: Centres, name: str = "group_id") -> DataFrame:
-    rows = rows.withColumn("_squares", F.expr(_squares_sql(features, centres)))
-    return rows.withColumn(name, F.expr("int(array_position(_squares, array_min(_squares)))"))
+    return F.arrow_udf(choose, "int")(*features)
 
 
-def _summarise(assigned: DataFrame, features: Sequence[str]) -> list[Row]:
-    """One row per group. Means are clamped to the values' range, so that equal vectors are their own mean."""
+def _distance(features: Sequence[str], centres: Centres) -> Column:
+    """From each row to the centre of its ``group_id``."""
+    own_centre = [f"array({', '.join(map(double_sql, values))})[group_id - 1]" for values in zip(*centres)]
+    return F.sqrt(F.expr(squared_distance_sql([quoted(name) for name in features], own_centre)))
+
+
+def _summarise(rows: DataFrame, features: Sequence[str], group: Column, previous_group: Column) -> list[Row]:
+    """``group_id, mean, moved`` per group. Means are clamped, so that equal vectors are exactly their own mean."""
     means = ", ".join(f"least(greatest(avg({c}), min({c})), max({c}))" for c in map(quoted, features))
-    groups = assigned.groupBy("group_id").agg(
-        F.expr(f"array({means})").alias("mean"), F.expr("count_if(group_id <> _previous)").alias("moved")
-    )
-    return sorted(groups.collect())
+    groups = rows.withColumns({"group_id": group, "_previous": previous_group}).groupBy("group_id")
+    summary = groups.agg(F.expr(f"array({means}) AS mean"), F.expr("count_if(group_id <> _previous) AS moved"))
+    return sorted(summary.collect())
 
 
-def _worst_fit(assigned: DataFrame, features: Sequence[str]) -> Centres:
-    """The vector farthest from its centre, if any is off centre."""
-    off_centre = assigned.filter("array_min(_squares) > 0").orderBy(F.array_min("_squares").desc(), *features)
-    return [list(row) for row in off_centre.select(*features).take(1)]
+def _worst_fit(rows: DataFrame, features: Sequence[str], centres: Centres) -> Centres:
+    """The vector that is farthest from all centres, unless every vector is one of them."""
+    assigned, distance = rows.withColumn("group_id", _nearest_centre(features, centres)), _distance(features, centres)
+    farthest = assigned.filter(distance > 0).orderBy(distance.desc(), *features).select(*features)
+    return [list(row) for row in farthest.take(1)]
 
 
 def kmeans(rows: DataFrame, features: Sequence[str], k: int, *, id_col: str, tolerance: float = 0.02) -> DataFrame:
@@ -52,19 +61,15 @@ def kmeans(rows: DataFrame, features: Sequence[str], k: int, *, id_col: str, tol
     if not count:
         return rows.withColumns({"group_id": F.lit(1), "distance": F.lit(0.0)})
 
-    slice_number = F.expr(f"(_place - 1) * {k} div {count}")
-    slices = number_rows(rows, [features[0], id_col], "_place")
-    slices = slices.withColumns({"group_id": slice_number, "_previous": slice_number})
-    previous, centres = None, [group.mean for group in _summarise(slices, features)]
+    ranked = number_rows(rows, [features[0], id_col], "_place")
+    slices = _summarise(ranked, features, F.expr(f"(_place - 1) * {k} div {count}"), F.lit(0))
+    previous, centres = None, [group.mean for group in slices]
     while True:
-        before = _assign(rows, features, previous, "_previous") if previous else rows.withColumn("_previous", F.lit(0))
-        groups = _summarise(_assign(before, features, centres), features)
+        previous_group = _nearest_centre(features, previous) if previous else F.lit(0)
+        groups = _summarise(rows, features, _nearest_centre(features, centres), previous_group)
         if sum(group.moved for group in groups) <= tolerance * count:
-            break
+            # The centres are the means of the previous groups, and this pass has shown those to be settled.
+            return rows.withColumn("group_id", previous_group).withColumn("distance", _distance(features, centres))
         previous, centres = [centres[group.group_id - 1] for group in groups], [group.mean for group in groups]
-        if len(centres) < k and (extra := _worst_fit(_assign(rows, features, centres), features)):
+        if len(centres) < k and (extra := _worst_fit(rows, features, centres)):
             previous, centres = None, centres + extra
-
-    own_mean = [f"array({', '.join(map(double_sql, values))})[group_id - 1]" for values in zip(*centres)]
-    distance = F.sqrt(F.expr(squared_distance_sql([quoted(name) for name in features], own_mean)))
-    return _assign(rows, features, previous).select(*rows.columns, "group_id", distance.alias("distance"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pointshoal.operators.relational import join_groups
 from pointshoal.staging import stage, stage_counted
 
-# Up to this many rows are ranked with a plain window.
+# Up to this many rows are ranked as a single range.
 WINDOW_ROWS = 100_000
 
 # Sample rows expected before the cut-off that ``first_rows`` is looking for.
@@ -35,11 +35,13 @@ def running_total(
 
     Large inputs are cut into ranges that are summed separately and then shifted by the ranges before them.
     """
-    rows = rows.withColumns({"_amount": amount.cast("long"), "_range": F.lit(0)})
+    rows = rows.withColumn("_amount", amount.cast("long"))
     rows, count = (rows, at_most) if at_most <= WINDOW_ROWS else stage_counted(rows)
     within = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total, whole = F.sum("_amount").over(within), F.sum("_amount").over(Window.partitionBy(*by, "_range"))
-    if count > WINDOW_ROWS:
+    if count <= WINDOW_ROWS:
+        rows = rows.repartition(1).withColumn("_range", F.spark_partition_id())
+    else:
         rows = stage(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
         sums = rows.groupBy(*by, "_range").agg(F.sum("_amount").alias("_sum"))
         before = F.sum("_sum").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_sum")

@@ -17,8 +17,8 @@ from pointshoal.operators.components import lowest_connected, proper_edges
 from pointshoal.operators.relational import for_each, union_all
 from pointshoal.staging import stage, stage_counted
 
-# A graph with no more edges than this is copied to a few tasks, which share the sources between them.
-COPIED_EDGES = 1_000_000
+# A shrunken graph with no more edges than this is copied to a few tasks, which share the sources between them.
+COPIED_EDGES = 500_000
 _MAX_COPIES = 64
 _SOURCES_PER_COPY = 256
 # Bypassing ends when a pass leaves more than this share of the edges.
@@ -46,11 +46,11 @@ def _along_links(edges: DataFrame, sources: DataFrame) -> DataFrame:
     sources, n_sources = stage_counted(sources)
     edges, count = stage_counted(proper_edges(edges).distinct())
     entrances = []
-    while count > COPIED_EDGES:
+    while True:
         ways_in, shorter = _bypass(edges, sources, seed=len(entrances))
         entrances.append(ways_in)
         before, (edges, count) = count, stage_counted(shorter)
-        if count > _STALLED * before:
+        if count <= COPIED_EDGES or count > _STALLED * before:
             break
 
     own = sources.withColumn("vertex_id", F.col("source_id"))

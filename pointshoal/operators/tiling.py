@@ -15,7 +15,7 @@ from pointshoal.operators.ranking import number_rows, running_total, top_per_gro
 from pointshoal.operators.relational import union_all
 from pointshoal.staging import stage, stage_observed
 
-# A box with no more occupied cells than this is cut to the end in one task.
+# A part of the plane with no more occupied cells than this is cut to the end in one task.
 TASK_CELLS = 200_000
 
 # A box in cell numbers; the upper bounds are exclusive.
@@ -43,6 +43,15 @@ def best_split(cells: DataFrame, boxes: DataFrame, size: float) -> DataFrame:
     return _best_lines(lines, ["box_id"]).select("box_id", "axis", cut, "n_low", "n_high")
 
 
+def _judge_boxes(cells: DataFrame, max_points: int, task_cells: int) -> DataFrame:
+    """Each box with its ``n_points`` and what is to be done ``next``: keep it, finish it in a task, or halve it."""
+    verdict = (
+        f"CASE WHEN sum(n_points) <= {max_points} OR greatest(x1 - x0, y1 - y0) <= 2 THEN 'keep' "
+        f"WHEN count(*) <= {task_cells} THEN 'task' ELSE 'halve' END"
+    )
+    return cells.groupBy(*_RANGE).agg(F.sum("n_points").alias("n_points"), F.expr(verdict).alias("next"))
+
+
 def _halve(cells: DataFrame) -> DataFrame:
     """Cut all boxes at once, and move each cell to its half."""
     lines = _by_line(cells).groupBy(*_RANGE, "axis", "line").agg(F.sum("n_points").alias("n_points"))
@@ -75,13 +84,9 @@ def balanced_tiles(points: DataFrame, eps: float, max_points: int) -> DataFrame:
     cells, extent = stage_observed(cell_histogram(points, size), **extent)
     cells = cells.withColumns({name: F.lit(value).cast("long") for name, value in extent.items()})
 
-    next_step = F.expr(
-        f"CASE WHEN sum(n_points) <= {max_points} OR greatest(x1 - x0, y1 - y0) <= 2 THEN 'keep' "
-        f"WHEN count(*) <= {TASK_CELLS} THEN 'task' ELSE 'halve' END"
-    )
     tiles, for_tasks = [], []
     while True:
-        boxes = cells.groupBy(*_RANGE).agg(F.sum("n_points").alias("n_points"), next_step.alias("next"))
+        boxes = _judge_boxes(cells, max_points, task_cells=TASK_CELLS if tiles else 1)
         boxes, seen = stage_observed(boxes, large=F.expr("count_if(next = 'halve')"))
         tiles.append(boxes.filter("next = 'keep'").drop("next"))
         for_tasks.append(cells.join(boxes.filter("next = 'task'"), _RANGE, "left_semi"))

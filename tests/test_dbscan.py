@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pointshoal.operators import components, ranking
 from pointshoal.operators.clustering import blocks, crowding
 from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.dbscan import dbscan, dbscan_by_group, flag_points
@@ -54,6 +55,11 @@ def test_bad_parameters_are_refused(spark, eps, min_points):
         dbscan(point_frame(spark, SQUARE), eps, min_points)
 
 
+def test_columns_of_the_wrong_type_are_refused(spark):
+    with pytest.raises(TypeError, match="column x must be double but is float"):
+        dbscan(point_frame(spark, SQUARE).withColumn("x", F.col("x").cast("float")), 1)
+
+
 def test_a_bad_radius_in_a_column_is_refused(spark):
     with pytest.raises(Exception, match="eps must be positive"):
         flag_points(point_frame(spark, SQUARE).withColumn("eps", F.lit(-1.0)), "eps").collect()
@@ -86,6 +92,14 @@ def test_labels_do_not_depend_on_order_or_partitioning(spark):
     assert [row[3:] for row in rows_of(labels)] == brute_force.dbscan(brute_force.squared_distances(cloud) <= 1, 6)
 
 
+def test_a_merge_too_large_for_one_task_gives_the_same_labels(spark, monkeypatch):
+    monkeypatch.setattr(components, "TASK_EDGES", 10)
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 10)
+    chains = np.random.default_rng(0).permutation([(x, y) for x in range(700) if x % 300 for y in (0, 31, 90)])
+    labels = dbscan(point_frame(spark, chains), 1, 3)
+    assert [row[3:] for row in rows_of(labels)] == brute_force.dbscan(brute_force.squared_distances(chains) <= 1, 3)
+
+
 def test_thinning_hot_blocks_changes_no_label(spark, every_block_is_hot):
     clouds = {min_points: lumpy_cloud(2, seed=min_points) for min_points in (1, 4, 7, 12, 20)}
     rows = [(need, number, *xy) for need, cloud in clouds.items() for number, xy in enumerate(cloud)]
