@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import argparse
 import logging
+import math
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointshoal.functions.geometry import require_positive
 from pointshoal.jobs.cluster_files import cluster_file, suggest_eps_for_files
 from pointshoal.jobs.exports import convert_exports, prepare_point_files
 from pointshoal.jobs.readings import cluster_readings
 from pointshoal.jobs.size_study import STUDY_SIZES, run_size_study, write_subsets
 from pointshoal.session import build_session
+from pointshoal.sources import filesystem
 from pointshoal.sources.point_files import validate_point_files
 from pointshoal.sources.text_files import read_lines
 
@@ -22,12 +23,13 @@ FAILED = 1
 
 
 def positive_number(text: str) -> float:
-    require_positive("the value", float(text))
+    if not 0 < float(text) < math.inf:
+        raise argparse.ArgumentTypeError(f"{text} is not positive and finite")
     return float(text)
 
 
 def positive_integer(text: str) -> int:
-    require_positive("the value", int(text))
+    positive_number(text)
     return int(text)
 
 
@@ -126,8 +128,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        return args.run(SparkSession.getActiveSession() or build_session(args.master), args) or 0
-    except FileExistsError as error:
+        filesystem.require_input(spark, args.source)
+        return args.run(spark, args) or 0
+    except (FileExistsError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return FAILED

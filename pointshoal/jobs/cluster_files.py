@@ -12,7 +12,7 @@ from pointshoal.operators.features import clean_points
 from pointshoal.operators.ranking import with_ordered_ids
 from pointshoal.operators.tuning import suggest_eps_with_and_without_last
 from pointshoal.sources.feature_files import read_points_lenient
-from pointshoal.sources.outputs import check_output, write_csv, write_labels
+from pointshoal.sources.outputs import check_apart, check_output, write_csv, write_labels
 from pointshoal.sources.point_files import parse_point_files
 from pointshoal.sources.text_files import read_lines
 
@@ -42,6 +42,7 @@ def cluster_file(
     """
     require_positive("eps", eps)
     require_positive("min_points", min_points)
+    check_apart(spark, source, output)
     check_output(spark, output, overwrite)
 
     points, rejected = parse_point_files(read_lines(spark, source), header)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointshoal.functions.geometry import XY
 from pointshoal.operators.projection import project_2d
 from pointshoal.sources.meter_exports import complete_feature_lines, parse_meter_exports
-from pointshoal.sources.outputs import write_csv, write_table
+from pointshoal.sources.outputs import check_apart, write_csv, write_table
 from pointshoal.sources.tables import FEATURES
 from pointshoal.sources.text_files import read_lines
 from pointshoal.staging import stage
@@ -19,6 +19,7 @@ def convert_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     Bad lines go to the table ``<output>/quarantine`` with their file, line number and a reason.
     A rerun replaces both.
     """
+    check_apart(spark, source, output)
     parsed = stage(parse_meter_exports(read_lines(spark, source)))
     bad = parsed.filter("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
     write_table(bad, f"{output}/quarantine", overwrite=True)

@@ -44,7 +44,6 @@ FLAGS = ("noise", "border", "core")
 
 def copy_to_blocks(points: DataFrame, rule: DensityRule) -> DataFrame:
     """A row for each usable point and each block within two radii of it."""
-    rule.check_columns(points)
     copies = points.filter(rule.usable).withColumn("_side", F.expr(rule.side_sql))
     if rule.time_col:
         copies = copies.withColumn(TIME_AXIS, rule.time_axis)
@@ -72,6 +71,7 @@ def group_blocks(copies: DataFrame, rule: DensityRule, expected_rows: float) ->
 
 def cluster_blocks(copies: DataFrame, rule: DensityRule) -> DataFrame:
     """Label the copies. What a block gives depends on its own rows only, so blocks can be redone one by one."""
+    rule.check_columns(copies)
     fraction = min(_SAMPLE_ROWS_PER_HOT_BLOCK / HOT_BLOCK_ROWS, 1.0)
     sample = copies.filter(lot(rule.id_col) < fraction).select(*rule.groups, *rule.blocks)
     sizes = sample.groupBy(*sample.columns).agg((F.count("*") / fraction).alias("_rows"))

@@ -6,19 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from pointshoal.functions.geometry import finite_or_null, is_finite
 from pointshoal.functions.text import decimal_number
+from pointshoal.operators.relational import computed_once
 
 
 def clean_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn the columns into doubles and keep the rows in which all of them are finite numbers."""
-    numbers = {
-        name: decimal_number(F.col(name)) if rows.schema[name].dataType == StringType() else F.col(name).cast("double")
-        for name in columns
-    }
-    return rows.withColumns(numbers).filter(is_finite(*columns))
+    types = dict(rows.dtypes)
+    for name in columns:
+        value = F.col(name)
+        number = computed_once(decimal_number(value)) if types[name] == "string" else value.cast("double")
+        rows = rows.withColumn(name, number)
+    return rows.filter(is_finite(*columns))
 
 
 def profile_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

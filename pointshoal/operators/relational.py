@@ -43,6 +43,11 @@ def for_each(rows: DataFrame, name: str, values: Iterable) -> DataFrame:
     return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
+def computed_once(value: Column) -> Column:
+    """The same value behind a barrier. A later filter would otherwise repeat the expression for every mention."""
+    return F.explode(F.array(value))
+
+
 def partition_budget(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

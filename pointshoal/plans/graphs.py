@@ -6,35 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointshoal.operators import components, merging
 from pointshoal.operators.reachability import reachable_from
+from pointshoal.plans import sql
 from pointshoal.sources.tables import read_table
 
 _BOTH_WAYS = "(SELECT src, dst FROM graph_edges UNION SELECT dst, src FROM graph_edges)"
 
 
-def _lowest_connected_sql(labelled_vertices: str, links: str) -> str:
-    """Spreads each vertex's label along the links until every vertex has the lowest in its component."""
-    return f"""(
-        WITH RECURSIVE link AS MATERIALIZED {links},
-        spread(vertex, label) USING KEY (vertex) AS (
-            FROM {labelled_vertices}
-            UNION ALL
-            (SELECT dst, min(news.label)
-             FROM spread news JOIN link ON src = news.vertex JOIN recurring.spread known ON known.vertex = dst
-             WHERE news.label < known.label GROUP BY dst))
-        FROM spread)"""
-
-
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of every vertex, and its size."""
     edges, vertices = read_table(spark, data_dir, "graph_edges"), read_table(spark, data_dir, "graph_vertices")
     return components.connected_components(edges, vertices)
 
 
-_VERTICES = f"""(
-    SELECT src, src FROM {_BOTH_WAYS} WHERE src IS NOT NULL UNION SELECT vertex_id, vertex_id FROM graph_vertices)"""
+_VERTICES = f"(SELECT src FROM {_BOTH_WAYS} WHERE src IS NOT NULL UNION SELECT vertex_id FROM graph_vertices)"
 CONNECTED_COMPONENTS_SQL = f"""
-    SELECT vertex AS vertex_id, label AS component_id, count(*) OVER (PARTITION BY label) AS component_size
-    FROM {_lowest_connected_sql(_VERTICES, _BOTH_WAYS)}"""
+    SELECT vertex AS vertex_id, root AS component_id, count(*) OVER (PARTITION BY root) AS component_size
+    FROM {sql.lowest_connected(_VERTICES, _BOTH_WAYS)}"""
 
 
 def _reachable(spark: SparkSession, data_dir: str, directed: bool) -> DataFrame:
@@ -89,13 +76,12 @@ def global_cluster_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.global_cluster_ids(read_table(spark, data_dir, "shard_labels"))
 
 
-_RANKED_LOCAL_CLUSTERS = f"""(
-    SELECT vertex, row_number() OVER (ORDER BY min(member_id) FILTER (is_core) NULLS LAST, vertex)
-    FROM {_MEMBERSHIPS} GROUP BY vertex)"""
+_LOCAL_CLUSTERS = f"(SELECT DISTINCT vertex FROM {_MEMBERSHIPS})"
 _ALIAS_LINKS = f"(SELECT DISTINCT a.vertex AS src, b.vertex AS dst FROM {_SHARED_CORES})"
 GLOBAL_CLUSTER_IDS_SQL = f"""
-    SELECT DISTINCT shard_id, local_cluster, dense_rank() OVER (ORDER BY label) AS cluster_id
-    FROM {_MEMBERSHIPS} JOIN {_lowest_connected_sql(_RANKED_LOCAL_CLUSTERS, _ALIAS_LINKS)} USING (vertex)"""
+    SELECT DISTINCT shard_id, local_cluster, dense_rank() OVER (ORDER BY anchor NULLS LAST, root) AS cluster_id
+    FROM (SELECT *, min(member_id) FILTER (is_core) OVER (PARTITION BY root) AS anchor
+          FROM {_MEMBERSHIPS} JOIN {sql.lowest_connected(_LOCAL_CLUSTERS, _ALIAS_LINKS)} USING (vertex))"""
 
 
 def relabel_shard_copies(spark: SparkSession, data_dir: str) -> DataFrame:

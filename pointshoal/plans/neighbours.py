@@ -50,10 +50,12 @@ CLASSIFY_POINTS_SQL = f"SELECT point_id, n_neighbours, flag FROM {sql.clustered(
 
 def _closest_sql(askers: str, targets: str, k: int) -> str:
     return f"""(
-        SELECT point_id, generate_subscripts(closest, 1)::INT AS place, unnest(closest, recursive := true)
-        FROM (
-            SELECT a.point_id, min({{'squared': {sql.squared()}, 'neighbour_id': b.point_id}}, {k}) AS closest
-            FROM {askers} a JOIN {targets} b ON a.point_id <> b.point_id GROUP BY a.point_id))"""
+        SELECT a.point_id, b.point_id AS neighbour_id, {sql.squared()} AS squared,
+               row_number() OVER (PARTITION BY a.point_id ORDER BY squared, neighbour_id)::INT AS place
+        FROM (SELECT a.point_id, a.x, a.y, min({sql.squared()}, {k + 1})[-1] AS enough
+              FROM {askers} a, {targets} b GROUP BY ALL) a
+        JOIN {targets} b ON {sql.squared()} <= enough AND a.point_id <> b.point_id
+        QUALIFY place <= {k})"""
 
 
 def nearest_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,29 @@ def close_pairs(left: str, right: str, radius: float | str = EPS, test: str | No
     return f"({shifted}) a JOIN ({placed}) b ON a.gx = b.gx AND a.gy = b.gy AND {test}"
 
 
+def lowest_connected(vertices: str, links: str) -> str:
+    """``vertex, root``: the lowest vertex that each is connected to. ``links`` must hold both directions.
+
+    Every vertex, and its present root, takes the lowest root among its neighbours; roots are followed onwards too.
+    """
+    offers = """
+        SELECT unnest([a.vertex, a.root]) AS vertex, b.root AS offer
+        FROM link JOIN recurring.spread a ON a.vertex = src JOIN recurring.spread b ON b.vertex = dst
+        WHERE b.root < a.root
+        UNION ALL
+        SELECT a.vertex, b.root FROM recurring.spread a JOIN recurring.spread b ON b.vertex = a.root"""
+    return f"""(
+        WITH RECURSIVE link(src, dst) AS MATERIALIZED (FROM {links}),
+        spread(vertex, root) USING KEY (vertex) AS (
+            SELECT vertex, vertex FROM {vertices} AS given(vertex)
+            UNION ALL
+            (SELECT vertex, offer
+             FROM (SELECT vertex, min(offer) AS offer FROM ({offers}) GROUP BY vertex)
+             JOIN recurring.spread USING (vertex)
+             WHERE offer < root AND EXISTS (FROM spread)))
+        FROM spread)"""
+
+
 def clustered(
     rows: str = "points",
     eps: float | str = EPS,
@@ -43,22 +66,17 @@ def clustered(
 ) -> str:
     """The rows with ``n_neighbours, flag, cluster_id, anchor_id`` and the list of all their ``memberships``."""
     return f"""(
-        WITH RECURSIVE
+        WITH
         item AS MATERIALIZED (
             SELECT *, row_number() OVER (ORDER BY {key}) AS node, dense_rank() OVER (ORDER BY row({by})) AS grp
             FROM {rows}),
         near AS MATERIALIZED (
             SELECT a.node, b.node AS other FROM {close_pairs("item", "item", eps, test)} AND a.grp = b.grp),
         degree AS MATERIALIZED (SELECT node, count(*) AS n FROM near GROUP BY node),
-        spread(node, root) USING KEY (node) AS (
-            SELECT node, node FROM degree JOIN item USING (node) WHERE n >= {min_points}
-            UNION ALL
-            (SELECT near.other, min(news.root)
-             FROM spread news JOIN near USING (node) JOIN recurring.spread known ON known.node = near.other
-             WHERE news.root < known.root GROUP BY near.other)),
+        dense AS MATERIALIZED (SELECT node FROM degree JOIN item USING (node) WHERE n >= {min_points}),
         core AS MATERIALIZED (
-            SELECT spread.node, dense_rank() OVER (PARTITION BY grp ORDER BY root) AS number, ({key}) AS anchor
-            FROM spread JOIN item ON item.node = spread.root),
+            SELECT vertex AS node, dense_rank() OVER (PARTITION BY grp ORDER BY root) AS number, ({key}) AS anchor
+            FROM {lowest_connected("dense", "near")} JOIN item ON item.node = root),
         touched AS (
             SELECT near.node, list(DISTINCT number) AS numbers, min(anchor) AS anchor_id
             FROM near JOIN core ON core.node = near.other GROUP BY near.node)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshoal.functions.text import csv_fields
+from pointshoal.operators.relational import computed_once
 from pointshoal.sources.text_files import mark_headers, read_lines
 
 
@@ -26,7 +27,7 @@ def split_fields(lines: DataFrame, n_columns: int) -> DataFrame:
     Empty fields are null. Unlike with Spark's DROPMALFORMED mode, which lines are kept does not depend on the
     columns that are selected afterwards.
     """
-    split = lines.filter("line_text <> ''").withColumn("_fields", csv_fields(F.col("line_text")))
+    split = lines.filter("line_text <> ''").withColumn("_fields", computed_once(csv_fields(F.col("line_text"))))
     columns = {name: F.expr(f"nullif(get(_fields, {i}), '')") for i, name in enumerate(field_names(n_columns))}
     return split.filter(F.size("_fields") == n_columns).withColumns(columns).drop("_fields", "line_text")
 

@@ -18,6 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_input(spark: SparkSession, pattern: str) -> None:
+    system, location = resolve(spark, pattern)
+    if not system.globStatus(location):
+        raise FileNotFoundError(f"{pattern} does not exist")
+
+
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether the paths are the same, or one lies inside the other."""
+    resolved = (resolve(spark, path) for path in (one, other))
+    shorter, longer = sorted((f"{system.makeQualified(location)}/" for system, location in resolved), key=len)
+    return longer.startswith(shorter)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.functions.text import calendar_date, clock_time, decimal_number
 from pointshoal.operators.features import clean_points
+from pointshoal.operators.relational import computed_once
 from pointshoal.sources.tables import FEATURES
 from pointshoal.sources.text_files import mark_headers
 
@@ -16,7 +17,7 @@ _MISSING = ("?", "")
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    split = lines.withColumn("_fields", F.split("line_text", ";"))
+    split = lines.withColumn("_fields", computed_once(F.split("line_text", ";")))
     fields = {name: F.expr(f"trim(get(_fields, {index}))") for index, name in enumerate(_FIELDS)}
     return split.withColumns(fields | {"_complete": F.size("_fields") == len(_FIELDS)})
 

@@ -26,6 +26,12 @@ def check_output(spark: SparkSession, path: str, overwrite: bool, partition_by:
         raise FileExistsError(f"{path} holds a finished result; ask to overwrite it")
 
 
+def check_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Raise ``FileExistsError`` if the output would replace the input, or be read as input by the next run."""
+    if filesystem.overlap(spark, source, output):
+        raise FileExistsError(f"the output {output} overlaps the input {source}")
+
+
 def write_table(rows: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     """Write Parquet and return the stored table."""
     check_output(rows.sparkSession, path, overwrite)

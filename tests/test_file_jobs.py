@@ -94,6 +94,13 @@ def test_cluster_command_refuses_a_bad_radius(eps):
         cli.main(["cluster", "in", "out", eps])
 
 
+def test_cluster_command_refuses_a_missing_input_and_an_output_inside_the_input(spark, tmp_path, capsys):
+    assert cli.main(["cluster", str(tmp_path / "absent"), str(tmp_path / "out"), "1"]) == cli.FAILED
+    assert "does not exist" in capsys.readouterr().err
+    assert cli.main(["cluster", str(tmp_path), str(tmp_path / "out"), "1", "--overwrite"]) == cli.FAILED
+    assert "overlaps the input" in capsys.readouterr().err
+
+
 def test_overwriting_replaces_results_but_never_other_files(spark, tmp_path):
     output = str(tmp_path / "out")
     write_csv(spark.range(3), output, header=False)
