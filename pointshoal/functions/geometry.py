@@ -1,4 +1,4 @@
-"""Expressions for coordinates, distances and search grids.
+"""Expressions for coordinates, distances and grid cells.
 
 The ``*_sql`` helpers return SQL text, so that long formulas reach Spark in a single call.
 """
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 XY = ("x", "y")
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
-# Searches reach this much farther than asked, so that rounding cannot hide a pair on the very bound.
-ROUNDING_MARGIN = 1 + 1e-9
-
 # Adding this fraction of a positive double to itself gives the next larger double.
 _ONE_STEP = 2.0**-53 * (1 + 2.0**-52)
 
@@ -71,20 +68,6 @@ def squared_limit_sql(radius: str) -> str:
     )
 
 
-def slot_sql(value: str, side: str) -> str:
-    """The number of the search-grid slot that holds a coordinate.
-
-    With a power of two as ``side`` and a double as the number, this is exact at every magnitude.
-    """
-    return f"(rint(({value}) / {side}) + 0D)"
-
-
-def slot_range_sql(low: str, high: str, side: str) -> str:
-    """An array of the slots from that of ``low`` to that of ``high``."""
-    first, last = slot_sql(low, side), slot_sql(high, side)
-    return f"array_distinct(transform(sequence(0, int({last} - {first})), step -> {first} + step))"
-
-
 def cell_number(name: str, size: float) -> Column:
     """The number ``n`` of the cell that holds a coordinate: ``n * size <= value < (n + 1) * size``."""
     value, side = quoted(name), double_sql(size)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import XY, is_finite
 from pointshoal.functions.sampling import lot
 from pointshoal.operators.dbscan import dbscan_by_group
-from pointshoal.operators.multiscale import label_counts
 from pointshoal.operators.ranking import first_rows
 from pointshoal.operators.relational import for_each
 from pointshoal.operators.tuning import suggest_eps
@@ -51,4 +50,7 @@ def run_size_study(
     folders = ["subset_size", "eps", "min_points", "n_points"]
     lines = labels.withColumn("min_points", F.lit(min_points)).select(*XY, "cluster_id", *folders)
     write_csv(lines, output, header=False, overwrite=overwrite, partition_by=folders)
-    return label_counts(labels, ["subset_size", "eps", "n_points"]).drop("largest_cores")
+    return labels.groupBy("subset_size", "eps", "n_points").agg(
+        F.max("cluster_id").alias("n_clusters"),
+        *(F.count_if(F.col("flag") == flag).alias(f"n_{flag}") for flag in ("core", "border", "noise")),
+    )

@@ -6,15 +6,18 @@ A box's *scale* along an axis is the binary logarithm of its extent, rounded up.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import BOX, XY, double_sql, is_finite, slot_range_sql, slot_sql
-from pointshoal.operators.relational import never_broadcast, union_all
+from pointshoal.functions.geometry import BOX, XY, double_sql, is_finite
+from pointshoal.functions.slots import KEY_BITS, slot_key, with_covering_keys
+from pointshoal.operators.relational import never_broadcast, spread_out, union_all
 
 IN_BOX = "x >= xmin AND x <= xmax AND y >= ymin AND y <= ymax"
 STRICTLY_IN_BOX = "x > xmin AND x < xmax AND y > ymin AND y < ymax"
@@ -24,7 +27,10 @@ BROADCAST_ROWS = 1_000_000
 
 # The scale of a box without extent.
 _FLAT = -64
+# A grid's number goes into the bits that the slot key leaves free.
+_GRIDS_PER_JOIN = 2 ** (63 - KEY_BITS)
 
+_SIDES = ("_side_x", "_side_y")
 # The width and height of a grid's slots.
 _Grid = tuple[float, float]
 
@@ -35,9 +41,9 @@ def proper_boxes(boxes: DataFrame) -> DataFrame:
 
 
 def _slot_sides(scales: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A slot side for each scale: half the median extent for most, and never under a 16th of a box's own."""
+    """A slot side for each scale: about the median extent for most, and never under a 16th of a box's own."""
     sized = scales != _FLAT
-    usual = np.quantile(scales[sized], 0.5, weights=counts[sized], method="inverted_cdf") - 1 if sized.any() else 0
+    usual = np.quantile(scales[sized], 0.5, weights=counts[sized], method="inverted_cdf") if sized.any() else 0
     is_usual = ~sized | ((scales > usual - 8) & (scales <= usual + 4))
     return 2.0 ** np.where(is_usual, usual, usual + 4 * ((scales - usual - 1) // 4))
 
@@ -52,9 +58,9 @@ class BoxLookup:
         *scales, counts = np.array(self._boxes.groupBy(*scales).count().collect() or [(_FLAT, _FLAT, 0)]).T
 
         sides = [_slot_sides(scale, counts) for scale in scales]
-        for axis, scale, side in zip(XY, scales, sides):
+        for axis, name, scale, side in zip(XY, _SIDES, scales, sides):
             entries = ", ".join(f"{key}, {double_sql(value)}" for key, value in dict(zip(scale, side)).items())
-            self._boxes = self._boxes.withColumn(f"_side_{axis}", F.expr(f"map({entries})[_scale_{axis}]"))
+            self._boxes = self._boxes.withColumn(name, F.expr(f"map({entries})[_scale_{axis}]"))
         self._rows_per_grid: Counter[_Grid] = Counter()
         most_slots = math.prod(np.floor(2.0**scale / side) + 2 for scale, side in zip(scales, sides))
         for grid, rows in zip(zip(*sides), counts * most_slots):
@@ -66,27 +72,23 @@ class BoxLookup:
         for grid, rows in reversed(self._rows_per_grid.most_common()):
             rows_so_far += rows
             (small if rows_so_far <= BROADCAST_ROWS else large).append(grid)
-        keys = ["_slot_x", "_slot_y", "_side_x", "_side_y"]
-        pairs = union_all(
-            self._probes(points, grids).join(hint(self._slots(grids)), keys)
-            for grids, hint in ((small, F.broadcast), (large, never_broadcast))
-            if grids
+        return union_all(
+            self._join_grids(points, some, prepare)
+            for grids, prepare in ((small, F.broadcast), (large, lambda boxes: never_broadcast(spread_out(boxes))))
+            for some in itertools.batched(grids, _GRIDS_PER_JOIN)
         )
-        return pairs.filter(IN_BOX).select(*points.columns, *self._columns)
-
-    def _slots(self, grids: list[_Grid]) -> DataFrame:
-        tests = (f"(_side_x = {double_sql(width)} AND _side_y = {double_sql(height)})" for width, height in grids)
-        boxes = self._boxes.filter(" OR ".join(tests))
-        for axis in XY:
-            covered = slot_range_sql(f"{axis}min", f"{axis}max", f"_side_{axis}")
-            boxes = boxes.withColumn(f"_slot_{axis}", F.expr(f"explode({covered})"))
-        return boxes
-
-    @staticmethod
-    def _probes(points: DataFrame, grids: list[_Grid]) -> DataFrame:
-        sides = ", ".join(f"struct({double_sql(width)}, {double_sql(height)})" for width, height in grids)
-        probes = points.filter(is_finite(*XY)).selectExpr("*", f"inline(array({sides})) AS (_side_x, _side_y)")
-        return probes.withColumns({f"_slot_{axis}": F.expr(slot_sql(axis, f"_side_{axis}")) for axis in XY})
+
+    def _join_grids(self, points: DataFrame, grids: Sequence[_Grid], prepare: Callable) -> DataFrame:
+        listed = f"array({', '.join(f'array({double_sql(width)}, {double_sql(height)})' for width, height in grids)})"
+        in_grid = F.expr(f"shiftleft(bigint(_grid), {KEY_BITS})")
+
+        boxes = self._boxes.withColumn("_grid", F.expr(f"array_position({listed}, array(_side_x, _side_y)) - 1"))
+        boxes = with_covering_keys(prepare(boxes.filter("_grid >= 0")), "_slot", BOX[:2], BOX[2:], _SIDES)
+        boxes = boxes.select(*self._columns, (F.col("_slot") + in_grid).alias("_key"))
+
+        probes = points.filter(is_finite(*XY)).selectExpr("*", f"posexplode({listed}) AS (_grid, _sides)")
+        probes = probes.select(*points.columns, (slot_key(XY, ["_sides[0]", "_sides[1]"]) + in_grid).alias("_key"))
+        return probes.join(boxes, "_key").filter(IN_BOX).drop("_key")
 
 
 def box_join(points: DataFrame, boxes: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def box_totals(items: DataFrame, boxes: DataFrame, by: Sequence[str] = ()) -> Da
     boxes = proper_boxes(boxes).select("box_id", *BOX)
     lookup, n_sampled = BoxLookup(boxes), min(_ESTIMATE_SAMPLE_ROWS, n_items)
     sample, affordable = items.sample(n_sampled / max(n_items, 1), seed=0), BOXES_PER_ITEM * n_sampled
-    if lookup.join(sample).limit(affordable + 1).count() <= affordable:
+    if lookup.join(F.broadcast(sample)).limit(affordable + 1).count() <= affordable:
         parts = _single_items(lookup.join(items), by)
     else:
         parts = union_all(_descend(items, boxes, by))

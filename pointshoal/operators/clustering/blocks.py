@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from pointshoal.functions.geometry import ROUNDING_MARGIN, double_sql, quoted, slot_sql
+from pointshoal.functions.geometry import double_sql, quoted
 from pointshoal.functions.sampling import lot
+from pointshoal.functions.slots import ROUNDING_MARGIN, slot_sql
 from pointshoal.kernels.arrays import coordinates, group_codes, list_column, with_columns
 from pointshoal.kernels.density import label_blocks
 from pointshoal.operators.clustering.crowding import thin_hot_blocks

@@ -17,7 +17,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import ROUNDING_MARGIN, double_sql, quoted, slot_range_sql, slot_sql
+from pointshoal.functions.geometry import double_sql, quoted
+from pointshoal.functions.slots import ROUNDING_MARGIN, slot_range_sql, slot_sql
 from pointshoal.kernels.metrics import euclidean, within_window
 from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.point_index import PointIndex
@@ -32,15 +33,14 @@ CROWDED_CELL_ROWS = 32
 class _Crowds:
     """The occupied cells of the hot blocks. A position is an array with one value per axis."""
 
-    def __init__(self, copies: DataFrame, hot_blocks: DataFrame, rule: DensityRule):
+    def __init__(self, copies: DataFrame, rule: DensityRule):
         self.rule = rule
         self.dims = range(len(rule.axes))
         self.slots = [f"_slot{axis}" for axis in self.dims]
         self.address = [*rule.blocks, *self.slots]
         slots = {slot: F.expr(slot_sql(quoted(axis), rule.side_sql)) for slot, axis in zip(self.slots, rule.axes)}
         self.copies = copies.withColumns(slots)
-        in_hot_blocks = join_groups(self.copies, hot_blocks, rule.groups, rule.blocks, "left_semi")
-        self.members = in_hot_blocks.select(*rule.groups, *self.address, rule.id_col, *rule.axes)
+        self.members = self.copies.select(*rule.groups, *self.address, rule.id_col, *rule.axes)
         self.position = F.array(*rule.axes).alias("_position")
         self.cells = stage(self._summarise())
         self.crowded = self.cells.filter("_crowded")
@@ -141,9 +141,10 @@ class _Crowds:
 
 def thin_hot_blocks(copies: DataFrame, hot_blocks: DataFrame, rule: DensityRule) -> tuple[DataFrame, DataFrame]:
     """Split the copies into those for the kernel, stand-ins included, and the labelled rows of crowded cells."""
-    crowds = _Crowds(copies, hot_blocks, rule)
+    cold = join_groups(copies, hot_blocks, rule.groups, rule.blocks, "left_anti")
+    crowds = _Crowds(stage(join_groups(copies, hot_blocks, rule.groups, rule.blocks, "left_semi")), rule)
     marked = crowds.join_cells(crowds.copies, crowds.crowded, "_anchor", how="left")
-    loose = marked.filter("_anchor IS NULL").select(*copies.columns)
+    loose = marked.filter("_anchor IS NULL").select(*copies.columns).unionByName(cold)
     packed = (
         marked.filter("_anchor IS NOT NULL")
         .withColumn("_shared", F.col("_shared") | (F.col(rule.id_col) == F.col("_anchor")))

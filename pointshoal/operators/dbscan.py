@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.operators.clustering.blocks import cluster_blocks, copy_to_blocks
-from pointshoal.operators.clustering.fragments import label_home_rows, merge_size, number_fragments
+from pointshoal.operators.clustering.fragments import anchor_fragments, label_home_rows, merge_size, number_fragments
 from pointshoal.operators.clustering.rule import DensityRule
+from pointshoal.operators.relational import join_groups
 from pointshoal.staging import stage, stage_observed
 
 
@@ -51,3 +52,19 @@ def flag_points(points: DataFrame, eps: float | str, min_points: int | str = 4,
     points = points.drop("flag")
     blocks = cluster_blocks(copy_to_blocks(points, rule), rule)
     return _with_unusable(blocks.filter("_home").select(*points.columns, "flag"), points, rule)
+
+
+def count_labels(points: DataFrame, eps: float | str, min_points: int | str = 4, **options) -> DataFrame:
+    """``n_points`` per group and ``flag``, and for cores per cluster too, named by its lowest core id ``anchor_id``.
+
+    The points are counted as they leave their blocks, so no label is ever stored or shuffled.
+    """
+    rule = DensityRule(eps, min_points, **options)
+    is_core, own_id = F.col("flag") == "core", F.col(rule.id_col)
+    needed_for_merge = is_core & (F.col("_shared") | (own_id == F.col("_fragment")))
+    pooled = {rule.id_col: F.when(needed_for_merge, own_id), "_fragment": F.when(is_core, F.col("_fragment"))}
+    blocks = cluster_blocks(copy_to_blocks(points, rule), rule).withColumns(pooled)
+    tally = stage(blocks.groupBy(*rule.groups, *pooled, "flag", "_home", "_shared").count())
+    anchored = join_groups(tally.filter("_home"), anchor_fragments(tally, rule), rule.groups, ["_fragment"], "left")
+    counts = _with_unusable(anchored, points.withColumn("count", F.lit(1)), rule)
+    return counts.groupBy(*rule.groups, "flag", "anchor_id").agg(F.sum("count").alias("n_points"))

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import XY, double_sql, is_finite, power_of_two, require_positive, slot_sql
+from pointshoal.functions.geometry import XY, double_sql, is_finite, power_of_two, require_positive
 from pointshoal.functions.sampling import lot
+from pointshoal.functions.slots import slot_sql
 from pointshoal.kernels.arrays import coordinates, group_codes
 from pointshoal.kernels.lattice import disc_sums
 from pointshoal.operators.clustering.blocks import copy_to_blocks, group_blocks

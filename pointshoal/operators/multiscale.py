@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
-from pointshoal.operators.dbscan import dbscan
+from pointshoal.operators.dbscan import count_labels, dbscan
 from pointshoal.operators.ranking import number_rows
 from pointshoal.operators.relational import for_each, small_frame, union_all
 from pointshoal.operators.tuning import core_radii
@@ -19,31 +19,37 @@ from pointshoal.staging import stage
 _CLUSTER = ["eps", "cluster_id"]
 
 
-def cluster_at_radii(points: DataFrame, radii: Sequence[float], min_points: int | str = 4, **options) -> DataFrame:
-    """``dbscan`` for each radius in a single run; the column ``eps`` tells the results apart."""
-    return dbscan(for_each(points, "eps", sorted(set(map(float, radii)))), "eps", min_points, **options)
+def _ascending(radii: Iterable[float]) -> list[float]:
+    return sorted(set(map(float, radii)))
 
 
-def label_counts(labels: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per clustering: ``n_clusters, n_core, n_border, n_noise`` and the most cores in a cluster, ``largest_cores``."""
-    flags = ("core", "border", "noise")
-    clusters = labels.groupBy(*by, "cluster_id").agg(*(F.count_if(F.col("flag") == f).alias(f) for f in flags))
-    return clusters.groupBy(*by).agg(
-        F.count_if(F.col("cluster_id") > 0).alias("n_clusters"),
-        *(F.sum(flag).alias(f"n_{flag}") for flag in flags),
-        F.max("core").alias("largest_cores"),
-    )
+def cluster_at_radii(points: DataFrame, radii: Sequence[float], min_points: int = 4, **options) -> DataFrame:
+    """``dbscan`` for each radius in a single run; the column ``eps`` tells the results apart."""
+    return dbscan(for_each(points, "eps", _ascending(radii)), "eps", min_points, **options)
 
 
 def parameter_sweep(
     points: DataFrame, radii: Sequence[float], min_points: Sequence[int], *, id_col: str = "point_id"
 ) -> DataFrame:
-    """``label_counts`` for every combination of ``eps`` and ``min_points``."""
-    counts = sorted(set(min_points))
-    copies = for_each(points.select(id_col, *XY), "min_points", counts)
-    labels = cluster_at_radii(copies, radii, "min_points", id_col=id_col)
-    grid = small_frame(points.sparkSession, "eps double, min_points int", itertools.product(radii, counts))
-    return label_counts(labels.unionByName(grid, allowMissingColumns=True), ["eps", "min_points"])
+    """A row for every combination of ``eps`` and ``min_points``, all from a single run.
+
+    It has ``n_clusters, n_core, n_border, n_noise`` and the most cores in one cluster, ``largest_cores``.
+    """
+    radii, min_points = _ascending(radii), sorted(set(min_points))
+    copies = for_each(for_each(points.select(id_col, *XY), "eps", radii), "min_points", min_points)
+    settings = small_frame(points.sparkSession, "eps double, min_points int", itertools.product(radii, min_points))
+    of_flag = {flag: F.when(F.col("flag") == flag, F.col("n_points")) for flag in ("core", "border", "noise")}
+    return (
+        count_labels(copies, "eps", "min_points", id_col=id_col)
+        .unionByName(settings, allowMissingColumns=True)
+        .groupBy("eps", "min_points")
+        .agg(
+            F.count("anchor_id").alias("n_clusters"),
+            *(F.sum(count).alias(f"n_{flag}") for flag, count in of_flag.items()),
+            F.max(of_flag["core"]).alias("largest_cores"),
+        )
+        .fillna(0)
+    )
 
 
 def recluster_noise(points: DataFrame, radii: Sequence[float], min_points: int = 4, **options) -> DataFrame:
@@ -84,7 +90,7 @@ def cluster_hierarchy(
     points: DataFrame, radii: Sequence[float], min_points: int = 4, *, id_col: str = "point_id"
 ) -> DataFrame:
     """``eps, cluster_id, n_core``, ``parent_id`` at the next larger radius and ``n_children`` at the next smaller."""
-    radii = sorted(set(map(float, radii)))
+    radii = _ascending(radii)
     clusters = _nesting(_cores_at_radii(points, radii, min_points, id_col), radii, id_col)
     family = clusters.join(_per_parent(clusters, F.count("*").alias("n_children")), _CLUSTER, "left")
     return family.fillna({"n_children": 0}).select("eps", "cluster_id", "n_core", "parent_id", "n_children")
@@ -134,7 +140,7 @@ def stable_clusters(
     It is chosen if that beats the best choice among the clusters it splits into. Returns each point's id,
     ``cluster_id`` (0 for noise), and the ``eps`` and ``stability`` of its cluster.
     """
-    radii = sorted(set(map(float, radii or radius_ladder(points, min_points, id_col=id_col))))
+    radii = _ascending(radii or radius_ladder(points, min_points, id_col=id_col))
     cores = _cores_at_radii(points, radii, min_points, id_col)
     clusters = _nesting(cores, radii, id_col).filter(F.col("n_core") >= min_cluster_size)
 

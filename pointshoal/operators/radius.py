@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import (
-    ROUNDING_MARGIN,
     XY,
     double_sql,
     is_finite,
     power_of_two,
     quoted,
     require_positive,
-    slot_sql,
     squared_distance_sql,
 )
+from pointshoal.functions.slots import ROUNDING_MARGIN, slot_key, with_covering_keys
 from pointshoal.operators.grid import distinct_points
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.relational import join_groups, spread_out
@@ -40,30 +39,17 @@ class _Grid:
         self.coords, self.by = list(coords), list(by)
         self.limit = float(radius) * radius
         self._gridded = [quoted(name) for name in coords[:_MAX_GRID_AXES]]
-        self._side = double_sql(power_of_two(1.4 * radius))
+        self._sides = [double_sql(power_of_two(1.4 * radius))] * len(self._gridded)
         self._reach = double_sql(radius * ROUNDING_MARGIN)
 
-    @staticmethod
-    def _key(numbers: Sequence[str]) -> Column:
-        """The low bits of each axis in one long, which Spark sorts by radix. Only remote slots share a key."""
-        bits = 60 // len(numbers)
-        parts = (f"try_cast(pmod({number}, {2**bits}D) AS long)" for number in numbers)
-        return F.expr(" + ".join(f"shiftleft({part}, {bits * i})" for i, part in enumerate(parts))).alias("_slot")
-
     def place_targets(self, targets: DataFrame) -> DataFrame:
-        slot = self._key([slot_sql(name, self._side) for name in self._gridded])
+        slot = slot_key(self._gridded, self._sides).alias("_slot")
         renamed = (F.col(name).alias(NEAR + name) for name in targets.columns if name not in self.by)
         return targets.filter(is_finite(*self.coords)).select(*self.by, slot, *renamed)
 
     def place_queries(self, queries: DataFrame) -> DataFrame:
-        placed, numbers = queries.filter(is_finite(*self.coords)), []
-        for name in self._gridded:
-            ends = f"{name} - {self._reach}", name, f"{name} + {self._reach}"
-            low, own, high = (slot_sql(value, self._side) for value in ends)
-            touched = f"array({own}, if({low} < {own}, {low}, NULL), if({high} > {own}, {high}, NULL))"
-            numbers.append(f"_number{len(numbers)}")
-            placed = placed.withColumn(numbers[-1], F.expr(f"explode({touched})")).dropna(subset=numbers[-1])
-        return placed.withColumn("_slot", self._key(numbers)).drop(*numbers)
+        lows, highs = ([f"{name} {sign} {self._reach}" for name in self._gridded] for sign in "-+")
+        return with_covering_keys(queries.filter(is_finite(*self.coords)), "_slot", lows, highs, self._sides)
 
     def heavy_slots(self, targets: DataFrame) -> DataFrame | None:
         """The heavy slots, judged from a sample, with the number of ``_parts`` that would make them light."""

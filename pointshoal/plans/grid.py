@@ -73,8 +73,9 @@ def count_points_in_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNT_POINTS_IN_BOXES_SQL = f"""
     SELECT box_id, count(point_id) AS n_closed,
            count(*) FILTER (x > xmin AND x < xmax AND y > ymin AND y < ymax) AS n_strict
-    FROM boxes LEFT JOIN {sql.FINITE_POINTS}
-        ON {sql.finite(*BOX)} AND x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax
+    FROM boxes LEFT JOIN (
+        SELECT box_id, point_id, x, y FROM boxes JOIN {sql.FINITE_POINTS}
+        ON {sql.finite(*BOX)} AND x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax) USING (box_id)
     GROUP BY box_id"""
 
 _CELL_IN_BOX = f"""
@@ -89,7 +90,7 @@ def box_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOX_CELL_COUNTS_SQL = f"""
     SELECT box_id, count(cx) AS n_cells, coalesce(sum(n_points), 0)::BIGINT AS n_points
-    FROM boxes LEFT JOIN {sql.CELLS} ON {_CELL_IN_BOX} GROUP BY box_id"""
+    FROM boxes LEFT JOIN (FROM boxes JOIN {sql.CELLS} ON {_CELL_IN_BOX}) USING (box_id) GROUP BY box_id"""
 
 
 def best_box_splits(spark: SparkSession, data_dir: str) -> DataFrame:
