@@ -19,7 +19,7 @@ from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.dbscan import dbscan
 from pointshoal.operators.grid import count_by_position
 from pointshoal.operators.point_index import PointIndex
-from pointshoal.operators.radius import radius_digest
+from pointshoal.operators.radius import radius_digest, radius_join
 from pointshoal.operators.ranking import with_ordered_ids
 from pointshoal.operators.relational import for_each, small_frame
 from pointshoal.staging import stage, stage_counted
@@ -41,7 +41,8 @@ def classify_points(points: DataFrame, eps: float, min_points: int = 4) -> DataF
     counts = stage(neighbour_counts(points, eps))
     is_core = F.col("n_neighbours") >= min_points
     cores, others = counts.filter(is_core), counts.filter(~is_core)
-    reached = radius_digest(others, cores, eps).unionByName(others, allowMissingColumns=True)
+    # The others have few neighbours by definition, so here the pairs can be listed.
+    reached = radius_join(others, cores, eps).unionByName(others, allowMissingColumns=True)
     others = reached.groupBy(*others.columns).agg(F.expr("if(count(squared) > 0, 'border', 'noise')").alias("flag"))
     flagged = cores.withColumn("flag", F.lit("core")).unionByName(stage(others))
     labelled = points.filter(is_finite(*XY)).join(flagged, list(XY))

@@ -37,6 +37,7 @@ BLOCK = "_block"
 
 
 def _stacked(pairs: Iterable[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """The pieces (queries, leaves) that a tree walk yields, as one array of two rows."""
     return np.hstack([np.empty((2, 0), dtype=np.int64), *(np.array(pair[:2]) for pair in pairs)])
 
 
@@ -68,6 +69,7 @@ class _Nearest:
         return f"slice(sort_array(concat(_answer, _more)), 1, {self.k})"
 
     def in_block(self, asked: np.ndarray, bound: np.ndarray, block: pa.Table, axes: list[str]) -> pa.Array:
+        """One block's answer. Lowers ``bound`` to what another block would have to beat."""
         block = block.sort_by(self.payload[0]) if self.payload else block
         search = BlockSearch(coordinates(block, axes), self.metric)
         who, row, squared = search.nearest(asked, self.k, bound, self.slack)
@@ -75,6 +77,7 @@ class _Nearest:
         return list_column(who, pa.StructArray.from_arrays(fields, ["squared", *self.payload]), len(bound))
 
     def beyond(self, asked: np.ndarray, bound: np.ndarray, answer: pa.Array, tree: KdTree, home: int) -> tuple:
+        """The answer so far, and the (query, leaf) pairs that could still change it."""
         return answer, _stacked(tree.search(asked, bound, self.metric, self.slack))
 
 
