@@ -131,6 +131,7 @@ class PointIndex:
         self._spark = points.sparkSession
         self._axes = ["_group", *coords] if by else list(coords)
         self._payload, self._by, self._weight, self._metric = list(payload), list(by), weight, metric
+        self._count = points.count()
         if by:
             number = F.monotonically_increasing_id() * GROUP_SPACING
             self._groups = stage(points.select(*by).distinct().withColumn("_group", number))
@@ -138,10 +139,13 @@ class PointIndex:
 
         tree = self._fit_cuts(points)
         self.n_blocks = len(tree.leaves)
-        self.points = stage(points.withColumn(BLOCK, self._route(_SharedTree(self._spark, tree), KdTree.leaf_of)))
-        self._fit_boxes(tree)
+        self.points = points.withColumn(BLOCK, self._route(_SharedTree(self._spark, tree), KdTree.leaf_of))
+        if self.n_blocks > 1:
+            self.points = stage(self.points)
+            self._fit_boxes(tree)
+        else:
+            tree.refit(tree.leaves, -np.inf, np.inf, self._count)
         self._tree = _SharedTree(self._spark, tree)
-        self._is_empty = not tree.weight[0]
 
     def nearest(self, queries: DataFrame, k: int = 1, limit: Column | None = None, slack: float = 1.0) -> DataFrame:
         """Add ``neighbours``: up to ``k`` structs of ``squared`` distance and payload, closest first.
@@ -151,14 +155,14 @@ class PointIndex:
         """
         fields = [StructField(name, self.points.schema[name].dataType) for name in self._payload]
         found = ArrayType(StructType([StructField("squared", DoubleType()), *fields]))
-        if self._is_empty:
+        if not self._count:
             return queries.withColumn("neighbours", F.array().cast(found))
         question = _Nearest(k, self._payload, self._metric, slack * slack, found)
         return self._ask(queries, limit, question).withColumnRenamed("_answer", "neighbours")
 
     def weight_within(self, queries: DataFrame, limit: Column, name: str) -> DataFrame:
         """Add ``name``: the total weight of the points whose squared distance is at most ``limit``."""
-        if self._is_empty:
+        if not self._count:
             return queries.withColumn(name, F.lit(0).cast("long"))
         return self._ask(queries, limit, _Weight([self._weight])).withColumnRenamed("_answer", name)
 
@@ -168,7 +172,7 @@ class PointIndex:
         return join_groups(rows, self._groups, self._by, how="left").fillna({"_group": -GROUP_SPACING})
 
     def _fit_cuts(self, points: DataFrame) -> KdTree:
-        count = points.count()
+        count = self._count
         # The cost of counting varies widely between blocks, so each core gets several to even it out.
         wanted = self._spark.sparkContext.defaultParallelism * (4 if self._weight else 1)
         spread = min(wanted, count // MIN_BLOCK_ROWS)
@@ -203,9 +207,12 @@ class PointIndex:
 
     def _ask(self, queries: DataFrame, limit: Column | None, question: _Question) -> DataFrame:
         first = self._ask_at_home(queries, F.lit(UNLIMITED) if limit is None else limit, question)
+        kept = [*queries.columns, "_answer"]
+        if self.n_blocks == 1:
+            return first.select(kept)
+
         first = first.withColumn("_query", F.monotonically_increasing_id())
         first, seen = stage_observed(first, visits=F.sum(F.size("_visits")))
-        kept = [*queries.columns, "_answer"]
         if not seen["visits"]:
             return first.select(kept)
 
