@@ -91,7 +91,7 @@ class ClusterStore:
 
     def _revised_labels(self, batch: str) -> DataFrame:
         blocks = self._blocks.read()
-        anchors = stage(anchor_fragments(blocks, self._rule))
+        anchors = anchor_fragments(blocks, self._rule)
         now = label_home_rows(blocks, anchors, "anchor_id", self._rule).select("point_id", "anchor_id", "flag")
         before = self.labels().withColumnsRenamed({"anchor_id": "old_anchor_id", "flag": "old_flag"})
         same = F.expr("anchor_id <=> old_anchor_id AND flag <=> old_flag")

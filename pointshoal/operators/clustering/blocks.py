@@ -31,7 +31,6 @@ from pointshoal.kernels.density import label_blocks
 from pointshoal.operators.clustering.crowding import thin_hot_blocks
 from pointshoal.operators.clustering.rule import TIME_AXIS, DensityRule
 from pointshoal.operators.relational import group_into_tasks
-from pointshoal.staging import stage
 
 # Rows that one call of the kernel aims for; it takes many small blocks at once.
 TASK_ROWS = 100_000
@@ -79,7 +78,7 @@ def cluster_blocks(copies: DataFrame, rule: DensityRule) -> DataFrame:
     total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
     if (largest or 0) <= HOT_BLOCK_ROWS:
         return _run_kernel(copies, rule, total or 0)
-    loose, packed = thin_hot_blocks(copies, stage(sizes.filter(F.col("_rows") > HOT_BLOCK_ROWS).drop("_rows")), rule)
+    loose, packed = thin_hot_blocks(copies, sizes.filter(F.col("_rows") > HOT_BLOCK_ROWS).drop("_rows"), rule)
     return _run_kernel(loose, rule, total).unionByName(packed, allowMissingColumns=True)
 
 

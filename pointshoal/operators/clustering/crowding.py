@@ -24,7 +24,8 @@ from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.ranking import top_per_group
 from pointshoal.operators.relational import join_groups, never_broadcast, spread_out, union_all
-from pointshoal.staging import stage, stage_counted, stage_observed
+from pointshoal.operators.skew import Lookup
+from pointshoal.staging import stage, stage_observed
 
 # Cells of a hot block that hold more points than this, and at least ``min_points``, are crowded.
 CROWDED_CELL_ROWS = 32
@@ -67,8 +68,9 @@ class _Crowds:
         )
 
     def join_cells(self, rows: DataFrame, cells: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+        """Give the rows these columns of their cell."""
         groups = self.rule.groups
-        return join_groups(rows, cells.select(*groups, *self.address, *columns), groups, self.address, how)
+        return Lookup(cells.select(*groups, *self.address, *columns), self.address, groups).join(rows, how)
 
     def _may_reach(self, low: list[str], high: list[str]) -> str:
         """Whether a box comes within reach of the crowded cell's bounding box."""
@@ -87,8 +89,7 @@ class _Crowds:
             reach = f"{reach} * {double_sql(ROUNDING_MARGIN)}"
             nearby = slot_range_sql(f"_crowd_low[{axis}] - {reach}", f"_crowd_high[{axis}] + {reach}", rule.side_sql)
             crowds = crowds.withColumn(slot, F.expr(f"explode({nearby})"))
-        described = "_cell", "_dense", "_crowded", "_low", "_high", "_corners"
-        pairs = self.join_cells(never_broadcast(crowds), self.cells, *described)
+        pairs = join_groups(never_broadcast(crowds), self.cells, rule.groups, self.address)
         touch = rule.admits_sql([f"one[{i}] - other[{i}]" for i in self.dims])
         return (
             pairs.filter("NOT _crowded OR _cell < _crowd")
@@ -99,9 +100,7 @@ class _Crowds:
     def _witnesses(self) -> list[DataFrame]:
         """``_cell, _position`` of the points that settle the open pairs."""
         rule, axes = self.rule, list(map(quoted, self.rule.axes))
-        pairs, n_pairs = stage_counted(self._open_pairs())
-        if not n_pairs:
-            return []
+        pairs = self._open_pairs()
         askers = self.join_cells(self.members, pairs, "_cell", "_dense", "_crowd", "_crowd_low", "_crowd_high")
         askers = askers.filter(self._may_reach(axes, axes)).selectExpr(
             "_cell", "_dense", "_crowd", *axes, f"{rule.limit_sql} AS _limit", f"if(_dense, 1, {rule.need_sql}) AS _k"
@@ -111,7 +110,7 @@ class _Crowds:
             return []
 
         asked = self.crowded.withColumnRenamed("_cell", "_crowd").join(askers, "_crowd", "left_semi")
-        targets = self.join_cells(self.members, stage(asked), "_crowd").select("_crowd", rule.id_col, *rule.axes)
+        targets = self.join_cells(self.members, asked, "_crowd").select("_crowd", rule.id_col, *rule.axes)
         targets = stage(top_per_group(targets, ["_crowd", *rule.axes], [rule.id_col], seen["k"]))
         metric = within_window(rule.window) if rule.time_col else euclidean
         index = PointIndex(targets, rule.axes, payload=[rule.id_col, *rule.axes], by=["_crowd"], metric=metric)
@@ -141,8 +140,8 @@ class _Crowds:
 
 def thin_hot_blocks(copies: DataFrame, hot_blocks: DataFrame, rule: DensityRule) -> tuple[DataFrame, DataFrame]:
     """Split the copies into those for the kernel, stand-ins included, and the labelled rows of crowded cells."""
-    cold = join_groups(copies, hot_blocks, rule.groups, rule.blocks, "left_anti")
-    crowds = _Crowds(stage(join_groups(copies, hot_blocks, rule.groups, rule.blocks, "left_semi")), rule)
+    hot = Lookup(hot_blocks, rule.blocks, rule.groups)
+    cold, crowds = hot.join(copies, "left_anti"), _Crowds(stage(hot.join(copies, "left_semi")), rule)
     marked = crowds.join_cells(crowds.copies, crowds.crowded, "_anchor", how="left")
     loose = marked.filter("_anchor IS NULL").select(*copies.columns).unionByName(cold)
     packed = (

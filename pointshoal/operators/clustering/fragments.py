@@ -11,7 +11,7 @@ from pointshoal.functions.geometry import quoted
 from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.components import lowest_connected
 from pointshoal.operators.ranking import running_total, top_per_group
-from pointshoal.operators.relational import join_groups
+from pointshoal.operators.skew import Lookup
 
 
 def merge_size(rule: DensityRule) -> Column:
@@ -52,7 +52,8 @@ def label_home_rows(
     A border point takes the lowest label it touches, or with ``all_memberships`` gives a row for each.
     """
     home, point = blocks.filter("_home"), [*rule.groups, rule.id_col]
-    plain = join_groups(home.filter("_rivals IS NULL"), names, rule.groups, ["_fragment"], "left")
-    contested = join_groups(home.withColumn("_fragment", F.explode("_rivals")), names, rule.groups, ["_fragment"])
+    lookup = Lookup(names, ["_fragment"], rule.groups)
+    plain = lookup.join(home.filter("_rivals IS NULL"), "left")
+    contested = lookup.join(home.withColumn("_fragment", F.explode("_rivals")))
     contested = top_per_group(contested, [*point, label] if all_memberships else point, [label], 1)
     return plain.unionByName(contested)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pointshoal.kernels.arrays import group_codes, runs
 from pointshoal.kernels.graph import component_roots
-from pointshoal.operators.relational import group_into_tasks, join_groups
+from pointshoal.operators.relational import group_into_tasks
+from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage, stage_counted
 
 # A contracted graph with no more edges than this is finished in one task.
@@ -28,6 +29,14 @@ def proper_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return edges.filter("src <> dst").select(*by, F.col("src").cast("long"), F.col("dst").cast("long"))
 
 
+def between_roots(edges: DataFrame, roots: Lookup) -> DataFrame:
+    """The edges with each end's ``vertex`` replaced by its ``root``, less those that become loops."""
+    moved = edges
+    for end in ("src", "dst"):
+        moved = roots.renamed(vertex=end).join(moved, keys=edges).drop(end).withColumnRenamed("root", end)
+    return moved.filter("src <> dst")
+
+
 def _contract(edges: DataFrame, by: Sequence[str], seed: int) -> tuple[DataFrame, DataFrame]:
     """Where each vertex moves, and the edges that are left between the places moved to."""
     candidates = edges.select(
@@ -36,12 +45,9 @@ def _contract(edges: DataFrame, by: Sequence[str], seed: int) -> tuple[DataFrame
         F.expr(f"if(xxhash64(src, {seed}) <= xxhash64(dst, {seed}), src, dst)").alias("root"),
     )
     lowest = F.expr(f"min_by(root, xxhash64(root, {seed}))")
-    moves = stage(candidates.groupBy(*by, "vertex").agg(lowest.alias("root")))
-    for end in ("src", "dst"):
-        edges = join_groups(edges, moves.withColumnRenamed("vertex", end), by, [end])
-        edges = edges.drop(end).withColumnRenamed("root", end)
+    moves = Lookup(candidates.groupBy(*by, "vertex").agg(lowest.alias("root")), ["vertex"], by)
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return moves, edges.filter("src <> dst").select(*by, *ends).distinct()
+    return moves.table, between_roots(edges, moves).select(*by, *ends).distinct()
 
 
 def _finish(edges: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -83,10 +89,11 @@ def lowest_connected(
         return roots
     for moves in reversed(passes):
         later = roots.select(*by, F.col("vertex").alias("root"), F.col("root").alias("_final"))
-        moved = join_groups(moves, later, by, ["root"], "left")
-        roots = stage(moved.select(*by, "vertex", F.coalesce("_final", "root").alias("root")))
-    lowest = stage(roots.groupBy(*by, "root").agg(F.min("vertex").alias("_lowest")))
-    return join_groups(roots, lowest, by, ["root"]).select(*by, "vertex", F.col("_lowest").alias("root"))
+        moved = Lookup(later, ["root"], by).join(moves, "left")
+        roots = moved.select(*by, "vertex", F.coalesce("_final", "root").alias("root"))
+    roots = stage(roots)
+    lowest = Lookup(roots.groupBy(*by, "root").agg(F.min("vertex").alias("_lowest")), ["root"], by)
+    return lowest.join(roots).select(*by, "vertex", F.col("_lowest").alias("root"))
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -100,5 +107,5 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     alone = known.dropna().select("vertex_id", F.col("vertex_id").alias("root"))
     linked = lowest_connected(edges).withColumnRenamed("vertex", "vertex_id")
     members = stage(alone.unionByName(linked).groupBy("vertex_id").agg(F.min("root").alias("component_id")))
-    sizes = stage(members.groupBy("component_id").agg(F.count("*").alias("component_size")))
-    return members.join(sizes, "component_id").select("vertex_id", "component_id", "component_size")
+    sizes = Lookup(members.groupBy("component_id").agg(F.count("*").alias("component_size")), ["component_id"])
+    return sizes.join(members).select("vertex_id", "component_id", "component_size")

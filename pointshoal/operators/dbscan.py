@@ -34,7 +34,7 @@ def dbscan(
     rule = DensityRule(eps, min_points, **options)
     points = points.drop("cluster_id", "flag")
     blocks, seen = stage_observed(cluster_blocks(copy_to_blocks(points, rule), rule), size=merge_size(rule))
-    numbers = stage(number_fragments(blocks, rule, at_most=seen["size"]))
+    numbers = number_fragments(blocks, rule, at_most=seen["size"])
     labels = label_home_rows(blocks, numbers, "cluster_id", rule, all_memberships)
     return _with_unusable(labels.select(*points.columns, "cluster_id", "flag"), points, rule).fillna({"cluster_id": 0})
 

@@ -22,6 +22,7 @@ from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.radius import radius_digest, radius_join
 from pointshoal.operators.ranking import with_ordered_ids
 from pointshoal.operators.relational import for_each, small_frame
+from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage, stage_counted
 
 # Positions whose neighbours are counted for each radius of ``estimate_neighbour_pairs``.
@@ -44,8 +45,8 @@ def classify_points(points: DataFrame, eps: float, min_points: int = 4) -> DataF
     # The others have few neighbours by definition, so here the pairs can be listed.
     reached = radius_join(others, cores, eps).unionByName(others, allowMissingColumns=True)
     others = reached.groupBy(*others.columns).agg(F.expr("if(count(squared) > 0, 'border', 'noise')").alias("flag"))
-    flagged = cores.withColumn("flag", F.lit("core")).unionByName(stage(others))
-    labelled = points.filter(is_finite(*XY)).join(flagged, list(XY))
+    flagged = Lookup(cores.withColumn("flag", F.lit("core")).unionByName(others), XY)
+    labelled = flagged.join(points.filter(is_finite(*XY)))
     labelled = labelled.unionByName(points.filter(~is_finite(*XY)), allowMissingColumns=True)
     return labelled.fillna({"n_neighbours": 0, "flag": "noise"}).select(*points.columns, "n_neighbours", "flag")
 
@@ -79,8 +80,8 @@ def approx_local_density(
         return rows.select(XY).append_column("n_neighbours", pa.array(sums)).filter(rows["_home"])
 
     tasks = group_blocks(copy_to_blocks(sites, rule), rule, n_sites)
-    counts = stage(tasks.applyInArrow(count_around, "x double, y double, n_neighbours long"))
-    return pooled.join(counts, list(XY)).select(id_col, "n_neighbours")
+    counts = Lookup(tasks.applyInArrow(count_around, "x double, y double, n_neighbours long"), XY)
+    return counts.join(pooled).select(id_col, "n_neighbours")
 
 
 def approx_dbscan(points: DataFrame, eps: float, min_points: int = 4, slack: float = 0.1, **options) -> DataFrame:
@@ -133,5 +134,5 @@ def dense_cell_regions(cells: DataFrame, min_points: int) -> DataFrame:
     # Touching cells are at most sqrt(2) apart and all others at least 2.
     regions = dbscan(dense, eps=1.5, min_points=1, id_col="cell_id")
     regions = stage(regions.select(*cells.columns, F.col("cluster_id").alias("region_id")))
-    sizes = stage(regions.groupBy("region_id").agg(F.sum("n_points").alias("region_points")))
-    return regions.join(sizes, "region_id").select(*regions.columns, "region_points")
+    sizes = Lookup(regions.groupBy("region_id").agg(F.sum("n_points").alias("region_points")), ["region_id"])
+    return sizes.join(regions).select(*regions.columns, "region_points")

@@ -10,6 +10,7 @@ from pointshoal.kernels.metrics import other_label
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.ranking import top_per_group
+from pointshoal.operators.skew import Lookup
 from pointshoal.operators.spanning import core_positions, position_forest
 from pointshoal.staging import stage
 
@@ -17,10 +18,11 @@ from pointshoal.staging import stage
 def silhouettes(labels: DataFrame) -> DataFrame:
     """``cluster_id, n_points`` and the mean ``silhouette`` of its points, measured against cluster centres."""
     members = stage(labels.filter("cluster_id > 0").select("cluster_id", *XY))
-    centres = stage(members.groupBy("cluster_id").agg(*(F.avg(axis).alias(axis) for axis in XY)))
+    means = (F.avg(axis).alias(f"centre_{axis}") for axis in XY)
+    centres = Lookup(members.groupBy("cluster_id").agg(*means), ["cluster_id"])
     positions = stage(members.groupBy("cluster_id", *XY).count())
-    found = nearest_join(positions, centres, 2, id_col="cluster_id")
-    found = found.join(centres.toDF("cluster_id", "centre_x", "centre_y"), "cluster_id").selectExpr(
+    found = nearest_join(positions, centres.table.toDF("cluster_id", *XY), 2, id_col="cluster_id")
+    found = centres.join(found, keys=positions).selectExpr(
         "cluster_id",
         "count",
         f"sqrt({squared_distance_sql(XY, ['centre_x', 'centre_y'])}) AS own",
@@ -65,8 +67,8 @@ def _separations(cores: DataFrame) -> DataFrame:
     closest = F.get("neighbours", 0)["squared"]
     # One core per cluster searches without limit; what it finds limits the search of all the others.
     scouts = index.nearest(stage(top_per_group(cores, ["cluster_id"], ["id"], 1)))
-    limits = stage(scouts.select("cluster_id", closest.alias("limit")).dropna())
-    found = index.nearest(stage(cores.join(limits, "cluster_id")), limit=F.col("limit"))
+    limits = Lookup(scouts.select("cluster_id", closest.alias("limit")).dropna(), ["cluster_id"])
+    found = index.nearest(stage(limits.join(cores)), limit=F.col("limit"))
     return found.groupBy("cluster_id").agg(F.sqrt(F.min(closest)).alias("separation"))
 
 

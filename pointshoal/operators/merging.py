@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.operators.components import lowest_connected
 from pointshoal.operators.ranking import number_rows
-from pointshoal.operators.relational import join_groups
+from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage
 
 LOCAL = ["shard_id", "local_cluster"]
@@ -25,7 +25,7 @@ def _memberships(labels: DataFrame) -> DataFrame:
     memberships = labels.filter(_CLUSTERED).groupBy("member_id", *LOCAL)
     memberships = stage(memberships.agg(F.expr("any(flag = 'core')").alias("is_core")))
     members = memberships.groupBy("member_id").agg(F.expr("any(is_core) AND count(*) > 1").alias("is_bridge"))
-    marked = memberships.join(stage(members.filter("is_bridge")), "member_id", "left").fillna({"is_bridge": False})
+    marked = Lookup(members.filter("is_bridge"), ["member_id"]).join(memberships, "left").fillna({"is_bridge": False})
     return marked.withColumn("is_core", F.expr("is_core OR is_bridge"))
 
 
@@ -47,21 +47,21 @@ def global_cluster_ids(labels: DataFrame) -> DataFrame:
     Local clusters are linked through their members rather than pair by pair, so the work is linear.
     """
     memberships = _memberships(labels)
-    names = stage(memberships.groupBy(*LOCAL).agg(F.expr("min(if(is_core, member_id, NULL))").alias("vertex")))
-    links = memberships.filter("is_bridge").join(names, LOCAL).selectExpr("member_id AS src", "vertex AS dst")
-    anchored = names.filter("vertex IS NOT NULL").join(lowest_connected(links, contracted=True), "vertex", "left")
+    names = Lookup(memberships.groupBy(*LOCAL).agg(F.expr("min(if(is_core, member_id, NULL))").alias("vertex")), LOCAL)
+    links = names.join(memberships.filter("is_bridge")).selectExpr("member_id AS src", "vertex AS dst")
+    anchored = names.table.filter("vertex IS NOT NULL").join(lowest_connected(links, contracted=True), "vertex", "left")
     anchored = stage(anchored.select(*LOCAL, F.coalesce("root", "vertex").alias("anchor")))
 
-    coreless = names.filter("vertex IS NULL").select(*LOCAL)
+    coreless = names.table.filter("vertex IS NULL").select(*LOCAL)
     clusters = anchored.select("anchor").distinct().unionByName(coreless, allowMissingColumns=True)
-    numbers = stage(number_rows(clusters, [F.asc_nulls_last("anchor"), *LOCAL], "cluster_id"))
-    merged = anchored.join(numbers.drop(*LOCAL), "anchor").unionByName(numbers.filter("anchor IS NULL"))
-    return merged.select(*LOCAL, "cluster_id")
+    numbers = number_rows(clusters, [F.asc_nulls_last("anchor"), *LOCAL], "cluster_id")
+    merged = Lookup(numbers.drop(*LOCAL).dropna(), ["anchor"]).join(anchored)
+    return merged.unionByName(numbers.filter("anchor IS NULL")).select(*LOCAL, "cluster_id")
 
 
 def relabel(labels: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add the global ``cluster_id`` from ``global_cluster_ids`` to every row; noise rows get 0."""
-    joined = join_groups(labels, mapping, [], LOCAL, "left")
+    joined = Lookup(mapping, LOCAL).join(labels, "left")
     return joined.select(*labels.columns, F.expr(f"if({_CLUSTERED}, cluster_id, 0)").alias("cluster_id"))
 
 

@@ -13,6 +13,7 @@ from pointshoal.functions.geometry import XY
 from pointshoal.operators.dbscan import count_labels, dbscan
 from pointshoal.operators.ranking import number_rows
 from pointshoal.operators.relational import for_each, small_frame, union_all
+from pointshoal.operators.skew import Lookup
 from pointshoal.operators.tuning import core_radii
 from pointshoal.staging import stage
 
@@ -146,8 +147,8 @@ def stable_clusters(
 
     # The widest candidate that holds a point contains all others that do, and overrules them.
     candidates = _with_stability(clusters, radii).filter("stability >= if_split")
-    members = cores.join(candidates.withColumnRenamed(id_col, "anchor"), _CLUSTER).groupBy(id_col)
+    members = Lookup(candidates.withColumnRenamed(id_col, "anchor"), _CLUSTER).join(cores).groupBy(id_col)
     members = stage(members.agg(*(F.max_by(name, "eps").alias(name) for name in ("anchor", "eps", "stability"))))
     numbers = number_rows(members.select("anchor").distinct(), ["anchor"], "cluster_id")
-    labels = points.select(id_col).join(members.join(numbers, "anchor"), id_col, "left")
+    labels = points.select(id_col).join(Lookup(numbers, ["anchor"]).join(members), id_col, "left")
     return labels.fillna({"cluster_id": 0}).select(id_col, "cluster_id", "eps", "stability")

@@ -21,7 +21,8 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, Long
 from pointshoal.kernels.arrays import coordinates, list_column, with_columns
 from pointshoal.kernels.kdtree import BlockSearch, KdTree, build_tree
 from pointshoal.kernels.metrics import GROUP_SPACING, UNLIMITED, Metric, euclidean
-from pointshoal.operators.relational import group_into_tasks, join_groups
+from pointshoal.operators.relational import group_into_tasks
+from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage, stage_observed
 
 # Points in a block, and queries in a task, that the index aims for.
@@ -134,7 +135,7 @@ class PointIndex:
         self._count = points.count()
         if by:
             number = F.monotonically_increasing_id() * GROUP_SPACING
-            self._groups = stage(points.select(*by).distinct().withColumn("_group", number))
+            self._groups = Lookup(points.select(*by).distinct().withColumn("_group", number), [], by)
         points = self._with_group(points)
 
         tree = self._fit_cuts(points)
@@ -169,7 +170,7 @@ class PointIndex:
     def _with_group(self, rows: DataFrame) -> DataFrame:
         if not self._by:
             return rows
-        return join_groups(rows, self._groups, self._by, how="left").fillna({"_group": -GROUP_SPACING})
+        return self._groups.join(rows, "left").fillna({"_group": -GROUP_SPACING})
 
     def _fit_cuts(self, points: DataFrame) -> KdTree:
         count = self._count

@@ -19,12 +19,12 @@ from pointshoal.functions.geometry import (
 from pointshoal.functions.slots import ROUNDING_MARGIN, slot_key, with_covering_keys
 from pointshoal.operators.grid import distinct_points
 from pointshoal.operators.point_index import PointIndex
-from pointshoal.operators.relational import join_groups, spread_out
+from pointshoal.operators.relational import join_groups
+from pointshoal.operators.skew import Lookup, heavy_keys, salted_join
 from pointshoal.staging import stage
 
 # A grid slot with about this many targets or more is heavy: queries are not compared with each of them.
 HEAVY_SLOT_ROWS = 2_048
-_SAMPLE_ROWS_PER_HEAVY_SLOT = 64
 # Further axes count towards the distance but are left out of the grid, as each one doubles the copies of a query.
 _MAX_GRID_AXES = 3
 
@@ -51,17 +51,13 @@ class _Grid:
         lows, highs = ([f"{name} {sign} {self._reach}" for name in self._gridded] for sign in "-+")
         return with_covering_keys(queries.filter(is_finite(*self.coords)), "_slot", lows, highs, self._sides)
 
-    def heavy_slots(self, targets: DataFrame) -> DataFrame | None:
-        """The heavy slots, judged from a sample, with the number of ``_parts`` that would make them light."""
-        fraction = min(_SAMPLE_ROWS_PER_HEAVY_SLOT / HEAVY_SLOT_ROWS, 1.0)
-        parts = F.ceil(F.count("*") / fraction / HEAVY_SLOT_ROWS).alias("_parts")
-        heavy = targets.sample(fraction, seed=0).groupBy(*self.by, "_slot").agg(parts).filter("_parts > 1")
-        return None if heavy.isEmpty() else stage(heavy)
+    def heavy_slots(self, targets: DataFrame) -> Lookup | None:
+        return heavy_keys(targets, ["_slot"], self.by, HEAVY_SLOT_ROWS)
 
-    def pairs(self, queries: DataFrame, targets: DataFrame, *more_keys: str) -> DataFrame:
+    def pairs(self, queries: DataFrame, targets: DataFrame, heavy: Lookup | None = None) -> DataFrame:
         squared = squared_distance_sql([quoted(c) for c in self.coords], [quoted(NEAR + c) for c in self.coords])
-        joined = join_groups(queries, targets, self.by, ["_slot", *more_keys]).drop("_slot", *more_keys)
-        return joined.withColumn("squared", F.expr(squared)).filter(F.col("squared") <= self.limit)
+        joined = salted_join(targets, queries, heavy) if heavy else join_groups(queries, targets, self.by, ["_slot"])
+        return joined.drop("_slot").withColumn("squared", F.expr(squared)).filter(F.col("squared") <= self.limit)
 
 
 def radius_join(
@@ -74,16 +70,7 @@ def radius_join(
     """
     grid = _Grid(radius, coords, by)
     queries, targets = grid.place_queries(queries), grid.place_targets(targets)
-    heavy = grid.heavy_slots(targets)
-    if heavy is None:
-        return grid.pairs(queries, targets)
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        rows = join_groups(rows, heavy, by, ["_slot"], "left").fillna({"_parts": 1})
-        return spread_out(rows.withColumn("_salt", F.expr(salt)).drop("_parts"), "_slot", "_salt")
-
-    every_part, one_part = "explode(sequence(0, _parts - 1))", "pmod(xxhash64(*), _parts)"
-    return grid.pairs(salted(queries, every_part), salted(targets, one_part), "_salt")
+    return grid.pairs(queries, targets, grid.heavy_slots(targets))
 
 
 def radius_digest(
@@ -112,12 +99,12 @@ def radius_digest(
     if heavy is None:
         return grid.pairs(asked, targets).select(columns)
 
-    light = grid.pairs(asked, join_groups(targets, heavy, by, ["_slot"], "left_anti"))
+    light = grid.pairs(asked, heavy.join(targets, "left_anti"))
     keys, limit = [*by, "_slot", *label_cols], F.lit(grid.limit)
-    crowd = join_groups(targets, heavy, by, ["_slot"], "left_semi")
+    crowd = heavy.join(targets, "left_semi")
     crowd = stage(crowd.select(*keys, *weight_cols, *id_cols, *(F.col(NEAR + name).alias(name) for name in coords)))
     index = PointIndex(crowd, coords, payload=id_cols, by=keys, weight=weight and NEAR + weight)
-    asked = join_groups(asked, stage(crowd.select(*keys).distinct()), by, ["_slot"])
+    asked = Lookup(crowd.select(*keys).distinct(), ["_slot"], by).join(asked)
     if weight:
         asked = index.weight_within(stage(asked), limit, NEAR + weight).filter(F.col(NEAR + weight) > 0)
     if nearest:

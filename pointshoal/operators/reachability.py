@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.operators.components import lowest_connected, proper_edges
 from pointshoal.operators.relational import for_each, union_all
+from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage, stage_counted
 
 # A shrunken graph with no more edges than this is copied to a few tasks, which share the sources between them.
@@ -38,8 +39,8 @@ def reachable_from(edges: DataFrame, sources: DataFrame, directed: bool = False)
 
 def _within_components(edges: DataFrame, sources: DataFrame) -> DataFrame:
     members = stage(lowest_connected(edges))
-    starts = stage(members.withColumnRenamed("vertex", "source_id").join(sources, "source_id", "left_semi"))
-    return members.withColumnRenamed("vertex", "vertex_id").join(starts, "root")
+    starts = members.withColumnRenamed("vertex", "source_id").join(sources, "source_id", "left_semi")
+    return Lookup(starts, ["root"]).join(members.withColumnRenamed("vertex", "vertex_id"))
 
 
 def _along_links(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -77,16 +78,18 @@ def _bypass(edges: DataFrame, sources: DataFrame, seed: int) -> tuple[DataFrame,
     )
     # Dead ends go first, so that a hub does not hold up its many leaves.
     turn = f"shiftright(xxhash64(vertex, {seed}), 2) + if(least(n_in, n_out) = 0, 0, {1 << 62})"
-    simple = stage(simple.selectExpr("vertex", f"{turn} AS turn"))
-    rivals = edges.join(simple.toDF("src", "src_turn"), "src").join(simple.toDF("dst", "dst_turn"), "dst")
+    turns = Lookup(simple.selectExpr("vertex", f"{turn} AS turn"), ["vertex"])
+    rivals = turns.renamed(vertex="src", turn="src_turn").join(edges)
+    rivals = turns.renamed(vertex="dst", turn="dst_turn").join(rivals, keys=edges)
     waiting = rivals.selectExpr("if(src_turn < dst_turn, dst, src) AS vertex").distinct()
-    removed = stage(simple.join(waiting, "vertex", "left_anti").select("vertex"))
+    removed = Lookup(turns.table.join(waiting, "vertex", "left_anti").selectExpr("vertex", "true AS goes"), ["vertex"])
 
-    ways_in = stage(edges.join(removed.toDF("dst"), "dst", "left_semi"))
-    ways_out = edges.join(removed.toDF("src"), "src", "left_semi")
+    marked = removed.renamed(vertex="src", goes="src_goes").join(edges, "left")
+    marked = stage(removed.renamed(vertex="dst", goes="dst_goes").join(marked, "left", keys=edges).fillna(False))
+    ways_in, ways_out = (marked.filter(f"{end}_goes").select("src", "dst") for end in ("dst", "src"))
     shortcuts = ways_in.withColumnRenamed("dst", "via").join(ways_out.withColumnRenamed("src", "via"), "via")
-    untouched = edges.join(removed.toDF("src"), "src", "left_anti").join(removed.toDF("dst"), "dst", "left_anti")
-    return ways_in, proper_edges(shortcuts).unionByName(untouched).distinct()
+    untouched = marked.filter("NOT src_goes AND NOT dst_goes")
+    return ways_in, proper_edges(shortcuts).unionByName(proper_edges(untouched)).distinct()
 
 
 def _search_by_steps(edges: DataFrame, frontier: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import XY, double_sql, require_positive, squared_limit_sql
 from pointshoal.kernels.graph import grow_forest
 from pointshoal.kernels.metrics import first_octant
-from pointshoal.operators.components import lowest_connected
+from pointshoal.operators.components import between_roots, lowest_connected
 from pointshoal.operators.grid import distinct_points
 from pointshoal.operators.point_index import BLOCK, PointIndex
 from pointshoal.operators.ranking import top_per_group
 from pointshoal.operators.relational import TASK, group_into_tasks, union_all
+from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage, stage_counted, stage_observed
 
 # A contracted graph with no more edges than this is finished in one task.
@@ -57,10 +58,7 @@ def _boruvka_pass(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lightest edge of every vertex, and the edges that are left between the components these form."""
     incident = edges.withColumn("vertex", F.explode(F.array("src", "dst")))
     lightest = stage(top_per_group(incident, ["vertex"], _EDGE, 1).drop("vertex").distinct())
-    roots = stage(lowest_connected(lightest, contracted=True))
-    for end in ("src", "dst"):
-        edges = edges.join(roots.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("root", end)
-    return lightest, edges.filter("src <> dst")
+    return lightest, between_roots(edges, Lookup(lowest_connected(lightest, contracted=True), ["vertex"]))
 
 
 def minimum_spanning_forest(edges: DataFrame, n_parts: int) -> DataFrame:
@@ -126,6 +124,6 @@ def density_spanning_forest(
     A link weighs the most of its length and the distances at which its two ends become core.
     """
     cores, n_parts = core_positions(points, max_distance, min_points, id_col)
-    copies = points.select(F.col(id_col).alias("id_b"), *XY).join(cores.filter("n_points > 1"), list(XY))
+    copies = Lookup(cores.filter("n_points > 1"), XY).join(points.select(F.col(id_col).alias("id_b"), *XY))
     copies = copies.filter("id < id_b").selectExpr("id AS id_a", "id_b", "core_distance AS weight")
     return position_forest(cores, n_parts, max_distance, min_points).unionByName(copies)

@@ -13,6 +13,7 @@ from pointshoal.operators.boxes import whole_cell_totals
 from pointshoal.operators.grid import cell_histogram
 from pointshoal.operators.ranking import number_rows, running_total, top_per_group
 from pointshoal.operators.relational import union_all
+from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage, stage_observed
 
 # A part of the plane with no more occupied cells than this is cut to the end in one task.
@@ -59,7 +60,7 @@ def _halve(cells: DataFrame) -> DataFrame:
     for axis in "xy":
         halves[f"{axis}0"] = F.expr(f"if(axis = '{axis}' AND c{axis} >= line, line, {axis}0)")
         halves[f"{axis}1"] = F.expr(f"if(axis = '{axis}' AND c{axis} < line, line, {axis}1)")
-    return cells.join(stage(_best_lines(lines, _RANGE)), _RANGE).withColumns(halves).select(*cells.columns)
+    return Lookup(_best_lines(lines, _RANGE), _RANGE).join(cells).withColumns(halves).select(*cells.columns)
 
 
 def _cut_in_tasks(cells: DataFrame, max_points: int) -> DataFrame:

@@ -18,7 +18,8 @@ from pointshoal.operators.grid import count_by_position
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.ranking import number_rows, running_total, top_per_group
-from pointshoal.operators.relational import for_each, join_groups
+from pointshoal.operators.relational import for_each
+from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage, stage_observed
 
 # Distances within a factor of e fall into this many histogram bins, so a bin is 0.4% wide.
@@ -79,7 +80,7 @@ def curve_knee(distances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .filter(_gain("_last", "_least") >= F.col("_reached"))
         .select(*by, "_bin", F.expr("_last - _size").alias("_previous"), *ends)
     )
-    values = join_groups(binned, stage(contenders), by, ["_bin"]).groupBy(*by, "_bin", "_previous", *ends, "distance")
+    values = Lookup(contenders, ["_bin"], by).join(binned).groupBy(*by, "_bin", "_previous", *ends, "distance")
     values = running_total(values.count(), ["distance"], F.col("count"), "_so_far", [*by, "_bin"])
     values = values.withColumn("knee_index", F.expr("if(min_distance < max_distance, _previous + _so_far, 0)"))
     knees = top_per_group(values, by, [_gain("knee_index", "distance").desc(), "knee_index"], 1)
@@ -119,7 +120,7 @@ def dbscan_with_tuned_eps(
     """Cluster each group with its suggested radius, added as ``eps``. A group with one position gives no rows."""
     knees = suggest_eps(points, coords, by=by).select(*by, "eps")
     if by:
-        tuned = join_groups(points, stage(knees), by)
+        tuned = Lookup(knees, [], by).join(points)
     else:
         tuned = points.withColumn("eps", F.lit(knees.agg(F.max("eps")).first()[0]).cast("double")).dropna(subset="eps")
     return dbscan(tuned, "eps", min_points, coords=coords, by=by, id_col=id_col, measured_eps=True)

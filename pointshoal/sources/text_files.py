@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage
 
 
@@ -24,11 +25,12 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     lines = stage(lines.withColumn("_position", F.monotonically_increasing_id()))
     splits = lines.groupBy("file_id", "_split").agg(F.count("*").alias("_lines"), F.max("_position").alias("_last"))
     lines_so_far = F.sum("_lines").over(Window.partitionBy("file_id").orderBy("_split"))
-    shifts = stage(splits.select("file_id", "_split", (lines_so_far - F.col("_last")).alias("_shift")))
-    return lines.join(shifts, ["file_id", "_split"]).selectExpr("file_id", "_position + _shift AS line_no", "line_text")
+    shifts = splits.select("file_id", "_split", (lines_so_far - F.col("_last")).alias("_shift"))
+    lines = Lookup(shifts, ["file_id", "_split"]).join(lines)
+    return lines.selectExpr("file_id", "_position + _shift AS line_no", "line_text")
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header``: true for a file's first line and its repeats, which concatenated exports contain."""
-    headers = stage(lines.groupBy("file_id").agg(F.min_by("line_text", "line_no").alias("_header")))
-    return lines.join(headers, "file_id").withColumn("is_header", F.expr("line_text = _header")).drop("_header")
+    headers = Lookup(lines.groupBy("file_id").agg(F.min_by("line_text", "line_no").alias("_header")), ["file_id"])
+    return headers.join(lines).withColumn("is_header", F.expr("line_text = _header")).drop("_header")
