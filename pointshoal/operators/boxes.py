@@ -42,7 +42,7 @@ def _single_items(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     return pairs.select("box_id", *by, F.lit(1).alias("n_items"), "n_points", strict)
 
 
-def _judge_squares(items: DataFrame, boxes: DataFrame) -> DataFrame:
+def _triage_squares(items: DataFrame, boxes: DataFrame) -> DataFrame:
     """The occupied squares that each box touches within its parent squares, and what is to be done ``_next``."""
     outlines = items.groupBy(*_PARENT, *_SQUARE).agg(
         F.count("*").alias("_size"),
@@ -51,12 +51,12 @@ def _judge_squares(items: DataFrame, boxes: DataFrame) -> DataFrame:
         F.expr("greatest(max(x) - min(x), max(y) - min(y))").alias("_extent"),
     )
     touches = "_high_x >= xmin AND _low_x <= xmax AND _high_y >= ymin AND _low_y <= ymax"
-    verdict = (
+    next_step = (
         "CASE WHEN _low_x > xmin AND _high_x < xmax AND _low_y > ymin AND _high_y < ymax THEN 'take' "
         f"WHEN _size <= {SQUARE_ITEMS} OR _extent = 0 THEN 'test' ELSE 'refine' END AS _next"
     )
     touched = spread_out(boxes, "box_id").join(stage(outlines), _PARENT).filter(touches)
-    return touched.selectExpr("box_id", *BOX, *_SQUARE, "_size", "_extent", verdict)
+    return touched.selectExpr("box_id", *BOX, *_SQUARE, "_size", "_extent", next_step)
 
 
 def _descend(items: DataFrame, boxes: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
@@ -71,15 +71,15 @@ def _descend(items: DataFrame, boxes: DataFrame, by: Sequence[str]) -> Iterator[
         nearby = items.withColumns(_squares(_PARENT, outer) | _squares(_SQUARE, side))
         nearby = nearby.join(on_edge.select(_PARENT).distinct(), _PARENT, "left_semi")
         largest = {name: F.expr(f"max(if(_next = 'refine', _{name}, NULL))") for name in ("extent", "size")}
-        judged, largest = stage_observed(_judge_squares(nearby, on_edge), **largest)
+        squares, largest = stage_observed(_triage_squares(nearby, on_edge), **largest)
 
         sums = nearby.groupBy(*_SQUARE, *by).agg(F.count("*").alias("n_items"), F.sum("n_points").alias("n_points"))
-        taken = judged.filter("_next = 'take'").join(sums, _SQUARE)
+        taken = squares.filter("_next = 'take'").join(sums, _SQUARE)
         yield taken.select("box_id", *by, "n_items", "n_points", F.col("n_points").alias("n_strict"))
-        yield _single_items(judged.filter("_next = 'test'").join(nearby, _SQUARE).filter(IN_BOX), by)
+        yield _single_items(squares.filter("_next = 'test'").join(nearby, _SQUARE).filter(IN_BOX), by)
         if not largest["size"]:
             return
-        on_edge = judged.filter("_next = 'refine'").select("box_id", *BOX, *_SQUARE).toDF("box_id", *BOX, *_PARENT)
+        on_edge = squares.filter("_next = 'refine'").select("box_id", *BOX, *_SQUARE).toDF("box_id", *BOX, *_PARENT)
         cuts = min(power_of_two(1.2 * math.sqrt(largest["size"] / SQUARE_ITEMS)), 16)
         outer, side = side, power_of_two(largest["extent"]) / cuts
 

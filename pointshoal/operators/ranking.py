@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointshoal.operators.relational import partition_budget
 from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage, stage_counted
 
@@ -46,7 +47,7 @@ def running_total(
         sums = rows.groupBy(*by, "_range").agg(F.sum("_amount").alias("_sum"))
         before = F.sum("_sum").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_sum")
         shifts = sums.withColumns({"_before": before, "_sum": F.sum("_sum").over(Window.partitionBy(*by))})
-        rows = Lookup(shifts, ["_range"], by).join(rows)
+        rows = Lookup(shifts, ["_range"], by).join(rows).repartitionById(partition_budget(rows.sparkSession), "_range")
         total, whole = total + F.col("_before"), F.col("_sum")
     totals = {name: total, grand_total: whole} if grand_total else {name: total}
     return rows.withColumns(totals).drop("_amount", "_range", "_before", "_sum")

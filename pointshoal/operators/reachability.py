@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.operators.components import lowest_connected, proper_edges
-from pointshoal.operators.relational import for_each, union_all
+from pointshoal.operators.relational import for_each, spread_out, union_all
 from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage, stage_counted
 
@@ -40,7 +40,7 @@ def reachable_from(edges: DataFrame, sources: DataFrame, directed: bool = False)
 def _within_components(edges: DataFrame, sources: DataFrame) -> DataFrame:
     members = stage(lowest_connected(edges))
     starts = members.withColumnRenamed("vertex", "source_id").join(sources, "source_id", "left_semi")
-    return Lookup(starts, ["root"]).join(members.withColumnRenamed("vertex", "vertex_id"))
+    return Lookup(starts, ["root"]).join(spread_out(members, "vertex").withColumnRenamed("vertex", "vertex_id"))
 
 
 def _along_links(edges: DataFrame, sources: DataFrame) -> DataFrame:

@@ -44,13 +44,13 @@ def best_split(cells: DataFrame, boxes: DataFrame, size: float) -> DataFrame:
     return _best_lines(lines, ["box_id"]).select("box_id", "axis", cut, "n_low", "n_high")
 
 
-def _judge_boxes(cells: DataFrame, max_points: int, task_cells: int) -> DataFrame:
+def _triage_boxes(cells: DataFrame, max_points: int, task_cells: int) -> DataFrame:
     """Each box with its ``n_points`` and what is to be done ``next``: keep it, finish it in a task, or halve it."""
-    verdict = (
+    next_step = (
         f"CASE WHEN sum(n_points) <= {max_points} OR greatest(x1 - x0, y1 - y0) <= 2 THEN 'keep' "
         f"WHEN count(*) <= {task_cells} THEN 'task' ELSE 'halve' END"
     )
-    return cells.groupBy(*_RANGE).agg(F.sum("n_points").alias("n_points"), F.expr(verdict).alias("next"))
+    return cells.groupBy(*_RANGE).agg(F.sum("n_points").alias("n_points"), F.expr(next_step).alias("next"))
 
 
 def _halve(cells: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def balanced_tiles(points: DataFrame, eps: float, max_points: int) -> DataFrame:
 
     tiles, for_tasks = [], []
     while True:
-        boxes = _judge_boxes(cells, max_points, task_cells=TASK_CELLS if tiles else 1)
+        boxes = _triage_boxes(cells, max_points, task_cells=TASK_CELLS if tiles else 1)
         boxes, seen = stage_observed(boxes, large=F.expr("count_if(next = 'halve')"))
         tiles.append(boxes.filter("next = 'keep'").drop("next"))
         for_tasks.append(cells.join(boxes.filter("next = 'task'"), _RANGE, "left_semi"))
