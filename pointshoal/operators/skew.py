@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pointshoal.functions.geometry import quoted
 from pointshoal.operators.relational import join_groups, spread_out
@@ -19,6 +20,18 @@ KEY_ROWS = 50_000
 _SAMPLE_ROWS_PER_PART = 64
 
 
+def _size_in_bytes(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes up in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_size_in_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        item = _size_in_bytes("_item", kind.elementType)
+        return f"coalesce(aggregate({value}, 8L, (_sum, _item) -> _sum + {item}), 8)"
+    return "8L"
+
+
 class Lookup:
     """A staged table to join other rows to, on the columns ``on`` and the null-safe columns ``by``.
 
@@ -27,9 +40,9 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: Sequence[str], by: Sequence[str] = ()):
         self.on, self.by = list(on), list(by)
-        texts = (f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string")
-        row_bytes = " + ".join([f"{8 * len(table.columns)}L", *texts])
-        self.table, seen = stage_observed(table, size=F.expr(f"coalesce(sum({row_bytes}), 0)"))
+        row_bytes = " + ".join(_size_in_bytes(quoted(field.name), field.dataType) for field in table.schema)
+        self.table, seen = stage_observed(table, size=F.expr(f"coalesce(sum({row_bytes}), 0)"), count=F.count("*"))
+        self.n_rows = seen["count"]
         self._is_small = seen["size"] <= BROADCAST_BYTES
 
     def renamed(self, **new_names: str) -> Lookup:

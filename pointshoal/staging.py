@@ -6,12 +6,12 @@ All of them live in one folder per application, which is removed when the applic
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +20,18 @@ from pointshoal.sources import filesystem
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The session's checkpoint folder or, if it names none, its warehouse, provided that executors can reach it."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pointshoal-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -60,16 +60,38 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        system, location = filesystem.resolve(spark, folder)
-        system.delete(location, True)
+        _free(spark, folder)
+
+
+def _free(spark: SparkSession, scratch: str) -> None:
+    system, location = filesystem.resolve(spark, scratch)
+    system.delete(location, True)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _staged_paths[staged] = path
+    return staged
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table on shared storage."""
-    spark = rows.sparkSession
+    return _write(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def stage_scoped(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of ``compute`` and free everything that it staged on the way."""
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _write(compute(), path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``stage`` returned, once nothing will read them again. Other frames are left alone."""
+    for table in tables:
+        if path := _staged_paths.pop(table, None):
+            _free(table.sparkSession, path)
 
 
 def stage_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

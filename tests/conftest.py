@@ -1,10 +1,10 @@
-import os
-from pathlib import Path
+import re
 
 import pytest
 
+from pointshoal import staging
 from pointshoal.session import build_session
-from tests.support import open_duckdb
+from tests.support import open_duckdb, physical_plan, sample_tables
 from tests.unruly_tables import write_unruly_tables
 
 
@@ -26,10 +26,32 @@ def spark(tmp_path_factory):
 def data_dir(tmp_path_factory):
     """The smallest tables, with awkward rows added."""
     folder = tmp_path_factory.mktemp("tables")
-    write_unruly_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_unruly_tables(sample_tables("sf0.001"), folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return open_duckdb(data_dir)
+
+
+@pytest.fixture
+def checked_plans(monkeypatch):
+    """Checks the plans of a result and of all that the test has staged, and returns the result.
+
+    None may pair all rows, call Python row by row or move all rows into one window.
+    """
+    plans, write = [], staging._write
+
+    def recording_write(rows, path):
+        plans.append(physical_plan(rows))
+        return write(rows, path)
+
+    def check(result, python=True):
+        forbidden = "CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*SinglePartition, ENSURE"
+        for plan in [*plans, physical_plan(result)]:
+            assert not re.search(forbidden if python else f"{forbidden}|Python|Pandas|Arrow", plan), plan
+        return result
+
+    monkeypatch.setattr(staging, "_write", recording_write)
+    return check

@@ -1,9 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from numpy.testing import assert_allclose
 
 from pointshoal.operators.relational import small_frame
@@ -12,6 +15,12 @@ from pointshoal.sources.tables import SCHEMAS
 NAN, INF = math.nan, math.inf
 
 
+def sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / size
+
+
 def point_frame(spark, positions, first_id=0):
     """Points whose id is their place in the list."""
     rows = [(number, *position) for number, position in enumerate(positions, start=first_id)]

@@ -15,7 +15,7 @@ from pointshoal.plans import (
     tiles,
     tuning,
 )
-from tests.support import assert_equals_sql, physical_plan
+from tests.support import assert_equals_sql
 
 EXPECTED = {
     clustering.cluster_points: clustering.CLUSTER_POINTS_SQL,
@@ -89,8 +89,5 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_equals_its_sql(spark, data_dir, duck, query):
-    result = query(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [slow for slow in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if slow in plan]
-    assert_equals_sql(result, duck, EXPECTED[query])
+def test_query_equals_its_sql(spark, data_dir, duck, checked_plans, query):
+    assert_equals_sql(checked_plans(query(spark, data_dir)), duck, EXPECTED[query])

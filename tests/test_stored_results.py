@@ -31,7 +31,7 @@ def test_staged_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spar
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        staging.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        staging.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/w"}))
 
 
 def test_a_batch_that_stops_after_replacing_partitions_is_not_applied_twice(spark, tmp_path, monkeypatch):
