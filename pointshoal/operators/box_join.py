@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import BOX, XY, double_sql, is_finite
 from pointshoal.functions.slots import KEY_BITS, slot_key, with_covering_keys
 from pointshoal.operators.relational import never_broadcast, spread_out, union_all
+from pointshoal.operators.skew import balanced_join, crowded_keys
 
 IN_BOX = "x >= xmin AND x <= xmax AND y >= ymin AND y <= ymax"
 STRICTLY_IN_BOX = "x > xmin AND x < xmax AND y > ymin AND y < ymax"
 
-# Boxes are broadcast up to this many (box, grid slot) rows; the rest are joined by shuffle.
+# Boxes are broadcast up to this many (box, grid slot) rows; the rest are shuffled, with hot slots split.
 BROADCAST_ROWS = 1_000_000
 
 # The scale of a box without extent.
@@ -73,22 +74,25 @@ class BoxLookup:
             rows_so_far += rows
             (small if rows_so_far <= BROADCAST_ROWS else large).append(grid)
         return union_all(
-            self._join_grids(points, some, prepare)
-            for grids, prepare in ((small, F.broadcast), (large, lambda boxes: never_broadcast(spread_out(boxes))))
+            self._join_grids(points, some, broadcast=grids is small)
+            for grids in (small, large)
             for some in itertools.batched(grids, _GRIDS_PER_JOIN)
         )
 
-    def _join_grids(self, points: DataFrame, grids: Sequence[_Grid], prepare: Callable) -> DataFrame:
+    def _join_grids(self, points: DataFrame, grids: Sequence[_Grid], broadcast: bool) -> DataFrame:
         listed = f"array({', '.join(f'array({double_sql(width)}, {double_sql(height)})' for width, height in grids)})"
         in_grid = F.expr(f"shiftleft(bigint(_grid), {KEY_BITS})")
 
         boxes = self._boxes.withColumn("_grid", F.expr(f"array_position({listed}, array(_side_x, _side_y)) - 1"))
-        boxes = with_covering_keys(prepare(boxes.filter("_grid >= 0")), "_slot", BOX[:2], BOX[2:], _SIDES)
+        boxes = boxes.filter("_grid >= 0")
+        boxes = F.broadcast(boxes) if broadcast else never_broadcast(spread_out(boxes))
+        boxes = with_covering_keys(boxes, "_slot", BOX[:2], BOX[2:], _SIDES)
         boxes = boxes.select(*self._columns, (F.col("_slot") + in_grid).alias("_key"))
 
         probes = points.filter(is_finite(*XY)).selectExpr("*", f"posexplode({listed}) AS (_grid, _sides)")
         probes = probes.select(*points.columns, (slot_key(XY, ["_sides[0]", "_sides[1]"]) + in_grid).alias("_key"))
-        return probes.join(boxes, "_key").filter(IN_BOX).drop("_key")
+        crowded = None if broadcast else crowded_keys(probes, boxes, ["_key"])
+        return balanced_join(probes, boxes, ["_key"], crowded=crowded).filter(IN_BOX).drop("_key")
 
 
 def box_join(points: DataFrame, boxes: DataFrame) -> DataFrame:

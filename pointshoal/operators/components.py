@@ -18,7 +18,7 @@ from pointshoal.kernels.arrays import group_codes, runs
 from pointshoal.kernels.graph import component_roots
 from pointshoal.operators.relational import group_into_tasks
 from pointshoal.operators.skew import Lookup
-from pointshoal.staging import stage, stage_counted
+from pointshoal.staging import release, stage, stage_counted
 
 # A contracted graph with no more edges than this is finished in one task.
 TASK_EDGES = 250_000
@@ -75,10 +75,12 @@ def lowest_connected(
     Every ``by`` group is a graph of its own. Pass ``contracted`` for edges that an earlier step has already
     reduced: they get no further pass if they are few. A known bound ``at_most`` may save counting them.
     """
-    edges, passes = proper_edges(edges, by), []
+    edges, passes, spent = proper_edges(edges, by), [], []
     while at_most > TASK_EDGES:
         if contracted or passes:
             edges, count = stage_counted(edges)
+            release(*spent)
+            spent = [edges]
             if count <= TASK_EDGES:
                 break
         moves, edges = _contract(edges, by, seed=len(passes))
@@ -92,6 +94,7 @@ def lowest_connected(
         moved = Lookup(later, ["root"], by).join(moves, "left")
         roots = moved.select(*by, "vertex", F.coalesce("_final", "root").alias("root"))
     roots = stage(roots)
+    release(*spent, *passes)
     lowest = Lookup(roots.groupBy(*by, "root").agg(F.min("vertex").alias("_lowest")), ["root"], by)
     return lowest.join(roots).select(*by, "vertex", F.col("_lowest").alias("root"))
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from pointshoal.operators.components import lowest_connected
 from pointshoal.operators.ranking import number_rows
-from pointshoal.operators.skew import Lookup
+from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
 from pointshoal.staging import stage
 
 LOCAL = ["shard_id", "local_cluster"]
 _CLUSTERED = "flag IN ('core', 'border')"
+# The pairs of a member of more local clusters than this are listed by several tasks.
+_PART_ROWS = 1_000
 
 
 def _memberships(labels: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def cluster_aliases(labels: DataFrame) -> DataFrame:
     bridges = _memberships(labels).filter("is_bridge").select("member_id", *LOCAL)
     one, other = (bridges.toDF("member_id", f"shard_{side}", f"cluster_{side}") for side in "ab")
     return (
-        one.join(other, "member_id")
+        balanced_join(one, other, ["member_id"], crowded=crowded_keys(one, other, ["member_id"], right_rows=_PART_ROWS))
         .filter("shard_a < shard_b OR (shard_a = shard_b AND cluster_a < cluster_b)")
         .groupBy("shard_a", "cluster_a", "shard_b", "cluster_b")
         .agg(F.count("*").alias("n_shared"))

@@ -19,8 +19,7 @@ from pointshoal.functions.geometry import (
 from pointshoal.functions.slots import ROUNDING_MARGIN, slot_key, with_covering_keys
 from pointshoal.operators.grid import distinct_points
 from pointshoal.operators.point_index import PointIndex
-from pointshoal.operators.relational import join_groups
-from pointshoal.operators.skew import Lookup, heavy_keys, salted_join
+from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
 from pointshoal.staging import stage
 
 # A grid slot with about this many targets or more is heavy: queries are not compared with each of them.
@@ -51,12 +50,12 @@ class _Grid:
         lows, highs = ([f"{name} {sign} {self._reach}" for name in self._gridded] for sign in "-+")
         return with_covering_keys(queries.filter(is_finite(*self.coords)), "_slot", lows, highs, self._sides)
 
-    def heavy_slots(self, targets: DataFrame) -> Lookup | None:
-        return heavy_keys(targets, ["_slot"], self.by, HEAVY_SLOT_ROWS)
+    def crowded_slots(self, queries: DataFrame, targets: DataFrame) -> Lookup | None:
+        return crowded_keys(queries, targets, ["_slot"], self.by, HEAVY_SLOT_ROWS)
 
-    def pairs(self, queries: DataFrame, targets: DataFrame, heavy: Lookup | None = None) -> DataFrame:
+    def pairs(self, queries: DataFrame, targets: DataFrame, crowded: Lookup | None) -> DataFrame:
         squared = squared_distance_sql([quoted(c) for c in self.coords], [quoted(NEAR + c) for c in self.coords])
-        joined = salted_join(targets, queries, heavy) if heavy else join_groups(queries, targets, self.by, ["_slot"])
+        joined = balanced_join(queries, targets, ["_slot"], self.by, crowded=crowded)
         return joined.drop("_slot").withColumn("squared", F.expr(squared)).filter(F.col("squared") <= self.limit)
 
 
@@ -70,7 +69,7 @@ def radius_join(
     """
     grid = _Grid(radius, coords, by)
     queries, targets = grid.place_queries(queries), grid.place_targets(targets)
-    return grid.pairs(queries, targets, grid.heavy_slots(targets))
+    return grid.pairs(queries, targets, grid.crowded_slots(queries, targets))
 
 
 def radius_digest(
@@ -95,11 +94,13 @@ def radius_digest(
     label_cols, weight_cols, id_cols = ([NEAR + n for n in names if n] for names in (labels, [weight], [id_col]))
     columns = [*queries.columns, *label_cols, *weight_cols, *(["squared", *id_cols] if nearest else [])]
     asked, targets = grid.place_queries(queries), grid.place_targets(positions)
-    heavy = grid.heavy_slots(targets)
-    if heavy is None:
-        return grid.pairs(asked, targets).select(columns)
+    crowded = grid.crowded_slots(asked, targets)
+    if crowded is None or crowded.seen["right"] == 1:
+        return grid.pairs(asked, targets, crowded).select(columns)
 
-    light = grid.pairs(asked, heavy.join(targets, "left_anti"))
+    heavy = crowded.where("_right_parts > 1")
+    busy = crowded.where("_right_parts = 1") if crowded.seen["left"] > 1 else None
+    light = grid.pairs(heavy.join(asked, "left_anti"), heavy.join(targets, "left_anti"), busy)
     keys, limit = [*by, "_slot", *label_cols], F.lit(grid.limit)
     crowd = heavy.join(targets, "left_semi")
     crowd = stage(crowd.select(*keys, *weight_cols, *id_cols, *(F.col(NEAR + name).alias(name) for name in coords)))

@@ -5,13 +5,13 @@ from __future__ import annotations
 import copy
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pointshoal.functions.geometry import quoted
-from pointshoal.operators.relational import join_groups, spread_out
-from pointshoal.staging import stage_observed
+from pointshoal.operators.relational import join_groups, never_broadcast, spread_out
+from pointshoal.staging import ROWS_WRITTEN, stage_observed
 
 # A lookup table is broadcast if its values, uncompressed, take up no more than this.
 BROADCAST_BYTES = 10 << 20
@@ -36,14 +36,22 @@ class Lookup:
     """A staged table to join other rows to, on the columns ``on`` and the null-safe columns ``by``.
 
     It is broadcast if it was measured to be small. If not, hot keys are found from a sample and salted.
+    ``aggregates`` over the table are evaluated while it is written, and kept in ``seen``.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], by: Sequence[str] = ()):
+    def __init__(self, table: DataFrame, on: Sequence[str], by: Sequence[str] = (), **aggregates: Column):
         self.on, self.by = list(on), list(by)
         row_bytes = " + ".join(_size_in_bytes(quoted(field.name), field.dataType) for field in table.schema)
-        self.table, seen = stage_observed(table, size=F.expr(f"coalesce(sum({row_bytes}), 0)"), count=F.count("*"))
-        self.n_rows = seen["count"]
-        self._is_small = seen["size"] <= BROADCAST_BYTES
+        size = F.expr(f"coalesce(sum({row_bytes}), 0)")
+        self.table, self.seen = stage_observed(table, size=size, **aggregates)
+        self.n_rows = self.seen[ROWS_WRITTEN]
+        self._is_small = self.seen["size"] <= BROADCAST_BYTES
+
+    def where(self, condition: str) -> Lookup:
+        """Some rows of the same stored table."""
+        other = copy.copy(self)
+        other.table = self.table.filter(condition)
+        return other
 
     def renamed(self, **new_names: str) -> Lookup:
         """The same stored table with other column names."""
@@ -78,3 +86,44 @@ def salted_join(split: DataFrame, copied: DataFrame, heavy: Lookup, how: str = "
     one_part, every_part = "pmod(xxhash64(*), _parts)", "explode(sequence(0, _parts - 1))"
     joined = join_groups(salted(split, one_part), salted(copied, every_part), heavy.by, [*heavy.on, "_salt"], how)
     return joined.drop("_salt")
+
+
+def crowded_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], by: Sequence[str] = (), right_rows: int | None = None
+) -> Lookup | None:
+    """The keys that are heavy on either side of a join, with the ``_left_parts`` and ``_right_parts`` they need.
+
+    Parts have about ``KEY_ROWS`` rows, or ``right_rows`` on the right. ``seen`` has the most parts of each side.
+    """
+
+    def shares(rows: DataFrame, side: str, part_rows: int) -> DataFrame:
+        fraction = min(_SAMPLE_ROWS_PER_PART / part_rows, 1.0)
+        return rows.select(*by, *on).sample(fraction, seed=0).withColumn(side, F.lit(1 / fraction / part_rows))
+
+    sample = shares(left, "left", KEY_ROWS)
+    sample = sample.unionByName(shares(right, "right", right_rows or KEY_ROWS), allowMissingColumns=True)
+    parts = (F.greatest(F.ceil(F.sum(side)), F.lit(1)).alias(f"_{side}_parts") for side in ("left", "right"))
+    crowded = sample.groupBy(*by, *on).agg(*parts).filter("_left_parts > 1 OR _right_parts > 1")
+    if crowded.isEmpty():
+        return None
+    return Lookup(crowded, on, by, left=F.max("_left_parts"), right=F.max("_right_parts"))
+
+
+def balanced_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], by: Sequence[str] = (), *, crowded: Lookup | None
+) -> DataFrame:
+    """Inner join in which each part of a ``crowded`` key's left rows meets each part of its right rows on its own.
+
+    A row's part follows from its values, so that a repeated task deals alike. Keep an id in rows that may be equal.
+    """
+    if crowded is None:
+        return join_groups(left, right, by, on)
+    keys = [*on, "_left_part", "_right_part"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = crowded.join_unsalted(rows, "left").fillna(1, ["_left_parts", "_right_parts"])
+        rows = rows.withColumn(f"_{own}_part", F.expr(f"pmod(xxhash64(*), _{own}_parts)"))
+        rows = rows.withColumn(f"_{other}_part", F.expr(f"explode(sequence(0, _{other}_parts - 1))"))
+        return never_broadcast(spread_out(rows.drop("_left_parts", "_right_parts"), *keys, *by))
+
+    return join_groups(dealt(left, "left", "right"), dealt(right, "right", "left"), by, keys).drop(*keys[-2:])

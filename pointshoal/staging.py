@@ -7,7 +7,7 @@ All of them live in one folder per application, which is removed when the applic
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from pointshoal.sources import filesystem
 
+# The aggregate that every staged table is observed with.
+ROWS_WRITTEN = "rows_written"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
-_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_staged: WeakKeyDictionary[DataFrame, tuple[str, Observation]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,40 +71,45 @@ def _free(spark: SparkSession, scratch: str) -> None:
     system.delete(location, True)
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _staged_paths[staged] = path
-    return staged
+def _write(rows: DataFrame, path: str, aggregates: Mapping[str, Column]) -> DataFrame:
+    observation, values = Observation(), (value.alias(name) for name, value in aggregates.items())
+    rows.observe(observation, F.count("*").alias(ROWS_WRITTEN), *values).write.parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _staged[table] = path, observation
+    return table
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table on shared storage."""
-    return _write(rows, scratch_path(rows.sparkSession, "stage"))
+    return _write(rows, scratch_path(rows.sparkSession, "stage"), {})
+
+
+def stage_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage the rows and evaluate whole-table aggregates in the same pass."""
+    table = _write(rows, scratch_path(rows.sparkSession, "stage"), aggregates)
+    return table, _staged[table][1].get
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage the rows and count them in the same pass."""
+    table = stage(rows)
+    return table, staged_count(table)
 
 
 def stage_scoped(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage the result of ``compute`` and free everything that it staged on the way."""
     path = scratch_path(spark, "stage")
     with scratch_scope(spark):
-        return _write(compute(), path)
+        return _write(compute(), path, {})
+
+
+def staged_count(rows: DataFrame) -> int:
+    """The number of rows, which takes no job for a table that ``stage`` returned."""
+    return _staged[rows][1].get[ROWS_WRITTEN] if rows in _staged else rows.count()
 
 
 def release(*tables: DataFrame) -> None:
     """Free tables that ``stage`` returned, once nothing will read them again. Other frames are left alone."""
     for table in tables:
-        if path := _staged_paths.pop(table, None):
-            _free(table.sparkSession, path)
-
-
-def stage_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Stage the rows and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return staged, observation.get
-
-
-def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Stage the rows and count them in the same pass."""
-    staged, seen = stage_observed(rows, rows_written=F.count("*"))
-    return staged, seen["rows_written"]
+        if table in _staged:
+            _free(table.sparkSession, _staged.pop(table)[0])

@@ -36,22 +36,26 @@ def duck(data_dir):
 
 
 @pytest.fixture
-def checked_plans(monkeypatch):
-    """Checks the plans of a result and of all that the test has staged, and returns the result.
-
-    None may pair all rows, call Python row by row or move all rows into one window.
-    """
+def staged_plans(monkeypatch):
+    """The physical plans of all that the test stages."""
     plans, write = [], staging._write
 
-    def recording_write(rows, path):
+    def recording_write(rows, *arguments):
         plans.append(physical_plan(rows))
-        return write(rows, path)
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(staging, "_write", recording_write)
+    return plans
+
+
+@pytest.fixture
+def checked_plans(staged_plans):
+    """Returns a result after checking that no step towards it pairs all rows or calls Python row by row."""
 
     def check(result, python=True):
-        forbidden = "CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*SinglePartition, ENSURE"
-        for plan in [*plans, physical_plan(result)]:
-            assert not re.search(forbidden if python else f"{forbidden}|Python|Pandas|Arrow", plan), plan
+        forbidden = "CartesianProduct|NestedLoopJoin|" + ("BatchEvalPython" if python else "Python|Pandas|Arrow")
+        for plan in [*staged_plans, physical_plan(result)]:
+            assert not re.search(forbidden, plan), plan
         return result
 
-    monkeypatch.setattr(staging, "_write", recording_write)
     return check

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pointshoal.operators import skew
+from pointshoal.operators import box_join, skew
+from pointshoal.operators.radius import radius_digest, radius_join
 from pointshoal.operators.relational import join_groups
 from pointshoal.plans import clustering, graphs
 from tests.support import assert_equals_sql, physical_plan, rows_of
@@ -35,8 +36,36 @@ def test_a_hot_key_is_spread_over_the_tasks(rows, table, nothing_is_small):
     assert loads.agg(F.max("count")).first()[0] < 1_000
 
 
-def test_long_texts_count_against_broadcasting(spark, rows):
-    short, long = (spark.range(20).selectExpr("id AS key", f"repeat('a', {n}) AS text") for n in (1, 1 << 20))
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, nothing_is_small):
+    left, right = (spark.range(150).selectExpr(f"id AS {name}", "if(id < 100, 0, id) AS key") for name in "ab")
+    crowded = skew.crowded_keys(left, right, ["key"])
+    assert min(crowded.seen["left"], crowded.seen["right"]) >= 5
+    assert rows_of(skew.balanced_join(left, right, ["key"], crowded=crowded)) == rows_of(left.join(right, "key"))
+
+
+SPATIAL_JOINS = {
+    "boxes": lambda points, sites: box_join.box_join(
+        points, sites.selectExpr("x - 0.1 AS xmin", "y - 0.1 AS ymin", "x + 0.1 AS xmax", "y + 0.1 AS ymax")
+    ),
+    "radius": lambda points, sites: radius_join(points, sites, 0.25),
+    "radius digest": lambda points, sites: radius_digest(points, sites, 0.25),
+}
+
+
+@pytest.mark.parametrize("name", SPATIAL_JOINS)
+def test_a_third_of_all_points_at_one_spot_is_spread_over_the_tasks(spark, monkeypatch, name):
+    monkeypatch.setattr(box_join, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "KEY_ROWS", 100)
+    points = spark.range(30_000).selectExpr("id", "double(if(id < 10000, 0, id % 1000)) AS x", "0D AS y")
+    joined = SPATIAL_JOINS[name](points, spark.range(1_000).selectExpr("double(id) AS x", "0D AS y"))
+    loads = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert "SortMergeJoin" in physical_plan(joined)
+    assert sum(loads) == 30_000 and max(loads) < 6_000
+
+
+@pytest.mark.parametrize("value", ["repeat('a', {})", "struct(array(binary(repeat('a', {}))))"])
+def test_long_values_count_against_broadcasting(spark, rows, value):
+    short, long = (spark.range(20).selectExpr("id AS key", f"{value.format(n)} AS value") for n in (1, 1 << 20))
     assert "BroadcastHashJoin" in physical_plan(skew.Lookup(short, ["key"]).join(rows.hint("merge")))
     assert "BroadcastHashJoin" not in physical_plan(skew.Lookup(long, ["key"]).join(rows.hint("merge")))
 
