@@ -1,30 +1,26 @@
 """What can be reached from chosen vertices of a graph.
 
-A long directed path would cost one Spark job per step. The graph is therefore shrunk first by bypassing
-vertices with a single way in or out, which shortens all paths by a fixed share per pass.
+A long directed path would cost one join per step. But a vertex with a single way in is reached exactly when its
+predecessor is, so whole paths and trees are first folded into the vertex that they hang from. What is left is
+searched breadth first, several steps per staged table.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.operators.components import lowest_connected, proper_edges
-from pointshoal.operators.relational import for_each, spread_out, union_all
-from pointshoal.operators.skew import Lookup
-from pointshoal.staging import stage, stage_counted
+from pointshoal.operators.relational import spread_out, union_all
+from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
+from pointshoal.staging import release, stage, stage_counted, stage_observed
+
+# Folding ends when a pass leaves more than this share of the edges.
+_STALLED = 0.8
+_STEPS_PER_PASS = 4
+_MAX_SEEN_TABLES = 8
 
-# A shrunken graph with no more edges than this is copied to a few tasks, which share the sources between them.
-COPIED_EDGES = 500_000
-_MAX_COPIES = 64
-_SOURCES_PER_COPY = 256
-# Bypassing ends when a pass leaves more than this share of the edges.
-_STALLED = 0.95
-_BATCH_ROWS = 100_000
+_PAIR = ["source_id", "vertex_id"]
 
 
 def reachable_from(edges: DataFrame, sources: DataFrame, directed: bool = False) -> DataFrame:
@@ -34,7 +30,7 @@ def reachable_from(edges: DataFrame, sources: DataFrame, directed: bool = False)
     """
     sources = sources.select(F.col("vertex_id").cast("long").alias("source_id")).dropna().distinct()
     reached = _along_links(edges, sources) if directed else _within_components(edges, sources)
-    return reached.filter("source_id <> vertex_id").select("source_id", "vertex_id")
+    return reached.filter("source_id <> vertex_id").select(_PAIR)
 
 
 def _within_components(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -44,92 +40,61 @@ def _within_components(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _along_links(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    sources, n_sources = stage_counted(sources)
+    starts = sources.withColumn("vertex_id", F.col("source_id"))
     edges, count = stage_counted(proper_edges(edges).distinct())
-    entrances = []
-    while True:
-        ways_in, shorter = _bypass(edges, sources, seed=len(entrances))
-        entrances.append(ways_in)
-        before, (edges, count) = count, stage_counted(shorter)
-        if count <= COPIED_EDGES or count > _STALLED * before:
-            break
-
-    own = sources.withColumn("vertex_id", F.col("source_id"))
-    found = _search_copies(edges, sources, n_sources) if count <= COPIED_EDGES else _search_by_steps(edges, own)
-    reached = [own, stage(found)]
-    for ways_in in reversed(entrances):
-        reached.append(stage(_step(union_all(reached), ways_in)))
-    return union_all(reached)
-
-
-def _step(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    onward = reached.withColumnRenamed("vertex_id", "src").join(edges, "src")
-    return onward.select("source_id", F.col("dst").alias("vertex_id")).distinct()
-
-
-def _bypass(edges: DataFrame, sources: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Take out vertices no two of which are linked. Returns the edges into them, and the graph without them."""
-    ends = edges.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (vertex, n_in, n_out)")
-    simple = (
-        ends.groupBy("vertex")
-        .agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))
-        .filter("least(n_in, n_out) <= 1 OR greatest(n_in, n_out) <= 2")
-        .join(sources.withColumnRenamed("source_id", "vertex"), "vertex", "left_anti")
-    )
-    # Dead ends go first, so that a hub does not hold up its many leaves.
-    turn = f"shiftright(xxhash64(vertex, {seed}), 2) + if(least(n_in, n_out) = 0, 0, {1 << 62})"
-    turns = Lookup(simple.selectExpr("vertex", f"{turn} AS turn"), ["vertex"])
-    rivals = turns.renamed(vertex="src", turn="src_turn").join(edges)
-    rivals = turns.renamed(vertex="dst", turn="dst_turn").join(rivals, keys=edges)
-    waiting = rivals.selectExpr("if(src_turn < dst_turn, dst, src) AS vertex").distinct()
-    removed = Lookup(turns.table.join(waiting, "vertex", "left_anti").selectExpr("vertex", "true AS goes"), ["vertex"])
-
-    marked = removed.renamed(vertex="src", goes="src_goes").join(edges, "left")
-    marked = stage(removed.renamed(vertex="dst", goes="dst_goes").join(marked, "left", keys=edges).fillna(False))
-    ways_in, ways_out = (marked.filter(f"{end}_goes").select("src", "dst") for end in ("dst", "src"))
-    shortcuts = ways_in.withColumnRenamed("dst", "via").join(ways_out.withColumnRenamed("src", "via"), "via")
-    untouched = marked.filter("NOT src_goes AND NOT dst_goes")
-    return ways_in, proper_edges(shortcuts).unionByName(proper_edges(untouched)).distinct()
-
-
-def _search_by_steps(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Breadth-first search, for a large graph that is so interlinked that bypassing does not shrink it."""
+    folds = []
+    while count:
+        fold, live = _fold(edges, starts)
+        folded, left = stage_counted(proper_edges(_moved(live, fold, "src", "dst")).distinct())
+        starts = stage(_moved(starts, fold, "vertex_id"))
+        release(edges)
+        folds.append(fold.table.filter("vertex <> root").selectExpr("root AS vertex_id", "vertex AS onward"))
+        edges, count = folded, left if left <= _STALLED * count else 0
+
+    reached = _search(edges, starts)
+    for members in reversed(folds):
+        unfolded = _step(reached, members, crowded_keys(reached, members, ["vertex_id"]))
+        reached = reached.unionByName(stage(unfolded))
+    return reached
+
+
+def _fold(edges: DataFrame, starts: DataFrame) -> tuple[Lookup, DataFrame]:
+    """The ``root`` that each ``vertex`` is folded into, and the edges but those from vertices that nothing enters."""
+    ends = edges.selectExpr("stack(2, src, NULL, dst, src) AS (vertex_id, origin)")
+    entries = ends.groupBy("vertex_id").agg(F.count("origin").alias("n_in"), F.min("origin").alias("origin"))
+    entries = stage(entries.filter("n_in <= 1").join(starts, "vertex_id", "left_anti"))
+    only_ways_in = entries.selectExpr("origin AS src", "vertex_id AS dst")
+    unreachable = Lookup(entries.filter("n_in = 0").selectExpr("vertex_id AS src"), ["src"])
+    return Lookup(lowest_connected(only_ways_in, contracted=True), ["vertex"]), unreachable.join(edges, "left_anti")
+
+
+def _moved(rows: DataFrame, fold: Lookup, *ends: str) -> DataFrame:
+    moved = rows
+    for end in ends:
+        moved = fold.renamed(vertex=end).join(moved, "left", keys=rows)
+        moved = moved.withColumn(end, F.coalesce("root", end)).drop("root")
+    return moved
+
+
+def _step(reached: DataFrame, links: DataFrame, hubs: Lookup | None) -> DataFrame:
+    return balanced_join(reached, links, ["vertex_id"], crowded=hubs).selectExpr("source_id", "onward AS vertex_id")
+
+
+def _search(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """All pairs that the frontier leads to, itself included. Many sources meet where many edges do."""
+    links = edges.selectExpr("src AS vertex_id", "dst AS onward")
+    hubs = crowded_keys(edges.selectExpr("dst AS vertex_id"), links, ["vertex_id"])
     seen = [frontier]
     while True:
-        news = _step(frontier, edges).join(union_all(seen), ["source_id", "vertex_id"], "left_anti")
-        frontier, count = stage_counted(news)
-        if not count:
-            return union_all(seen).filter("source_id <> vertex_id")
-        seen = [*seen, frontier] if len(seen) < 8 else [stage(union_all([*seen, frontier]))]
-
-
-def _search_copies(edges: DataFrame, sources: DataFrame, n_sources: int) -> DataFrame:
-    parallelism = edges.sparkSession.sparkContext.defaultParallelism
-    copies = min(n_sources // _SOURCES_PER_COPY + 1, parallelism, _MAX_COPIES)
-    starts = sources.toDF("src").join(edges, "src", "left_semi")
-    starts = starts.withColumn("_copy", F.pmod(F.hash("src"), F.lit(copies)))
-    rows = for_each(edges, "_copy", range(copies)).unionByName(starts, allowMissingColumns=True)
-    return rows.repartitionById(copies, "_copy").mapInArrow(_walk, "source_id long, vertex_id long")
-
-
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Depth-first search in one copy of a small graph. Rows without ``dst`` are the sources."""
-    successors, starts = defaultdict(list), []
-    for batch in batches:
-        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-            if dst is None:
-                starts.append(src)
-            else:
-                successors[src].append(dst)
-    source_ids, vertex_ids = [], []
-    for start in starts:
-        seen, stack = {start}, [start]
-        while stack:
-            fresh = [vertex for vertex in successors.get(stack.pop(), ()) if vertex not in seen]
-            seen.update(fresh)
-            stack += fresh
-        vertex_ids += seen - {start}
-        source_ids += [start] * (len(seen) - 1)
-        if vertex_ids and (len(vertex_ids) >= _BATCH_ROWS or start == starts[-1]):
-            yield pa.record_batch({"source_id": source_ids, "vertex_id": vertex_ids})
-            source_ids, vertex_ids = [], []
+        steps = []
+        for step in range(1, _STEPS_PER_PASS + 1):
+            frontier = _step(frontier, links, hubs).distinct()
+            steps.append(frontier.withColumn("is_last", F.lit(step == _STEPS_PER_PASS)))
+        found = union_all(steps).groupBy(_PAIR).agg(F.every("is_last").alias("is_open"))
+        news, counts = stage_observed(found.join(union_all(seen), _PAIR, "left_anti"), open=F.count_if("is_open"))
+        if len(seen) == _MAX_SEEN_TABLES:
+            seen = [stage(union_all(seen))]
+        seen.append(news.select(_PAIR))
+        if not counts["open"]:
+            return union_all(seen)
+        frontier = news.filter("is_open").select(_PAIR)

@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -28,22 +30,37 @@ def test_groups_are_separate_graphs(spark):
     assert rows_of(components.lowest_connected(edges, ["site"])) == expected
 
 
-@pytest.mark.parametrize(("copied_edges", "stalled"), [(250, 0.95), (10, 0.0)], ids=["bypassing", "stepwise"])
-def test_directed_reach_in_a_graph_too_large_to_copy(spark, monkeypatch, copied_edges, stalled):
-    monkeypatch.setattr(reachability, "COPIED_EDGES", copied_edges)
-    monkeypatch.setattr(reachability, "_STALLED", stalled)
-    ring_length = 300 if stalled else 14
-    ring = [(v, (v + 1) % ring_length) for v in range(ring_length)]
-    tangle = np.random.default_rng(4).integers(300, 340, (90, 2)).tolist()
-    edges = [*ring, *tangle, (5, 300), *((301, leaf) for leaf in range(340, 400))]
-    adjacent = np.zeros((401, 401), dtype=bool)
-    adjacent[tuple(np.array(edges).T)] = True
-    sources = [0, 7, 301, 320, 399, 400]
+def walked(edges, sources):
+    successors, pairs = defaultdict(set), []
+    for src, dst in edges:
+        successors[src].add(dst)
+    for source in sources:
+        seen, frontier = {source}, {source}
+        while frontier := set().union(*(successors[vertex] for vertex in frontier)) - seen:
+            seen |= frontier
+        pairs += [(source, vertex) for vertex in seen - {source}]
+    return sorted(pairs)
+
+
+RING = [(v, (v + 1) % 300) for v in range(300)]
+TANGLE = np.random.default_rng(4).integers(300, 340, (90, 2)).tolist()
+LAYERS = [(v, (v // 8 + 1) * 8 + (v + step) % 8) for v in range(240) for step in (0, 1, 3)]
+# name: (edges, sources, the most tables that may be staged)
+DIRECTED_GRAPHS = {
+    "long path": ([(v + 1, v) for v in range(10_000)], [0, 5_000, 10_000], 16),
+    "hub": ([*((v, 0) for v in range(1, 3_000)), *((0, -v) for v in range(1, 120_000))], [1, 2, -5], 24),
+    "thirty layers": (LAYERS, [0, 3, 100], 24),
+    "cycles": ([*RING, *TANGLE, (5, 300), (500, 501), (501, 500), (501, 0)], [0, 7, 301, 320, 400], 32),
+    "no edges": ([], [1], 2),
+}
+
 
+@pytest.mark.parametrize("name", DIRECTED_GRAPHS)
+def test_directed_reach_equals_a_walk_and_takes_few_passes(spark, staged_plans, name):
+    edges, sources, most_tables = DIRECTED_GRAPHS[name]
     starts = small_frame(spark, "vertex_id long", zip(sources))
-    found = reachability.reachable_from(edge_frame(spark, edges), starts, directed=True)
-    expected = [(s, v) for s in sources for v in np.flatnonzero(brute_force.reached(adjacent, s)) if v != s]
-    assert rows_of(found) == expected
+    assert rows_of(reachability.reachable_from(edge_frame(spark, edges), starts, True)) == walked(edges, sources)
+    assert len(staged_plans) <= most_tables
 
 
 @pytest.mark.parametrize(("min_points", "task_edges"), [(4, 150), (7, 10_000)])
