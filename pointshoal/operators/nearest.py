@@ -11,6 +11,7 @@ from pointshoal.functions.geometry import XY, is_finite
 from pointshoal.operators.grid import distinct_points
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.ranking import top_per_group
+from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage
 
 
@@ -37,9 +38,24 @@ def nearest_join(
     return index.nearest(queries.filter(is_finite(*coords)), k, limit)
 
 
+def nearest_among(
+    points: DataFrame, k: int, coords: Sequence[str] = XY, *, id_col: str = "point_id", by: Sequence[str] = ()
+) -> DataFrame:
+    """``nearest_join`` of a table with itself, in which the indexed points are the queries.
+
+    Only the ``k`` lowest ids of a position are indexed. Any further points there get the answer of the last.
+    """
+    points = points.filter(is_finite(*coords)).select(*by, *coords, id_col)
+    indexed = stage(top_per_group(points, [*by, *coords], [id_col], k, "_rank"))
+    index = PointIndex(indexed, coords, payload=[id_col], by=by)
+    found = index.nearest(index.points, k, reread=True)
+    last = found.filter(F.col("_rank") == k).select(*by, *coords, F.col(id_col).alias("_last_id"), "neighbours")
+    further = Lookup(last, coords, by).join(points).filter(F.col(id_col) > F.col("_last_id"))
+    return found.select(*points.columns, "neighbours").unionByName(further.drop("_last_id"))
+
+
 def _others(points: DataFrame, k: int, coords: Sequence[str], id_col: str, by: Sequence[str]) -> DataFrame:
-    points = points.select(*by, *coords, id_col)
-    found = nearest_join(points, points, k + 1, coords, id_col=id_col, by=by)
+    found = nearest_among(points, k + 1, coords, id_col=id_col, by=by)
     others = F.filter("neighbours", lambda neighbour: neighbour[id_col] != F.col(id_col))
     return found.select(*by, id_col, F.slice(others, 1, k).alias("neighbours"))
 

@@ -3,6 +3,9 @@
 The points are cut into blocks of about equal size by a k-d tree fitted to a sample, much as Spark picks
 range-partition bounds. A query is answered in its closest block first, and is then sent only to the blocks
 whose bounding box could still change the answer.
+
+The sample and the tree are bounded, so on a huge input a leaf can outgrow a task. Its points are then dealt to
+several blocks that share the leaf's box: leaf ``i`` of ``n`` has the blocks ``i``, ``i + n``, ``i + 2n`` and so on.
 """
 
 from __future__ import annotations
@@ -18,19 +21,19 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from pointshoal.kernels.arrays import coordinates, list_column, with_columns
+from pointshoal.kernels.arrays import coordinates, expand, list_column, with_columns
 from pointshoal.kernels.kdtree import BlockSearch, KdTree, build_tree
 from pointshoal.kernels.metrics import GROUP_SPACING, UNLIMITED, Metric, euclidean
 from pointshoal.operators.relational import group_into_tasks
 from pointshoal.operators.skew import Lookup
-from pointshoal.staging import stage, stage_observed
+from pointshoal.staging import stage, stage_observed, staged_count
 
 # Points in a block, and queries in a task, that the index aims for.
 BLOCK_ROWS = 100_000
 # Small inputs are still spread over the cluster, down to blocks of this size.
 MIN_BLOCK_ROWS = 1_000
-# Bounds on what leaves the executors: the sample, and through the number of blocks the broadcast tree.
-MAX_BLOCKS = 1 << 20
+# Bounds on what leaves the executors: the sample, and through its leaves the broadcast tree.
+MAX_LEAVES = 1 << 20
 MAX_SAMPLE_ROWS = 1 << 22
 _SAMPLE_ROWS_PER_BLOCK = 128
 
@@ -45,12 +48,18 @@ def _stacked(pairs: Iterable[tuple[np.ndarray, ...]]) -> np.ndarray:
 class _SharedTree:
     """A broadcast tree. It travels as plain arrays, which executors can load without this package."""
 
-    def __init__(self, spark: SparkSession, tree: KdTree):
-        self._arrays = spark.sparkContext.broadcast(asdict(tree))
+    def __init__(self, spark: SparkSession, tree: KdTree, blocks_per_leaf: np.ndarray | None = None):
+        self._arrays = spark.sparkContext.broadcast((asdict(tree), blocks_per_leaf))
 
     @cached_property
     def value(self) -> KdTree:
-        return KdTree(**self._arrays.value)
+        return KdTree(**self._arrays.value[0])
+
+    def blocks_of(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every block of the given leaves, as (index into them, block)."""
+        first = np.searchsorted(self.value.leaves, leaves)
+        index, part = expand(np.zeros_like(first), self._arrays.value[1][first])
+        return index, first[index] + part * len(self.value.leaves)
 
 
 @dataclass(frozen=True)
@@ -132,7 +141,7 @@ class PointIndex:
         self._spark = points.sparkSession
         self._axes = ["_group", *coords] if by else list(coords)
         self._payload, self._by, self._weight, self._metric = list(payload), list(by), weight, metric
-        self._count = points.count()
+        self._count = staged_count(points)
         if by:
             number = F.monotonically_increasing_id() * GROUP_SPACING
             self._groups = Lookup(points.select(*by).distinct().withColumn("_group", number), [], by)
@@ -143,23 +152,26 @@ class PointIndex:
         self.points = points.withColumn(BLOCK, self._route(_SharedTree(self._spark, tree), KdTree.leaf_of))
         if self.n_blocks > 1:
             self.points = stage(self.points)
-            self._fit_boxes(tree)
+            blocks_per_leaf = self._split_leaves(self._fit_boxes(tree))
         else:
             tree.refit(tree.leaves, -np.inf, np.inf, self._count)
-        self._tree = _SharedTree(self._spark, tree)
+            blocks_per_leaf = np.ones(1, dtype=np.int64)
+        self._tree = _SharedTree(self._spark, tree, blocks_per_leaf)
 
-    def nearest(self, queries: DataFrame, k: int = 1, limit: Column | None = None, slack: float = 1.0) -> DataFrame:
+    def nearest(
+        self, queries: DataFrame, k: int = 1, limit: Column | None = None, slack: float = 1.0, *, reread: bool = False
+    ) -> DataFrame:
         """Add ``neighbours``: up to ``k`` structs of ``squared`` distance and payload, closest first.
 
         ``limit`` bounds the squared distance. With ``slack`` above 1, each neighbour may be up to that many
-        times as far away as the true one.
+        times as far away as the true one. ``reread`` makes the result cheap to read more than once.
         """
         fields = [StructField(name, self.points.schema[name].dataType) for name in self._payload]
         found = ArrayType(StructType([StructField("squared", DoubleType()), *fields]))
         if not self._count:
             return queries.withColumn("neighbours", F.array().cast(found))
         question = _Nearest(k, self._payload, self._metric, slack * slack, found)
-        return self._ask(queries, limit, question).withColumnRenamed("_answer", "neighbours")
+        return self._ask(queries, limit, question, reread).withColumnRenamed("_answer", "neighbours")
 
     def weight_within(self, queries: DataFrame, limit: Column, name: str) -> DataFrame:
         """Add ``name``: the total weight of the points whose squared distance is at most ``limit``."""
@@ -177,7 +189,7 @@ class PointIndex:
         # The cost of counting varies widely between blocks, so each core gets several to even it out.
         wanted = self._spark.sparkContext.defaultParallelism * (4 if self._weight else 1)
         spread = min(wanted, count // MIN_BLOCK_ROWS)
-        n_blocks = min(max(math.ceil(count / BLOCK_ROWS), spread, 1), MAX_BLOCKS)
+        n_blocks = min(max(math.ceil(count / BLOCK_ROWS), spread, 1), MAX_LEAVES)
         sample = np.zeros((len(self._axes), 1))
         if n_blocks > 1:
             fraction = min(min(n_blocks * _SAMPLE_ROWS_PER_BLOCK, MAX_SAMPLE_ROWS) / count, 1.0)
@@ -185,9 +197,11 @@ class PointIndex:
         size = sample.shape[1]
         return build_tree(sample, math.ceil(1.4 * size / n_blocks), np.ones(size, dtype=np.int64))[0]
 
-    def _fit_boxes(self, tree: KdTree) -> None:
+    def _fit_boxes(self, tree: KdTree) -> np.ndarray:
+        """Give the tree the true boxes of its leaves, and return their numbers of points."""
         lows, highs = ([f"{side}{index}" for index in range(len(self._axes))] for side in ("low", "high"))
         boxes = self.points.groupBy(BLOCK).agg(
+            F.count("*").alias("size"),
             F.sum(self._weight or F.lit(1)).alias("weight"),
             *(F.min(axis).alias(name) for axis, name in zip(self._axes, lows)),
             *(F.max(axis).alias(name) for axis, name in zip(self._axes, highs)),
@@ -195,6 +209,17 @@ class PointIndex:
         boxes = boxes.toArrow()
         leaves = tree.leaves[boxes[BLOCK].to_numpy()]
         tree.refit(leaves, coordinates(boxes, lows), coordinates(boxes, highs), boxes["weight"].to_numpy())
+        return np.bincount(boxes[BLOCK].to_numpy(), boxes["size"].to_numpy(), len(tree.leaves))
+
+    def _split_leaves(self, sizes: np.ndarray) -> np.ndarray:
+        """Deal the points of oversized leaves to several blocks, and return each leaf's number of blocks."""
+        parts = np.maximum(np.ceil(sizes / (2 * BLOCK_ROWS)), 1).astype(np.int64)
+        if parts.max() > 1:
+            plan = self._spark.createDataFrame(pa.table({BLOCK: np.arange(len(parts)), "_parts": parts}))
+            block = F.col(BLOCK) + F.pmod(F.xxhash64(*self.points.columns), "_parts") * len(parts)
+            dealt = self.points.join(F.broadcast(plan), BLOCK).withColumn(BLOCK, block.cast("int"))
+            self.points, self.n_blocks = dealt.select(self.points.columns), len(parts) * int(parts.max())
+        return parts
 
     def _route(self, shared: _SharedTree, choose_leaf: Callable[[KdTree, np.ndarray], np.ndarray]) -> Column:
         if self.n_blocks == 1:
@@ -206,7 +231,7 @@ class PointIndex:
 
         return F.arrow_udf(route, IntegerType())(*self._axes)
 
-    def _ask(self, queries: DataFrame, limit: Column | None, question: _Question) -> DataFrame:
+    def _ask(self, queries: DataFrame, limit: Column | None, question: _Question, reread: bool = False) -> DataFrame:
         first = self._ask_at_home(queries, F.lit(UNLIMITED) if limit is None else limit, question)
         kept = [*queries.columns, "_answer"]
         if self.n_blocks == 1:
@@ -221,7 +246,7 @@ class PointIndex:
         news = self._ask_elsewhere(unsettled, seen["visits"], question).filter(question.is_news)
         revised = unsettled.join(news.groupBy("_query").agg(F.expr(question.gather).alias("_more")), "_query", "left")
         revised = revised.withColumn("_answer", F.expr(f"coalesce({question.combine}, _answer)"))
-        return settled.select(kept).unionByName(revised.select(kept))
+        return settled.select(kept).unionByName(stage(revised.select(kept)) if reread else revised.select(kept))
 
     def _ask_at_home(self, queries: DataFrame, limit: Column, question: _Question) -> DataFrame:
         """Adds the closest block's ``_answer``, the ``_bound`` that it leaves, and the blocks still to visit."""
@@ -231,12 +256,13 @@ class PointIndex:
 
         def answer(rows: pa.Table, block: pa.Table) -> pa.Table:
             points, bound, tree = coordinates(rows, axes), rows["_bound"].to_numpy().copy(), shared.value
-            home = tree.leaves[block[BLOCK][0].as_py()]
+            home = block[BLOCK][0].as_py()
             found = question.in_block(points, bound, block, axes)
-            found, (who, leaf) = question.beyond(points, bound, found, tree, home)
-            away = np.flatnonzero(leaf != home)
-            away = away[np.argsort(who[away])]
-            visits = list_column(who[away], pa.array(np.searchsorted(tree.leaves, leaf[away])), len(bound))
+            found, (who, leaf) = question.beyond(points, bound, found, tree, tree.leaves[home % len(tree.leaves)])
+            pair, visited = shared.blocks_of(leaf)
+            who, visited = who[pair[visited != home]], visited[visited != home]
+            order = np.argsort(who)
+            visits = list_column(who[order], pa.array(visited[order]), len(bound))
             return with_columns(rows, carried, {"_bound": bound, "_answer": found, "_visits": visits})
 
         schema = StructType(list(asked.schema)).add("_answer", question.answer_type)
@@ -245,7 +271,7 @@ class PointIndex:
             blocks = group_into_tasks(asked, F.col(BLOCK), self.n_blocks)
             return blocks.applyInArrow(lambda block: answer(block, block), schema)
         closest = self._route(shared, lambda tree, points: tree.closest_leaf(points, metric))
-        return self._meet(asked, closest, queries.count(), question).applyInArrow(answer, schema)
+        return self._meet(asked, closest, staged_count(queries), question).applyInArrow(answer, schema)
 
     def _ask_elsewhere(self, unsettled: DataFrame, n_visits: int, question: _Question) -> DataFrame:
         axes = self._axes

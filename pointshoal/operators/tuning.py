@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import XY
+from pointshoal.functions.geometry import XY, is_finite
+from pointshoal.kernels.metrics import GROUP_SPACING
 from pointshoal.operators.dbscan import dbscan
 from pointshoal.operators.grid import count_by_position
-from pointshoal.operators.nearest import nearest_join
+from pointshoal.operators.nearest import nearest_among
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.ranking import number_rows, running_total, top_per_group
 from pointshoal.operators.relational import for_each
@@ -26,19 +27,22 @@ from pointshoal.staging import stage, stage_observed
 _BINS_PER_E_FOLD = 256
 
 
+def _with_gaps(positions: DataFrame, coords: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    index = PointIndex(stage(positions), coords, by=by)
+    found = index.nearest(index.points, 2, reread=True)
+    return found.withColumn("distance", F.sqrt(F.get("neighbours", 1)["squared"]))
+
+
 def position_gaps(points: DataFrame, coords: Sequence[str] = XY, *, by: Sequence[str] = ()) -> DataFrame:
     """For each distinct finite position of a group, its ``n_points`` and the ``distance`` to the nearest other."""
-    index = PointIndex(stage(count_by_position(points, coords, by)), coords, by=by)
-    found = index.nearest(index.points, 2)
-    return found.select(*by, "n_points", F.sqrt(F.get("neighbours", 1)["squared"]).alias("distance"))
+    return _with_gaps(count_by_position(points, coords, by), coords, by).select(*by, "n_points", "distance")
 
 
 def core_radii(
     points: DataFrame, min_points: Sequence[int], coords: Sequence[str] = XY, *, id_col: str = "point_id"
 ) -> DataFrame:
     """For each finite point and each ``min_points``, the ``distance`` at which the point becomes a core."""
-    points = points.select(id_col, *coords)
-    found = for_each(nearest_join(points, points, max(min_points), coords, id_col=id_col), "min_points", min_points)
+    found = for_each(nearest_among(points, max(min_points), coords, id_col=id_col), "min_points", min_points)
     return found.select(id_col, "min_points", F.expr("sqrt(get(neighbours, min_points - 1).squared)").alias("distance"))
 
 
@@ -71,17 +75,20 @@ def curve_knee(distances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group with a non-zero ``distance``: ``eps, knee_index, curve_length, min_distance, max_distance``.
 
     Exact, but without sorting the curve: a histogram rules out all bins except the few that can hold the knee.
+    ``distances`` is read twice, so stage it first if it is costly to compute; ``position_gaps`` is cheap.
     """
-    binned = stage(distances.filter("distance > 0").select(*by, "distance", _bin()))
+    binned = distances.filter("distance > 0").select(*by, "distance", _bin())
     ends = ["curve_length", "min_distance", "max_distance"]
     contenders = (
         _histogram(binned, by)
         .withColumn("_reached", F.max(_gain("_last", "_most")).over(Window.partitionBy(*by)))
         .filter(_gain("_last", "_least") >= F.col("_reached"))
-        .select(*by, "_bin", F.expr("_last - _size").alias("_previous"), *ends)
+        .select(*by, "_bin", F.expr("_last - _size").alias("_previous"), "_size", *ends)
     )
-    values = Lookup(contenders, ["_bin"], by).join(binned).groupBy(*by, "_bin", "_previous", *ends, "distance")
-    values = running_total(values.count(), ["distance"], F.col("count"), "_so_far", [*by, "_bin"])
+    contenders = Lookup(contenders, ["_bin"], by, distances=F.sum("_size"))
+    values = contenders.join(binned).groupBy(*by, "_bin", "_previous", *ends, "distance").count()
+    at_most = contenders.seen["distances"] or 0
+    values = running_total(values, ["distance"], F.col("count"), "_so_far", [*by, "_bin"], at_most=at_most)
     values = values.withColumn("knee_index", F.expr("if(min_distance < max_distance, _previous + _so_far, 0)"))
     knees = top_per_group(values, by, [_gain("knee_index", "distance").desc(), "knee_index"], 1)
     return knees.select(*by, F.col("distance").alias("eps"), "knee_index", *ends)
@@ -131,9 +138,13 @@ def suggest_eps_with_and_without_last(rows: DataFrame, columns: Sequence[str]) -
 
     The second suits files whose last column is a class or target rather than a coordinate.
     """
-    ways = for_each(rows.select(*columns).distinct(), "measured", ["all", "all_but_last"])
-    ways = ways.withColumn(columns[-1], F.when(F.col("measured") == "all", F.col(columns[-1])).otherwise(0.0))
-    return curve_knee(position_gaps(ways, columns, by=["measured"]).filter("n_points = 1"), ["measured"])
+    distinct = rows.filter(is_finite(*columns)).select(*columns).distinct()
+    whole = distinct.withColumns({"n_points": F.lit(1), "_way": F.lit(0.0)})
+    # A further axis keeps the two sets out of each other's reach in one index.
+    flat = distinct.groupBy(*columns[:-1]).agg(F.count("*").alias("n_points"))
+    flat = flat.withColumns({columns[-1]: F.lit(0.0), "_way": F.lit(GROUP_SPACING)})
+    gaps = _with_gaps(whole.unionByName(flat), ["_way", *columns]).filter("n_points = 1")
+    return curve_knee(gaps.withColumn("measured", F.expr("if(_way = 0, 'all', 'all_but_last')")), ["measured"])
 
 
 def approx_suggest_eps(points: DataFrame, coords: Sequence[str] = XY) -> DataFrame:

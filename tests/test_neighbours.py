@@ -71,3 +71,14 @@ def test_digest_keeps_sums_and_minima_without_listing_dense_pairs(spark, cloud,
                 expected.append((number, label, (near + 1).sum(), near[row[near].argmin()]))
     assert [row[:4] for row in actual] == expected
     assert sum(row[4] for row in actual) < (squared <= 0.75**2).sum() / 10
+
+
+def test_blocks_stay_small_when_the_tree_may_not_grow(spark, cloud, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(point_index, "MAX_LEAVES", 2)
+    points, squared = point_frame(spark, cloud).withColumn("one", F.lit(1)), brute_force.squared_distances(cloud)
+    index = point_index.PointIndex(points, ["x", "y"], payload=["point_id"], weight="one")
+    assert max(size for _, size in rows_of(index.points.groupBy(point_index.BLOCK).count())) <= 110
+    nearest = rows_of(index.nearest(index.points, 3), "point_id", "neighbours.point_id")
+    assert [ids for _, ids in nearest] == np.argsort(squared, axis=1, kind="stable")[:, :3].tolist()
+    counts = rows_of(index.weight_within(points, F.lit(30.0), "n"), "point_id", "n")
+    assert [n for _, n in counts] == (squared <= 30).sum(axis=1).tolist()
