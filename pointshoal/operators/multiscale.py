@@ -1,20 +1,16 @@
-"""Clustering at several radii: sweeps, hierarchies and the clusters that persist."""
+"""Clustering at several radii: sweeps and hierarchies."""
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterable, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
 from pointshoal.operators.dbscan import count_labels, dbscan
-from pointshoal.operators.ranking import number_rows
 from pointshoal.operators.relational import for_each, small_frame, union_all
-from pointshoal.operators.skew import Lookup
-from pointshoal.operators.tuning import core_radii
 from pointshoal.staging import stage
 
 _CLUSTER = ["eps", "cluster_id"]
@@ -95,60 +91,3 @@ def cluster_hierarchy(
     clusters = _nesting(_cores_at_radii(points, radii, min_points, id_col), radii, id_col)
     family = clusters.join(_per_parent(clusters, F.count("*").alias("n_children")), _CLUSTER, "left")
     return family.fillna({"n_children": 0}).select("eps", "cluster_id", "n_core", "parent_id", "n_children")
-
-
-def radius_ladder(points: DataFrame, min_points: int = 4, steps: int = 8, *, id_col: str = "point_id") -> list[float]:
-    """Radii in equal ratios, from where a fifth of the points are core to where nearly all are."""
-    distances = core_radii(points, [min_points], id_col=id_col).filter("distance > 0")
-    # Counts per quarter octave are few, and unlike a quantile sketch they do not depend on row order.
-    bins = sorted(distances.groupBy(F.ceil(F.log2("distance") * 4)).count().collect()) or [(0, 1)]
-    quarter_octaves, counts = np.array(bins).T
-    low, high = quarter_octaves[np.searchsorted(np.cumsum(counts) / counts.sum(), [0.2, 0.95])]
-    return (2.0 ** (np.linspace(low, max(high, low + 4), steps) / 4)).tolist()
-
-
-def _with_stability(clusters: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """From the narrowest radius up, add each cluster's ``stability`` and the best that it yields ``if_split``.
-
-    A cluster with a single child is the same cluster, grown, and carries on the child's account.
-    """
-    beyond = radii[-1] * (radii[-1] / radii[-2] if len(radii) > 1 else 2)
-    levels = [clusters.limit(0).withColumns({"if_split": F.lit(0.0), "stability": F.lit(0.0)})]
-    for eps, wider in itertools.pairwise([*radii, beyond]):
-        inherited = _per_parent(
-            levels[-1],
-            F.expr("if(count(*) = 1, sum(stability), 0)").alias("stability"),
-            F.expr("if(count(*) = 1, sum(if_split), sum(greatest(stability, if_split)))").alias("if_split"),
-        )
-        level = clusters.filter(F.col("eps") == eps).join(inherited, _CLUSTER, "left")
-        level = level.fillna(0.0, ["stability", "if_split"])
-        gained = F.col("n_core") * (1 / eps - 1 / wider)
-        levels.append(stage(level.withColumn("stability", F.col("stability") + gained)))
-    return union_all(levels)
-
-
-def stable_clusters(
-    points: DataFrame,
-    min_points: int = 4,
-    min_cluster_size: int = 10,
-    radii: Sequence[float] | None = None,
-    *,
-    id_col: str = "point_id",
-) -> DataFrame:
-    """Clusters without one fixed radius: the selection of HDBSCAN (Campello, Moulavi and Sander, 2013) on a ladder.
-
-    A cluster's stability adds up its cores times the span of density ``1 / eps`` over which it stays in one piece.
-    It is chosen if that beats the best choice among the clusters it splits into. Returns each point's id,
-    ``cluster_id`` (0 for noise), and the ``eps`` and ``stability`` of its cluster.
-    """
-    radii = _ascending(radii or radius_ladder(points, min_points, id_col=id_col))
-    cores = _cores_at_radii(points, radii, min_points, id_col)
-    clusters = _nesting(cores, radii, id_col).filter(F.col("n_core") >= min_cluster_size)
-
-    # The widest candidate that holds a point contains all others that do, and overrules them.
-    candidates = _with_stability(clusters, radii).filter("stability >= if_split")
-    members = Lookup(candidates.withColumnRenamed(id_col, "anchor"), _CLUSTER).join(cores).groupBy(id_col)
-    members = stage(members.agg(*(F.max_by(name, "eps").alias(name) for name in ("anchor", "eps", "stability"))))
-    numbers = number_rows(members.select("anchor").distinct(), ["anchor"], "cluster_id")
-    labels = points.select(id_col).join(Lookup(numbers, ["anchor"]).join(members), id_col, "left")
-    return labels.fillna({"cluster_id": 0}).select(id_col, "cluster_id", "eps", "stability")

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointshoal.operators import multiscale, spanning
+from pointshoal.operators import multiscale, spanning, stability
 from pointshoal.operators.dbscan import dbscan, dbscan_by_group
 from pointshoal.operators.density import approx_dbscan
 from pointshoal.operators.tuning import dbscan_with_tuned_eps
@@ -129,7 +129,7 @@ CLUSTER_HIERARCHY_SQL = f"""
 
 def stable_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters without a chosen radius: those that persist longest as the radius changes."""
-    return multiscale.stable_clusters(read_positions(spark, data_dir), MIN_POINTS)
+    return stability.stable_clusters(read_positions(spark, data_dir), MIN_POINTS)
 
 
 def density_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
