@@ -16,10 +16,13 @@ from pointshoal.jobs.readings import cluster_readings
 from pointshoal.jobs.size_study import STUDY_SIZES, run_size_study, write_subsets
 from pointshoal.session import build_session
 from pointshoal.sources import filesystem
+from pointshoal.sources.outputs import write_csv
 from pointshoal.sources.point_files import validate_point_files
 from pointshoal.sources.text_files import read_lines
+from pointshoal.staging import stage_counted
 
 FAILED = 1
+_PRINTED_FILES = 50
 
 
 def positive_number(text: str) -> float:
@@ -58,7 +61,12 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> int | None:
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """List the CSV point files that clustering would refuse."""
     report = validate_point_files(read_lines(spark, args.source), args.header)
-    return FAILED if _print_rows(report.filter("NOT accepted").drop("accepted")) else None
+    rejected, count = stage_counted(report.filter("NOT accepted").drop("accepted"))
+    if args.report:
+        write_csv(rejected, args.report, header=True)
+    if _print_rows(rejected.orderBy("file_id").limit(_PRINTED_FILES)) < count:
+        print(f"{count} files in all; --report writes the whole list", file=sys.stderr)
+    return FAILED if count else None
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,6 +103,7 @@ _ARGUMENTS = {
     "--header": {"action": "store_true", "help": "each file starts with a header"},
     "--no-header": {"action": "store_false", "dest": "header", "help": "the first line of a file is data too"},
     "--columns": {"type": positive_integer, "help": "fields per line (default: the most frequent number)"},
+    "--report": {"help": "folder for the list of all refused files"},
     "--single-file": {"action": "store_true", "help": "write one file instead of one per task"},
     "--overwrite": {"action": "store_true", "help": "replace a finished output"},
     "--sizes": {"type": positive_integer, "nargs": "+", "default": STUDY_SIZES, "help": "numbers of points"},
@@ -103,7 +112,7 @@ _ARGUMENTS = {
 _COMMANDS = {
     "cluster": (_cluster, ["output", "eps", "--min-points", "--no-header", "--single-file", "--overwrite"]),
     "tune": (_tune, ["--header", "--columns"]),
-    "validate": (_validate, ["--no-header"]),
+    "validate": (_validate, ["--no-header", "--report"]),
     "convert": (_convert, ["output"]),
     "prepare": (_prepare, ["output", "--overwrite"]),
     "readings": (_readings, ["output", "--eps", "--min-points"]),

@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY, require_positive
 from pointshoal.operators.dbscan import dbscan
 from pointshoal.operators.features import clean_points
-from pointshoal.operators.ranking import with_ordered_ids
 from pointshoal.operators.tuning import suggest_eps_with_and_without_last
 from pointshoal.sources.feature_files import read_points_lenient
 from pointshoal.sources.outputs import check_apart, check_output, write_csv, write_labels
 from pointshoal.sources.point_files import parse_point_files
 from pointshoal.sources.text_files import read_lines
+from pointshoal.staging import stage, staged_count
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +48,11 @@ def cluster_file(
 
     points, rejected = parse_point_files(read_lines(spark, source), header)
     write_csv(rejected, rejected_path(output), header=True, overwrite=True)
-    for file in rejected.toLocalIterator():
-        log.warning("rejected %s: line %d is not two or more numbers", file.file_id, file.first_bad_line)
+    if n_rejected := staged_count(rejected):
+        log.warning("rejected %d files with lines that are not numbers; see %s", n_rejected, rejected_path(output))
 
-    labels = dbscan(with_ordered_ids(points.select(*XY), XY, "point_id"), eps, min_points)
+    points = stage(points.select(F.monotonically_increasing_id().alias("point_id"), *XY))
+    labels = dbscan(points, eps, min_points, number_by=XY)
     return write_labels(labels, output, single_file, overwrite)
 
 

@@ -15,11 +15,12 @@ The result has a row per copy, with these columns added:
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -31,42 +32,52 @@ from pointshoal.kernels.density import label_blocks
 from pointshoal.operators.clustering.crowding import thin_hot_blocks
 from pointshoal.operators.clustering.rule import TIME_AXIS, DensityRule
 from pointshoal.operators.relational import group_into_tasks
+from pointshoal.operators.skew import Lookup
 
 # Rows that one call of the kernel aims for; it takes many small blocks at once.
 TASK_ROWS = 100_000
 MIN_TASK_ROWS = 1_000
-# A block with about this many rows or more is thinned first.
+# A block with about this many rows or more is thinned first, and cut into pieces if that is not enough.
 HOT_BLOCK_ROWS = 250_000
 _SAMPLE_ROWS_PER_HOT_BLOCK = 1_000
+# Cells along a piece's side. With its halo it spans at most twice as many, none of them crowded.
+_PIECE_CELLS = 16
+# Pieces can be as large as a task, so they are dealt to this many times the groups that their rows would fill.
+_PIECE_SPREAD = 1_000
 
 FLAGS = ("noise", "border", "core")
 
 
-def copy_to_blocks(points: DataFrame, rule: DensityRule) -> DataFrame:
-    """A row for each usable point and each block within two radii of it."""
-    copies = points.filter(rule.usable).withColumn("_side", F.expr(rule.side_sql))
-    if rule.time_col:
-        copies = copies.withColumn(TIME_AXIS, rule.time_axis)
-    cells_per_side = double_sql(128 if len(rule.axes) < 3 else 64)
-    at_home, shared = [], []
-    for axis, reach, block in zip(map(quoted, rule.axes), rule.reaches_sql, rule.blocks):
+def _overlapping(rows: DataFrame, rule: DensityRule, names: list[str], cells: int) -> tuple[DataFrame, Column, Column]:
+    """A row for each box of ``cells`` a side within two radii, whether that is its own, and whether it has others."""
+    rows, at_home, shared = rows.withColumn("_side", F.expr(rule.side_sql)), [], []
+    for axis, reach, name in zip(map(quoted, rule.axes), rule.reaches_sql, names):
         halo = f"{reach} * {double_sql(2 * ROUNDING_MARGIN)}"
         low, own, high = (
-            slot_sql(slot_sql(value, "_side"), cells_per_side)
+            slot_sql(slot_sql(value, "_side"), double_sql(cells))
             for value in (f"{axis} - {halo}", axis, f"{axis} + {halo}")
         )
-        copies = copies.withColumn(block, F.expr(f"explode(if({low} = {high}, array({low}), array({low}, {high})))"))
-        at_home.append(f"{block} = {own}")
+        boxes = f"if({low} = {high}, array({low}), array_distinct(array({low}, {own}, {high})))"
+        rows = rows.withColumn(name, F.expr(f"explode({boxes})"))
+        at_home.append(f"{name} = {own}")
         shared.append(f"{low} <> {high}")
-    roles = {"_home": F.expr(" AND ".join(at_home)), "_shared": F.expr(" OR ".join(shared))}
-    return copies.withColumns(roles).drop("_side")
+    return rows, F.expr(" AND ".join(at_home)), F.expr(" OR ".join(shared))
 
 
-def group_blocks(copies: DataFrame, rule: DensityRule, expected_rows: float) -> GroupedData:
-    """Bundle whole blocks into groups of about ``TASK_ROWS`` rows."""
+def copy_to_blocks(points: DataFrame, rule: DensityRule) -> DataFrame:
+    """A row for each usable point and each block within two radii of it."""
+    points = points.filter(rule.usable)
+    if rule.time_col:
+        points = points.withColumn(TIME_AXIS, rule.time_axis)
+    copies, at_home, shared = _overlapping(points, rule, rule.blocks, 128 if len(rule.axes) < 3 else 64)
+    return copies.withColumns({"_home": at_home, "_shared": shared}).drop("_side")
+
+
+def group_blocks(copies: DataFrame, keys: Sequence[str], expected_rows: float) -> GroupedData:
+    """Bundle whole blocks, told apart by ``keys``, into groups of about ``TASK_ROWS`` rows."""
     spread = min(copies.sparkSession.sparkContext.defaultParallelism, expected_rows / MIN_TASK_ROWS)
-    n_tasks = math.ceil(max(expected_rows / TASK_ROWS, spread, 1))
-    return group_into_tasks(copies, F.pmod(F.xxhash64(*rule.groups, *rule.blocks), F.lit(n_tasks)), n_tasks)
+    n_tasks = min(math.ceil(max(expected_rows / TASK_ROWS, spread, 1)), 2**31 - 1)
+    return group_into_tasks(copies, F.pmod(F.xxhash64(*keys), F.lit(n_tasks)), n_tasks)
 
 
 def cluster_blocks(copies: DataFrame, rule: DensityRule) -> DataFrame:
@@ -78,12 +89,28 @@ def cluster_blocks(copies: DataFrame, rule: DensityRule) -> DataFrame:
     total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
     if (largest or 0) <= HOT_BLOCK_ROWS:
         return _run_kernel(copies, rule, total or 0)
-    loose, packed = thin_hot_blocks(copies, sizes.filter(F.col("_rows") > HOT_BLOCK_ROWS).drop("_rows"), rule)
+
+    is_hot = F.col("_rows") > HOT_BLOCK_ROWS
+    loose, packed, sizes = thin_hot_blocks(copies, sizes.filter(is_hot).drop("_rows"), rule)
+    still_hot = Lookup(sizes.filter(is_hot), rule.blocks, rule.groups, total=F.sum("_rows"))
+    if still_hot.n_rows:
+        in_pieces = _run_in_pieces(still_hot.join(loose, "left_semi"), rule, still_hot.seen["total"])
+        loose, packed = still_hot.join(loose, "left_anti"), in_pieces.unionByName(packed, allowMissingColumns=True)
     return _run_kernel(loose, rule, total).unionByName(packed, allowMissingColumns=True)
 
 
-def _run_kernel(copies: DataFrame, rule: DensityRule, expected_rows: float) -> DataFrame:
-    keys, axes, id_col, window, kept = [*rule.groups, *rule.blocks], rule.axes, rule.id_col, rule.window, copies.columns
+def _run_in_pieces(copies: DataFrame, rule: DensityRule, n_rows: int) -> DataFrame:
+    """Cut blocks as the plane was cut. A row's own piece labels it; in other pieces it can only carry a link."""
+    pieces = [f"_piece{axis}" for axis in range(len(rule.axes))]
+    copies, at_home, shared = _overlapping(copies, rule, pieces, _PIECE_CELLS)
+    copies = copies.withColumns({"_own_piece": at_home, "_shared": F.col("_shared") | shared}).drop("_side")
+    labelled = _run_kernel(copies, rule, n_rows * _PIECE_SPREAD, pieces).filter("_own_piece OR flag = 'core'")
+    return labelled.withColumn("_home", F.when(F.col("_own_piece"), F.col("_home"))).drop("_own_piece", *pieces)
+
+
+def _run_kernel(copies: DataFrame, rule: DensityRule, expected_rows: float, pieces: Sequence[str] = ()) -> DataFrame:
+    keys = [*rule.groups, *rule.blocks, *pieces]
+    axes, id_col, window, kept = rule.axes, rule.id_col, rule.window, copies.columns
 
     def label(rows: pa.Table) -> pa.Table:
         ids = rows[id_col].to_numpy().astype(np.int64)
@@ -106,5 +133,5 @@ def _run_kernel(copies: DataFrame, rule: DensityRule, expected_rows: float) -> D
         "_need": F.expr(f"if(_home IS NULL, 1, {rule.need_sql})"),
     }
     schema = StructType(list(copies.schema)).add("flag", "string").add("_fragment", "long")
-    tasks = group_blocks(copies.withColumns(parameters), rule, expected_rows)
+    tasks = group_blocks(copies.withColumns(parameters), keys, expected_rows)
     return tasks.applyInArrow(label, schema.add("_rivals", ArrayType(LongType())))

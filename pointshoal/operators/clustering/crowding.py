@@ -138,8 +138,11 @@ class _Crowds:
         )
 
 
-def thin_hot_blocks(copies: DataFrame, hot_blocks: DataFrame, rule: DensityRule) -> tuple[DataFrame, DataFrame]:
-    """Split the copies into those for the kernel, stand-ins included, and the labelled rows of crowded cells."""
+def thin_hot_blocks(copies: DataFrame, hot_blocks: DataFrame, rule: DensityRule) -> tuple[DataFrame, ...]:
+    """Split the copies into those for the kernel, stand-ins included, and the labelled rows of crowded cells.
+
+    The third result has the number of ``_rows`` that are left for the kernel in each hot block.
+    """
     hot = Lookup(hot_blocks, rule.blocks, rule.groups)
     cold, crowds = hot.join(copies, "left_anti"), _Crowds(stage(hot.join(copies, "left_semi")), rule)
     marked = crowds.join_cells(crowds.copies, crowds.crowded, "_anchor", how="left")
@@ -149,4 +152,7 @@ def thin_hot_blocks(copies: DataFrame, hot_blocks: DataFrame, rule: DensityRule)
         .withColumn("_shared", F.col("_shared") | (F.col(rule.id_col) == F.col("_anchor")))
         .select(*copies.columns, F.lit("core").alias("flag"), F.col("_anchor").alias("_fragment"))
     )
-    return loose.unionByName(crowds.stand_ins(), allowMissingColumns=True), packed
+    stand_ins, block = stage(crowds.stand_ins()), [*rule.groups, *rule.blocks]
+    left = crowds.cells.filter("NOT _crowded").select(*block, "_size").union(stand_ins.select(*block, F.lit(1)))
+    sizes = left.groupBy(*block).agg(F.sum("_size").alias("_rows"))
+    return loose.unionByName(stand_ins, allowMissingColumns=True), packed, sizes

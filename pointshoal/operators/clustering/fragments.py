@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import quoted
 from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.components import lowest_connected
 from pointshoal.operators.ranking import running_total, top_per_group
+from pointshoal.operators.relational import join_groups
 from pointshoal.operators.skew import Lookup
 
 
@@ -22,26 +24,39 @@ def merge_size(rule: DensityRule) -> Column:
 def anchor_fragments(blocks: DataFrame, rule: DensityRule, at_most: float = math.inf) -> DataFrame:
     """``_fragment, anchor_id`` for every fragment; the anchor is the lowest core id of the whole cluster."""
     groups, cores = rule.groups, blocks.filter("flag = 'core'")
-    # A point lies in at most two blocks per axis, so these sets are tiny.
+    # A point lies in only a few blocks and pieces per axis, so these sets are tiny.
     shared = cores.filter("_shared").groupBy(*groups, rule.id_col).agg(F.collect_set("_fragment").alias("_seen"))
     links = shared.filter("size(_seen) > 1").select(
         *groups, F.array_min("_seen").alias("src"), F.explode("_seen").alias("dst")
     )
-    linked = lowest_connected(links.distinct(), groups, contracted=True, at_most=at_most)
-    founders = cores.filter(F.col(rule.id_col) == F.col("_fragment"))
+    return name_fragments(blocks, lowest_connected(links.distinct(), groups, contracted=True, at_most=at_most), rule)
+
+
+def name_fragments(blocks: DataFrame, linked: DataFrame, rule: DensityRule) -> DataFrame:
+    """``_fragment, anchor_id``, given the ``root`` of each fragment (``vertex``) that has links."""
+    founders = blocks.filter((F.col("flag") == "core") & (F.col(rule.id_col) == F.col("_fragment")))
     return (
-        founders.select(*groups, F.col("_fragment").alias("vertex"), F.col("_fragment").alias("root"))
+        founders.select(*rule.groups, F.col("_fragment").alias("vertex"), F.col("_fragment").alias("root"))
         .unionByName(linked)
-        .groupBy(*groups, F.col("vertex").alias("_fragment"))
+        .groupBy(*rule.groups, F.col("vertex").alias("_fragment"))
         .agg(F.min("root").alias("anchor_id"))
     )
 
 
-def number_fragments(blocks: DataFrame, rule: DensityRule, at_most: float = math.inf) -> DataFrame:
-    """``_fragment, cluster_id``, with the clusters of each group numbered from 1 by their anchor."""
-    anchored, is_anchor = anchor_fragments(blocks, rule, at_most), F.expr("_fragment = anchor_id")
-    order = ["anchor_id", "_fragment"]
-    return running_total(anchored, order, is_anchor, "cluster_id", rule.groups, at_most=at_most).drop("anchor_id")
+def number_fragments(
+    blocks: DataFrame, rule: DensityRule, at_most: float = math.inf, number_by: Sequence[str] = ()
+) -> DataFrame:
+    """``_fragment, cluster_id``: each group's clusters from 1, by their lowest core in ``number_by``, then anchor."""
+    anchored, order = anchor_fragments(blocks, rule, at_most), ["anchor_id", "_fragment"]
+    if number_by:
+        lowest = blocks.filter("flag = 'core' AND _home").groupBy(*rule.groups, "_fragment")
+        lowest = lowest.agg(F.min(F.struct(*number_by)).alias("_lowest"))
+        of_cluster = F.min("_lowest").over(Window.partitionBy(*rule.groups, "anchor_id"))
+        anchored = join_groups(anchored, lowest, rule.groups, ["_fragment"], "left").withColumn("_lowest", of_cluster)
+        order.insert(0, "_lowest")
+    is_anchor = F.expr("_fragment = anchor_id")
+    numbered = running_total(anchored, order, is_anchor, "cluster_id", rule.groups, at_most=at_most)
+    return numbered.drop("anchor_id", "_lowest")
 
 
 def label_home_rows(

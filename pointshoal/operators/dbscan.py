@@ -20,7 +20,13 @@ def _with_unusable(labelled: DataFrame, points: DataFrame, rule: DensityRule) ->
 
 
 def dbscan(
-    points: DataFrame, eps: float | str, min_points: int | str = 4, *, all_memberships: bool = False, **options
+    points: DataFrame,
+    eps: float | str,
+    min_points: int | str = 4,
+    *,
+    all_memberships: bool = False,
+    number_by: Sequence[str] = (),
+    **options,
 ) -> DataFrame:
     """Add ``cluster_id`` and ``flag`` ('core', 'border' or 'noise') to every row.
 
@@ -28,13 +34,13 @@ def dbscan(
     core is a border point of the lowest such cluster, or of each with ``all_memberships``. The rest, rows without
     finite coordinates included, is noise with cluster 0. The result does not depend on row order or partitioning.
 
-    ``options`` are the further fields of ``DensityRule``. ``points`` is scanned three times, so stage it first
-    if it is costly to compute.
+    ``number_by`` names columns that take the id's place in numbering the clusters. ``options`` are the further
+    fields of ``DensityRule``. ``points`` is scanned three times, so stage it first if it is costly to compute.
     """
     rule = DensityRule(eps, min_points, **options)
     points = points.drop("cluster_id", "flag")
     blocks, seen = stage_observed(cluster_blocks(copy_to_blocks(points, rule), rule), size=merge_size(rule))
-    numbers = number_fragments(blocks, rule, at_most=seen["size"])
+    numbers = number_fragments(blocks, rule, seen["size"], number_by)
     labels = label_home_rows(blocks, numbers, "cluster_id", rule, all_memberships)
     return _with_unusable(labels.select(*points.columns, "cluster_id", "flag"), points, rule).fillna({"cluster_id": 0})
 

@@ -79,19 +79,28 @@ def approx_local_density(
         sums = disc_sums(group_codes(rows, keys), coordinates(rows, XY) / step, rows["count"].to_numpy(), radius / step)
         return rows.select(XY).append_column("n_neighbours", pa.array(sums)).filter(rows["_home"])
 
-    tasks = group_blocks(copy_to_blocks(sites, rule), rule, n_sites)
+    tasks = group_blocks(copy_to_blocks(sites, rule), keys, n_sites)
     counts = Lookup(tasks.applyInArrow(count_around, "x double, y double, n_neighbours long"), XY)
     return counts.join(pooled).select(id_col, "n_neighbours")
 
 
-def approx_dbscan(points: DataFrame, eps: float, min_points: int = 4, slack: float = 0.1, **options) -> DataFrame:
+def approx_dbscan(
+    points: DataFrame, eps: float, min_points: int = 4, slack: float = 0.1, *, id_col: str = "point_id"
+) -> DataFrame:
     """``dbscan`` in which points between ``eps`` and ``eps * (1 + slack)`` apart may or may not be neighbours.
 
-    Points are moved to a lattice, which bounds the distinct positions that any search in a dense area meets.
+    Points are moved to a lattice. A site with more than ``min_points`` of them is clustered in their place, with
+    that weight, as more would change nothing. The rows to cluster are thus bounded by the area, not by the points.
     """
-    error, lattice = eps * slack / 2, ("_lattice_x", "_lattice_y")
-    moved = points.withColumns(_snapped(_lattice_step(error), lattice))
-    return dbscan(moved, eps + error, min_points, coords=lattice, **options).drop(*lattice)
+    error, lattice = eps * slack / 2, ["_lattice_x", "_lattice_y"]
+    moved = points.drop("cluster_id", "flag").withColumns(_snapped(_lattice_step(error), lattice))
+    sites = moved.filter(is_finite(*XY)).groupBy(lattice).agg(F.min(id_col).alias(id_col), F.count("*").alias("_n"))
+    full = Lookup(sites.filter(F.col("_n") > min_points).drop("_n"), lattice)
+    weighted = for_each(full.table, "_unit", range(min_points))
+    rows = full.join(moved, "left_anti").unionByName(weighted, allowMissingColumns=True)
+    labels = dbscan(rows, eps + error, min_points, coords=lattice, id_col=id_col)
+    pooled = Lookup(labels.filter("_unit = 0").select(*lattice, "cluster_id", "flag"), lattice).join(moved)
+    return labels.filter("_unit IS NULL").drop("_unit").unionByName(pooled).drop(*lattice)
 
 
 def estimate_neighbour_pairs(points: DataFrame, radii: Sequence[float]) -> DataFrame:

@@ -8,7 +8,8 @@ from pointshoal.operators import components, ranking
 from pointshoal.operators.clustering import blocks, crowding
 from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.dbscan import dbscan, dbscan_by_group, flag_points
-from pointshoal.operators.relational import small_frame
+from pointshoal.operators.relational import group_into_tasks, small_frame
+from pointshoal.staging import stage
 from tests import brute_force
 from tests.support import INF, NAN, point_frame, rows_of
 
@@ -124,6 +125,34 @@ def test_a_hot_spot_sends_only_a_few_rows_to_its_task(spark):
     points = spark.range(50_000).select(F.col("id").alias("point_id"), F.rand(1).alias("x"), F.rand(99).alias("y"))
     rule = DensityRule(0.25)
     copies = blocks.copy_to_blocks(points, rule)
-    loose, packed = crowding.thin_hot_blocks(copies, copies.select(*rule.blocks).distinct(), rule)
-    assert loose.count() < 1_000
+    loose, packed, sizes = crowding.thin_hot_blocks(copies, copies.select(*rule.blocks).distinct(), rule)
+    assert loose.count() == sizes.first()._rows < 1_000
     assert packed.count() == 50_000
+
+
+EVEN_CLOUDS = {
+    "cube": (5, {"min_points": 20, "coords": ["x", "y", "z"]}),
+    "space and time": (5, {"min_points": 30, "time_col": "at", "time_window": timedelta(minutes=15)}),
+    "large min_points": (6, {"min_points": 230}),
+}
+
+
+@pytest.mark.parametrize("name", EVEN_CLOUDS)
+def test_a_block_that_thinning_leaves_large_is_cut_into_small_groups(spark, monkeypatch, name):
+    side, options = EVEN_CLOUDS[name]
+    axes = (f"(rand({seed}00) - 0.5) * {side} AS {axis}" for seed, axis in enumerate("xyz"))
+    points = spark.range(40_000).selectExpr("id AS point_id", *axes)
+    points = stage(points.withColumn("at", F.expr("timestamp_ntz '2024-03-09' + INTERVAL 1 HOUR * z")))
+    expected = rows_of(dbscan(points, 0.25, **options), "point_id", "cluster_id", "flag")
+    assert {flag for _, _, flag in expected} >= {"core", "border"}
+
+    largest = []
+
+    def measuring(rows, task, n_tasks):
+        largest.append(rows.groupBy(task).count().agg(F.max("count")).first()[0] or 0)
+        return group_into_tasks(rows, task, n_tasks)
+
+    monkeypatch.setattr(blocks, "group_into_tasks", measuring)
+    monkeypatch.setattr(blocks, "HOT_BLOCK_ROWS", 10_000)
+    assert rows_of(dbscan(points, 0.25, **options), "point_id", "cluster_id", "flag") == expected
+    assert max(largest) < 12_000

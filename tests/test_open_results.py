@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
-from pointshoal.operators import multiscale
+from pointshoal.operators import density
+from pointshoal.operators.dbscan import dbscan
 from pointshoal.operators.density import estimate_neighbour_pairs
+from pointshoal.operators.stability import stable_clusters
 from pointshoal.plans import analysis, clustering, files, neighbours, sql, tuning
 from tests import brute_force
 from tests.support import point_frame, rows_of
@@ -89,13 +91,51 @@ def test_stable_clusters_find_blobs_that_no_single_radius_would(spark):
     random = np.random.default_rng(9)
     blobs = [((0, 0), 0.03), ((0.4, 0), 0.03), ((20, 0), 1.0), ((20, 15), 1.0)]
     cloud = np.vstack([centre + random.normal(size=(200, 2)) * spread for centre, spread in blobs] + [[[90, 90]]])
-    labels = multiscale.stable_clusters(point_frame(spark, cloud), min_cluster_size=30)
+    labels = stable_clusters(point_frame(spark, cloud), min_cluster_size=30)
     cluster = np.array([number for _, number in rows_of(labels, "point_id", "cluster_id")])
     assert cluster.max() == 4
     assert cluster[-1] == 0
     assert ((cluster[:-1].reshape(4, 200) == np.arange(1, 5)[:, None]).mean(axis=1) > 0.85).all()
 
 
+@pytest.mark.parametrize("n_dense", [1, 5])
+def test_a_sparse_cluster_is_found_however_many_dense_ones_there_are(spark, n_dense):
+    random = np.random.default_rng(11)
+    sparse = (200, 200) + random.normal(size=(200, 2)) * 2
+    dense = [(10 * number, 0) + random.normal(size=(1_000, 2)) * 0.1 for number in range(n_dense)]
+    labels = stable_clusters(point_frame(spark, np.vstack([sparse, *dense, [[4e9, -1e12]]])))
+    cluster = np.array([number for _, number in rows_of(labels, "point_id", "cluster_id")])
+    assert cluster.tolist() == [1] * 200 + np.repeat(np.arange(n_dense) + 2, 1_000).tolist() + [0]
+
+
+def test_stable_clusters_are_connected_cores_that_stand_apart(spark, data_dir, duck, points, distance):
+    result = clustering.stable_density_clusters(spark, data_dir)
+    labels, core_distance = by_point(result, points), np.sort(distance, axis=1)[:, 3]
+    assert [(result.count(),)] == duck.sql("SELECT count(*) FROM points").fetchall()
+    assert (labels.cluster_id > 0).mean() > 0.5
+    for number in range(1, labels.cluster_id.max() + 1):
+        own = (labels.cluster_id == number).to_numpy()
+        (eps,) = labels.eps[own].unique()
+        is_core = core_distance <= eps * (1 + 1e-12)
+        assert own.sum() >= 10 and is_core[own].all()
+        assert brute_force.reached(distance[np.ix_(own, own)] <= 1.36 * eps, 0).all()
+        assert (distance[np.ix_(own, (core_distance < eps) & ~own)] > 0.64 * eps).all()
+
+
+def test_approximate_clustering_sends_sites_instead_of_points(spark, monkeypatch):
+    sent = []
+
+    def recording(rows, *arguments, **options):
+        sent.append(rows)
+        return dbscan(rows, *arguments, **options)
+
+    monkeypatch.setattr(density, "dbscan", recording)
+    spots = spark.range(100_000).selectExpr("id AS point_id", "id % 2 + rand(1) / 16 AS x", "rand(99) / 16 AS y")
+    sizes = density.approx_dbscan(spots, 0.25).groupBy("cluster_id", "flag").count()
+    assert rows_of(sizes) == [(1, "core", 50_000), (2, "core", 50_000)]
+    assert sent[0].count() < 1_000
+
+
 def test_cluster_sample_is_weighted_to_the_whole(spark, data_dir, points):
     sample = analysis.sample_clusters(spark, data_dir).toPandas()
     sizes, drawn = points.groupby("cluster_id").size(), sample.groupby("cluster_id")
