@@ -8,32 +8,54 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import XY
 from pointshoal.operators.changes import last_changes
 from pointshoal.operators.clustering.blocks import cluster_blocks, copy_to_blocks
-from pointshoal.operators.clustering.fragments import anchor_fragments, label_home_rows
+from pointshoal.operators.clustering.fragments import label_home_rows, name_fragments
 from pointshoal.operators.clustering.rule import DensityRule
+from pointshoal.operators.components import lowest_connected
+from pointshoal.operators.relational import for_each
+from pointshoal.operators.skew import Lookup
 from pointshoal.sources import filesystem
-from pointshoal.sources.partitioned_table import PartitionedTable
-from pointshoal.staging import scratch_scope, stage
+from pointshoal.sources.delta_table import DeltaTable
+from pointshoal.staging import scratch_scope, stage, stage_counted
 
+_BLOCK = ["_block0", "_block1"]
 _COPY_SCHEMA = "point_id long, x double, y double, _block0 double, _block1 double, _home boolean, _shared boolean"
-_BLOCK_SCHEMA = f"{_COPY_SCHEMA}, flag string, _fragment long, _rivals array<long>, bucket int"
-_LABEL_SCHEMA = "point_id long, anchor_id long, flag string, changed_in string, bucket int"
+_BLOCK_SCHEMA = f"{_COPY_SCHEMA}, flag string, _fragment long, _rivals array<long>"
+_END = "struct<_block0: double, _block1: double, _fragment: long>"
+_LINK_SCHEMA = f"one {_END}, other {_END}, anchor_id long"
+_LABEL_SCHEMA = "point_id long, anchor_id long, flag string, changed_in string"
 
-# The flag of a row that records a deletion. It is there so that a bucket can become empty.
-_DELETED = "deleted"
+# Points without a position are spread over this many blocks at infinity, where they stay noise.
+_BLOCKS_AT_INFINITY = 1 << 20
+
+
+class _Blocks:
+    """A set of blocks to pick rows by. Its bounding box reaches the scan, which skips the files' other parts."""
+
+    def __init__(self, blocks: DataFrame):
+        ends = {f"{end.__name__}{axis}": end(axis) for axis in _BLOCK for end in (F.min, F.max)}
+        self._blocks = Lookup(blocks.select(_BLOCK).distinct(), _BLOCK, **ends)
+        self.table = self._blocks.table
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        for axis in _BLOCK:
+            rows = rows.filter(F.col(axis).between(self._blocks.seen[f"min{axis}"], self._blocks.seen[f"max{axis}"]))
+        return self._blocks.join(rows, "left_semi")
 
 
 class ClusterStore:
-    """Keeps the locally clustered blocks beside the labels, so an update clusters only the blocks it touches.
+    """Keeps the locally clustered blocks and the links between their fragments beside the labels.
 
-    Clusters are named by their lowest core id, ``anchor_id``, which unlike a running number stays the same when
-    other clusters come and go. Raise ``n_buckets`` with the data: a bucket is the unit that an update rewrites.
+    An update clusters the blocks that it touches, merges fragments rather than points, and relabels only those
+    blocks and the ones in which a cluster's name changed. Only what changed is written. Clusters are named by
+    their lowest core id, ``anchor_id``, which unlike a running number stays the same when others come and go.
     """
 
-    def __init__(self, spark: SparkSession, path: str, eps: float, min_points: int = 4, n_buckets: int = 8):
-        self._spark, self._rule, self._n_buckets = spark, DensityRule(eps, min_points), n_buckets
-        self._blocks = PartitionedTable(spark, f"{path}/blocks", _BLOCK_SCHEMA, "bucket")
-        self._labels = PartitionedTable(spark, f"{path}/labels", _LABEL_SCHEMA, "bucket")
-        settings = f"eps={float(eps)!r},min_points={min_points},n_buckets={n_buckets}"
+    def __init__(self, spark: SparkSession, path: str, eps: float, min_points: int = 4):
+        self._spark, self._rule = spark, DensityRule(eps, min_points)
+        self._blocks = DeltaTable(spark, f"{path}/blocks", _BLOCK_SCHEMA, _BLOCK, "flag")
+        self._links = DeltaTable(spark, f"{path}/links", _LINK_SCHEMA, ["one", "other"], "anchor_id")
+        self._labels = DeltaTable(spark, f"{path}/labels", _LABEL_SCHEMA, ["point_id"], "flag")
+        settings = f"eps={float(eps)!r},min_points={min_points}"
         stored = filesystem.child_names(spark, f"{path}/settings")
         if stored and stored != [settings]:
             raise ValueError(f"{path} was built with {stored[0]}, not {settings}")
@@ -41,7 +63,7 @@ class ClusterStore:
 
     def labels(self) -> DataFrame:
         """``point_id, anchor_id, flag`` and ``changed_in``, the batch that last added the point or changed these."""
-        return self._labels.read().filter(F.col("flag") != _DELETED).drop("bucket")
+        return self._labels.read()
 
     def apply_changes(self, batch: int | str, changes: DataFrame) -> None:
         """``update`` from a feed of upserts and deletes."""
@@ -59,49 +81,64 @@ class ClusterStore:
         if deletes is not None:
             outdated = outdated.unionByName(deletes.select("point_id"))
         with scratch_scope(self._spark):
-            self._blocks.replace(batch, lambda: self._revised_blocks(upserts, outdated))
-            self._labels.replace(batch, lambda: self._revised_labels(str(batch)))
-
-    def _bucket(self, *columns: str) -> Column:
-        return F.pmod(F.hash(*columns), F.lit(self._n_buckets))
+            self._blocks.append(batch, lambda: self._changed_blocks(upserts, outdated))
+            self._links.append(batch, lambda: self._changed_links(batch))
+            self._labels.append(batch, lambda: self._changed_labels(batch))
 
     def _copies(self, points: DataFrame) -> DataFrame:
-        """Points without a position are spread over blocks at infinity, where they stay noise."""
-        nowhere = {"_block0": F.lit(float("inf")), "_block1": self._bucket("point_id"), "_home": F.lit(True)}
+        spread = F.pmod(F.hash("point_id"), F.lit(_BLOCKS_AT_INFINITY))
+        nowhere = {"_block0": F.lit(float("inf")), "_block1": spread, "_home": F.lit(True)}
         unusable = points.filter(~self._rule.usable).withColumns(nowhere)
         return copy_to_blocks(points, self._rule).unionByName(unusable, allowMissingColumns=True)
 
-    def _revised_blocks(self, upserts: DataFrame, outdated: DataFrame) -> DataFrame:
-        rule, fresh = self._rule, self._copies(upserts)
-        stale = self._blocks.read().join(outdated, "point_id", "left_semi")
-        touched = fresh.select(*rule.blocks).unionByName(stale.select(*rule.blocks)).distinct()
-        touched = stage(touched.withColumn("bucket", self._bucket(*rule.blocks)))
-
-        stored = self._blocks.partitions_of(touched).filter("flag IS NOT NULL")
-        staying = stored.join(touched, rule.blocks, "left_semi").join(outdated, "point_id", "left_anti")
-        copies = stage(staying.filter("_home IS NOT NULL").select(*fresh.columns).unionByName(fresh))
+    def _changed_blocks(self, upserts: DataFrame, outdated: DataFrame) -> DataFrame:
+        rule, fresh, stored = self._rule, self._copies(upserts), self._blocks.read().filter("_home IS NOT NULL")
+        touched = _Blocks(fresh.select(_BLOCK).union(stored.join(outdated, "point_id", "left_semi").select(_BLOCK)))
+        staying = touched.pick(stored).join(outdated, "point_id", "left_anti")
+        copies = stage(staying.select(*fresh.columns).unionByName(fresh))
         noise = copies.filter(~rule.usable).withColumns({"flag": F.lit("noise"), "_fragment": F.col("point_id")})
         redone = cluster_blocks(copies.filter(rule.usable), rule).unionByName(noise, allowMissingColumns=True)
-        return (
-            stored.join(touched, rule.blocks, "left_anti")
-            .unionByName(redone.withColumn("bucket", self._bucket(*rule.blocks)))
-            # A blank row makes sure that a bucket is replaced even if its last point has gone.
-            .unionByName(touched.select("bucket").distinct(), allowMissingColumns=True)
-        )
-
-    def _revised_labels(self, batch: str) -> DataFrame:
-        blocks = self._blocks.read()
-        anchors = anchor_fragments(blocks, self._rule)
-        now = label_home_rows(blocks, anchors, "anchor_id", self._rule).select("point_id", "anchor_id", "flag")
-        before = self.labels().withColumnsRenamed({"anchor_id": "old_anchor_id", "flag": "old_flag"})
-        same = F.expr("anchor_id <=> old_anchor_id AND flag <=> old_flag")
-        merged = now.join(before, "point_id", "full").select(
-            "point_id",
-            "anchor_id",
-            F.coalesce("flag", F.lit(_DELETED)).alias("flag"),
-            F.when(same, F.col("changed_in")).otherwise(batch).alias("changed_in"),
-            self._bucket("point_id").alias("bucket"),
-        )
-        merged = stage(merged)
-        changed_buckets = merged.filter(F.col("changed_in") == batch).select("bucket").distinct()
-        return merged.join(F.broadcast(changed_buckets), "bucket", "left_semi")
+        # A blank row makes sure that a block is replaced even if its last point has gone.
+        return redone.unionByName(touched.table, allowMissingColumns=True)
+
+    def _changed_links(self, batch: int | str) -> DataFrame:
+        """A link joins two fragments that share a core. Those of the touched blocks and around them are made anew."""
+        touched = stage(self._blocks.written_in(batch).filter("flag IS NULL").select(_BLOCK))
+        around = for_each(for_each(touched, "step0", (-1, 0, 1)), "step1", (-1, 0, 1))
+        around = _Blocks(around.selectExpr("_block0 + step0 AS _block0", "_block1 + step1 AS _block1"))
+        shared = around.pick(self._blocks.read()).filter("flag = 'core' AND _shared").groupBy("point_id")
+        shared = shared.agg(F.collect_set(F.struct(*_BLOCK, "_fragment")).alias("ends"))
+        fresh = shared.select(F.array_min("ends").alias("one"), F.explode("ends").alias("other")).filter("one <> other")
+
+        before = staying = self._links.read()
+        for end in ("one", "other"):
+            staying = staying.join(touched, [staying[end][axis] == touched[axis] for axis in _BLOCK], "left_anti")
+        links, count = stage_counted(staying.select("one", "other").union(fresh).distinct())
+        edges = links.selectExpr("one._fragment AS src", "other._fragment AS dst")
+        roots = Lookup(lowest_connected(edges, contracted=True, at_most=count), ["vertex"])
+        now = roots.join(links.withColumn("vertex", F.col("one._fragment")), "left")
+        now = now.select("one", "other", F.coalesce("root", "vertex").alias("anchor_id"))
+        return _differences(now, before, ["one", "other"])
+
+    def _changed_labels(self, batch: int | str) -> DataFrame:
+        touched = self._blocks.written_in(batch).filter("flag IS NULL").select(_BLOCK)
+        blocks = _Blocks(touched.union(self._links.written_in(batch).select(F.inline(_ends())).select(_BLOCK)))
+
+        def labels(before: int | str | None) -> DataFrame:
+            rows = blocks.pick(self._blocks.read(before))
+            linked = blocks.pick(self._links.read(before).select(F.inline(_ends()), "anchor_id"))
+            names = name_fragments(rows, linked.selectExpr("_fragment AS vertex", "anchor_id AS root"), self._rule)
+            return label_home_rows(rows, names, "anchor_id", self._rule).select("point_id", "anchor_id", "flag")
+
+        return _differences(labels(None), labels(batch), ["point_id"]).withColumn("changed_in", F.lit(str(batch)))
+
+
+def _ends() -> Column:
+    return F.array("one", "other")
+
+
+def _differences(now: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that are new or changed, and a row of nulls for each key that has gone."""
+    values = F.struct(*(name for name in now.columns if name not in keys))
+    compared = now.join(before.select(*keys, values.alias("_before")), keys, "full")
+    return compared.filter(~values.eqNullSafe(F.col("_before"))).drop("_before")

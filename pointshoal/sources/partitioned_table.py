@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.operators.relational import small_frame
 from pointshoal.sources import filesystem
+from pointshoal.sources.delta_table import check_batch_name
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,7 @@ class PartitionedTable:
         The new rows are saved in full before any partition is touched. After a stop at any point, calling this
         again for the same batch finishes from that copy instead of computing from half-replaced data.
         """
-        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", str(batch)):
-            raise ValueError(f"a batch name consists of letters, digits, '_' and '-', unlike {batch!r}")
+        check_batch_name(batch)
         pending, applied = f"{self.path}/_pending/{batch}", f"{self.path}/_applied/{batch}"
         if filesystem.exists(self.spark, applied):
             return

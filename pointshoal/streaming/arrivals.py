@@ -14,6 +14,7 @@ from pointshoal.functions.geometry import XY, is_finite
 from pointshoal.operators.dbscan import dbscan_by_group
 from pointshoal.operators.grid import assign_cells
 from pointshoal.operators.model import unexplained
+from pointshoal.sources.delta_table import DeltaTable
 from pointshoal.sources.outputs import write_table
 from pointshoal.sources.partitioned_table import PartitionedTable
 from pointshoal.staging import stage
@@ -32,29 +33,24 @@ def _with_day(arrivals: DataFrame) -> DataFrame:
 
 
 class CellHistogram:
-    """``cx, cy, n_points, last_seen`` per occupied cell. Spark keeps the counts; changed cells are upserted."""
+    """``cx, cy, n_points, last_seen`` per occupied cell. Spark keeps the counts; only changed cells are written."""
 
-    _SCHEMA = "cx long, cy long, n_points long, last_seen timestamp_ntz, bucket int"
+    _SCHEMA = "cx long, cy long, n_points long, last_seen timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, path: str, size: float, n_buckets: int = 8):
-        self._path, self._size, self._n_buckets = path, size, n_buckets
-        self._table = PartitionedTable(spark, f"{path}/table", self._SCHEMA, "bucket")
+    def __init__(self, spark: SparkSession, path: str, size: float):
+        self._path, self._size = path, size
+        self._table = DeltaTable(spark, f"{path}/table", self._SCHEMA, ["cx", "cy"], "n_points")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         cells = assign_cells(_first_deliveries(arrivals.filter(is_finite(*XY))), self._size).groupBy("cx", "cy")
         counts = cells.agg(F.count("*").alias("n_points"), F.max("seen_at").alias("last_seen"))
-        # Nearby cells share a bucket, so a batch from one area rewrites little.
-        bucket = F.expr(f"pmod(hash(shiftright(cx, 6), shiftright(cy, 6)), {self._n_buckets})")
-        return for_each_batch(counts.withColumn("bucket", bucket), self._path, self._upsert, mode="update")
+        return for_each_batch(counts, self._path, self._upsert, mode="update")
 
     def _upsert(self, changed: DataFrame, batch: int) -> None:
-        def revised() -> DataFrame:
-            return self._table.partitions_of(changed).join(changed, ["cx", "cy"], "left_anti").unionByName(changed)
-
-        self._table.replace(batch, revised)
+        self._table.append(batch, lambda: changed)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read()
 
 
 class NoiseAlerts:

@@ -13,9 +13,9 @@ from pointshoal.streaming.batches import for_each_batch
 class MaintainedClusters:
     """Feeds a stream of points into a ``ClusterStore``; after each batch its labels are right for all points."""
 
-    def __init__(self, spark: SparkSession, path: str, eps: float, min_points: int = 4, n_buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, eps: float, min_points: int = 4):
         self._path = path
-        self._store = ClusterStore(spark, f"{path}/store", eps, min_points, n_buckets)
+        self._store = ClusterStore(spark, f"{path}/store", eps, min_points)
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
         return for_each_batch(points.select("point_id", *XY), self._path, self._add)

@@ -2,6 +2,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +11,10 @@ from pointshoal.jobs.cluster_store import ClusterStore
 from pointshoal.jobs.point_table import merge_changes
 from pointshoal.operators.relational import small_frame
 from pointshoal.sources import filesystem
+from pointshoal.sources.delta_table import DeltaTable
 from pointshoal.sources.partitioned_table import PartitionedTable
 from pointshoal.sources.tables import SCHEMAS
+from tests import brute_force
 from tests.support import NAN, point_frame, rows_of
 
 
@@ -28,6 +31,14 @@ def test_staged_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spar
     assert not part.exists()
 
 
+def test_only_staged_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own, staged = spark.read.parquet(f"{tmp_path}/own"), staging.stage(spark.range(3))
+    parts = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (own, staged)]
+    staging.release(own, staged, staged)
+    assert [part.exists() for part in parts] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -52,6 +63,24 @@ def test_a_batch_that_stops_after_replacing_partitions_is_not_applied_twice(spar
         assert rows_of(table.read()) == [(11, 1), (20, 2)]
 
 
+def test_appended_batches_replace_keys_and_are_merged_in_time(spark, tmp_path):
+    table = DeltaTable(spark, str(tmp_path), "key long, value long", ["key"], "value")
+
+    def append(batch, *rows):
+        table.append(batch, lambda: small_frame(spark, table.schema, rows).coalesce(1))
+
+    append(0, (1, 10), (1, 11), (2, 20), (3, 30))
+    append(1, (1, 12), (2, None))
+    append(1, (3, 99))
+    (tmp_path / "000000002.2").mkdir()
+    assert rows_of(table.read()) == [(1, 12), (3, 30)]
+    append(2, (2, 21))
+    append(3, (3, None))
+    assert [path.suffix for path in sorted(tmp_path.iterdir())] == [".0", ".1", ".2", ".2", "._merged", ".3"]
+    assert rows_of(table.read()) == [(1, 12), (2, 21)]
+    assert rows_of(table.read(before=3)) == [(1, 12), (2, 21), (3, 30)]
+
+
 def test_merging_changes_again_alters_nothing(spark, tmp_path):
     changes = change_frame(spark, (0, "delete", None, None), (5, "upsert", 1, NAN), (1, "touch", 9, 9))
     once = merge_changes(point_frame(spark, [(0, 0), (1, 1)]), changes, str(tmp_path / "once"))
@@ -77,3 +106,21 @@ def test_stored_clusters_split_and_vanish_and_repeats_change_nothing(spark, tmp_
         assert rows_of(store.labels()) == expected
     with pytest.raises(ValueError, match="was built with"):
         ClusterStore(spark, str(tmp_path), eps=2, min_points=2)
+
+
+def test_a_local_update_writes_only_its_blocks_and_the_labels_that_change(spark, tmp_path):
+    store = ClusterStore(spark, str(tmp_path), eps=1, min_points=3)
+    cloud = np.array([*((x, 0) for x in range(400)), *((x, 500) for x in range(400))], dtype=float)
+    store.update("load", point_frame(spark, cloud))
+
+    def move(batch, point_id, position):
+        cloud[point_id] = position
+        store.update(batch, point_frame(spark, [position], first_id=point_id))
+        labels = brute_force.dbscan(brute_force.squared_distances(cloud) <= 1, 3)
+        expected = [(at, labels.index((own, "core")) if own else None, flag) for at, (own, flag) in enumerate(labels)]
+        assert rows_of(store.labels().drop("changed_in")) == expected
+        return [spark.read.parquet(f"{tmp_path}/{table}/*.{batch}").count() for table in ("blocks", "labels")]
+
+    assert move("shorten", 399, (399, 9)) == [pytest.approx(50, abs=25), 2]
+    assert move("split", 100, (100, 9)) == [pytest.approx(70, abs=25), 300]
+    assert move("fuse", 100, (100, 0)) == [pytest.approx(70, abs=25), 300]
