@@ -55,9 +55,9 @@ def assign_tiles(points: DataFrame, tiles: DataFrame) -> DataFrame:
     return placed.unionByName(points.filter(~is_finite(*XY)), allowMissingColumns=True)
 
 
-def tile_load_report(points: DataFrame, tiles: DataFrame, eps: float) -> DataFrame:
+def tile_load_report(points: DataFrame, tiles: DataFrame, eps: float, *, id_col: str = "point_id") -> DataFrame:
     """Per finite tile, the points it owns (``n_home``), must merge (``n_margin``) and sees (``n_halo``)."""
-    loads = halo_join(points.select(*XY), tiles, eps).groupBy("tile_id")
+    loads = halo_join(points.select(id_col, *XY), tiles, eps).groupBy("tile_id")
     loads = loads.agg(
         F.count_if("is_home").alias("n_home"),
         F.expr("count_if(is_home AND NOT is_interior)").alias("n_margin"),
@@ -82,10 +82,12 @@ def cluster_per_tile(
 def cluster_through_tiles(
     points: DataFrame, tiles: DataFrame, eps: float, min_points: int = 4, *, id_col: str = "point_id"
 ) -> DataFrame:
-    """Cluster tile by tile and merge: id, ``cluster_id``, ``flag``, ``n_shards`` for the points that a tile sees.
+    """Cluster tile by tile and merge: id, ``cluster_id``, ``flag``, ``n_shards`` for every point.
 
-    If the tiles cover all points, the labels are those of ``dbscan``.
+    A point that no tile sees is noise in 0 shards. If the tiles cover all finite points, the labels are those of
+    ``dbscan``.
     """
     local = stage(cluster_per_tile(points, tiles, eps, min_points, id_col=id_col))
     merged = merge_tile_labels(local.withColumnsRenamed({"tile_id": "shard_id", id_col: "member_id"}))
-    return merged.withColumnRenamed("member_id", id_col)
+    labels = points.select(id_col).join(merged.withColumnRenamed("member_id", id_col), id_col, "left")
+    return labels.fillna({"cluster_id": 0, "flag": "noise", "n_shards": 0})

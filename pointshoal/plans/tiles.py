@@ -124,5 +124,5 @@ def cluster_through_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLUSTER_THROUGH_TILES_SQL = f"""
-    SELECT point_id, cluster_id, flag, count(*) AS n_shards
-    FROM {sql.clustered()} JOIN ({BALANCED_TILES_SQL}) ON {_IN_HALO} GROUP BY ALL"""
+    SELECT point_id, cluster_id, flag, count(tile_id) AS n_shards
+    FROM {sql.clustered()} LEFT JOIN ({BALANCED_TILES_SQL}) ON {_IN_HALO} GROUP BY ALL"""
