@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,21 +14,30 @@ from pointshoal.staging import stage_counted
 Centres = list[list[float]]
 
 
-def _nearest_centre(features: Sequence[str], centres: Centres) -> Column:
-    """Its number, from 1. As a SQL formula this would have to be compiled anew in every pass."""
+def _squared_distances(features: Sequence[str], centres: Centres) -> str:
+    """SQL for an array with one value per centre.
+
+    The centres are read from a constant array at a place that Spark cannot work out beforehand. They so stay out
+    of the generated code, which is compiled once instead of in every pass.
+    """
+    names = [quoted(name) for name in features]
+    zero = f"int(isnan({names[0]}))"
 
-    def choose(*columns):
-        values = np.array([column.to_numpy() for column in columns], dtype=np.float64)
-        squares = [np.square(values - np.array(centre)[:, None]).sum(axis=0) for centre in centres]
-        return pa.array(np.argmin(squares, axis=0) + 1, pa.int32())
+    def from_array(centre: list[float]) -> list[str]:
+        return [f"get(array({double_sql(value)}), {zero})" for value in centre]
 
-    return F.arrow_udf(choose, "int")(*features)
+    return f"array({', '.join(squared_distance_sql(names, from_array(centre)) for centre in centres)})"
+
+
+def _nearest_centre(features: Sequence[str], centres: Centres) -> Column:
+    """Its number, from 1."""
+    squares = F.expr(_squared_distances(features, centres))
+    return F.array_position(squares, F.array_min(squares)).cast("int")
 
 
 def _distance(features: Sequence[str], centres: Centres) -> Column:
     """From each row to the centre of its ``group_id``."""
-    own_centre = [f"array({', '.join(map(double_sql, values))})[group_id - 1]" for values in zip(*centres)]
-    return F.sqrt(F.expr(squared_distance_sql([quoted(name) for name in features], own_centre)))
+    return F.expr(f"sqrt({_squared_distances(features, centres)}[group_id - 1])")
 
 
 def _summarise(rows: DataFrame, features: Sequence[str], group: Column, previous_group: Column) -> list[Row]:

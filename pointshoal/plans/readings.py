@@ -24,9 +24,9 @@ NEAREST_SLACK = 1.5
 _FEATURE_LIST = ", ".join(FEATURES)
 
 
-def _complete(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "meter_readings")
-    return meters.complete_readings(readings.select("reading_id", *more, *FEATURES))
+    return meters.complete_readings(readings.select("reading_id", *FEATURES))
 
 
 def profile_reading_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +61,11 @@ def project_standardized_readings(spark: SparkSession, data_dir: str) -> DataFra
 
 def project_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later readings under a projection fitted on history, with how badly each fits its plane."""
-    readings, path = _complete(spark, data_dir, "read_at"), scratch_path(spark, "projection")
+    readings, path = read_table(spark, data_dir, "meter_readings"), scratch_path(spark, "projection")
     is_history = F.col("read_at") < F.lit(HISTORY_ENDS).cast("timestamp_ntz")
-    Projection.fit(readings.filter(is_history), FEATURES).save(spark, path)
+    Projection.fit(meters.complete_readings(readings.filter(is_history)), FEATURES).save(spark, path)
     model = Projection.load(spark, path)
-    later = readings.filter(~is_history & F.lit(model.n_rows >= 2))
+    later = meters.complete_readings(readings.filter(~is_history & F.lit(model.n_rows >= 2)))
     return model.project(later, residual=True).select("reading_id", "x", "y", "residual")
 
 

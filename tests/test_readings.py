@@ -10,7 +10,7 @@ from pointshoal.operators.relational import small_frame
 from pointshoal.plans import files, readings, sql
 from pointshoal.sources.tables import FEATURES
 from tests import brute_force
-from tests.support import NAN, point_frame, rows_of
+from tests.support import NAN, physical_plan, point_frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,11 @@ def test_stored_projection_is_fitted_on_history_only(spark, data_dir, complete,
     assert_allclose(in_order(readings.project_with_stored_model(spark, data_dir)), expected, atol=1e-8)
 
 
+def test_the_date_filter_of_the_stored_projection_reaches_the_scan(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2_000)
+    assert "GreaterThanOrEqual(read_at" in physical_plan(readings.project_with_stored_model(spark, data_dir))
+
+
 def test_exports_are_projected_like_readings(spark, data_dir, duck):
     lines = duck.sql(f"""
         SELECT file_id, line_no,
