@@ -12,7 +12,6 @@ hold a pivot, so it costs linear time. Cells are cut into blocks, so no task gro
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np

@@ -2,6 +2,9 @@
 
 Texts with equal n-gram sets are collapsed first. Chosen paths over short signatures then propose groups of
 candidates. Only the texts in such groups are read again, and their full sets decide every link.
+
+A crowd of near copies is compared block by block, as differences from its centre. Links among the copies that are
+close to that centre are counted without comparing them, so a tight crowd costs linear time.
 """
 
 from __future__ import annotations
@@ -11,14 +14,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.llm.chosen_path import PathPlan, candidate_groups
-from pointshoal.llm.links import compare_blocks, distinct_items, with_classes
+from pointshoal.llm.links import clique_tallies, compare_blocks, distinct_items, with_classes
 from pointshoal.llm.shingles import shingle_set, shingle_summary
 from pointshoal.llm.text import document_key, unboxed, whole_text, with_findings
 from pointshoal.operators.components import lowest_connected
+from pointshoal.operators.ranking import top_per_group
 from pointshoal.operators.skew import Lookup
 from pointshoal.staging import release, stage
 
@@ -26,6 +30,7 @@ from pointshoal.staging import release, stage
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 21
 _STRIP_CELLS = 1 << 21
+_VOTERS = 15
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray, same: bool) -> np.ndarray:
@@ -49,30 +54,65 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray, same: bool) -> np.ndarray
 
 
 def _jaccard_links(left: pa.RecordBatch, right: pa.RecordBatch, threshold: float) -> np.ndarray:
-    common = _overlaps(left["shingles"], right["shingles"], same=left is right)
-    sizes = left["shingles"].value_lengths().to_numpy()[:, None] + right["shingles"].value_lengths().to_numpy()
-    return common / (sizes - common) >= threshold
+    """Two sets differ exactly where their differences from a common centre do, so either may be in ``shingles``."""
+    listed = left["shingles"].value_lengths().to_numpy()[:, None] + right["shingles"].value_lengths().to_numpy()
+    differing = listed - 2 * _overlaps(left["shingles"], right["shingles"], same=left is right)
+    sizes = left["size"].to_numpy()[:, None] + right["size"].to_numpy()
+    return (sizes - differing) / (sizes + differing) >= threshold
 
 
-def _in_blocks(groups: DataFrame, items: DataFrame) -> DataFrame:
-    """``key, node, copies, cell, block, partners`` of the candidates. A cell is a family of overlapping groups.
+def _blocks_needed() -> Column:
+    return F.ceil(F.sum(F.greatest(F.size("shingles"), F.lit(BLOCK_SHINGLES // BLOCK_SETS))) / BLOCK_SHINGLES)
 
-    Most cells fit one block. In the others, a set meets only the blocks that hold members of its groups.
-    """
+
+def _candidate_sets(texts: DataFrame, rows: DataFrame, items: DataFrame, groups: DataFrame, n: int) -> DataFrame:
+    """``node, copies, size, draw, cell, shingles`` of the candidates. A cell is a family of overlapping groups."""
     edges = groups.select(F.col("node").alias("src"), F.col("anchor").alias("dst"))
     cells = lowest_connected(edges, contracted=True).select(F.col("vertex").alias("node"), F.col("root").alias("cell"))
-    members = stage(items.select("node", "key", "copies", "digest", "size").join(cells, "node"))
-    n_blocks = F.ceil(F.sum(F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))))
-    large = Lookup(members.groupBy("cell").agg(n_blocks.alias("n_blocks")).filter("n_blocks > 1"), ["cell"])
-    in_one = large.join(members, "left_anti").withColumns({"block": F.lit(0), "partners": F.array(F.lit(0))})
-    columns = "key", "node", "copies", "cell", "block", "partners"
-    if not large.n_rows:
-        return in_one.select(*columns)
-    in_many = large.join(members).withColumn("block", F.pmod(F.xxhash64("digest"), "n_blocks").cast("int"))
-    grouped = in_many.join(groups, "node")
+    members = items.select("node", "key", "copies", "size", F.xxhash64("digest").alias("draw")).join(cells, "node")
+    found = Lookup(members, ["key"]).join(texts, keys=rows).dropDuplicates(["key"])
+    return found.withColumn("shingles", shingle_set(F.col("text"), n)).drop("key", "text")
+
+
+def _around_centres(sets: DataFrame, threshold: float) -> DataFrame:
+    """Replace each set by its difference from its cell's centre: the n-grams that most of a few members hold.
+
+    Sets that are ``central`` differ from it so little that, by the triangle inequality, they all link to each other.
+    """
+    votes = top_per_group(sets, ["cell"], ["draw"], _VOTERS).select("cell", F.explode("shingles").alias("shingle"))
+    elected = votes.groupBy("cell", "shingle").count().filter(2 * F.col("count") > _VOTERS)
+    centres = Lookup(elected.groupBy("cell").agg(F.collect_list("shingle").alias("centre")), ["cell"])
+    difference = F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"))
+    moved = centres.join(sets, "left").withColumn("shingles", F.coalesce(difference, "shingles")).drop("centre")
+    return moved.withColumn("central", F.size("shingles") * (1 + threshold + 1e-9) <= F.col("size") * (1 - threshold))
+
+
+def _in_blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``block``, negative for central sets, and ``partners``, the blocks with members of the set's groups.
+
+    Central blocks are no partners of each other.
+    """
+    sizes = Lookup(sets.groupBy("cell", "central").agg(_blocks_needed().alias("n_blocks")), ["cell", "central"])
+    number = F.pmod("draw", "n_blocks").cast("int")
+    placed = sizes.join(sets).withColumn("block", F.when(F.col("central"), -1 - number).otherwise(number))
+    grouped = placed.select("node", "block").join(groups, "node")
     reach = Lookup(grouped.groupBy("anchor").agg(F.collect_set("block").alias("blocks")), ["anchor"])
-    partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
-    return in_one.select(*columns).unionByName(reach.join(grouped).groupBy(*columns[:-1]).agg(partners))
+    wanted = F.filter("blocks", lambda other: F.greatest(other, "block") >= 0)
+    partners = F.array_distinct(F.flatten(F.collect_list(wanted))).alias("partners")
+    to_compare = reach.join(grouped).groupBy("node").agg(partners).filter(F.size("partners") > 0)
+    return placed.drop("central", "n_blocks").join(to_compare, "node")
+
+
+def _verified(sets: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """The tallies of the true links. Most cells fit one block; only the others need centres and partners."""
+    test = partial(_jaccard_links, threshold=threshold)
+    large = Lookup(sets.groupBy("cell").agg(_blocks_needed().alias("n_blocks")).filter("n_blocks > 1"), ["cell"])
+    in_one_block = sets.withColumns({"block": F.lit(0), "partners": F.array(F.lit(0))})
+    if not large.n_rows:
+        return compare_blocks(in_one_block, test)
+    crowds = stage(_around_centres(large.join(sets, "left_semi"), threshold))
+    compared = compare_blocks(large.join(in_one_block, "left_anti").unionByName(_in_blocks(crowds, groups)), test)
+    return compared.unionByName(clique_tallies(crowds.filter("central").select("node", "copies", "cell")))
 
 
 def _classes(
@@ -87,11 +127,9 @@ def _classes(
     items, _ = distinct_items(rows, F.min("key").alias("key"), *shared)
 
     groups = stage(candidate_groups(items, PathPlan.for_recall(threshold, recall), bucket_rows))
-    candidates = Lookup(_in_blocks(groups, items), ["key"]).join(texts, keys=rows).dropDuplicates(["key"])
-    candidates = candidates.withColumn("shingles", shingle_set(F.col("text"), n)).drop("key", "text")
-    tallies = compare_blocks(candidates, partial(_jaccard_links, threshold=threshold))
-    classes = with_classes(rows.select("key", "id", "digest"), items, tallies)
-    release(items, groups)
+    sets = stage(_candidate_sets(texts, rows, items, groups, n))
+    classes = with_classes(rows.select("key", "id", "digest"), items, _verified(sets, groups, threshold))
+    release(items, groups, sets)
     return classes
 
 

@@ -42,7 +42,8 @@ def test_vectors_of_distant_clusters_are_not_replicated():
     pivots, chance = np.eye(16)[:4], np.random.default_rng(0)
     vectors = np.repeat(pivots, 50, axis=0) + chance.normal(size=(200, 16)) * 0.08
     routes = _route(pa.array(vectors.tolist()), pivots, radius=0.3).to_pylist()
-    assert all({cell % 4 for cell in [route["home"], *route["visits"]]} == {at // 50} for at, route in enumerate(routes))
+    for at, route in enumerate(routes):
+        assert {cell % 4 for cell in [route["home"], *route["visits"]]} == {at // 50}
 
 
 def test_odd_vectors_and_ids(spark):

@@ -37,8 +37,10 @@ def test_markup_host_domain_and_suffix_decide_what_the_text_cannot(spark):
         (None, prose(2, 30, SYLLABLES["bb"]), None, None, "bb", "bb"),
     ]
     docs = with_clashing_columns(small_frame(spark, SCHEMA, rows + [case[:4] for case in cases]), "language", "prior")
-    found = identify_language(docs, model, F.col("declared"), F.col("host"), keep=["doc_id", "language", "prior"]).collect()
-    assert len(found) == len(rows) + len(cases) and all(0.5 < row.confidence <= 1 and row.prior == "own" for row in found)
+    keep = ["doc_id", "language", "prior"]
+    found = identify_language(docs, model, F.col("declared"), F.col("host"), keep=keep).collect()
+    assert len(found) == len(rows) + len(cases)
+    assert all(0.5 < row.confidence <= 1 and row.prior == "own" for row in found)
     verdicts = {row.doc_id: (row.language, row.text_language) for row in found}
     assert [verdicts[case[0]] for case in cases] == [case[4:] for case in cases]
 
@@ -67,7 +69,8 @@ def test_parts_of_an_address(spark, url, parts):
 
 
 def test_markup_gives_its_language_and_visible_text(spark):
-    html = "<HTML class=x LANG='pt-BR'><script>a='</p>'</script><nav>menu</nav><p>1 < 2<!-- no --><p>b<b>c</b>&amp;d<style>"
+    html = "<HTML class=x LANG='pt-BR'><script>a='</p>'</script><nav>menu</nav>"
+    html += "<p>1 < 2<!-- no --><p>b<b>c</b>&amp;d<style>"
     pages = small_frame(spark, "html string", [[html], ["<html><p lang=en>"], [None]])
     found = pages.select(web.declared_language(F.col("html")), web.visible_text(F.col("html"))).collect()
     assert list(map(tuple, found)) == [("pt", "1 < 2 \nbc d"), (None, ""), (None, None)]

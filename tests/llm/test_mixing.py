@@ -29,7 +29,8 @@ def shared_out(sizes, weights, budget):
     full = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
-        shares = {source: (budget - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        per_weight = (budget - sum(full.values())) / sum(rest.values())
+        shares = {source: weight * per_weight for source, weight in rest.items()}
         if not (over := {source: 2 * sizes[source] for source in rest if shares[source] > 2 * sizes[source]}):
             return full | shares
         full |= over

@@ -63,7 +63,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(word_tokenizer, texts
 def test_sequences_give_back_every_row_token_for_token(spark, name):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "Twice, here."), (3, "Twice, here."), (4, prose(1, 3000))]
     rows += [(5, "a " * 14 + "a"), (6, "a " * 15 + "a"), *((10 + seed, prose(seed, seed)) for seed in range(12))]
-    packed = pack_pieces(token_pieces(with_clashing_columns(text_frame(spark, rows), "ids"), tokenizer_path(name), 16), 16)
+    docs = with_clashing_columns(text_frame(spark, rows), "ids")
+    packed = pack_pieces(token_pieces(docs, tokenizer_path(name), 16), 16)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in packed_sequences(packed).collect()}
     pieces = packed.collect()
     assert_gapless(pieces, 16)

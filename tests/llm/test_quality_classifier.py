@@ -16,8 +16,8 @@ from tests.support import rows_of
 def test_held_out_documents_are_classified_rightly(spark, corpus_dir):
     docs, labels = (read_corpus(spark, corpus_dir, name) for name in ("documents", "labels"))
     classifier = QualityClassifier.fit(docs, labels.filter("doc_id % 2 = 0"), max_examples=180)
-    scored = score_quality(docs, classifier, [F.col("source")]).join(labels.withColumnRenamed("quality", "good"), "doc_id")
-    verdicts = rows_of(scored.filter("doc_id % 2 = 1"), "good", "kept")
+    scored = score_quality(docs, classifier, [F.col("source")]).select("doc_id", "kept")
+    verdicts = rows_of(scored.join(labels.filter("doc_id % 2 = 1"), "doc_id"), "quality", "kept")
     assert np.mean([kept for good, kept in verdicts if good == 1]) >= 0.97
     assert np.mean([kept for good, kept in verdicts if good == 0]) <= 0.1
 

@@ -49,7 +49,8 @@ def test_packed_documents_hold_every_token_in_nearly_the_fewest_sequences(run, c
 def test_source_mix_meets_every_target_to_a_word(run, corpus):
     docs = {row[0]: row[1:] for row in corpus.sql("SELECT doc_id, source, text FROM documents").fetchall()}
     mix = run(queries.source_mix).collect()
-    assert {row.doc_id: row.size for row in mix} == {key: len((doc[1] or "").encode().split()) for key, doc in docs.items()}
+    sizes = {doc_id: len((text or "").encode().split()) for doc_id, (_, text) in docs.items()}
+    assert {row.doc_id: row.size for row in mix} == sizes
     targets, taken = {docs[row.doc_id][0]: row.target for row in mix}, Counter()
     for row in mix:
         assert 0 <= row.taken <= 2 * row.size

@@ -48,7 +48,7 @@ def test_a_format_seen_in_assignments_is_found_where_it_stands_alone(spark):
     assigned = [f"{prose(seed, 10)} api_key = {made_up_key(seed)} end" for seed in range(60)]
     alone = [f"see {made_up_key(seed)} here" for seed in range(100, 150)]
     long_words = ["".join(words(seed, 8)) for seed in range(100)]
-    harmless = [*long_words, *map(str.upper, long_words), "some-long-hyphenated-words", "getElementsByTagName", "_" * 30]
+    harmless = [*long_words, *map(str.upper, long_words), "long-hyphenated-words", "getElementsByTagName", "_" * 30]
     texts = [*assigned, *alone, *(f"{prose(at, 20)} {word} end" for at, word in enumerate(harmless))]
     scanned = scan_secrets(text_frame(spark, enumerate(texts))).collect()
     learned = {row.text[span.start : span.end] for row in scanned for span in row.secrets if span.kind == "learned"}

@@ -4,6 +4,7 @@ import pytest
 
 from pointshoal.llm import drop_near_duplicates, jaccard_join, text_dedup
 from pointshoal.llm.chosen_path import PathPlan
+from pointshoal.llm.links import compare_blocks as compare
 from tests.llm.support import in_order, links_and_classes, prose, text_frame, with_clashing_columns, words
 from tests.support import rows_of
 
@@ -33,6 +34,15 @@ def test_crowds_chains_and_templates_equal_brute_force(spark, monkeypatch):
     assert rows_of(jaccard_join(text_frame(spark, rows), bucket_rows=24)) == brute_force(rows)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(text_dedup, "compare_blocks", lambda *both: compared.append(both[0].count()) or compare(*both))
+    chance, original = random.Random(0), words("crowd", 200)
+    crowd = text_frame(spark, [(doc_id, edited(original, 1, chance)) for doc_id in range(3000)])
+    assert rows_of(jaccard_join(crowd)) == [(doc_id, 0, 2999) for doc_id in range(3000)]
+    assert compared == [0]
+
+
 NUMBERED = [f"w{number}" for number in range(120)]
 ODD_ROWS = [
     (1, None),
