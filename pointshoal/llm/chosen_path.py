@@ -24,6 +24,7 @@ from pointshoal.llm.links import matrix_roots
 from pointshoal.llm.shingles import SIGNATURE_LENGTH
 from pointshoal.operators.relational import never_broadcast, spread_out, union_all
 from pointshoal.operators.skew import Lookup
+from pointshoal.staging import stage
 
 # A bucket that is still crowded at this depth is handed on whole, like one whose sets are all alike.
 MAX_DEPTH = 8
@@ -118,16 +119,17 @@ def candidate_groups(items: DataFrame, plan: PathPlan, bucket_rows: int) -> Data
     leaves, whole = [], []
     for depth in count(1):
         children = _children(parents, branches, plan.tokens)
-        crowded = Lookup(_crowded(children, plan, bucket_rows, may_split=depth < MAX_DEPTH), ["path"])
+        crowded = _crowded(children, plan, bucket_rows, may_split=depth < MAX_DEPTH)
+        crowded = Lookup(crowded, ["path"], to_split=F.count_if("split"))
         children = children.select("node", "path")
         if not crowded.n_rows:
             leaves.append(children)
             break
-        leaves.append(crowded.join(children, "left_anti"))
-        inside = crowded.join(children)
-        whole.append(inside.filter("NOT split").select("node", "anchor"))
-        descending = Lookup(inside.filter("split").select("node", "path"), ["node"])
-        if not descending.n_rows:
+        children = stage(crowded.join(children, "left"))
+        leaves.append(children.filter("split IS NULL").select("node", "path"))
+        whole.append(children.filter("NOT split").select("node", "anchor"))
+        if not crowded.seen["to_split"]:
             break
+        descending = Lookup(children.filter("split").select("node", "path"), ["node"])
         parents, branches = descending.join_unsalted(items, "inner"), plan.branches
     return union_all([_brute_force(union_all(leaves), items, plan.min_agreement), *whole]).distinct()
