@@ -3,7 +3,7 @@
 from pointshoal.llm.embedding_dedup import embedding_near_duplicates
 from pointshoal.llm.language_id import LanguageModel, identify_language
 from pointshoal.llm.line_dedup import drop_repeated_lines
-from pointshoal.llm.mixing import mix_sources, mixed_rows
+from pointshoal.llm.mixing import mix_documents, mix_sources
 from pointshoal.llm.packing import pack_pieces, packed_sequences
 from pointshoal.llm.quality_classifier import QualityClassifier, score_quality
 from pointshoal.llm.quality_rules import Rule, apply_quality_rules, profile_rules
@@ -24,8 +24,8 @@ __all__ = [
     "embedding_near_duplicates",
     "identify_language",
     "jaccard_join",
+    "mix_documents",
     "mix_sources",
-    "mixed_rows",
     "pack_pieces",
     "packed_sequences",
     "profile_rules",

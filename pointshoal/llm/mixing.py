@@ -12,9 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.llm.text import boxed, named, unboxed
+from pointshoal.llm.text import boxed, document_key, named, unboxed, whole_text, word_count
 from pointshoal.operators.ranking import number_rows, running_total
-from pointshoal.operators.skew import Lookup
+from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
 from pointshoal.staging import stage, stage_observed
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -88,8 +88,8 @@ def mix_sources(
 
     A null source is a source of its own. A null or negative size counts as 0, and such a document is not taken.
     Repeated rows are documents each. Reruns and other partitionings give the same result, up to which of several
-    rows with equal id, source and size comes first. Other columns pass through unless named like a new one.
-    No rows give no rows.
+    rows with equal id, source and size comes first. Other columns are staged and pass through, unless named like
+    a new one; ``mix_documents`` spares texts that. No rows give no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget_share < 0 or max_epochs < 1:
@@ -121,6 +121,27 @@ def mix_sources(
     )
 
 
-def mixed_rows(mixed: DataFrame) -> DataFrame:
-    """The result of ``mix_sources`` with one row per turn. Order it by ``mix_offset`` to read the stream."""
-    return mixed.withColumn("mix_offset", F.explode("mix_offsets")).drop("mix_offsets")
+def mix_documents(
+    docs: DataFrame,
+    weights: Weights,
+    budget_share: float = 1.0,
+    max_epochs: int = 2,
+    *,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    text_col: str = "text",
+) -> DataFrame:
+    """The whole documents that ``mix_sources`` takes by their words, once per turn. ``mix_offset`` orders them.
+
+    The mix is worked out on sizes alone, and texts move at most once. Of rows with equal id, source and text, one
+    takes the turns of all. Null and blank texts are never taken.
+    """
+    key = document_key(id_col, text_col).withField("source", named(source_col))
+    sizes = docs.select(key.alias("key"), word_count(whole_text(text_col)).alias("size"))
+    sizes = sizes.select("*", "key.id", "key.source")
+    mix = mix_sources(sizes, weights, budget_share, max_epochs, seed=seed, id_col="id")
+    turns = mix.select("key", F.explode("mix_offsets").alias("mix_offset"))
+    distinct = boxed(docs, key=key).dropDuplicates(["key"])
+    taken = balanced_join(distinct, turns, ["key"], crowded=crowded_keys(turns.limit(0), turns, ["key"]))
+    return unboxed(taken, mix_offset=F.col("mix_offset"))

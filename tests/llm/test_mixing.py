@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from pointshoal.llm import mix_sources, mixed_rows
+from pointshoal.llm import mix_documents, mix_sources
 from pointshoal.operators import ranking
 from pointshoal.operators.relational import small_frame
 from tests.llm.support import with_clashing_columns
@@ -58,10 +58,11 @@ def test_targets_are_reshared_and_met_whatever_the_partitioning(spark, monkeypat
 
 
 def test_every_stretch_of_the_stream_holds_whole_documents_in_proportion(spark):
-    docs = small_frame(spark, SCHEMA, documents({"web": 900, "books": 300, "unlisted": 50}))
-    stream = mixed_rows(mix_sources(docs, {"web": 1, "books": 3}, 0.5)).orderBy("mix_offset").collect()
+    rows = documents({"web": 900, "books": 300, "unlisted": 50}) + [(None, "web", 5)] * 4 + [(7, "web", None)]
+    docs = small_frame(spark, SCHEMA, rows).selectExpr("*", "repeat('word ', size) AS text")
+    mixed = mix_documents(with_clashing_columns(docs, "mix_offset"), {"web": 1, "books": 3}, 0.5)
+    stream = mixed.orderBy("mix_offset").collect()
     assert [row.mix_offset + row.size for row in stream[:-1]] == [row.mix_offset for row in stream[1:]]
-    assert all(row.taken in (row.size, 2 * row.size) for row in stream)
     for end in (50, 200, len(stream)):
         taken = by_source(stream[:end], "size")
         assert taken.keys() == {"web", "books"} and taken["books"] == pytest.approx(3 * taken["web"], abs=60)
