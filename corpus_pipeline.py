@@ -11,9 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointshoal.llm import apply_quality_rules, drop_near_duplicates, drop_repeated_lines, mix_sources, mixed_rows
+from pointshoal.llm import apply_quality_rules, drop_near_duplicates, drop_repeated_lines, mix_documents
 from pointshoal.llm.queries import MIX, pack_documents, read_corpus
-from pointshoal.llm.text import whole_text, word_count
 from pointshoal.staging import release, stage_scoped
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -37,8 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, always whole. Texts without words go; null is a source too."""
-    sized = docs.select(*COLUMNS, word_count(whole_text("text")).alias("size"))
-    return mixed_rows(mix_sources(sized, **MIX)).select(*COLUMNS)
+    return mix_documents(docs.select(*COLUMNS), **MIX).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
