@@ -7,7 +7,7 @@ from pointshoal.llm.mixing import mix_documents, mix_sources
 from pointshoal.llm.packing import pack_pieces, packed_sequences
 from pointshoal.llm.quality_classifier import QualityClassifier, score_quality
 from pointshoal.llm.quality_rules import Rule, apply_quality_rules, profile_rules
-from pointshoal.llm.secret_scan import SecretFormats, scan_secrets
+from pointshoal.llm.secret_scan import learn_formats, scan_secrets
 from pointshoal.llm.text_dedup import drop_near_duplicates, jaccard_join
 from pointshoal.llm.tokens import token_pieces
 from pointshoal.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
@@ -16,7 +16,6 @@ __all__ = [
     "LanguageModel",
     "QualityClassifier",
     "Rule",
-    "SecretFormats",
     "apply_quality_rules",
     "deduplicate_archives",
     "drop_near_duplicates",
@@ -24,6 +23,7 @@ __all__ = [
     "embedding_near_duplicates",
     "identify_language",
     "jaccard_join",
+    "learn_formats",
     "mix_documents",
     "mix_sources",
     "pack_pieces",

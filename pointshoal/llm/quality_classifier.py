@@ -106,9 +106,10 @@ class QualityClassifier:
 
     def evidence(self, text: Column) -> Column:
         """The log-likelihood ratio of a non-null text."""
+        weights = self.weights
 
         def weigh(texts: pa.Array) -> np.ndarray:
-            return np.clip(np.array(_feature_rows(texts)) @ self.weights, -MAX_EVIDENCE, MAX_EVIDENCE)
+            return np.clip(np.array(_feature_rows(texts)) @ weights, -MAX_EVIDENCE, MAX_EVIDENCE)
 
         return F.when(text.rlike(WORD), map_texts(weigh, "double", text)).otherwise(-MAX_EVIDENCE)
 

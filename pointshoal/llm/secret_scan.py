@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointshoal.functions.sampling import lot
 from pointshoal.llm.automata import Automaton
 from pointshoal.llm.batches import map_texts
 from pointshoal.llm.text import boxed, unboxed, whole_text
-from pointshoal.operators.ranking import top_per_group
+from pointshoal.operators.skew import Lookup
+from pointshoal.staging import stage
 
 # The kinds of span, in the order in which those with the same start are listed.
 BASE_KINDS = ("assign", "access", "hex")
@@ -90,24 +93,6 @@ class SecretFormats:
     formats: Mapping[str, Automaton]
     ordinary: Automaton
 
-    @classmethod
-    def learn(
-        cls, examples: DataFrame, max_examples: int = 1000, min_examples: int = 8, max_length: int = 256
-    ) -> SecretFormats:
-        """Infer the formats from rows of ``label, value``, where the label ``ordinary`` marks what is no secret.
-
-        Each label contributes a random ``max_examples`` of its distinct values of up to ``max_length`` credential
-        characters. A label with fewer than ``min_examples`` of them yields no format. Null rows are ignored.
-        """
-        usable = examples.filter(F.isnotnull("label") & F.col("value").rlike(rf"\A{_VALUE}{{1,{max_length}}}\z"))
-        distinct = usable.select("label", "value").distinct().withColumn("draw", F.xxhash64("value"))
-        values = defaultdict(list)
-        for label, value, _ in sorted(top_per_group(distinct, ["label"], ["draw"], max_examples).collect()):
-            values[label].append(value)
-        ordinary = Automaton.infer(values.pop(ORDINARY, []))
-        enough = {label: strings for label, strings in values.items() if len(strings) >= min_examples}
-        return cls({label: Automaton.infer(strings) for label, strings in enough.items()}, ordinary)
-
     def score(self, value: str) -> tuple[str | None, float | None]:
         """The likeliest format and its log-likelihood ratio to ordinary text; nulls if no format fits."""
         fits = ((automaton.log_likelihood(value), label) for label, automaton in self.formats.items())
@@ -121,6 +106,25 @@ class SecretFormats:
         return label, best - ordinary
 
 
+def learn_formats(
+    examples: DataFrame, max_examples: int = 1000, min_examples: int = 8, max_length: int = 256
+) -> SecretFormats:
+    """Infer the formats from rows of ``label, value``, where the label ``ordinary`` marks what is no secret.
+
+    Each label contributes a random sample of at most ``max_examples`` of its distinct values of up to
+    ``max_length`` credential characters; with fewer than ``min_examples`` it yields no format. Nulls are ignored.
+    """
+    usable = examples.filter(F.isnotnull("label") & F.col("value").rlike(rf"\A{_VALUE}{{1,{max_length}}}\z"))
+    distinct = stage(usable.select("label", "value").distinct())
+    sized = Lookup(distinct.groupBy("label").count(), ["label"]).join(distinct).withColumn("draw", lot("value"))
+    sample = sized.filter(F.col("draw") * F.col("count") <= max_examples)
+    drawn = sorted(sample.select("label", "draw", "value").collect())
+    values = {label: [row.value for row in own][:max_examples] for label, own in groupby(drawn, itemgetter(0))}
+    ordinary = Automaton.infer(values.pop(ORDINARY, []))
+    enough = {label: strings for label, strings in values.items() if len(strings) >= min_examples}
+    return SecretFormats({label: Automaton.infer(strings) for label, strings in enough.items()}, ordinary)
+
+
 def scan_secrets(
     docs: DataFrame, formats: SecretFormats | None = None, min_score: float = 15.0, *, text_col: str = "text"
 ) -> DataFrame:
@@ -134,7 +138,7 @@ def scan_secrets(
     A null or empty text has no spans, and repeated rows get the same ones. With too few examples to learn from,
     only the fixed patterns report. Other columns pass through unless named ``secrets``. No rows give no rows.
     """
-    formats = formats or SecretFormats.learn(labelled_strings(docs, text_col=text_col))
+    formats = formats or learn_formats(labelled_strings(docs, text_col=text_col))
 
     def scan(texts: pa.Array) -> list[list[tuple]]:
         results = []

@@ -73,5 +73,8 @@ def unboxed(rows: DataFrame, /, **columns: Column) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
-    """The boxed documents, joined to the ``findings`` about them, which have one row per ``key``."""
-    return Lookup(findings, ["key"]).join(boxed(docs, key=key), how)
+    """The boxed documents, joined to the ``findings`` about them, which have one row per ``key``.
+
+    Copies of a text differ in their keys. Only wholly repeated rows share one, and adaptive execution splits those.
+    """
+    return Lookup(findings, ["key"]).join_unsalted(boxed(docs, key=key), how)

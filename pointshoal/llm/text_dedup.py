@@ -65,12 +65,12 @@ def _blocks_needed() -> Column:
     return F.ceil(F.sum(F.greatest(F.size("shingles"), F.lit(BLOCK_SHINGLES // BLOCK_SETS))) / BLOCK_SHINGLES)
 
 
-def _candidate_sets(texts: DataFrame, rows: DataFrame, items: DataFrame, groups: DataFrame, n: int) -> DataFrame:
+def _candidate_sets(texts: DataFrame, items: DataFrame, groups: DataFrame, n: int) -> DataFrame:
     """``node, copies, size, draw, cell, shingles`` of the candidates. A cell is a family of overlapping groups."""
     edges = groups.select(F.col("node").alias("src"), F.col("anchor").alias("dst"))
     cells = lowest_connected(edges, contracted=True).select(F.col("vertex").alias("node"), F.col("root").alias("cell"))
     members = items.select("node", "key", "copies", "size", F.xxhash64("digest").alias("draw")).join(cells, "node")
-    found = Lookup(members, ["key"]).join(texts, keys=rows).dropDuplicates(["key"])
+    found = Lookup(members, ["key"]).join_unsalted(texts, "inner").dropDuplicates(["key"])
     return found.withColumn("shingles", shingle_set(F.col("text"), n)).drop("key", "text")
 
 
@@ -127,7 +127,7 @@ def _classes(
     items, _ = distinct_items(rows, F.min("key").alias("key"), *shared)
 
     groups = stage(candidate_groups(items, PathPlan.for_recall(threshold, recall), bucket_rows))
-    sets = stage(_candidate_sets(texts, rows, items, groups, n))
+    sets = stage(_candidate_sets(texts, items, groups, n))
     classes = with_classes(rows.select("key", "id", "digest"), items, _verified(sets, groups, threshold))
     release(items, groups, sets)
     return classes

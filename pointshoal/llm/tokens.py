@@ -65,6 +65,10 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether added tokens, if any, are bracketed markers, and a probe text comes out the same either way."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not all(re.fullmatch(r"[<\[]\S+[>\]]", content) for content in added):
+        return False
     ids, _ = _WordIds(tokenizer).encode(pa.array([_PROBE]))
     return ids.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 

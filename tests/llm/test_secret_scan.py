@@ -6,7 +6,7 @@ import string
 
 import pytest
 
-from pointshoal.llm import SecretFormats, scan_secrets
+from pointshoal.llm import learn_formats, scan_secrets
 from pointshoal.llm.automata import Automaton
 from pointshoal.operators.relational import small_frame
 from tests.llm.support import in_order, prose, text_frame, with_clashing_columns, words
@@ -60,7 +60,7 @@ def test_held_out_keys_are_given_their_own_format(spark):
     examples = [(label, made_up_key(seed, *shape)) for label, shape in shapes.items() for seed in range(80)]
     examples += [("rare", "abc123abc123"), (None, "x"), ("demo", None), ("demo", "not a key")]
     examples += [("ordinary", word) for word in words(0, 300)]
-    formats = SecretFormats.learn(small_frame(spark, "label string, value string", examples), max_examples=50)
+    formats = learn_formats(small_frame(spark, "label string, value string", examples), max_examples=50)
     assert formats.formats.keys() == shapes.keys()
     for label, shape in shapes.items():
         scores = [formats.score(made_up_key(seed, *shape)) for seed in range(100, 200)]
