@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
@@ -118,27 +120,23 @@ class ClusterStore:
         roots = Lookup(lowest_connected(edges, contracted=True, at_most=count), ["vertex"])
         now = roots.join(links.withColumn("vertex", F.col("one._fragment")), "left")
         now = now.select("one", "other", F.coalesce("root", "vertex").alias("anchor_id"))
-        return _differences(now, before, ["one", "other"])
+        compared = now.join(before.withColumnRenamed("anchor_id", "old_anchor_id"), ["one", "other"], "full")
+        return compared.filter("NOT anchor_id <=> old_anchor_id")
 
     def _changed_labels(self, batch: int | str) -> DataFrame:
+        """Label the affected blocks as they are now and as they were, as two groups of one run, and compare."""
+        ends, rule = F.inline(F.array("one", "other")), replace(self._rule, by=["is_now"])
         touched = self._blocks.written_in(batch).filter("flag IS NULL").select(_BLOCK)
-        blocks = _Blocks(touched.union(self._links.written_in(batch).select(F.inline(_ends())).select(_BLOCK)))
-
-        def labels(before: int | str | None) -> DataFrame:
-            rows = blocks.pick(self._blocks.read(before))
-            linked = blocks.pick(self._links.read(before).select(F.inline(_ends()), "anchor_id"))
-            names = name_fragments(rows, linked.selectExpr("_fragment AS vertex", "anchor_id AS root"), self._rule)
-            return label_home_rows(rows, names, "anchor_id", self._rule).select("point_id", "anchor_id", "flag")
-
-        return _differences(labels(None), labels(batch), ["point_id"]).withColumn("changed_in", F.lit(str(batch)))
-
-
-def _ends() -> Column:
-    return F.array("one", "other")
-
-
-def _differences(now: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows that are new or changed, and a row of nulls for each key that has gone."""
-    values = F.struct(*(name for name in now.columns if name not in keys))
-    compared = now.join(before.select(*keys, values.alias("_before")), keys, "full")
-    return compared.filter(~values.eqNullSafe(F.col("_before"))).drop("_before")
+        affected = _Blocks(touched.union(self._links.written_in(batch).select(ends).select(_BLOCK)))
+
+        def both_states(table: DeltaTable) -> DataFrame:
+            now, before = table.read(), table.read(before=batch)
+            return now.withColumn("is_now", F.lit(True)).union(before.withColumn("is_now", F.lit(False)))
+
+        rows = stage(affected.pick(both_states(self._blocks)).drop(*XY, *_BLOCK))
+        linked = affected.pick(both_states(self._links).select(ends, "is_now", "anchor_id"))
+        names = name_fragments(rows, linked.selectExpr("is_now", "_fragment AS vertex", "anchor_id AS root"), rule)
+        label, is_now = F.struct("anchor_id", "flag"), F.col("is_now")
+        states = label_home_rows(rows, names, "anchor_id", rule).groupBy("point_id")
+        states = states.agg(F.max(F.when(is_now, label)).alias("now"), F.max(F.when(~is_now, label)).alias("before"))
+        return states.filter("NOT now <=> before").select("point_id", "now.*", F.lit(str(batch)).alias("changed_in"))
