@@ -14,7 +14,7 @@ from pointshoal.jobs.cluster_files import cluster_file, suggest_eps_for_files
 from pointshoal.jobs.exports import convert_exports, prepare_point_files
 from pointshoal.jobs.readings import cluster_readings
 from pointshoal.jobs.size_study import STUDY_SIZES, run_size_study, write_subsets
-from pointshoal.session import build_session
+from pointshoal.session import NARROW_ROW_SETTINGS, build_session
 from pointshoal.sources import filesystem
 from pointshoal.sources.outputs import write_csv
 from pointshoal.sources.point_files import validate_point_files
@@ -137,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.master, NARROW_ROW_SETTINGS)
     try:
         filesystem.require_input(spark, args.source)
         return args.run(spark, args) or 0

@@ -14,14 +14,16 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Batches are bounded by their row count; measuring their bytes after every row costs a fifth of a Python stage.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Streams remember every id they have seen, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
+# For points but not for texts: batches of narrow rows are bounded by their row count, and measuring their bytes
+# after every row would cost a fifth of a Python stage.
+NARROW_ROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
