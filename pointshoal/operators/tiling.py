@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,9 +14,9 @@ from pointshoal.kernels.tiling import cut_box
 from pointshoal.operators.boxes import whole_cell_totals
 from pointshoal.operators.grid import cell_histogram
 from pointshoal.operators.ranking import number_rows, running_total, top_per_group
-from pointshoal.operators.relational import union_all
+from pointshoal.operators.relational import small_frame, union_all
 from pointshoal.operators.skew import Lookup
-from pointshoal.staging import stage, stage_observed
+from pointshoal.staging import ROWS_WRITTEN, release, stage, stage_observed
 
 # A part of the plane with no more occupied cells than this is cut to the end in one task.
 TASK_CELLS = 200_000
@@ -72,6 +74,13 @@ def _cut_in_tasks(cells: DataFrame, max_points: int) -> DataFrame:
     return cells.groupBy(*_RANGE).applyInArrow(cut, "x0 long, y0 long, x1 long, y1 long, n_points long")
 
 
+def _cells_for(step: str, cells: DataFrame, boxes: DataFrame, n_boxes: Mapping[str, int]) -> DataFrame:
+    """The cells of the boxes whose ``next`` step is this one."""
+    if n_boxes[step] == n_boxes[ROWS_WRITTEN]:
+        return cells
+    return cells.join(boxes.filter(F.col("next") == step), _RANGE, "left_semi")
+
+
 def balanced_tiles(points: DataFrame, eps: float, max_points: int) -> DataFrame:
     """``tile_id``, box and ``n_points`` of disjoint tiles that cover the points, on a grid of side ``2 * eps``.
 
@@ -85,15 +94,18 @@ def balanced_tiles(points: DataFrame, eps: float, max_points: int) -> DataFrame:
     cells, extent = stage_observed(cell_histogram(points, size), **extent)
     cells = cells.withColumns({name: F.lit(value).cast("long") for name, value in extent.items()})
 
-    tiles, for_tasks = [], []
+    tiles, for_tasks = [], [small_frame(points.sparkSession, cells.schema.toDDL())]
     while True:
         boxes = _triage_boxes(cells, max_points, task_cells=TASK_CELLS if tiles else 1)
-        boxes, seen = stage_observed(boxes, large=F.expr("count_if(next = 'halve')"))
+        boxes, seen = stage_observed(boxes, **{step: F.count_if(F.col("next") == step) for step in ("task", "halve")})
         tiles.append(boxes.filter("next = 'keep'").drop("next"))
-        for_tasks.append(cells.join(boxes.filter("next = 'task'"), _RANGE, "left_semi"))
-        if not seen["large"]:
+        if seen["task"]:
+            for_tasks.append(_cells_for("task", cells, boxes, seen))
+        if not seen["halve"]:
             break
-        cells = stage(_halve(cells.join(boxes.filter("next = 'halve'"), _RANGE, "left_semi")))
+        spent, cells = cells, stage(_halve(_cells_for("halve", cells, boxes, seen)))
+        if not seen["task"]:
+            release(spent)
 
     tiles.append(_cut_in_tasks(union_all(for_tasks), max_points))
     return number_rows(union_all(tiles), ["x0", "y0"], "tile_id").select(
