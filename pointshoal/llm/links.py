@@ -113,5 +113,5 @@ def with_classes(rows: DataFrame, items: DataFrame, tallies: DataFrame) -> DataF
     leaders = Lookup(linked.groupBy("root").agg(leader.alias("leader")), ["root"])
     leads = F.col("leader.digest") == F.col("digest")
     classes = leaders.join(linked).select("digest", "n_links", "leader.first_id", leads.alias("leads"))
-    rows = Lookup(classes, ["digest"]).join(rows, "left").fillna({"n_links": 0, "leads": True})
+    rows = Lookup(classes, [], ["digest"]).join(rows, "left").fillna({"n_links": 0, "leads": True})
     return rows.withColumn("class_id", F.coalesce("first_id", "id")).drop("first_id")

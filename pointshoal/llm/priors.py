@@ -74,7 +74,7 @@ def with_priors(rows: DataFrame, n_levels: int, n_classes: int) -> DataFrame:
             array_sum("evidence", n_classes).alias("sums"),
             F.sum(_square("evidence")).alias("squares"),
         )
-        groups = Lookup(groups, ["group"])
+        groups = Lookup(groups, [], ["group"])
         strength = prior_strength(groups.table, n_classes)
         shrunk = groups.join(shrunk.withColumn("group", keys["group"]), "left", keys=keyed)
         shrunk = shrunk.select(*rows.columns, F.coalesce(_shrunk_mean(strength), "prior").alias("prior"))

@@ -215,7 +215,7 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_byte
     order = F.isnull("page_id").alias("unknown"), "page_id", "date", "archive", "offset"
     precedence = F.struct(*order, "record_id", "url")
     repeated = eligible.groupBy("payload_digest").agg(F.min(precedence).alias("original"), F.count("*").alias("n"))
-    originals = Lookup(repeated.filter("n > 1").drop("n"), ["payload_digest"])
+    originals = Lookup(repeated.filter("n > 1").drop("n"), [], ["payload_digest"])
     elsewhere = (F.col("original.archive") != F.col("archive")) | (F.col("original.offset") != F.col("offset"))
     original = F.when(elsewhere & F.col("record_type").isin("response", "revisit"), F.col("original"))
     verdicts = originals.join(headers, "left").withColumn("original", original)
