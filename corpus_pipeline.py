@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet and read again as the next stage's
 ``docs``, so a lost executor never makes an earlier stage run again.
+
+All stages read texts whole, accept nulls in any column, ignore columns beyond ``COLUMNS`` and give no rows for none.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``<sf_dir>/documents.parquet``. Columns beyond ``COLUMNS`` are ignored by every stage."""
+    """Apply all stages to ``<sf_dir>/documents.parquet``."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, apply in STAGES:
         result = stage_scoped(spark, partial(apply, spark, docs, sf_dir))
