@@ -8,7 +8,9 @@ which finds keys that stand in a text without a telling name or prefix.
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
@@ -16,13 +18,14 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshoal.functions.sampling import lot
 from pointshoal.llm.automata import Automaton
 from pointshoal.llm.batches import map_texts
 from pointshoal.llm.text import boxed, unboxed, whole_text
+from pointshoal.operators.relational import small_frame
 from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage
 
@@ -38,8 +41,18 @@ _ASSIGN = re.compile(rf"""({_NAMES})["']?\x20*[:=]\x20*["']?({_VALUE}+)""", re.A
 _ASSIGNED_LENGTH = 12
 _BARE = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 
+# The alphabets that random keys are commonly written in.
+KEY_ALPHABETS = {
+    "base16_upper": string.digits + "ABCDEF",
+    "base36_lower": string.digits + string.ascii_lowercase,
+    "base36_upper": string.digits + string.ascii_uppercase,
+    "base64": string.digits + string.ascii_letters + "+/",
+    "base64_url": string.digits + string.ascii_letters + "-_",
+}
+
 _CANDIDATE = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
 _ORDINARY_WORD = re.compile(rf"\s({_VALUE}+)")
+_JOINED_WORDS = re.compile(r"(?:[A-Z][a-z]+|[a-z]{2,}|[A-Z]{2,}|[0-9]{1,8}(?![0-9A-Za-z])|[+/_.=-])++")
 # A string fits no format that gives it less than this per character; random base64 gets -4.2.
 _LEAST_LOG_LIKELIHOOD = -4.8
 
@@ -86,6 +99,17 @@ def labelled_strings(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     return docs.select(F.inline_outer(found)).dropna()
 
 
+def random_keys(spark: SparkSession, per_alphabet: int = 60) -> DataFrame:
+    """``label, value`` of made-up keys in the ``KEY_ALPHABETS``, for formats of which a corpus labels too few."""
+    chance = random.Random(0)
+    keys = [
+        (label, "".join(chance.choices(alphabet, k=chance.randint(20, 48))))
+        for label, alphabet in KEY_ALPHABETS.items()
+        for _ in range(per_alphabet)
+    ]
+    return small_frame(spark, "label string, value string", keys)
+
+
 @dataclass(frozen=True)
 class SecretFormats:
     """An automaton for each kind of credential, and one for ordinary words."""
@@ -100,8 +124,8 @@ class SecretFormats:
         if best < _LEAST_LOG_LIKELIHOOD * len(value):
             return None, None
         ordinary = self.ordinary.log_likelihood(value)
-        # Letters in one case may always be a word, also of a language that the examples lack.
-        if value.isalpha() and (value[1:].islower() or value.isupper()):
+        # Words, names in code and paths are ordinary even if the examples have nothing like them.
+        if _JOINED_WORDS.fullmatch(value):
             ordinary = max(ordinary, -len(value) * math.log(26))
         return label, best - ordinary
 
@@ -133,12 +157,12 @@ def scan_secrets(
     Positions are code points from 0, the end exclusive. The kinds ``assign`` (name and value), ``access`` and
     ``hex`` come from the fixed patterns, each leftmost and without overlap in itself, and are always reported.
     The kind ``learned`` marks any other run of 16 or more credential characters with a ``score`` of ``min_score``
-    or more. Without ``formats``, they are learned from ``labelled_strings`` of the documents themselves.
+    or more. Without ``formats``, they are learned from the documents' ``labelled_strings`` and ``random_keys``.
 
-    A null or empty text has no spans, and repeated rows get the same ones. With too few examples to learn from,
-    only the fixed patterns report. Other columns pass through unless named ``secrets``. No rows give no rows.
+    A null or empty text has no spans, and repeated rows get the same ones. Other columns pass through unless named
+    ``secrets``. No rows give no rows.
     """
-    formats = formats or learn_formats(labelled_strings(docs, text_col=text_col))
+    formats = formats or learn_formats(labelled_strings(docs, text_col=text_col).union(random_keys(docs.sparkSession)))
 
     def scan(texts: pa.Array) -> list[list[tuple]]:
         results = []

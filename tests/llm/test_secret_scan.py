@@ -49,10 +49,13 @@ def test_a_format_seen_in_assignments_is_found_where_it_stands_alone(spark):
     alone = [f"see {made_up_key(seed)} here" for seed in range(100, 150)]
     long_words = ["".join(words(seed, 8)) for seed in range(100)]
     harmless = [*long_words, *map(str.upper, long_words), "long-hyphenated-words", "getElementsByTagName", "_" * 30]
-    texts = [*assigned, *alone, *(f"{prose(at, 20)} {word} end" for at, word in enumerate(harmless))]
+    harmless += ["SOME_LONG_CONSTANT_NAME", "usr/local/lib/python3/site-packages", "backup_2024-01-15_120000"]
+    unlabelled = made_up_key(0, "", "0123456789ABCDEF", 40)
+    texts = [*assigned, *alone, unlabelled, *(f"{prose(at, 20)} {word} end" for at, word in enumerate(harmless))]
     scanned = scan_secrets(text_frame(spark, enumerate(texts))).collect()
-    learned = {row.text[span.start : span.end] for row in scanned for span in row.secrets if span.kind == "learned"}
-    assert learned == {made_up_key(seed) for seed in range(100, 150)}
+    spans = [(row.text, span) for row in scanned for span in row.secrets if span.kind == "learned"]
+    learned = {text[span.start : span.end]: span.format for text, span in spans}
+    assert learned == {made_up_key(seed): "assign" for seed in range(100, 150)} | {unlabelled: "base16_upper"}
 
 
 def test_held_out_keys_are_given_their_own_format(spark):
