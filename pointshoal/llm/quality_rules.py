@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,31 +33,51 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash per window. Each word is hashed once; then the hashes of 1, 2 and 4 words are joined in pairs."""
+
+    def doubled(width: int) -> Callable[[Column], Column]:
+        def join(hashes: Column) -> Column:
+            halves = (F.slice(hashes, first, F.size(hashes) - width) for first in (1, 1 + width))
+            return F.zip_with(*halves, lambda left, right: F.shiftleft(left, width).bitwiseXOR(right))
+
+        return join
+
+    return reduce(let, map(doubled, (1, 2, 4)), F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another. Sorting must bring equal keys together."""
+
+    def next_to_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), next_to_twin)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Most texts repeat no window, which hashes show cheaply. Only the others have their windows sorted."""
+    """Hashes rule out most texts, and most windows of the others. The words themselves decide about the rest."""
 
-    def windows(value: Callable[[Column, Column], Column]) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-        return F.transform(starts, lambda start: value(F.slice(words, start, REPEAT_WINDOW), start))
+    def repeated_starts(hashes: Column) -> Column:
+        tagged = F.transform(hashes, lambda value, at: F.shiftleft(value, 32) + at + 1)
+        suspects = F.transform(_with_twin(tagged, lambda tag: F.shiftright(tag, 32)), lambda tag: F.pmod(tag, 2**32))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return window["words"].eqNullSafe(before) | window["words"].eqNullSafe(after)
+        def spelled(start: Column) -> Column:
+            return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("text"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.sort_array(_with_twin(F.transform(suspects, spelled), lambda window: window["text"])["start"])
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
-
-    hashes = windows(lambda window, _: F.xxhash64(window))
-    spelled = windows(lambda window, start: F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start")))
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(let(hashes, _surplus) == 0, 0)
-        .otherwise(let(let(F.sort_array(spelled), repeated_starts), covered))
-    )
+        return F.aggregate(gains, F.lit(0).cast("long"), lambda total, gain: total + gain)
+
+    def count(hashes: Column) -> Column:
+        return F.when(_surplus(hashes) == 0, 0).otherwise(let(repeated_starts(hashes), covered))
+
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).otherwise(let(_window_hashes(words), count))
 
 
 # Counts that rules can ask for, each a function of a text and its words.
