@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.llm.text import boxed, document_key, named, unboxed, whole_text, word_count
+from pointshoal.llm.text import boxed, document_key, keyed_like, named, unboxed, whole_text, word_count
 from pointshoal.operators.ranking import number_rows, running_total
 from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
 from pointshoal.staging import stage, stage_observed
@@ -142,6 +142,6 @@ def mix_documents(
     sizes = sizes.select("*", "key.id", "key.source")
     mix = mix_sources(sizes, weights, budget_share, max_epochs, seed=seed, id_col="id")
     turns = mix.select("key", F.explode("mix_offsets").alias("mix_offset"))
-    distinct = boxed(docs, key=key).dropDuplicates(["key"])
+    distinct = keyed_like(docs, key, turns).dropDuplicates(["key"])
     taken = balanced_join(distinct, turns, ["key"], crowded=crowded_keys(turns.limit(0), turns, ["key"]))
     return unboxed(taken, mix_offset=F.col("mix_offset"))

@@ -72,9 +72,15 @@ def unboxed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.select(*own, *added.values())
 
 
+def keyed_like(docs: DataFrame, key: Column, other: DataFrame) -> DataFrame:
+    """The boxed documents with a ``key`` of the very type of the other's; a cast in the join would cost a shuffle."""
+    return boxed(docs, key=key.cast(other.schema["key"].dataType))
+
+
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
     """The boxed documents, joined to the ``findings`` about them, which have one row per ``key``.
 
     Copies of a text differ in their keys. Only wholly repeated rows share one, and adaptive execution splits those.
     """
-    return Lookup(findings, ["key"]).join_unsalted(boxed(docs, key=key), how)
+    findings = Lookup(findings, ["key"])
+    return findings.join_unsalted(keyed_like(docs, key, findings.table), how)
