@@ -70,8 +70,8 @@ def _candidate_sets(texts: DataFrame, items: DataFrame, groups: DataFrame, n: in
     edges = groups.select(F.col("node").alias("src"), F.col("anchor").alias("dst"))
     cells = lowest_connected(edges, contracted=True).select(F.col("vertex").alias("node"), F.col("root").alias("cell"))
     members = items.select("node", "key", "copies", "size", F.xxhash64("digest").alias("draw")).join(cells, "node")
-    found = Lookup(members, ["key"]).join_unsalted(texts, "inner").dropDuplicates(["key"])
-    return found.withColumn("shingles", shingle_set(F.col("text"), n)).drop("key", "text")
+    found = with_findings(texts, F.col("key"), members, "inner").dropDuplicates(["key"])
+    return found.withColumn("shingles", shingle_set(F.col("row.text"), n)).drop("key", "row")
 
 
 def _around_centres(sets: DataFrame, threshold: float) -> DataFrame:

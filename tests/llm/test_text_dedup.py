@@ -5,6 +5,7 @@ import pytest
 from pointshoal.llm import drop_near_duplicates, jaccard_join, text_dedup
 from pointshoal.llm.chosen_path import PathPlan
 from pointshoal.llm.links import compare_blocks as compare
+from pointshoal.operators import skew
 from tests.llm.support import in_order, links_and_classes, prose, text_frame, with_clashing_columns, words
 from tests.support import rows_of
 
@@ -72,7 +73,8 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     assert found[-3:] == [(20, 20, 1), (21, 20, 1), (22, 22, 0)]
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+def test_exactly_one_row_of_each_class_stays_when_nothing_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     docs = with_clashing_columns(text_frame(spark, ODD_ROWS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
