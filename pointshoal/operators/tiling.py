@@ -92,7 +92,8 @@ def balanced_tiles(points: DataFrame, eps: float, max_points: int) -> DataFrame:
     size = 2.0 * eps
     extent = {"x0": F.min("cx"), "y0": F.min("cy"), "x1": F.max("cx") + 1, "y1": F.max("cy") + 1}
     cells, extent = stage_observed(cell_histogram(points, size), **extent)
-    cells = cells.withColumns({name: F.lit(value).cast("long") for name, value in extent.items()})
+    first_box = F.struct(*(F.lit(extent[name]).cast("long").alias(name) for name in _RANGE))
+    cells = cells.select("*", F.inline(F.array(first_box)))
 
     tiles, for_tasks = [], [small_frame(points.sparkSession, cells.schema.toDDL())]
     while True:
