@@ -57,8 +57,9 @@ def _overlapping(rows: DataFrame, rule: DensityRule, names: list[str], cells: in
             slot_sql(slot_sql(value, "_side"), double_sql(cells))
             for value in (f"{axis} - {halo}", axis, f"{axis} + {halo}")
         )
-        boxes = f"if({low} = {high}, array({low}), array_distinct(array({low}, {own}, {high})))"
-        rows = rows.withColumn(name, F.expr(f"explode({boxes})"))
+        # Only a piece is so small that a halo can reach out of it on both sides.
+        several = f"array({low}, {high})" if cells > _PIECE_CELLS else f"array_distinct(array({low}, {own}, {high}))"
+        rows = rows.withColumn(name, F.expr(f"explode(if({low} = {high}, array({low}), {several}))"))
         at_home.append(f"{name} = {own}")
         shared.append(f"{low} <> {high}")
     return rows, F.expr(" AND ".join(at_home)), F.expr(" OR ".join(shared))
