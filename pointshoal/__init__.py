@@ -16,6 +16,8 @@ from pointshoal.operators.grid import assign_cells, bounding_box, cell_histogram
 from pointshoal.operators.merging import cluster_aliases, global_cluster_ids, merge_tile_labels, relabel, resolve_labels
 from pointshoal.operators.model import ClusterModel
 from pointshoal.operators.nearest import k_nearest_neighbours, nearest_distance, nearest_join
+from pointshoal.operators.outliers import local_outlier_factors
+from pointshoal.operators.outlines import cluster_outlines, outline_corners
 from pointshoal.operators.projection import Projection, project_2d
 from pointshoal.operators.radius import radius_digest, radius_join
 from pointshoal.operators.reachability import reachable_from
@@ -44,6 +46,7 @@ __all__ = [
     "clean_points",
     "cluster_aliases",
     "cluster_file",
+    "cluster_outlines",
     "connected_components",
     "count_points_in_boxes",
     "curve_knee",
@@ -56,9 +59,11 @@ __all__ = [
     "global_cluster_ids",
     "halo_join",
     "k_nearest_neighbours",
+    "local_outlier_factors",
     "merge_tile_labels",
     "nearest_distance",
     "nearest_join",
+    "outline_corners",
     "points_in_box",
     "position_gaps",
     "project_2d",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointshoal.functions.clock import week_start
-from pointshoal.operators import evaluation, reports
+from pointshoal.operators import evaluation, outlines, reports
 from pointshoal.operators.dbscan import dbscan, dbscan_by_group, flag_points
 from pointshoal.operators.model import ClusterModel, known_cores, unexplained
 from pointshoal.operators.multiscale import cluster_at_radii
@@ -36,6 +36,11 @@ CLUSTER_SUMMARY_SQL = f"""
     FROM {sql.clustered()} WHERE cluster_id > 0 GROUP BY cluster_id"""
 
 
+def cluster_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, area and perimeter of every cluster's convex outline, whose corners are written as a table."""
+    return outlines.cluster_outlines(_labels(spark, data_dir), scratch_path(spark, "corners"))
+
+
 def cluster_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of clusters that twice the radius would fuse."""
     return reports.cluster_gaps(_labels(spark, data_dir), 2 * EPS)

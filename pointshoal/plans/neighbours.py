@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointshoal.operators import density, nearest, radius
+from pointshoal.operators import density, nearest, outliers, radius
 from pointshoal.plans import sql
 from pointshoal.plans.settings import EPS, MIN_POINTS, RADII
 from pointshoal.sources.tables import read_arrivals, read_positions, read_table
@@ -78,6 +78,11 @@ K_NEAREST_NEIGHBOURS_SQL = f"""
     FROM {_closest_sql(sql.FINITE_POINTS, sql.FINITE_POINTS, GRAPH_NEIGHBOURS)}"""
 
 
+def local_outlier_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much sparser each point lies than its nearest neighbours, which shows outliers at any density."""
+    return outliers.local_outlier_factors(read_positions(spark, data_dir), GRAPH_NEIGHBOURS).drop("x", "y")
+
+
 def knn_load_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load class of each unlabelled point, by vote of the nearest hand-labelled ones."""
     return nearest.knn_classify(read_table(spark, data_dir, "points"), "load_class", VOTERS)
