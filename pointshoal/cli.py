@@ -46,7 +46,7 @@ def _print_rows(rows: DataFrame) -> int:
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cluster CSV point files and write x,y,cluster lines."""
-    options = {"header": args.header, "single_file": args.single_file, "overwrite": args.overwrite}
+    options = {"header": args.header, "single_file": args.single_file}
     cluster_file(spark, args.source, args.output, args.eps, args.min_points, **options)
 
 
@@ -76,7 +76,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Project raw meter exports to point files for tuning and clustering."""
-    prepare_point_files(read_lines(spark, args.source, numbered=False), args.output, args.overwrite)
+    prepare_point_files(read_lines(spark, args.source, numbered=False), args.output)
 
 
 def _readings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,13 +86,13 @@ def _readings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _subsets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write random subsets of a Parquet point table as CSV."""
-    write_subsets(spark.read.parquet(args.source), args.output, args.sizes, args.overwrite)
+    write_subsets(spark.read.parquet(args.source), args.output, args.sizes)
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune and cluster growing parts of a Parquet point table."""
     points = spark.read.parquet(args.source)
-    _print_rows(run_size_study(points, args.output, args.sizes, args.min_points, args.overwrite).sort("subset_size"))
+    _print_rows(run_size_study(points, args.output, args.sizes, args.min_points).sort("subset_size"))
 
 
 _ARGUMENTS = {
@@ -105,19 +105,18 @@ _ARGUMENTS = {
     "--columns": {"type": positive_integer, "help": "fields per line (default: the most frequent number)"},
     "--report": {"help": "folder for the list of all refused files"},
     "--single-file": {"action": "store_true", "help": "write one file instead of one per task"},
-    "--overwrite": {"action": "store_true", "help": "replace a finished output"},
     "--sizes": {"type": positive_integer, "nargs": "+", "default": STUDY_SIZES, "help": "numbers of points"},
 }
 
 _COMMANDS = {
-    "cluster": (_cluster, ["output", "eps", "--min-points", "--no-header", "--single-file", "--overwrite"]),
+    "cluster": (_cluster, ["output", "eps", "--min-points", "--no-header", "--single-file"]),
     "tune": (_tune, ["--header", "--columns"]),
     "validate": (_validate, ["--no-header", "--report"]),
     "convert": (_convert, ["output"]),
-    "prepare": (_prepare, ["output", "--overwrite"]),
+    "prepare": (_prepare, ["output"]),
     "readings": (_readings, ["output", "--eps", "--min-points"]),
-    "subsets": (_subsets, ["output", "--sizes", "--overwrite"]),
-    "study": (_study, ["output", "--sizes", "--min-points", "--overwrite"]),
+    "subsets": (_subsets, ["output", "--sizes"]),
+    "study": (_study, ["output", "--sizes", "--min-points"]),
 }
 
 

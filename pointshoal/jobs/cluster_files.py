@@ -34,7 +34,6 @@ def cluster_file(
     *,
     header: bool = True,
     single_file: bool = False,
-    overwrite: bool = False,
 ) -> DataFrame:
     """Cluster the points of a CSV file or folder, write ``x,y,cluster`` lines, and return them as written.
 
@@ -44,16 +43,17 @@ def cluster_file(
     require_positive("eps", eps)
     require_positive("min_points", min_points)
     check_apart(spark, source, output)
-    check_output(spark, output, overwrite)
+    check_output(spark, output)
+    check_output(spark, rejected_path(output))
 
     points, rejected = parse_point_files(read_lines(spark, source), header)
-    write_csv(rejected, rejected_path(output), header=True, overwrite=True)
-    if n_rejected := staged_count(rejected):
-        log.warning("rejected %d files with lines that are not numbers; see %s", n_rejected, rejected_path(output))
-
     points = stage(points.select(F.monotonically_increasing_id().alias("point_id"), *XY))
     labels = dbscan(points, eps, min_points, number_by=XY)
-    return write_labels(labels, output, single_file, overwrite)
+
+    write_csv(rejected, rejected_path(output), header=True)
+    if n_rejected := staged_count(rejected):
+        log.warning("rejected %d files with lines that are not numbers; see %s", n_rejected, rejected_path(output))
+    return write_labels(labels, output, single_file)
 
 
 def suggest_eps_for_files(

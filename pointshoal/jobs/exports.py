@@ -17,22 +17,22 @@ def convert_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write a folder of exports as CSV to ``<output>/readings``, and return that as written.
 
     Bad lines go to the table ``<output>/quarantine`` with their file, line number and a reason.
-    A rerun replaces both.
+    A rerun keeps whichever of the two is finished, so use a new folder for new exports.
     """
     check_apart(spark, source, output)
     parsed = stage(parse_meter_exports(read_lines(spark, source)))
     bad = parsed.filter("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
-    write_table(bad, f"{output}/quarantine", overwrite=True)
+    write_table(bad, f"{output}/quarantine", reuse=True)
     good = parsed.filter("reason IS NULL").select("file_id", "read_at", *FEATURES)
-    return write_csv(good, f"{output}/readings", header=True, overwrite=True)
+    return write_csv(good, f"{output}/readings", header=True, reuse=True)
 
 
-def prepare_point_files(lines: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+def prepare_point_files(lines: DataFrame, output: str) -> DataFrame:
     """Project the complete lines of exports to the plane and return their ``file_id, line_no, x, y``.
 
     Writes ``x,y`` with a header to ``<output>/clustering`` and without one to ``<output>/tuning``.
     """
     points = project_2d(stage(complete_feature_lines(lines)), FEATURES).drop(*FEATURES)
-    write_csv(points.select(*XY), f"{output}/clustering", header=True, overwrite=overwrite)
-    write_csv(points.select(*XY), f"{output}/tuning", header=False, overwrite=overwrite)
+    write_csv(points.select(*XY), f"{output}/clustering", header=True)
+    write_csv(points.select(*XY), f"{output}/tuning", header=False)
     return points

@@ -12,19 +12,17 @@ from pointshoal.sources.outputs import write_table
 from pointshoal.staging import stage
 
 
-def merge_changes(points: DataFrame, changes: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+def merge_changes(points: DataFrame, changes: DataFrame, output: str) -> DataFrame:
     """Write and return ``<output>/points``; changes of unknown kind go to ``<output>/rejected_changes``."""
-    write_table(rejected_changes(changes), f"{output}/rejected_changes", overwrite)
-    return write_table(apply_changes(points, changes), f"{output}/points", overwrite)
+    write_table(rejected_changes(changes), f"{output}/rejected_changes")
+    return write_table(apply_changes(points, changes), f"{output}/points")
 
 
-def cluster_and_shard(
-    points: DataFrame, tiles_output: str, eps: float, min_points: int, max_points: int, overwrite: bool = False
-) -> DataFrame:
+def cluster_and_shard(points: DataFrame, tiles_output: str, eps: float, min_points: int, max_points: int) -> DataFrame:
     """Write the table of balanced tiles, and return the points with ``tile_id``, ``cluster_id`` and ``flag``.
 
     The labels do not depend on how the plane is cut. They come from the large overlapping blocks of ``dbscan``,
     which copy far fewer points than small tiles would; ``cluster_through_tiles`` gets the same from the tiles.
     """
-    tiles = write_table(balanced_tiles(points, eps, max_points), tiles_output, overwrite)
+    tiles = write_table(balanced_tiles(points, eps, max_points), tiles_output)
     return dbscan(stage(assign_tiles(points, tiles)), eps, min_points)

@@ -26,16 +26,14 @@ def _nested_subsets(points: DataFrame, order: str, sizes: Sequence[int]) -> Data
     return placed.filter("place <= subset_size").select("subset_size", "point_id", *XY)
 
 
-def write_subsets(
-    points: DataFrame, output: str, sizes: Sequence[int] = STUDY_SIZES, overwrite: bool = False
-) -> DataFrame:
+def write_subsets(points: DataFrame, output: str, sizes: Sequence[int] = STUDY_SIZES) -> DataFrame:
     """Draw a repeatable random subset of each size, write one CSV folder for each, and return them as written."""
     subsets = _nested_subsets(points.withColumn("lot", lot("point_id")), "lot", sizes)
-    return write_csv(subsets, output, header=True, overwrite=overwrite, partition_by=["subset_size"])
+    return write_csv(subsets, output, header=True, partition_by=["subset_size"])
 
 
 def run_size_study(
-    points: DataFrame, output: str, sizes: Sequence[int] = STUDY_SIZES, min_points: int = 4, overwrite: bool = False
+    points: DataFrame, output: str, sizes: Sequence[int] = STUDY_SIZES, min_points: int = 4
 ) -> DataFrame:
     """Tune and cluster the earliest points for each size, all sizes in one run, and return a row of counts each.
 
@@ -49,7 +47,7 @@ def run_size_study(
 
     folders = ["subset_size", "eps", "min_points", "n_points"]
     lines = labels.withColumn("min_points", F.lit(min_points)).select(*XY, "cluster_id", *folders)
-    write_csv(lines, output, header=False, overwrite=overwrite, partition_by=folders)
+    write_csv(lines, output, header=False, partition_by=folders)
     return labels.groupBy("subset_size", "eps", "n_points").agg(
         F.max("cluster_id").alias("n_clusters"),
         *(F.count_if(F.col("flag") == flag).alias(f"n_{flag}") for flag in ("core", "border", "noise")),

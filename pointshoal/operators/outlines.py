@@ -117,8 +117,8 @@ def outline_measures(corners: DataFrame) -> DataFrame:
     )
 
 
-def cluster_outlines(labels: DataFrame, corners_path: str, overwrite: bool = False) -> DataFrame:
+def cluster_outlines(labels: DataFrame, corners_path: str) -> DataFrame:
     """Write ``outline_corners`` as Parquet, and return each cluster's ``n_points``, ``area`` and ``perimeter``."""
-    corners = write_table(outline_corners(labels), corners_path, overwrite)
+    corners = write_table(outline_corners(labels), corners_path)
     sizes = labels.filter("cluster_id > 0").groupBy("cluster_id").agg(F.count("*").alias("n_points"))
     return sizes.join(outline_measures(corners), "cluster_id")

@@ -42,6 +42,21 @@ def overlap(spark: SparkSession, one: str, other: str) -> bool:
     return longer.startswith(shorter)
 
 
+def beside(spark: SparkSession, path: str, name: str) -> str:
+    """The path of this name in the folder that holds ``path``."""
+    system, location = resolve(spark, path)
+    return f"{system.makeQualified(location).getParent().toString().rstrip('/')}/{name}"
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, which must be free."""
+    (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    if system.exists(new):
+        raise FileExistsError(f"{target} exists, so {source} stays where it is")
+    if not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
@@ -70,3 +85,7 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = resolve(spark, path)
     system.createNewFile(location)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    touch(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -1,54 +1,63 @@
-"""Writing job results. A result is finished once Spark has put its ``_SUCCESS`` marker beside it."""
+"""Writing job results. A result is written once; nothing that is already at its path is ever replaced or removed.
+
+It is drafted in a hidden folder beside that path and put in place when it is complete, so a stopped run does not
+stand in the way of the next. It is finished once it has its ``_SUCCESS`` marker.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pointshoal.sources import filesystem
 
-# How the entries that Spark puts into an output folder begin.
-_WRITTEN_BY_SPARK = ("part-", "_temporary", ".spark-staging", filesystem.SUCCESS_MARKER)
-
-
-def check_output(spark: SparkSession, path: str, overwrite: bool, partition_by: Sequence[str] = ()) -> None:
-    """Raise ``FileExistsError`` if writing to the path would destroy something that should stay.
 
-    The remains of a stopped run may always be replaced, a finished result only with ``overwrite``, and anything
-    that is not Spark's output never.
-    """
-    names = filesystem.child_names(spark, path)
-    expected = (*_WRITTEN_BY_SPARK, *(f"{column}=" for column in partition_by))
-    if names and not (filesystem.is_folder(spark, path) and all(name.startswith(expected) for name in names)):
-        raise FileExistsError(f"{path} holds files that are not the output of a job")
-    if filesystem.SUCCESS_MARKER in names and not overwrite:
-        raise FileExistsError(f"{path} holds a finished result; ask to overwrite it")
+def check_output(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless the path is free or an empty folder."""
+    if filesystem.child_names(spark, path):
+        content = "a finished result" if filesystem.is_finished(spark, path) else "files"
+        raise FileExistsError(f"{path} already holds {content}; choose another path")
 
 
 def check_apart(spark: SparkSession, source: str, output: str) -> None:
-    """Raise ``FileExistsError`` if the output would replace the input, or be read as input by the next run."""
+    """Raise ``FileExistsError`` if the output would hold the input, or be read as input by the next run."""
     if filesystem.overlap(spark, source, output):
         raise FileExistsError(f"the output {output} overlaps the input {source}")
 
 
-def write_table(rows: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
-    """Write Parquet and return the stored table."""
-    check_output(rows.sparkSession, path, overwrite)
-    rows.write.parquet(path, mode="overwrite")
+def _publish(spark: SparkSession, writer: DataFrameWriter, path: str, reuse: bool) -> None:
+    if reuse and filesystem.is_finished(spark, path):
+        return
+    check_output(spark, path)
+    # Object stores move a folder file by file, so the marker must come last.
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    if filesystem.exists(spark, path):
+        writer.save(path, mode="append")
+    else:
+        draft = filesystem.beside(spark, path, f"_draft-{uuid.uuid4().hex}")
+        writer.save(draft)
+        filesystem.move(spark, draft, path)
+    filesystem.mark_finished(spark, path)
+
+
+def write_table(rows: DataFrame, path: str, *, reuse: bool = False) -> DataFrame:
+    """Write Parquet and return the stored table. With ``reuse``, a finished result at the path is returned as it is."""
+    _publish(rows.sparkSession, rows.write.format("parquet"), path, reuse)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(
-    rows: DataFrame, path: str, header: bool, overwrite: bool = False, partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, header: bool, *, reuse: bool = False, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write CSV, in one folder per value of ``partition_by``, and return the stored table."""
-    check_output(rows.sparkSession, path, overwrite, partition_by)
-    rows.write.partitionBy(*partition_by).csv(path, mode="overwrite", header=header)
+    """``write_table`` for CSV, in one folder per value of ``partition_by``."""
+    writer = rows.write.format("csv").option("header", header).partitionBy(*partition_by)
+    _publish(rows.sparkSession, writer, path, reuse)
     return rows.sparkSession.read.csv(path, schema=rows.schema, header=header, mode="FAILFAST").select(*rows.columns)
 
 
-def write_labels(labels: DataFrame, path: str, single_file: bool = False, overwrite: bool = False) -> DataFrame:
+def write_labels(labels: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write ``x,y,cluster`` lines without a header. ``single_file`` funnels them through one task."""
     lines = labels.select("x", "y", "cluster_id")
-    return write_csv(lines.repartition(1) if single_file else lines, path, header=False, overwrite=overwrite)
+    return write_csv(lines.repartition(1) if single_file else lines, path, header=False)

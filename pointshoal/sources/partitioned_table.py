@@ -1,9 +1,10 @@
-"""A partitioned Parquet table that is revised in place, one named batch at a time."""
+"""A partitioned Parquet table whose partitions get new versions, one named batch at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,16 @@ from pointshoal.operators.relational import small_frame
 from pointshoal.sources import filesystem
 from pointshoal.sources.delta_table import check_batch_name
 
+_VERSION = "table_version"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Any Parquet reader can open ``path``. ``schema`` includes ``partition_col``, which is never null."""
+    """``schema`` includes ``partition_col``, which is never null and has few values, such as days.
+
+    A partition's folder holds one folder per version, and the latest that ``_versions`` lists as finished counts.
+    Nothing is changed once written, so readers always see whole batches. Earlier versions may be deleted.
+    """
 
     spark: SparkSession
     path: str
@@ -23,9 +30,10 @@ class PartitionedTable:
     partition_col: str
 
     def read(self) -> DataFrame:
-        if not filesystem.exists(self.spark, self.path):
+        folders = list(self._current_folders())
+        if not folders:
             return small_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).drop(_VERSION)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into; no other partition is read."""
@@ -35,19 +43,33 @@ class PartitionedTable:
     def replace(self, batch: int | str, revised: Callable[[], DataFrame]) -> None:
         """Replace the partitions that ``revised()`` has rows for, exactly once per ``batch``.
 
-        The new rows are saved in full before any partition is touched. After a stop at any point, calling this
-        again for the same batch finishes from that copy instead of computing from half-replaced data.
+        After a stop at any point the table reads as before, and the next attempt writes a version of its own.
         """
         check_batch_name(batch)
-        pending, applied = f"{self.path}/_pending/{batch}", f"{self.path}/_applied/{batch}"
-        if filesystem.exists(self.spark, applied):
+        begun = self._versions()
+        if any(self._is_finished(version) for version in begun if version.endswith(f".{batch}")):
             return
-        is_new = not filesystem.is_finished(self.spark, pending)
-        if is_new:
-            revised().write.mode("overwrite").parquet(pending)
-        rows = self.spark.read.schema(self.schema).parquet(pending).hint("rebalance", self.partition_col)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.partition_col)
-        filesystem.touch(self.spark, applied)
-        if is_new:
-            system, location = filesystem.resolve(self.spark, pending)
-            system.delete(location, True)
+        version = f"v{len(begun):09d}.{batch}"
+        filesystem.make_folder(self.spark, self._entry(version))
+        rows = revised().hint("rebalance", self.partition_col).withColumn(_VERSION, F.lit(version))
+        rows.write.parquet(self.path, "append", [self.partition_col, _VERSION])
+        filesystem.mark_finished(self.spark, self._entry(version))
+
+    def _current_folders(self) -> Iterator[str]:
+        # Fixed first, so that a batch that finishes during the listing is left out as a whole.
+        latest = next(filter(self._is_finished, sorted(self._versions(), reverse=True)), "")
+        for partition in filesystem.child_names(self.spark, self.path):
+            if partition.startswith(f"{self.partition_col}="):
+                names = filesystem.child_names(self.spark, f"{self.path}/{partition}")
+                versions = sorted((name.removeprefix(f"{_VERSION}=") for name in names), reverse=True)
+                for version in islice((v for v in versions if v <= latest and self._is_finished(v)), 1):
+                    yield f"{self.path}/{partition}/{_VERSION}={version}"
+
+    def _versions(self) -> list[str]:
+        return filesystem.child_names(self.spark, f"{self.path}/_versions")
+
+    def _entry(self, version: str) -> str:
+        return f"{self.path}/_versions/{version}"
+
+    def _is_finished(self, version: str) -> bool:
+        return filesystem.is_finished(self.spark, self._entry(version))

@@ -15,7 +15,6 @@ from pointshoal.operators.dbscan import dbscan_by_group
 from pointshoal.operators.grid import assign_cells
 from pointshoal.operators.model import unexplained
 from pointshoal.sources.delta_table import DeltaTable
-from pointshoal.sources.outputs import write_table
 from pointshoal.sources.partitioned_table import PartitionedTable
 from pointshoal.staging import stage
 from pointshoal.streaming.batches import for_each_batch
@@ -67,9 +66,9 @@ class NoiseAlerts:
         return for_each_batch(_first_deliveries(arrivals), self._path, self._append)
 
     def _append(self, rows: DataFrame, batch: int) -> None:
-        write_table(rows.filter(~is_finite(*XY)), f"{self._unusable.path}/batch={batch}", overwrite=True)
-        alerts = unexplained(rows, self._cores, self._eps, _ID)
-        write_table(alerts, f"{self._alerts.path}/batch={batch}", overwrite=True)
+        rows = rows.withColumn("batch", F.lit(batch))
+        self._unusable.replace(batch, lambda: rows.filter(~is_finite(*XY)))
+        self._alerts.replace(batch, lambda: unexplained(rows, self._cores, self._eps, _ID))
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("batch")

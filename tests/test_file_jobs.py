@@ -4,6 +4,7 @@ import gzip
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pointshoal import cli
@@ -75,8 +76,8 @@ def test_lenient_reading_keeps_the_same_lines_under_any_projection(spark, tmp_pa
 def test_cluster_command(spark, tmp_path, capsys):
     source = write_files(tmp_path / "in", a=["x,y", "5,5", "5,5", "9,9"], b=["p,q", "0,0", "0,1"], untidy=UNTIDY)
     output = tmp_path / "out"
-    (output / "_temporary").mkdir(parents=True)
-    (output / "part-of-a-stopped-run.csv").write_text("7.0,7.0,7\n")
+    with pytest.raises(PySparkException, match="stopped for the test"):
+        write_csv(spark.range(2).selectExpr("if(id = 0, id, raise_error('stopped for the test'))"), str(output), False)
     command = ["cluster", source, str(output), "1", "--min-points", "2", "--single-file"]
 
     assert cli.main(command) == 0
@@ -97,18 +98,20 @@ def test_cluster_command_refuses_a_bad_radius(eps):
 def test_cluster_command_refuses_a_missing_input_and_an_output_inside_the_input(spark, tmp_path, capsys):
     assert cli.main(["cluster", str(tmp_path / "absent"), str(tmp_path / "out"), "1"]) == cli.FAILED
     assert "does not exist" in capsys.readouterr().err
-    assert cli.main(["cluster", str(tmp_path), str(tmp_path / "out"), "1", "--overwrite"]) == cli.FAILED
+    assert cli.main(["cluster", str(tmp_path), str(tmp_path / "out"), "1"]) == cli.FAILED
     assert "overlaps the input" in capsys.readouterr().err
 
 
-def test_overwriting_replaces_results_but_never_other_files(spark, tmp_path):
-    output = str(tmp_path / "out")
+def test_writers_leave_results_and_other_files_as_they_are(spark, tmp_path):
+    output = write_files(tmp_path / "out")
     write_csv(spark.range(3), output, header=False)
-    assert write_csv(spark.range(2), output, header=False, overwrite=True).count() == 2
+    assert write_csv(spark.range(2), output, header=False, reuse=True).count() == 3
     other = write_files(tmp_path / "other", notes=["keep me"])
-    for path in (other, f"{other}/notes.csv"):
+    for path in (output, other, f"{other}/notes.csv"):
         with pytest.raises(FileExistsError):
-            write_csv(spark.range(2), path, header=False, overwrite=True)
+            write_csv(spark.range(2), path, header=False)
+    assert written_lines(tmp_path / "out") == ["0", "1", "2"]
+    assert [file.name for file in (tmp_path / "other").iterdir()] == ["notes.csv"]
 
 
 def test_tune_command_takes_any_number_of_columns(spark, tmp_path, capsys):

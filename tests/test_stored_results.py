@@ -56,11 +56,13 @@ def test_a_batch_that_stops_after_replacing_partitions_is_not_applied_twice(spar
         raise InterruptedError
 
     with monkeypatch.context() as broken, pytest.raises(InterruptedError):
-        broken.setattr(filesystem, "touch", stop)
+        broken.setattr(filesystem, "mark_finished", stop)
         table.replace(1, add_one)
+    opened_before = table.read()
     for _ in range(2):
         table.replace(1, add_one)
         assert rows_of(table.read()) == [(11, 1), (20, 2)]
+    assert rows_of(opened_before) == [(10, 1), (20, 2)]
 
 
 def test_appended_batches_replace_keys_and_are_merged_in_time(spark, tmp_path):
