@@ -83,3 +83,25 @@ def gathered(results: Iterable[dict[str, np.ndarray]], rows: int = 10_000) -> It
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
     """Equally long lists as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all non-null texts or binary values in a row, and the bounds of each one's bytes."""
+    _, offsets, data = (values := values.cast(pa.large_binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_texts(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.LargeListArray:
+    """The texts that ``raw_bytes`` gave as lists of parts, without copying. ``cuts[i]`` cuts after byte ``i``."""
+    is_edge = np.ones(len(data) + 1, dtype=bool)
+    is_edge[1:-1] = cuts
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    parts = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return pa.LargeListArray.from_arrays(np.searchsorted(edges, bounds), parts)
+
+
+def starts_character(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text do not continue a code point."""
+    return data & 0xC0 != 0x80

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.llm import web
 from pointshoal.llm.embedding_dedup import embedding_near_duplicates
+from pointshoal.llm.infilling import fill_in_middle, restored_text
 from pointshoal.llm.language_id import LanguageModel, identify_language
 from pointshoal.llm.line_dedup import drop_repeated_lines
 from pointshoal.llm.mixing import mix_sources
@@ -17,9 +18,10 @@ from pointshoal.llm.packing import pack_pieces
 from pointshoal.llm.quality_classifier import QualityClassifier, score_quality
 from pointshoal.llm.quality_rules import BASE_RULES, apply_quality_rules
 from pointshoal.llm.secret_scan import LEARNED, scan_secrets
+from pointshoal.llm.sentence_pieces import decode_pieces, encode_pieces
 from pointshoal.llm.text import whole_text, word_count
 from pointshoal.llm.text_dedup import jaccard_join
-from pointshoal.llm.tokens import token_pieces, tokenizer_path
+from pointshoal.llm.tokens import ID_TYPE, token_pieces, tokenizer_path
 from pointshoal.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
 from pointshoal.staging import scratch_path, scratch_scope
 
@@ -31,6 +33,7 @@ SCHEMAS = {
 }
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 2048
 # Sources take these weights in turn and share one and a half times the corpus, none more than twice over.
 MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
@@ -143,3 +146,29 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LanguageModel.fit(read_corpus(spark, data_dir, "documents"))
     texts = _documents_and_pages(spark, data_dir)
     return identify_language(texts, model, F.col("declared"), F.col("host"), keep=["doc_id", "page_id"])
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
+    model = tokenizer_path(PIECE_MODEL)
+    encoded = encode_pieces(read_corpus(spark, data_dir, "documents"), model, packed=True)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in the middle, and digests of its example and of the text restored."""
+    examples = fill_in_middle(read_corpus(spark, data_dir, "documents"), percent=50, spm_percent=80, seed=42)
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -109,3 +109,34 @@ RULE_VERDICTS_SQL = rf"""
                AND word_chars BETWEEN 2 * n_words AND 15 * n_words AS kept
     FROM texts LEFT JOIN covered USING (doc_id)
 """
+
+INFILLING_EXAMPLES_SQL = r"""
+    WITH split AS (
+        SELECT doc_id, coalesce(text, '') AS body, sha256('42:' || doc_id) AS digest,
+               regexp_extract_all(body, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units
+        FROM documents
+    ),
+    drawn AS (
+        SELECT *, len(units) AS n, [('0x' || substr(digest, 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h FROM split
+    ),
+    cut AS (
+        SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+               CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                    WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+        FROM drawn
+    ),
+    parts AS (
+        SELECT *, coalesce(array_to_string(units[1:low], ''), '') AS head,
+               coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+               coalesce(array_to_string(units[high + 1:n], ''), '') AS tail
+        FROM cut
+    )
+    SELECT doc_id, n, form,
+           if(form = 'plain', NULL, length(head)) AS prefix_chars,
+           if(form = 'plain', NULL, length(middle)) AS middle_chars,
+           sha256(CASE form WHEN 'plain' THEN body
+                            WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+                            ELSE concat('<S>', tail, '<P>', head, '<M>', middle) END) AS output_sha256,
+           sha256(body) AS restored_sha256
+    FROM parts
+"""

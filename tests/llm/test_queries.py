@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pointshoal.llm import queries, sql
@@ -19,6 +20,7 @@ EXPECTED = {
     queries.archived_pages: sql.ARCHIVED_PAGES_SQL,
     queries.similar_documents: sql.SIMILAR_DOCUMENTS_SQL,
     queries.rule_verdicts: sql.RULE_VERDICTS_SQL,
+    queries.infilling_examples: sql.INFILLING_EXAMPLES_SQL,
 }
 WITHOUT_PYTHON = (queries.deduplicated_lines, queries.rule_verdicts, queries.source_mix)
 
@@ -88,3 +90,12 @@ def test_text_languages_agree_with_labels_and_addresses(run, corpus):
         UNION ALL SELECT NULL, page_id, split_part(url, '/', 4) FROM pages WHERE url IS NOT NULL
     """).fetchall()
     assert sum(found[doc_id, page_id] == language for doc_id, page_id, language in known) >= 0.97 * len(known)
+
+
+def test_encoded_documents_equal_the_library(run, corpus):
+    library, expected = SentencePieceProcessor(model_file=tokenizer_path(queries.PIECE_MODEL)), []
+    for doc_id, text in corpus.sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall():
+        ids = library.encode(text, add_bos=True, add_eos=True)
+        values = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
+        expected.append((doc_id, len(ids), *(hashlib.sha256(value).hexdigest() for value in values)))
+    assert rows_of(run(queries.encoded_documents)) == sorted(expected)
