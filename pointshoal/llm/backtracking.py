@@ -9,14 +9,15 @@ and one bit for each keeps the search linear in the length of the text.
 from __future__ import annotations
 
 import math
+import sys
+from collections import defaultdict
 from collections.abc import Mapping
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
 
-# The verdicts on this many pairs of pieces are remembered.
-CACHED_PAIRS = 1 << 18
+# Verdicts on pairs of pieces are remembered, and forgotten once there are this many.
+CACHED_PAIRS = 1 << 20
 
 
 def merge_by_score(text: str, scores: Mapping[str, float]) -> list[str]:
@@ -38,39 +39,46 @@ class Backtracker:
     """Splits texts as ``merge_by_score`` does. Every single character counts as a piece, known or not."""
 
     def __init__(self, scores: Mapping[str, float]):
-        self._matcher, self._next_shorter = ahocorasick.Automaton(), {}
+        self._scores, self._matcher, self._next_shorter = scores, ahocorasick.Automaton(), {}
         for piece in scores:
             if len(piece) > 1:
-                self._matcher.add_word(piece, piece)
+                self._matcher.add_word(piece, (len(piece) - 1, sys.intern(piece)))
                 prefixes = (piece[:size] for size in range(len(piece) - 1, 1, -1))
-                self._next_shorter[piece] = next((prefix for prefix in prefixes if prefix in scores), piece[0])
+                shorter = next((prefix for prefix in prefixes if prefix in scores), piece[0])
+                self._next_shorter[piece] = sys.intern(shorter)
         self._matcher.make_automaton()
+        self._verdicts: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self._n_verdicts = 0
 
-        @lru_cache(CACHED_PAIRS)
-        def compatible(left: str, right: str) -> bool:
-            return merge_by_score(left + right, scores) == ([left, right] if left else [right])
-
-        self._compatible = compatible
+    def _remerge(self, left: str, right: str) -> bool:
+        """Whether ``right`` can follow ``left``, which is empty at the start of a text."""
+        self._n_verdicts += 1
+        if not self._n_verdicts % CACHED_PAIRS:
+            self._verdicts.clear()
+        verdict = merge_by_score(left + right, self._scores) == ([left, right] if left else [right])
+        self._verdicts[left][right] = verdict
+        return verdict
 
     def _longest_matches(self, text: str) -> list[str]:
         """The longest piece that starts at each position. Matches come by their ends, so the longest comes last."""
-        longest = list(text)
-        for last, piece in self._matcher.iter(text) if self._next_shorter else ():
-            longest[last + 1 - len(piece)] = piece
+        longest = [*text, ""]
+        for last, (reach, piece) in self._matcher.iter(text) if self._next_shorter else ():
+            longest[last - reach] = piece
         return longest
 
     def split(self, text: str) -> list[str]:
-        longest, failed = [*self._longest_matches(text), ""], bytearray(len(text) // 8 + 1)
-        chosen, start, piece = [""], 0, longest[0]
+        longest, failed = self._longest_matches(text), bytearray(len(text) // 8 + 1)
+        verdicts, next_shorter = self._verdicts, self._next_shorter
+        chosen, before, piece, start = [], "", longest[0], 0
         while piece:
             end = start + len(piece)
-            if not failed[end >> 3] & 1 << (end & 7) and self._compatible(chosen[-1], piece):
-                chosen.append(piece)
-                start, piece = end, longest[end]
-            elif len(piece) > 1:
-                piece = self._next_shorter[piece]
+            fits = False if (bits := failed[end >> 3]) and bits >> (end & 7) & 1 else verdicts[before].get(piece)
+            if fits or (fits is None and self._remerge(before, piece)):
+                chosen.append(before)
+                before, piece, start = piece, longest[end], end
+            elif end > start + 1:
+                piece = next_shorter[piece]
             else:
                 failed[start >> 3] |= 1 << (start & 7)
-                piece = chosen.pop()
-                start -= len(piece)
-        return chosen[1:]
+                before, piece, start = chosen.pop(), before, start - len(before)
+        return [*chosen, before][1:]

@@ -8,9 +8,8 @@ the cut, which for most models is around words. Each distinct segment is then en
 from __future__ import annotations
 
 import re
-import sys
 from functools import cached_property
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +32,9 @@ CACHE_BYTES = 96 << 20
 MAX_MODEL_BYTES = 64 << 20
 
 _ID_TYPE = np.dtype("<i4")
-_CACHE_ENTRY_BYTES = 80
+_CACHE_ENTRY_BYTES = 120
+# A lone surrogate, which no piece can hold, and an id that no model has.
+_SEPARATOR, _SEPARATOR_ID = "\ud800", 2**31 - 1
 
 
 def _packed(*ids: int) -> bytes:
@@ -51,28 +52,39 @@ class _PieceIds(dict):
         return _packed(*map(self._byte_ids.get, character.encode())) if self._byte_ids else self._unknown
 
 
-class _SegmentIds(dict):
-    """The packed ids of segments of normalised text."""
+class _SegmentEncoder:
+    """Gives segments of normalised text their packed ids, and remembers them."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._split, self._id_of, self._bytes = Backtracker(vocabulary.scores).split, _PieceIds(vocabulary), 0
+        self._split, self._id_of = Backtracker(vocabulary.scores).split, _PieceIds(vocabulary)
+        self._id_of[_SEPARATOR] = _packed(_SEPARATOR_ID)
         longest_first = sorted(vocabulary.whole, key=len, reverse=True)
         self._whole = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else None
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
 
-    def _pieces(self, segment: str) -> list[str]:
+    def _pieces(self, text: str) -> list[str]:
         if not self._whole:
-            return self._split(segment)
-        parts = enumerate(self._whole.split(segment))
+            return self._split(text)
+        parts = enumerate(self._whole.split(text))
         return [piece for at, part in parts for piece in ([part] if at % 2 else self._split(part))]
 
-    def __missing__(self, segment: str) -> bytes:
-        if self._bytes > CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = self[segment] = b"".join([self._id_of[piece] for piece in self._pieces(segment)])
-        self._bytes += _CACHE_ENTRY_BYTES + sys.getsizeof(segment) + len(ids)
-        return ids
+    def _learn(self, segments: list[bytes]) -> None:
+        """Search all segments as one text, which spares the cost of starting a search for each."""
+        pieces = self._pieces("".join(segment.decode() + _SEPARATOR for segment in segments))
+        ids = b"".join(map(self._id_of.__getitem__, pieces))
+        width = _ID_TYPE.itemsize
+        ends = (np.flatnonzero(np.frombuffer(ids, _ID_TYPE) == _SEPARATOR_ID) * width).tolist()
+        self._known.update(zip(segments, [ids[start + width : end] for start, end in pairwise([-width, *ends])]))
+        self._known_bytes += len(ids) + sum(map(len, segments)) + _CACHE_ENTRY_BYTES * len(segments)
+
+    def encode(self, segments: pa.Array) -> pa.Array:
+        if self._known_bytes > CACHE_BYTES:
+            self._known, self._known_bytes = {}, 0
+        coded, known = pc.dictionary_encode(segments.cast(pa.large_binary())), self._known
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(list(filterfalse(known.__contains__, distinct)))
+        return pa.array(list(map(known.get, distinct)), pa.large_binary()).take(coded.indices)
 
 
 def _cut_table(vocabulary: Vocabulary) -> np.ndarray:
@@ -94,19 +106,17 @@ class _Codec:
         return SentencePieceProcessor(model_proto=self._model.value)
 
     @cached_property
-    def _tables(self) -> tuple[Vocabulary, np.ndarray, _SegmentIds]:
+    def _tables(self) -> tuple[Vocabulary, np.ndarray, _SegmentEncoder]:
         vocabulary = Vocabulary.parse(self._model.value)
-        return vocabulary, _cut_table(vocabulary), _SegmentIds(vocabulary)
+        return vocabulary, _cut_table(vocabulary), _SegmentEncoder(vocabulary)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
-        vocabulary, may_cut, segment_ids = self._tables
+        vocabulary, may_cut, segment_encoder = self._tables
         normalised = [self._library.normalize(text) for text in texts.cast(pa.large_binary()).to_pylist()]
         data, bounds = raw_bytes(pa.array(normalised, pa.large_binary()))
         segments = cut_texts(data, bounds, may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
-        coded = pc.dictionary_encode(segments.values)
-        encoded = [segment_ids[segment] for segment in coded.dictionary.to_numpy(zero_copy_only=False)]
-        data, bounds = raw_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        data, bounds = raw_bytes(segment_encoder.encode(segments.values))
         ids, bounds = data.view(_ID_TYPE), bounds[segments.offsets.to_numpy()] // _ID_TYPE.itemsize
         return (ids, bounds) if vocabulary.byte_ids else _fuse_runs(ids, bounds, vocabulary.unknown_id)
 
@@ -121,7 +131,7 @@ class _Codec:
             ids, bounds = data.view(_ID_TYPE), bounds // _ID_TYPE.itemsize
         library = self._library
         ids = np.where((ids >= 0) & (ids < library.vocab_size()), ids, library.unk_id()).astype(np.int32)
-        return pa.array([library.decode(ids[start:end].tolist()) for start, end in pairwise(bounds)], pa.string())
+        return pa.array([library.decode(ids[start:end]) for start, end in pairwise(bounds)], pa.string())
 
 
 def _fuse_runs(ids: np.ndarray, bounds: np.ndarray, unknown_id: int) -> tuple[np.ndarray, np.ndarray]:
