@@ -12,17 +12,20 @@ from pointshoal.operators.dbscan import dbscan
 from pointshoal.operators.features import clean_points
 from pointshoal.operators.tuning import suggest_eps_with_and_without_last
 from pointshoal.sources.feature_files import read_points_lenient
-from pointshoal.sources.outputs import check_apart, check_output, write_csv, write_labels
+from pointshoal.sources.outputs import LABEL_LINE_SCHEMA, check_apart, label_lines, read_written_csv
 from pointshoal.sources.point_files import parse_point_files
+from pointshoal.sources.publishing import Draft, listing_digest, publish, signature_of
 from pointshoal.sources.text_files import read_lines
-from pointshoal.staging import stage, staged_count
+from pointshoal.staging import scratch_scope, stage, staged_count
 
 log = logging.getLogger(__name__)
 
+_REJECTED = "_rejected"
+
 
 def rejected_path(output: str) -> str:
-    """Where ``cluster_file`` lists the files that it refused."""
-    return f"{output.rstrip('/')}.rejected"
+    """Where ``cluster_file`` lists the files that it refused. Readers of the labels skip names with an underscore."""
+    return f"{output.rstrip('/')}/{_REJECTED}"
 
 
 def cluster_file(
@@ -37,23 +40,28 @@ def cluster_file(
 ) -> DataFrame:
     """Cluster the points of a CSV file or folder, write ``x,y,cluster`` lines, and return them as written.
 
-    A file with a bad line contributes nothing and is listed in ``<output>.rejected``. Lines have no ids, so
+    A file with a bad line contributes nothing and is listed in ``<output>/_rejected``. Lines have no ids, so
     clusters are numbered by their lowest core position, which makes the result independent of the file layout.
+
+    Labels and list are published together. After a stop at any point the same call succeeds; once it has, the
+    output is refused.
     """
     require_positive("eps", eps)
     require_positive("min_points", min_points)
     check_apart(spark, source, output)
-    check_output(spark, output)
-    check_output(spark, rejected_path(output))
 
-    points, rejected = parse_point_files(read_lines(spark, source), header)
-    points = stage(points.select(F.monotonically_increasing_id().alias("point_id"), *XY))
-    labels = dbscan(points, eps, min_points, number_by=XY)
+    def write(draft: Draft) -> None:
+        with scratch_scope(spark):
+            points, rejected = parse_point_files(read_lines(spark, source), header)
+            points = stage(points.select(F.monotonically_increasing_id().alias("point_id"), *XY))
+            draft.add_csv(rejected, _REJECTED, header=True)
+            draft.add_csv(label_lines(dbscan(points, eps, min_points, number_by=XY), single_file), header=False)
+            if count := staged_count(rejected):
+                log.warning("rejected %d files with lines that are not numbers; see %s", count, rejected_path(output))
 
-    write_csv(rejected, rejected_path(output), header=True)
-    if n_rejected := staged_count(rejected):
-        log.warning("rejected %d files with lines that are not numbers; see %s", n_rejected, rejected_path(output))
-    return write_labels(labels, output, single_file)
+    signature = signature_of("cluster", listing_digest(spark, source), float(eps), int(min_points), header, single_file)
+    publish(spark, output, write, signature=signature)
+    return read_written_csv(spark, output, LABEL_LINE_SCHEMA, header=False)
 
 
 def suggest_eps_for_files(

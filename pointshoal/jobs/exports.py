@@ -7,32 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pointshoal.functions.geometry import XY
 from pointshoal.operators.projection import project_2d
 from pointshoal.sources.meter_exports import complete_feature_lines, parse_meter_exports
-from pointshoal.sources.outputs import check_apart, write_csv, write_table
-from pointshoal.sources.tables import FEATURES
+from pointshoal.sources.outputs import check_apart, read_written_csv
+from pointshoal.sources.publishing import Draft, content_digest, listing_digest, publish, signature_of
+from pointshoal.sources.tables import FEATURE_SCHEMA, FEATURES
 from pointshoal.sources.text_files import read_lines
-from pointshoal.staging import stage
+from pointshoal.staging import scratch_scope, stage, stage_observed
+
+_READING_SCHEMA = f"file_id string, read_at timestamp_ntz, {FEATURE_SCHEMA}"
 
 
 def convert_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write a folder of exports as CSV to ``<output>/readings``, and return that as written.
 
-    Bad lines go to the table ``<output>/quarantine`` with their file, line number and a reason.
-    A rerun keeps whichever of the two is finished, so use a new folder for new exports.
+    Bad lines go to the table ``<output>/quarantine`` with their file, line number and a reason. A rerun on the same
+    files returns the finished output without parsing them. If the files have changed, it refuses that output.
     """
     check_apart(spark, source, output)
-    parsed = stage(parse_meter_exports(read_lines(spark, source)))
-    bad = parsed.filter("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
-    write_table(bad, f"{output}/quarantine", reuse=True)
-    good = parsed.filter("reason IS NULL").select("file_id", "read_at", *FEATURES)
-    return write_csv(good, f"{output}/readings", header=True, reuse=True)
+
+    def write(draft: Draft) -> None:
+        with scratch_scope(spark):
+            parsed = stage(parse_meter_exports(read_lines(spark, source)))
+            good, bad = parsed.filter("reason IS NULL"), parsed.filter("reason IS NOT NULL")
+            draft.add_table(bad.select("file_id", "line_no", "reason", "line_text"), "quarantine")
+            draft.add_csv(good.select("file_id", "read_at", *FEATURES), "readings", header=True)
+
+    publish(spark, output, write, signature=signature_of("convert", listing_digest(spark, source)), reuse=True)
+    return read_written_csv(spark, f"{output}/readings", _READING_SCHEMA, header=True)
 
 
 def prepare_point_files(lines: DataFrame, output: str) -> DataFrame:
     """Project the complete lines of exports to the plane and return their ``file_id, line_no, x, y``.
 
-    Writes ``x,y`` with a header to ``<output>/clustering`` and without one to ``<output>/tuning``.
+    Writes ``x,y`` with a header to ``<output>/clustering`` and without one to ``<output>/tuning``, both or neither.
     """
-    points = project_2d(stage(complete_feature_lines(lines)), FEATURES).drop(*FEATURES)
-    write_csv(points.select(*XY), f"{output}/clustering", header=True)
-    write_csv(points.select(*XY), f"{output}/tuning", header=False)
+    complete = complete_feature_lines(lines)
+    complete, seen = stage_observed(complete, digest=content_digest(complete))
+    points = project_2d(complete, FEATURES).drop(*FEATURES)
+
+    def write(draft: Draft) -> None:
+        draft.add_csv(points.select(*XY), "clustering", header=True)
+        draft.add_csv(points.select(*XY), "tuning", header=False)
+
+    # Signed by the input, as sums over it may round differently in another run.
+    publish(lines.sparkSession, output, write, signature=signature_of("prepare", seen["digest"]))
     return points

@@ -9,13 +9,20 @@ from pointshoal.operators.dbscan import dbscan
 from pointshoal.operators.tiles import assign_tiles
 from pointshoal.operators.tiling import balanced_tiles
 from pointshoal.sources.outputs import write_table
+from pointshoal.sources.publishing import Draft, publish
 from pointshoal.staging import stage
 
 
 def merge_changes(points: DataFrame, changes: DataFrame, output: str) -> DataFrame:
-    """Write and return ``<output>/points``; changes of unknown kind go to ``<output>/rejected_changes``."""
-    write_table(rejected_changes(changes), f"{output}/rejected_changes")
-    return write_table(apply_changes(points, changes), f"{output}/points")
+    """Write and return ``<output>/points``. Changes of unknown kind go to ``<output>/rejected_changes`` with it."""
+    merged = apply_changes(points, changes)
+
+    def write(draft: Draft) -> None:
+        draft.add_table(rejected_changes(changes), "rejected_changes")
+        draft.add_table(merged, "points")
+
+    publish(points.sparkSession, output, write)
+    return points.sparkSession.read.schema(merged.schema).parquet(f"{output}/points")
 
 
 def cluster_and_shard(points: DataFrame, tiles_output: str, eps: float, min_points: int, max_points: int) -> DataFrame:
@@ -23,6 +30,7 @@ def cluster_and_shard(points: DataFrame, tiles_output: str, eps: float, min_poin
 
     The labels do not depend on how the plane is cut. They come from the large overlapping blocks of ``dbscan``,
     which copy far fewer points than small tiles would; ``cluster_through_tiles`` gets the same from the tiles.
+    A rerun that arrives at the same tiles keeps those already written.
     """
-    tiles = write_table(balanced_tiles(points, eps, max_points), tiles_output)
+    tiles = write_table(balanced_tiles(points, eps, max_points), tiles_output, reuse=True)
     return dbscan(stage(assign_tiles(points, tiles)), eps, min_points)

@@ -13,23 +13,19 @@ from pointshoal.operators.meters import complete_readings
 from pointshoal.operators.projection import project_2d
 from pointshoal.operators.relational import small_frame
 from pointshoal.operators.tuning import suggest_eps
-from pointshoal.sources import filesystem
-from pointshoal.sources.outputs import write_labels, write_table
+from pointshoal.sources.outputs import label_lines
+from pointshoal.sources.publishing import Draft, content_digest, publish, signature_of
 from pointshoal.sources.tables import FEATURES
 from pointshoal.staging import stage
 
 _LABELS = "reading_id long, x double, y double, eps double, cluster_id long, flag string"
 
 
-def _once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    return spark.read.parquet(path) if filesystem.is_finished(spark, path) else write_table(compute(), path)
-
-
 def cluster_readings(readings: DataFrame, output: str, eps: float | None = None, min_points: int = 4) -> DataFrame:
     """Project the complete readings to the plane, tune the radius unless one is given, and cluster.
 
     Returns ``reading_id, x, y, eps, cluster_id, flag``. Each stage is stored under ``output`` and is reused if it
-    is found finished, so use a new folder for new readings:
+    is found finished. A folder that was made from other readings is refused.
 
     * ``points``: the projection;
     * ``tuned_eps``: the knee;
@@ -38,13 +34,22 @@ def cluster_readings(readings: DataFrame, output: str, eps: float | None = None,
     spark = readings.sparkSession
     if eps is not None:
         require_positive("eps", eps)
+    readings = readings.select("reading_id", *FEATURES)
+    signature = signature_of("readings", readings.agg(content_digest(readings)).first()[0])
+
+    def once(path: str, write: Callable[[Draft], None]) -> None:
+        publish(spark, path, write, signature=signature, reuse=True)
+
+    def table_once(path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        once(path, lambda draft: draft.add_table(compute()))
+        return spark.read.parquet(path)
 
     def project() -> DataFrame:
-        return project_2d(stage(complete_readings(readings.select("reading_id", *FEATURES))), FEATURES).drop(*FEATURES)
+        return project_2d(stage(complete_readings(readings)), FEATURES).drop(*FEATURES)
 
-    points = _once(spark, f"{output}/points", project)
+    points = table_once(f"{output}/points", project)
     if eps is None:
-        knee = _once(spark, f"{output}/tuned_eps", lambda: suggest_eps(points)).first()
+        knee = table_once(f"{output}/tuned_eps", lambda: suggest_eps(points)).first()
         if knee is None:
             return small_frame(spark, _LABELS)
         eps = knee["eps"]
@@ -54,7 +59,6 @@ def cluster_readings(readings: DataFrame, output: str, eps: float | None = None,
         return labels.select("reading_id", *XY, F.lit(float(eps)).alias("eps"), "cluster_id", "flag")
 
     result = f"{output}/eps={float(eps)!r},min_points={min_points}"
-    labels = _once(spark, f"{result}/labels", cluster)
-    if not filesystem.is_finished(spark, f"{result}/csv"):
-        write_labels(labels, f"{result}/csv")
+    labels = table_once(f"{result}/labels", cluster)
+    once(f"{result}/csv", lambda draft: draft.add_csv(label_lines(labels, single_file=False), header=False))
     return labels

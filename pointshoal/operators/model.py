@@ -11,7 +11,10 @@ from pointshoal.functions.geometry import XY, is_finite
 from pointshoal.operators.dbscan import dbscan, flag_points
 from pointshoal.operators.grid import count_by_position
 from pointshoal.operators.radius import radius_digest
+from pointshoal.operators.relational import small_frame
 from pointshoal.operators.reports import labelled_core_positions
+from pointshoal.sources import filesystem
+from pointshoal.sources.publishing import Draft, publish
 from pointshoal.staging import stage
 
 
@@ -29,14 +32,20 @@ class ClusterModel:
         return cls(labelled_core_positions(labels).drop("n_points"), eps, min_points)
 
     def save(self, path: str) -> None:
-        """The parameters are written last, so a model that loads is complete."""
-        self.cores.write.parquet(f"{path}/cores")
-        parameters = {"eps": F.lit(float(self.eps)), "min_points": F.lit(self.min_points)}
-        one_row = self.cores.sparkSession.range(1, numPartitions=1)
-        one_row.withColumns(parameters).drop("id").write.parquet(f"{path}/parameters")
+        """Write cores and parameters, both or neither."""
+        spark = self.cores.sparkSession
+        parameters = small_frame(spark, "eps double, min_points int", [(self.eps, self.min_points)])
+
+        def write(draft: Draft) -> None:
+            draft.add_table(self.cores, "cores")
+            draft.add_table(parameters, "parameters")
+
+        publish(spark, path, write)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClusterModel:
+        if not filesystem.is_finished(spark, path):
+            raise FileNotFoundError(f"{path} holds no finished model")
         parameters = spark.read.parquet(f"{path}/parameters").first()
         return cls(spark.read.parquet(f"{path}/cores"), parameters["eps"], parameters["min_points"])
 

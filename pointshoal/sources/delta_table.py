@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointshoal.operators.relational import small_frame, union_all
 from pointshoal.sources import filesystem
 
-# The batches since the last full copy are merged into a new one when they outweigh it or are this many.
-MAX_DELTAS = 32
-_MERGED = "_merged"
+# The batches since the last full copy are merged into a new one when they outweigh it. Before that, the latest of
+# them are merged among themselves whenever a reader would have to open more than this many.
+MAX_DELTAS = 8
+# Files are sorted by key, and a search for a few keys reads only the pages of this many rows that may hold them.
+PAGE_ROWS = 2_000
+
+_MERGED, _MERGED_SINCE = "_merged", "_since"
+# An empty file whose name goes on with the number of rows in its folder.
+_ROW_COUNT = "_rows-"
 
 
 def check_batch_name(batch: int | str) -> None:
@@ -24,12 +32,25 @@ def check_batch_name(batch: int | str) -> None:
         raise ValueError(f"a batch name consists of letters, digits, '_' and '-', unlike {batch!r}")
 
 
+class _Folder(NamedTuple):
+    number: int
+    batch: str
+
+    @property
+    def first_covered(self) -> int:
+        """The number from which on this folder stands for all earlier ones."""
+        if self.batch.startswith(_MERGED_SINCE):
+            return int(self.batch.removeprefix(_MERGED_SINCE))
+        return 0 if self.batch == _MERGED else self.number
+
+
 @dataclass(frozen=True)
 class DeltaTable:
     """Each batch is a folder ``<number>.<batch>``, whose rows replace all earlier rows with the same ``keys``.
 
-    Keys are never null. A row whose ``live_col`` is null only records that its key has gone. Finished folders are
-    never changed, so readers always see whole batches; those before the last ``_merged`` one may be deleted.
+    Keys are never null. A row whose ``live_col`` is null only records that its key has gone. Keys named in
+    ``partition_by`` get a subfolder per value. Finished folders are never changed, so readers always see whole
+    batches. Those before the last ``_merged`` one may be deleted, as may those from ``n`` up to a ``_since<n>``.
     """
 
     spark: SparkSession
@@ -37,54 +58,88 @@ class DeltaTable:
     schema: str
     keys: Sequence[str]
     live_col: str
+    partition_by: Sequence[str] = ()
 
     def read(self, before: int | str | None = None) -> DataFrame:
         """The current rows, or those that were current when the batch ``before`` began."""
-        folders = takewhile(lambda name: not name.endswith(f".{before}") or before is None, self._folders())
-        versions = [self._open(name).withColumn("_version", F.lit(at)) for at, name in enumerate(self._needed(folders))]
-        if not versions:
-            return small_frame(self.spark, self.schema)
-        rows = union_all(versions)
-        if len(versions) > 1:
-            latest = union_all(versions[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
-            rows = rows.join(latest, list(self.keys), "left").filter("_version = coalesce(_latest, 0)")
-        return rows.filter(F.isnotnull(self.live_col)).select(versions[0].columns[:-1])
+        return self._latest(self._needed(before)).filter(F.isnotnull(self.live_col))
+
+    def is_new(self, before: int | str | None = None) -> bool:
+        """Whether no batch has finished, or none had when the batch ``before`` began."""
+        return not self._needed(before)
+
+    def last_batch(self) -> str | None:
+        batches = (folder for folder in reversed(self._folders()) if not folder.batch.startswith("_"))
+        return next((folder.batch for folder in batches if self._is_finished(folder)), None)
 
     def written_in(self, batch: int | str) -> DataFrame | None:
         """The rows that a batch wrote, if it has finished."""
-        named = (name for name in self._folders() if name.endswith(f".{batch}"))
-        return next((self._open(name) for name in named if self._is_finished(name)), None)
+        named = (folder for folder in self._folders() if folder.batch == str(batch))
+        return next((self._open(folder) for folder in named if self._is_finished(folder)), None)
 
     def append(self, batch: int | str, changed: Callable[[], DataFrame]) -> None:
         """Write the rows of ``changed()`` exactly once per ``batch``, also after a stop at any point."""
         check_batch_name(batch)
-        if self.written_in(batch) is not None:
-            return
-        sizes = [filesystem.size(self.spark, f"{self.path}/{name}") for name in self._needed(self._folders())]
-        if len(sizes) > MAX_DELTAS or sum(sizes[1:]) > sum(sizes[:1]):
-            self._write(_MERGED, self.read())
-        self._write(batch, changed())
-
-    def _write(self, batch: int | str, rows: DataFrame) -> None:
-        """Sorted, so that a read of nearby keys can skip most of each file."""
+        if self.written_in(batch) is None:
+            self._merge_if_due()
+            self._write(str(batch), changed())
+
+    def _merge_if_due(self) -> None:
+        """A folder is merged only with later ones that outweigh it, so a row is seldom written again."""
+        folders = self._needed()
+        sizes = [self._n_rows(folder) for folder in folders]
+        if sum(sizes[1:]) > sum(sizes[:1]):
+            self._write(_MERGED, self.read().repartitionByRange(*self.keys))
+        elif len(folders) > max(MAX_DELTAS, 2):
+            first = next((at for at in range(1, len(sizes)) if sum(sizes[at + 1 :]) >= sizes[at]), len(sizes) - 2)
+            merged = self._latest(folders[first:]).repartitionByRange(*self.keys)
+            self._write(f"{_MERGED_SINCE}{folders[first].first_covered}", merged)
+
+    def _latest(self, folders: Iterable[_Folder]) -> DataFrame:
+        """Each key's rows in the last of the folders that has any."""
+        versions = [self._open(folder).withColumn("_version", F.lit(at)) for at, folder in enumerate(folders)]
+        if not versions:
+            return small_frame(self.spark, self.schema)
+        rows = union_all(versions)
+        if len(versions) > 1:
+            latest = union_all(versions[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
+            rows = rows.join(latest, list(self.keys), "left").filter("_version = coalesce(_latest, 0)")
+        return rows.select(versions[0].columns[:-1])
+
+    def _write(self, batch: str, rows: DataFrame) -> None:
         rows = rows.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.keys)
-        number = max((int(name.partition(".")[0]) + 1 for name in self._folders()), default=0)
-        rows.write.parquet(f"{self.path}/{number:09d}.{batch}")
-
-    def _folders(self) -> list[str]:
-        return sorted(filesystem.child_names(self.spark, self.path))
-
-    def _needed(self, folders: Iterable[str]) -> list[str]:
-        """The finished ones from the last full copy on."""
-        needed = []
-        for name in filter(self._is_finished, reversed(list(folders))):
-            needed.insert(0, name)
-            if name.endswith(f".{_MERGED}"):
-                break
+        folder = _Folder(max((folder.number + 1 for folder in self._folders()), default=0), batch)
+        written, location = Observation(), self._location(folder)
+        writer = rows.observe(written, F.count("*").alias("n")).write.partitionBy(*self.partition_by)
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(location)
+        filesystem.touch(self.spark, f"{location}/{_ROW_COUNT}{written.get['n']}")
+
+    def _n_rows(self, folder: _Folder) -> int:
+        """Folders are weighed by rows, as the bytes of small ones are mostly file headers."""
+        for name in filesystem.child_names(self.spark, self._location(folder)):
+            if name.startswith(_ROW_COUNT):
+                return int(name.removeprefix(_ROW_COUNT))
+        return self._open(folder).count()
+
+    def _folders(self) -> list[_Folder]:
+        names = (name.split(".") for name in filesystem.child_names(self.spark, self.path))
+        return sorted(_Folder(int(number), batch) for number, batch in names)
+
+    def _needed(self, before: int | str | None = None) -> list[_Folder]:
+        """The finished folders that no later one stands for."""
+        earlier = takewhile(lambda folder: before is None or folder.batch != str(before), self._folders())
+        needed, covered = [], math.inf
+        for folder in reversed(list(earlier)):
+            if folder.number < covered and self._is_finished(folder):
+                needed.insert(0, folder)
+                covered = folder.first_covered
         return needed
 
-    def _is_finished(self, name: str) -> bool:
-        return filesystem.is_finished(self.spark, f"{self.path}/{name}")
+    def _location(self, folder: _Folder) -> str:
+        return f"{self.path}/{folder.number:09d}.{folder.batch}"
+
+    def _is_finished(self, folder: _Folder) -> bool:
+        return filesystem.is_finished(self.spark, self._location(folder))
 
-    def _open(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
+    def _open(self, folder: _Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._location(folder))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# File systems on which a folder moves whole or not at all. Object stores move it file by file.
+ATOMIC_SCHEMES = ("file", "hdfs", "viewfs")
 
 
 def resolve(spark: SparkSession, path: str):
@@ -49,7 +53,7 @@ def beside(spark: SparkSession, path: str, name: str) -> str:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a new path, which must be free."""
+    """Give a file or folder a new path, which must be free."""
     (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
     if system.exists(new):
         raise FileExistsError(f"{target} exists, so {source} stays where it is")
@@ -57,6 +61,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def renames_folders_at_once(spark: SparkSession, path: str) -> bool:
+    return full_url(spark, path).partition(":")[0] in ATOMIC_SCHEMES
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move all that one folder holds into another, except for files that have already arrived."""
+    for name in child_names(spark, source):
+        if not exists(spark, f"{target}/{name}"):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+        elif is_folder(spark, f"{source}/{name}"):
+            move_contents(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
@@ -67,10 +84,9 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of all files under a path."""
+def count_files(spark: SparkSession, path: str) -> int:
     system, location = resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.getContentSummary(location).getFileCount()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -78,7 +94,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Joined in the JVM, since asking for each name would take a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file at a free path."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,24 +1,16 @@
-"""Writing job results. A result is written once; nothing that is already at its path is ever replaced or removed.
-
-It is drafted in a hidden folder beside that path and put in place when it is complete, so a stopped run does not
-stand in the way of the next. It is finished once it has its ``_SUCCESS`` marker.
-"""
+"""Writing results that are a single table. ``publishing`` says what happens if a run stops or the path is taken."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pointshoal.sources import filesystem
+from pointshoal.sources.publishing import Draft, publish
 
-
-def check_output(spark: SparkSession, path: str) -> None:
-    """Raise ``FileExistsError`` unless the path is free or an empty folder."""
-    if filesystem.child_names(spark, path):
-        content = "a finished result" if filesystem.is_finished(spark, path) else "files"
-        raise FileExistsError(f"{path} already holds {content}; choose another path")
+LABEL_LINE_SCHEMA = "x double, y double, cluster_id long"
 
 
 def check_apart(spark: SparkSession, source: str, output: str) -> None:
@@ -27,24 +19,13 @@ def check_apart(spark: SparkSession, source: str, output: str) -> None:
         raise FileExistsError(f"the output {output} overlaps the input {source}")
 
 
-def _publish(spark: SparkSession, writer: DataFrameWriter, path: str, reuse: bool) -> None:
-    if reuse and filesystem.is_finished(spark, path):
-        return
-    check_output(spark, path)
-    # Object stores move a folder file by file, so the marker must come last.
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    if filesystem.exists(spark, path):
-        writer.save(path, mode="append")
-    else:
-        draft = filesystem.beside(spark, path, f"_draft-{uuid.uuid4().hex}")
-        writer.save(draft)
-        filesystem.move(spark, draft, path)
-    filesystem.mark_finished(spark, path)
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool) -> DataFrame:
+    return spark.read.csv(path, schema=schema, header=header, mode="FAILFAST")
 
 
 def write_table(rows: DataFrame, path: str, *, reuse: bool = False) -> DataFrame:
-    """Write Parquet and return the stored table. With ``reuse``, a finished result at the path is returned as it is."""
-    _publish(rows.sparkSession, rows.write.format("parquet"), path, reuse)
+    """Write Parquet and return the stored table. With ``reuse``, the path may already hold these very rows."""
+    publish(rows.sparkSession, path, lambda draft: draft.add_table(rows), reuse=reuse)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -52,12 +33,20 @@ def write_csv(
     rows: DataFrame, path: str, header: bool, *, reuse: bool = False, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """``write_table`` for CSV, in one folder per value of ``partition_by``."""
-    writer = rows.write.format("csv").option("header", header).partitionBy(*partition_by)
-    _publish(rows.sparkSession, writer, path, reuse)
-    return rows.sparkSession.read.csv(path, schema=rows.schema, header=header, mode="FAILFAST").select(*rows.columns)
 
+    def write(draft: Draft) -> None:
+        draft.add_csv(rows, header=header, partition_by=partition_by)
 
-def write_labels(labels: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write ``x,y,cluster`` lines without a header. ``single_file`` funnels them through one task."""
+    publish(rows.sparkSession, path, write, reuse=reuse)
+    return read_written_csv(rows.sparkSession, path, rows.schema, header).select(*rows.columns)
+
+
+def label_lines(labels: DataFrame, single_file: bool) -> DataFrame:
+    """The columns of ``LABEL_LINE_SCHEMA``. ``single_file`` funnels them through one task."""
     lines = labels.select("x", "y", "cluster_id")
-    return write_csv(lines.repartition(1) if single_file else lines, path, header=False)
+    return lines.repartition(1) if single_file else lines
+
+
+def write_labels(labels: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Write ``x,y,cluster`` lines without a header, as one file on request."""
+    return write_csv(label_lines(labels, single_file), path, header=False)

@@ -83,7 +83,7 @@ def test_cluster_command(spark, tmp_path, capsys):
     assert cli.main(command) == 0
     assert written_lines(output) == ["0.0,0.0,1", "0.0,1.0,1", "5.0,5.0,2", "5.0,5.0,2", "9.0,9.0,0"]
     assert len(list(output.glob("part-*"))) == 1
-    assert any("untidy.csv" in line for line in written_lines(tmp_path / "out.rejected"))
+    assert any("untidy.csv" in line for line in written_lines(output / "_rejected"))
 
     assert cli.main(command) == cli.FAILED
     assert "finished result" in capsys.readouterr().err
@@ -105,7 +105,9 @@ def test_cluster_command_refuses_a_missing_input_and_an_output_inside_the_input(
 def test_writers_leave_results_and_other_files_as_they_are(spark, tmp_path):
     output = write_files(tmp_path / "out")
     write_csv(spark.range(3), output, header=False)
-    assert write_csv(spark.range(2), output, header=False, reuse=True).count() == 3
+    assert write_csv(spark.range(3).repartition(2), output, header=False, reuse=True).count() == 3
+    with pytest.raises(FileExistsError, match="other input"):
+        write_csv(spark.range(2), output, header=False, reuse=True)
     other = write_files(tmp_path / "other", notes=["keep me"])
     for path in (output, other, f"{other}/notes.csv"):
         with pytest.raises(FileExistsError):
