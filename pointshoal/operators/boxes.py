@@ -12,7 +12,8 @@ from pointshoal.functions.geometry import BOX, XY, cell_number, double_sql, is_f
 from pointshoal.operators.box_join import IN_BOX, STRICTLY_IN_BOX, BoxLookup, proper_boxes
 from pointshoal.operators.grid import count_by_position
 from pointshoal.operators.relational import spread_out, union_all
-from pointshoal.staging import stage, stage_counted, stage_observed
+from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
+from pointshoal.staging import stage_counted, stage_observed
 
 # With more boxes than this around the average item, totals are taken from pre-aggregated squares.
 BOXES_PER_ITEM = 64
@@ -55,7 +56,7 @@ def _triage_squares(items: DataFrame, boxes: DataFrame) -> DataFrame:
         "CASE WHEN _low_x > xmin AND _high_x < xmax AND _low_y > ymin AND _high_y < ymax THEN 'take' "
         f"WHEN _size <= {SQUARE_ITEMS} OR _extent = 0 THEN 'test' ELSE 'refine' END AS _next"
     )
-    touched = spread_out(boxes, "box_id").join(stage(outlines), _PARENT).filter(touches)
+    touched = Lookup(outlines, _PARENT).join(spread_out(boxes, "box_id")).filter(touches)
     return touched.selectExpr("box_id", *BOX, *_SQUARE, "_size", "_extent", next_step)
 
 
@@ -74,9 +75,11 @@ def _descend(items: DataFrame, boxes: DataFrame, by: Sequence[str]) -> Iterator[
         squares, largest = stage_observed(_triage_squares(nearby, on_edge), **largest)
 
         sums = nearby.groupBy(*_SQUARE, *by).agg(F.count("*").alias("n_items"), F.sum("n_points").alias("n_points"))
-        taken = squares.filter("_next = 'take'").join(sums, _SQUARE)
+        taken = Lookup(sums, _SQUARE).join(squares.filter("_next = 'take'"))
         yield taken.select("box_id", *by, "n_items", "n_points", F.col("n_points").alias("n_strict"))
-        yield _single_items(squares.filter("_next = 'test'").join(nearby, _SQUARE).filter(IN_BOX), by)
+        tested = squares.filter("_next = 'test'")
+        pairs = balanced_join(tested, nearby, _SQUARE, crowded=crowded_keys(tested, nearby, _SQUARE))
+        yield _single_items(pairs.filter(IN_BOX), by)
         if not largest["size"]:
             return
         on_edge = squares.filter("_next = 'refine'").select("box_id", *BOX, *_SQUARE).toDF("box_id", *BOX, *_PARENT)

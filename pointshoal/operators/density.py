@@ -21,7 +21,7 @@ from pointshoal.operators.grid import count_by_position
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.radius import radius_digest, radius_join
 from pointshoal.operators.ranking import with_ordered_ids
-from pointshoal.operators.relational import for_each, small_frame
+from pointshoal.operators.relational import Passengers, for_each, small_frame
 from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage, stage_counted
 
@@ -37,18 +37,22 @@ def neighbour_counts(points: DataFrame, eps: float) -> DataFrame:
 
 
 def classify_points(points: DataFrame, eps: float, min_points: int = 4) -> DataFrame:
-    """Add the exact ``n_neighbours`` and the ``flag`` to every row. ``flag_points`` is cheaper without counts."""
+    """Add the exact ``n_neighbours`` and the ``flag`` to every row. ``flag_points`` is cheaper without counts.
+
+    Other columns pass through, whatever their types; those with the added names are replaced.
+    """
     require_positive("min_points", min_points)
-    counts = stage(neighbour_counts(points, eps))
+    own, unusable = Passengers(points, XY), {"n_neighbours": 0, "flag": "noise"}
+    counts = stage(neighbour_counts(own.rows, eps))
     is_core = F.col("n_neighbours") >= min_points
     cores, others = counts.filter(is_core), counts.filter(~is_core)
     # The others have few neighbours by definition, so here the pairs can be listed.
     reached = radius_join(others, cores, eps).unionByName(others, allowMissingColumns=True)
     others = reached.groupBy(*others.columns).agg(F.expr("if(count(squared) > 0, 'border', 'noise')").alias("flag"))
     flagged = Lookup(cores.withColumn("flag", F.lit("core")).unionByName(others), XY)
-    labelled = flagged.join(points.filter(is_finite(*XY)))
-    labelled = labelled.unionByName(points.filter(~is_finite(*XY)), allowMissingColumns=True)
-    return labelled.fillna({"n_neighbours": 0, "flag": "noise"}).select(*points.columns, "n_neighbours", "flag")
+    labelled = flagged.join(own.rows.filter(is_finite(*XY)))
+    labelled = labelled.unionByName(own.rows.filter(~is_finite(*XY)), allowMissingColumns=True)
+    return labelled.fillna(unusable).select(*own.columns(replaced=unusable), *unusable)
 
 
 def _lattice_step(distance_error: float) -> float:

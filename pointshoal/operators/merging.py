@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.operators.components import lowest_connected
 from pointshoal.operators.ranking import number_rows
+from pointshoal.operators.relational import Passengers
 from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
 from pointshoal.staging import stage
 
@@ -62,9 +63,14 @@ def global_cluster_ids(labels: DataFrame) -> DataFrame:
 
 
 def relabel(labels: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add the global ``cluster_id`` from ``global_cluster_ids`` to every row; noise rows get 0."""
-    joined = Lookup(mapping, LOCAL).join(labels, "left")
-    return joined.select(*labels.columns, F.expr(f"if({_CLUSTERED}, cluster_id, 0)").alias("cluster_id"))
+    """Add the global ``cluster_id`` from ``global_cluster_ids`` to every row; noise rows get 0.
+
+    The labels' other columns pass through, whatever their types; an earlier ``cluster_id`` is replaced.
+    """
+    own = Passengers(labels, [*LOCAL, "flag"])
+    joined = Lookup(mapping.select(*LOCAL, "cluster_id"), LOCAL).join(own.rows, "left")
+    cluster_id = F.expr(f"if({_CLUSTERED}, cluster_id, 0)").alias("cluster_id")
+    return joined.select(*own.columns(replaced=["cluster_id"]), cluster_id)
 
 
 def resolve_labels(relabelled: DataFrame) -> DataFrame:

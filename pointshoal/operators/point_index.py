@@ -25,7 +25,7 @@ from pointshoal.kernels.arrays import coordinates, expand, list_column, with_col
 from pointshoal.kernels.kdtree import BlockSearch, KdTree, build_tree
 from pointshoal.kernels.metrics import GROUP_SPACING, UNLIMITED, Metric, euclidean
 from pointshoal.operators.relational import group_into_tasks
-from pointshoal.operators.skew import Lookup
+from pointshoal.operators.skew import Lookup, deal
 from pointshoal.staging import stage, stage_observed, staged_count
 
 # Points in a block, and queries in a task, that the index aims for.
@@ -216,7 +216,7 @@ class PointIndex:
         parts = np.maximum(np.ceil(sizes / (2 * BLOCK_ROWS)), 1).astype(np.int64)
         if parts.max() > 1:
             plan = self._spark.createDataFrame(pa.table({BLOCK: np.arange(len(parts)), "_parts": parts}))
-            block = F.col(BLOCK) + F.pmod(F.xxhash64(*self.points.columns), "_parts") * len(parts)
+            block = F.col(BLOCK) + F.pmod(F.xxhash64(*self._axes, *self._payload[:1]), "_parts") * len(parts)
             dealt = self.points.join(F.broadcast(plan), BLOCK).withColumn(BLOCK, block.cast("int"))
             self.points, self.n_blocks = dealt.select(self.points.columns), len(parts) * int(parts.max())
         return parts
@@ -287,13 +287,13 @@ class PointIndex:
     def _meet(self, asked: DataFrame, block: Column, count: int, question: _Question) -> PandasCogroupedOps:
         """Bring each block together with its queries. A block in high demand is copied to several tasks."""
         points = self.points.select(BLOCK, *dict.fromkeys([*self._axes, *question.payload]))
-        task, n_tasks, salt = F.col(BLOCK), self.n_blocks, F.xxhash64(*asked.columns)
+        task, n_tasks = F.col(BLOCK), self.n_blocks
         copies = self._copies_needed(asked, block) if count > 4 * BLOCK_ROWS else np.ones(n_tasks, dtype=np.int64)
         asked = asked.withColumn(BLOCK, block)
         if copies.max() > 1:
             plan = {BLOCK: np.arange(n_tasks), "_first": np.cumsum(copies) - copies, "_copies": copies}
             plan = F.broadcast(self._spark.createDataFrame(pa.table(plan)))
-            asked = asked.join(plan, BLOCK).withColumn("_copy", F.pmod(salt, "_copies"))
+            asked = deal(asked.join(plan, BLOCK), "_copy", "_copies", int(copies.max()))
             points = points.join(plan, BLOCK).withColumn("_copy", F.expr("explode(sequence(0, _copies - 1))"))
             task, n_tasks = F.expr("_first + _copy"), int(copies.sum())
         # Spark refuses to cogroup two frames that share columns of a common ancestor; renaming makes them new.

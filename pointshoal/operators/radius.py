@@ -19,6 +19,7 @@ from pointshoal.functions.geometry import (
 from pointshoal.functions.slots import ROUNDING_MARGIN, slot_key, with_covering_keys
 from pointshoal.operators.grid import distinct_points
 from pointshoal.operators.point_index import PointIndex
+from pointshoal.operators.relational import Passengers
 from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
 from pointshoal.staging import stage
 
@@ -64,12 +65,16 @@ def radius_join(
 ) -> DataFrame:
     """Every query with every target of its group within ``radius``, the bound included.
 
-    Target columns get the prefix ``near_``; ``squared`` is the squared distance. The result itself grows with
-    the square of the density, so prefer ``radius_digest`` where an aggregate is all that is needed.
+    Target columns get the prefix ``near_``; ``squared`` is the squared distance. Columns of any type pass through,
+    except that a query column with one of these names is replaced. The result itself grows with the square of the
+    density, so prefer ``radius_digest`` where an aggregate is all that is needed.
     """
     grid = _Grid(radius, coords, by)
-    queries, targets = grid.place_queries(queries), grid.place_targets(targets)
-    return grid.pairs(queries, targets, grid.crowded_slots(queries, targets))
+    added = ["squared", *(NEAR + name for name in targets.columns if name not in by)]
+    asking, near = Passengers(queries, [*coords, *by]), Passengers(targets, [*coords, *by])
+    queries, targets = grid.place_queries(asking.rows), grid.place_targets(near.rows)
+    pairs = grid.pairs(queries, targets, grid.crowded_slots(queries, targets))
+    return pairs.select(*asking.columns(replaced=added), *near.columns(replaced=by, prefix=NEAR), "squared")
 
 
 def radius_digest(

@@ -16,6 +16,24 @@ from pointshoal.functions.geometry import quoted
 TASK = "_task"
 
 
+class Passengers:
+    """The caller's columns on their way through an operator.
+
+    In ``rows``, those that the operator has no use for bear neutral names, which cannot clash with its own.
+    """
+
+    def __init__(self, rows: DataFrame, used: Iterable[str]):
+        used = {name.lower() for name in used}
+        self._names = rows.columns
+        self.rows = rows.toDF(*(name if name.lower() in used else f"_own{at}" for at, name in enumerate(self._names)))
+
+    def columns(self, replaced: Iterable[str] = (), prefix: str = "") -> list[Column]:
+        """The columns under their own names again, but for those that the operator's results take the place of."""
+        replaced = {name.lower() for name in replaced}
+        names = zip(self.rows.columns, self._names)
+        return [F.col(quoted(prefix + now)).alias(prefix + own) for now, own in names if own.lower() not in replaced]
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, by: Sequence[str], on: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:

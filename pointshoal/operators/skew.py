@@ -1,4 +1,8 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows.
+
+Hot keys are found from a sample, and their rows are dealt out to parts that are joined on their own. The dealing
+never looks at a row's values, so these joins take every column type that a plain join takes.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from pointshoal.functions.geometry import quoted
-from pointshoal.operators.relational import join_groups, never_broadcast, spread_out
-from pointshoal.staging import ROWS_WRITTEN, stage_observed
+from pointshoal.operators.relational import join_groups, never_broadcast, partition_budget, spread_out
+from pointshoal.staging import ROWS_WRITTEN, release, stage_observed
 
 # A lookup table is broadcast if its values, uncompressed, take up no more than this.
 BROADCAST_BYTES = 10 << 20
@@ -24,6 +28,11 @@ def _size_in_bytes(value: str, kind: DataType) -> str:
     """SQL for the room that a value takes up in a row."""
     if isinstance(kind, StringType | BinaryType):
         return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, VariantType):
+        return _size_in_bytes(f"to_json({value})", StringType())
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _size_in_bytes(f"map_entries({value})", ArrayType(entry))
     if isinstance(kind, StructType):
         return " + ".join(["8L", *(_size_in_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)])
     if isinstance(kind, ArrayType):
@@ -68,24 +77,50 @@ class Lookup:
         return join_groups(rows, F.broadcast(self.table) if self._is_small else self.table, self.by, self.on, how)
 
 
+def deal(rows: DataFrame, name: str, parts: str, most_parts: int) -> DataFrame:
+    """Add ``name``, a number below the row's value in the column ``parts``, evenly even among wholly equal rows.
+
+    Rows with several parts are shuffled round robin and numbered by where they land. Spark sorts rows by their
+    bytes before it deals them, so a task that is repeated after a loss deals exactly as it did before.
+    """
+    single = rows.withColumn(name, F.lit(0).cast("long"))
+    if most_parts == 1:
+        return single
+    several = rows.filter(F.col(parts) > 1).repartition(max(most_parts, partition_budget(rows.sparkSession)))
+    return single.filter(F.col(parts) == 1).unionByName(several.withColumn(name, F.spark_partition_id() % F.col(parts)))
+
+
+def _with_parts(rows: DataFrame, hot: Lookup, *names: str) -> DataFrame:
+    """Add each key's numbers of parts. More parts than partitions would only add copies."""
+    budget = F.lit(partition_budget(rows.sparkSession))
+    parts = {name: F.least(F.coalesce(name, F.lit(1)), budget) for name in names}
+    return hot.join_unsalted(rows, "left").withColumns(parts)
+
+
+def _to_every_part(rows: DataFrame, name: str, parts: str) -> DataFrame:
+    return rows.withColumn(name, F.expr(f"explode(sequence(0, {parts} - 1))"))
+
+
+def _unless_empty(hot: Lookup) -> Lookup | None:
+    if not hot.n_rows:
+        release(hot.table)
+    return hot if hot.n_rows else None
+
+
 def heavy_keys(rows: DataFrame, on: Sequence[str], by: Sequence[str], part_rows: int) -> Lookup | None:
     """The keys that a sample shows to have more than ``part_rows`` rows, with the number of ``_parts`` they need."""
     fraction = min(_SAMPLE_ROWS_PER_PART / part_rows, 1.0)
     parts = F.ceil(F.count("*") / fraction / part_rows).alias("_parts")
     heavy = rows.select(*by, *on).sample(fraction, seed=0).groupBy(*by, *on).agg(parts).filter("_parts > 1")
-    return None if heavy.isEmpty() else Lookup(heavy, on, by)
+    return _unless_empty(Lookup(heavy, on, by))
 
 
 def salted_join(split: DataFrame, copied: DataFrame, heavy: Lookup, how: str = "inner") -> DataFrame:
     """Join on the keys of ``heavy``. Its keys' rows in ``split`` go to one part each, those in ``copied`` to all."""
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        rows = heavy.join_unsalted(rows, "left").fillna({"_parts": 1})
-        return spread_out(rows.withColumn("_salt", F.expr(salt)).drop("_parts"), *heavy.on, "_salt", *heavy.by)
-
-    one_part, every_part = "pmod(xxhash64(*), _parts)", "explode(sequence(0, _parts - 1))"
-    joined = join_groups(salted(split, one_part), salted(copied, every_part), heavy.by, [*heavy.on, "_salt"], how)
-    return joined.drop("_salt")
+    split = deal(_with_parts(split, heavy, "_parts"), "_salt", "_parts", partition_budget(split.sparkSession))
+    copied = _to_every_part(_with_parts(copied, heavy, "_parts"), "_salt", "_parts")
+    sides = (spread_out(side.drop("_parts"), *heavy.on, "_salt", *heavy.by) for side in (split, copied))
+    return join_groups(*sides, heavy.by, [*heavy.on, "_salt"], how).drop("_salt")
 
 
 def crowded_keys(
@@ -104,26 +139,22 @@ def crowded_keys(
     sample = sample.unionByName(shares(right, "right", right_rows or KEY_ROWS), allowMissingColumns=True)
     parts = (F.greatest(F.ceil(F.sum(side)), F.lit(1)).alias(f"_{side}_parts") for side in ("left", "right"))
     crowded = sample.groupBy(*by, *on).agg(*parts).filter("_left_parts > 1 OR _right_parts > 1")
-    if crowded.isEmpty():
-        return None
-    return Lookup(crowded, on, by, left=F.max("_left_parts"), right=F.max("_right_parts"))
+    return _unless_empty(Lookup(crowded, on, by, left=F.max("_left_parts"), right=F.max("_right_parts")))
 
 
 def balanced_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], by: Sequence[str] = (), *, crowded: Lookup | None
 ) -> DataFrame:
-    """Inner join in which each part of a ``crowded`` key's left rows meets each part of its right rows on its own.
-
-    A row's part follows from its values, so that a repeated task deals alike. Keep an id in rows that may be equal.
-    """
+    """Inner join in which each part of a ``crowded`` key's left rows meets each part of its right rows on its own."""
     if crowded is None:
         return join_groups(left, right, by, on)
     keys = [*on, "_left_part", "_right_part"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        rows = crowded.join_unsalted(rows, "left").fillna(1, ["_left_parts", "_right_parts"])
-        rows = rows.withColumn(f"_{own}_part", F.expr(f"pmod(xxhash64(*), _{own}_parts)"))
-        rows = rows.withColumn(f"_{other}_part", F.expr(f"explode(sequence(0, _{other}_parts - 1))"))
+        most_parts = min(crowded.seen[own], partition_budget(rows.sparkSession))
+        rows = _with_parts(rows, crowded, "_left_parts", "_right_parts")
+        rows = deal(rows, f"_{own}_part", f"_{own}_parts", most_parts)
+        rows = _to_every_part(rows, f"_{other}_part", f"_{other}_parts")
         return never_broadcast(spread_out(rows.drop("_left_parts", "_right_parts"), *keys, *by))
 
     return join_groups(dealt(left, "left", "right"), dealt(right, "right", "left"), by, keys).drop(*keys[-2:])

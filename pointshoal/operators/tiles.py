@@ -9,6 +9,7 @@ from pointshoal.functions.geometry import BOX, XY, is_finite, require_positive
 from pointshoal.operators.box_join import box_join
 from pointshoal.operators.dbscan import dbscan_by_group
 from pointshoal.operators.merging import merge_tile_labels
+from pointshoal.operators.relational import Passengers
 from pointshoal.staging import stage
 
 _AT_HOME = "x >= xmin AND x < xmax AND y >= ymin AND y < ymax"
@@ -28,13 +29,16 @@ def tile_margins(tiles: DataFrame, eps: float) -> DataFrame:
 
 
 def halo_join(points: DataFrame, tiles: DataFrame, eps: float) -> DataFrame:
-    """A copy of each point for every tile whose grown box holds it: adds ``tile_id, is_home, is_interior``."""
-    margins = tile_margins(tiles.select("tile_id", *BOX), eps)
+    """A copy of each point for every tile whose grown box holds it: adds ``tile_id, is_home, is_interior``.
+
+    The points' other columns pass through, whatever their types; those with the added names are replaced.
+    """
+    own, margins = Passengers(points, XY), tile_margins(tiles.select("tile_id", *BOX), eps)
     grown = margins.withColumnsRenamed({bound: f"own_{bound}" for bound in BOX})
     grown = grown.withColumnsRenamed({f"outer_{bound}": bound for bound in BOX})
-    copies = box_join(points, grown).drop(*BOX).withColumnsRenamed({f"own_{bound}": bound for bound in BOX})
+    copies = box_join(own.rows, grown).drop(*BOX).withColumnsRenamed({f"own_{bound}": bound for bound in BOX})
     zones = F.expr(_AT_HOME).alias("is_home"), F.expr(_INTERIOR).alias("is_interior")
-    return copies.select("tile_id", *points.columns, *zones)
+    return copies.select("tile_id", *own.columns(replaced=["tile_id", "is_home", "is_interior"]), *zones)
 
 
 def tile_zones(points: DataFrame, tiles: DataFrame, eps: float, *, id_col: str = "point_id") -> DataFrame:
