@@ -18,6 +18,35 @@ def component_roots(n_vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return root
 
 
+def strong_roots(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each vertex, one that stands for all those on a cycle with it (Tarjan, 1972, without recursion)."""
+    by_source = np.argsort(src)
+    targets, bounds = dst[by_source].tolist(), np.searchsorted(src[by_source], np.arange(n_vertices + 1)).tolist()
+    # A vertex waits until its root is known. ``lowest`` is the earliest place among the waiting that it leads back to.
+    root, lowest, waiting, path = [-1] * n_vertices, [-1] * n_vertices, [], []
+
+    def enter(vertex: int) -> None:
+        lowest[vertex] = len(waiting)
+        path.append((vertex, len(waiting), targets[bounds[vertex] : bounds[vertex + 1]]))
+        waiting.append(vertex)
+
+    for start in range(n_vertices):
+        if root[start] < 0:
+            enter(start)
+        while path:
+            vertex, place, onward = path[-1]
+            if onward and lowest[onward[-1]] < 0:
+                enter(onward[-1])
+            elif onward:
+                if root[target := onward.pop()] < 0:
+                    lowest[vertex] = min(lowest[vertex], lowest[target])
+            else:
+                path.pop()
+                while lowest[vertex] == place < len(waiting):
+                    root[waiting.pop()] = vertex
+    return np.array(root, dtype=np.int64)
+
+
 def grow_forest(a: np.ndarray, b: np.ndarray, frozen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Let every component take its first edge until only those with a ``frozen`` vertex have any left.
 

@@ -99,15 +99,18 @@ def lowest_connected(
     return lowest.join(roots).select(*by, "vertex", F.col("_lowest").alias("root"))
 
 
+def all_vertices(edges: DataFrame, vertices: DataFrame | None) -> DataFrame:
+    """The non-null ends of ``edges`` and values of ``vertices`` as ``vertex_id``, with repeats."""
+    known = edges.select(F.explode(F.array("src", "dst")).alias("vertex_id"))
+    return (known if vertices is None else known.unionByName(vertices.select("vertex_id"))).dropna()
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``vertex_id, component_id, component_size`` of an undirected graph; a component bears its lowest id.
 
     Vertices are the non-null ends of ``edges`` (``src, dst``) and the ``vertex_id`` values of ``vertices``.
     """
-    known = edges.select(F.explode(F.array("src", "dst")).alias("vertex_id"))
-    if vertices is not None:
-        known = known.unionByName(vertices.select("vertex_id"))
-    alone = known.dropna().select("vertex_id", F.col("vertex_id").alias("root"))
+    alone = all_vertices(edges, vertices).select("vertex_id", F.col("vertex_id").alias("root"))
     linked = lowest_connected(edges).withColumnRenamed("vertex", "vertex_id")
     members = stage(alone.unionByName(linked).groupBy("vertex_id").agg(F.min("root").alias("component_id")))
     sizes = Lookup(members.groupBy("component_id").agg(F.count("*").alias("component_size")), ["component_id"])

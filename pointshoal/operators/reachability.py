@@ -1,24 +1,32 @@
 """What can be reached from chosen vertices of a graph.
 
-A long directed path would cost one join per step. But a vertex with a single way in is reached exactly when its
-predecessor is, so whole paths and trees are first folded into the vertex that they hang from. What is left is
-searched breadth first, several steps per staged table.
+Along the direction of the links, a plain search would take one pass per step. Three things keep the passes few:
+
+* Vertices that are always reached together are *condensed* into one. That holds for those on a common cycle, and for
+  a vertex with a single way in and its predecessor. Cycles, paths and trees vanish, and the rest has no cycles.
+* If the search goes on for long, each pass adds ``shortcuts`` twice as long as the last.
+* Sources that find nothing new are retired, so later passes do not read their pairs again.
 """
 
 from __future__ import annotations
 
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointshoal.operators import skew
 from pointshoal.operators.components import lowest_connected, proper_edges
+from pointshoal.operators.cycles import cycle_roots
 from pointshoal.operators.relational import spread_out, union_all
+from pointshoal.operators.shortcuts import shortcut_levels
 from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
-from pointshoal.staging import release, stage, stage_counted, stage_observed
+from pointshoal.staging import release, scratch_scope, stage, stage_counted, staged_count
 
-# Folding ends when a pass leaves more than this share of the edges.
-_STALLED = 0.8
-_STEPS_PER_PASS = 4
-_MAX_SEEN_TABLES = 8
+# A search that ends within this many passes builds no shortcuts.
+_PLAIN_PASSES = 3
+# When the pairs found fill this many tables, they are merged and those of finished sources are retired.
+_MAX_SEEN_TABLES = 9
 
 _PAIR = ["source_id", "vertex_id"]
 
@@ -40,61 +48,71 @@ def _within_components(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _along_links(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    starts = sources.withColumn("vertex_id", F.col("source_id"))
-    edges, count = stage_counted(proper_edges(edges).distinct())
-    folds = []
-    while count:
-        fold, live = _fold(edges, starts)
-        folded, left = stage_counted(proper_edges(_moved(live, fold, "src", "dst")).distinct())
-        starts = stage(_moved(starts, fold, "vertex_id"))
+    starts, edges = sources.withColumn("vertex_id", F.col("source_id")), proper_edges(edges)
+    enterable = Lookup(edges.select("dst").union(sources).toDF("src").distinct(), ["src"])
+    edges, n_edges = stage_counted(enterable.join(edges, "left_semi").distinct())
+    release(enterable.table)
+    if not n_edges:
         release(edges)
-        folds.append(fold.table.filter("vertex <> root").selectExpr("root AS vertex_id", "vertex AS onward"))
-        edges, count = folded, left if left <= _STALLED * count else 0
+        return starts
 
-    reached = _search(edges, starts)
-    for members in reversed(folds):
-        unfolded = _step(reached, members, crowded_keys(reached, members, ["vertex_id"]))
-        reached = reached.unionByName(stage(unfolded))
-    return reached
+    groups = _reached_together(edges, sources)
+    condensed = stage(proper_edges(_moved(edges, groups, "src", "dst")).distinct())
+    release(edges)
+    reached = _search(condensed, stage(_moved(starts, groups, "vertex_id")))
+    release(condensed)
+    members = groups.table.filter("vertex <> root").selectExpr("root AS src", "vertex AS dst")
+    return reached.unionByName(_step(reached, members))
 
 
-def _fold(edges: DataFrame, starts: DataFrame) -> tuple[Lookup, DataFrame]:
-    """The ``root`` that each ``vertex`` is folded into, and the edges but those from vertices that nothing enters."""
-    ends = edges.selectExpr("stack(2, src, NULL, dst, src) AS (vertex_id, origin)")
-    entries = ends.groupBy("vertex_id").agg(F.count("origin").alias("n_in"), F.min("origin").alias("origin"))
-    entries = stage(entries.filter("n_in <= 1").join(starts, "vertex_id", "left_anti"))
-    only_ways_in = entries.selectExpr("origin AS src", "vertex_id AS dst")
-    unreachable = Lookup(entries.filter("n_in = 0").selectExpr("vertex_id AS src"), ["src"])
-    return Lookup(lowest_connected(only_ways_in, contracted=True), ["vertex"]), unreachable.join(edges, "left_anti")
+def _reached_together(edges: DataFrame, sources: DataFrame) -> Lookup:
+    """A common ``root`` for vertices of which every source reaches all or none."""
+    entries = edges.groupBy("dst").agg(F.count("*").alias("n_in"), F.min("src").alias("src"))
+    only_ways_in = entries.filter("n_in = 1").join(sources.toDF("dst"), "dst", "left_anti").select("src", "dst")
+    with scratch_scope(edges.sparkSession) as scope:
+        roots = lowest_connected(only_ways_in.union(cycle_roots(edges)), contracted=True)
+        with scope.outside():
+            return Lookup(roots, ["vertex"])
 
 
-def _moved(rows: DataFrame, fold: Lookup, *ends: str) -> DataFrame:
+def _moved(rows: DataFrame, groups: Lookup, *ends: str) -> DataFrame:
     moved = rows
     for end in ends:
-        moved = fold.renamed(vertex=end).join(moved, "left", keys=rows)
+        moved = groups.renamed(vertex=end).join(moved, "left", keys=rows)
         moved = moved.withColumn(end, F.coalesce("root", end)).drop("root")
     return moved
 
 
-def _step(reached: DataFrame, links: DataFrame, hubs: Lookup | None) -> DataFrame:
-    return balanced_join(reached, links, ["vertex_id"], crowded=hubs).selectExpr("source_id", "onward AS vertex_id")
+def _step(reached: DataFrame, edges: DataFrame, may_crowd: bool = True) -> DataFrame:
+    """The pairs one edge further. Hubs, and vertices where many sources meet, are split over tasks."""
+    links = edges.selectExpr("src AS vertex_id", "dst")
+    hubs = crowded_keys(reached, links, ["vertex_id"]) if may_crowd else None
+    return balanced_join(reached, links, ["vertex_id"], crowded=hubs).selectExpr("source_id", "dst AS vertex_id")
+
+
+def _retire(seen: list[DataFrame], frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge the tables into one for the sources that are finished and one for those still on the frontier."""
+    still_open = Lookup(frontier.select("source_id").distinct(), ["source_id"])
+    finished, unfinished = (stage(still_open.join(union_all(seen), how)) for how in ("left_anti", "left_semi"))
+    release(still_open.table, *seen)
+    return finished, unfinished
 
 
 def _search(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """All pairs that the frontier leads to, itself included. Many sources meet where many edges do."""
-    links = edges.selectExpr("src AS vertex_id", "dst AS onward")
-    hubs = crowded_keys(edges.selectExpr("dst AS vertex_id"), links, ["vertex_id"])
-    seen = [frontier]
-    while True:
-        steps = []
-        for step in range(1, _STEPS_PER_PASS + 1):
-            frontier = _step(frontier, links, hubs).distinct()
-            steps.append(frontier.withColumn("is_last", F.lit(step == _STEPS_PER_PASS)))
-        found = union_all(steps).groupBy(_PAIR).agg(F.every("is_last").alias("is_open"))
-        news, counts = stage_observed(found.join(union_all(seen), _PAIR, "left_anti"), open=F.count_if("is_open"))
-        if len(seen) == _MAX_SEEN_TABLES:
-            seen = [stage(union_all(seen))]
-        seen.append(news.select(_PAIR))
-        if not counts["open"]:
-            return union_all(seen)
-        frontier = news.filter("is_open").select(_PAIR)
+    """All pairs that the staged frontier leads to along the staged edges, itself included. Each is expanded once."""
+    retired, seen, links = [], [], [edges]
+    with shortcut_levels(edges) as levels:
+        for passes in count(1):
+            seen.append(frontier)
+            may_crowd = max(staged_count(frontier), staged_count(edges)) > skew.KEY_ROWS
+            found = _step(frontier, union_all(links), may_crowd).withColumn("is_new", F.lit(True))
+            pairs = found.unionByName(union_all(seen).withColumn("is_new", F.lit(False))).groupBy(_PAIR)
+            frontier = stage(pairs.agg(F.every("is_new").alias("is_new")).filter("is_new").select(_PAIR))
+            if not staged_count(frontier):
+                release(frontier)
+                return union_all([*retired, *seen])
+            if len(seen) == _MAX_SEEN_TABLES:
+                finished, *seen = _retire(seen, frontier)
+                retired.append(finished)
+            if passes >= _PLAIN_PASSES:
+                links.extend(islice(levels, 1))

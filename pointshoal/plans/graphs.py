@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointshoal.operators import components, merging
+from pointshoal.operators import components, cycles, merging
 from pointshoal.operators.reachability import reachable_from
 from pointshoal.plans import sql
 from pointshoal.sources.tables import read_table
@@ -24,6 +24,21 @@ CONNECTED_COMPONENTS_SQL = f"""
     FROM {sql.lowest_connected(_VERTICES, _BOTH_WAYS)}"""
 
 
+def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vertex, the group of those that the links lead to from it and back, and its size."""
+    edges, vertices = read_table(spark, data_dir, "graph_edges"), read_table(spark, data_dir, "graph_vertices")
+    return cycles.strongly_connected_components(edges, vertices)
+
+
+STRONG_COMPONENTS_SQL = f"""
+    WITH RECURSIVE reached(origin, vertex) AS (
+        SELECT src, src FROM {_VERTICES}
+        UNION SELECT origin, dst FROM reached JOIN graph_edges ON src = vertex)
+    SELECT there.origin AS vertex_id, min(there.vertex) AS component_id, count(*) AS component_size
+    FROM reached there JOIN reached back ON there.origin = back.vertex AND there.vertex = back.origin
+    GROUP BY there.origin"""
+
+
 def _reachable(spark: SparkSession, data_dir: str, directed: bool) -> DataFrame:
     sources = read_table(spark, data_dir, "graph_vertices").filter("is_source")
     return reachable_from(read_table(spark, data_dir, "graph_edges"), sources, directed)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -55,14 +55,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free everything staged inside the block when it ends. Write results elsewhere before then."""
-    folder = scratch_path(spark, "scope")
+def _staging_in(folder: str | None) -> Iterator[None]:
     token = _scope_folder.set(folder)
     try:
         yield
     finally:
         _scope_folder.reset(token)
+
+
+class Scope:
+    def __init__(self):
+        self._enclosing = _scope_folder.get()
+
+    def outside(self) -> AbstractContextManager[None]:
+        """A block whose tables outlast this scope, as if they were staged just after it."""
+        return _staging_in(self._enclosing)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
+    """Free everything staged inside the block when it ends. Write results elsewhere before then."""
+    scope, folder = Scope(), scratch_path(spark, "scope")
+    try:
+        with _staging_in(folder):
+            yield scope
+    finally:
         _free(spark, folder)
 
 

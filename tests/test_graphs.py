@@ -1,9 +1,14 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pointshoal.operators import components, point_index, reachability, spanning
+from pointshoal import staging
+from pointshoal.kernels.graph import strong_roots
+from pointshoal.operators import components, cycles, point_index, reachability, shortcuts, spanning
 from pointshoal.operators.relational import small_frame
 from tests import brute_force
 from tests.support import point_frame, rows_of
@@ -63,6 +68,92 @@ def test_directed_reach_equals_a_walk_and_takes_few_passes(spark, staged_plans,
     assert len(staged_plans) <= most_tables
 
 
+def grid(width, depth, steps=((0, 1), (1, 0))):
+    """The edges of a directed grid, and its vertex ids by row and column. The ids tell nothing about the places."""
+    ids = np.random.default_rng(depth).permutation(width * depth).reshape(depth, width).tolist()
+    moves = ((row, at, row + down, at + right) for row in range(depth) for at in range(width) for down, right in steps)
+    return [(ids[a][b], ids[c][d]) for a, b, c, d in moves if 0 <= c < depth and 0 <= d < width], ids
+
+
+@pytest.fixture
+def passes_to_reach(spark, monkeypatch):
+    """Checks the directed reach against a walk, and returns the number of joins with the edges that it took."""
+    joins, step = [], reachability._step
+    monkeypatch.setattr(reachability, "_step", lambda *arguments: joins.append(arguments) or step(*arguments))
+
+    def run(edges, sources):
+        joins.clear()
+        starts = small_frame(spark, "vertex_id long", zip(sources))
+        assert rows_of(reachability.reachable_from(edge_frame(spark, edges), starts, True)) == walked(edges, sources)
+        return len(joins)
+
+    return run
+
+
+def test_a_grid_sixteen_times_as_deep_takes_only_a_few_more_passes(passes_to_reach):
+    grids = grid(5, 64), grid(5, 1_024)
+    shallow, deep = (passes_to_reach(edges, [ids[0][0], ids[3][2]]) for edges, ids in grids)
+    assert shallow <= 14 and deep <= shallow + 8
+
+
+def test_a_square_grid_takes_far_fewer_passes_than_its_longest_path(passes_to_reach):
+    edges, ids = grid(100, 100)
+    assert passes_to_reach(edges, [ids[1][1], ids[40][7], ids[98][97]]) <= 20
+
+
+def test_a_grid_of_two_way_links_is_condensed_before_the_search(passes_to_reach):
+    edges, ids = grid(4, 500, steps=((0, 1), (1, 0), (0, -1), (-1, 0)))
+    assert passes_to_reach([*edges, (-1, ids[0][0]), (ids[9][0], -2), (-3, -2)], [-1, -2, -3, ids[250][1]]) <= 4
+
+
+def test_directed_reach_keeps_only_the_tables_that_its_result_reads(spark, monkeypatch):
+    monkeypatch.setattr(reachability, "_MAX_SEEN_TABLES", 3)
+    edges, ids = grid(3, 12)
+    sources = [ids[0][0], ids[10][1], ids[6][0]]
+    with staging.scratch_scope(spark):
+        starts = small_frame(spark, "vertex_id long", zip(sources))
+        reached = reachability.reachable_from(edge_frame(spark, edges), starts, True)
+        read = {Path(file.removeprefix("file://")).parent for file in reached.inputFiles()}
+        assert set(Path(staging.scratch_path(spark, "probe")).parent.iterdir()) == read
+        assert rows_of(reached) == walked(edges, sources)
+
+
+def test_shortcuts_are_few_real_walks_of_doubling_length(spark):
+    edges, ids = grid(6, 40)
+    place = {vertex: (row, column) for row, line in enumerate(ids) for column, vertex in enumerate(line)}
+    with shortcuts.shortcut_levels(staging.stage(edge_frame(spark, edges))) as levels:
+        moves = [np.array([np.subtract(place[dst], place[src]) for src, dst in rows_of(level)]) for level in levels]
+    assert [set(level.sum(axis=1)) for level in moves] == [{2}, {4}, {8}, {16}]
+    assert all(level.min() >= 0 and len(level) <= 2 * shortcuts.FAN_OUT * len(place) for level in moves)
+
+
+def mutually_reaching(edges, vertices):
+    """Each vertex with the lowest of those that it reaches and is reached from, itself included."""
+    reach, lowest = set(walked(edges, vertices)), {vertex: vertex for vertex in vertices}
+    for one, other in reach:
+        if (other, one) in reach:
+            lowest[one] = min(lowest[one], other)
+    return lowest
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 11), st.integers(0, 11)), max_size=30))
+def test_strong_roots_group_the_vertices_that_reach_each_other(edges):
+    roots = strong_roots(12, *np.array(edges, dtype=np.int64).reshape(-1, 2).T).tolist()
+    assert dict(enumerate(map(roots.index, roots))) == mutually_reaching(edges, range(12))
+
+
+@pytest.mark.parametrize("task_edges", [60, 10_000], ids=["divided by colours", "finished at once"])
+def test_strong_components_equal_mutual_reach(spark, monkeypatch, checked_plans, task_edges):
+    monkeypatch.setattr(cycles, "TASK_EDGES", task_edges)
+    beads = [edge for v in range(600, 660, 2) for edge in ((v, v + 1), (v + 1, v), (v + 1, v + 2))]
+    edges = [*RING, *TANGLE, *beads, (5, 300), (339, 600), (700, 701), (701, 700), (702, 702), (0, 1)]
+    lowest = mutually_reaching(edges, {vertex for edge in edges for vertex in edge} | {800, 801})
+    known, sizes = small_frame(spark, "vertex_id long", [(800,), (0,)]), Counter(lowest.values())
+    found = cycles.strongly_connected_components(edge_frame(spark, [*edges, (801, None)]), known)
+    assert rows_of(checked_plans(found)) == sorted((vertex, root, sizes[root]) for vertex, root in lowest.items())
+
+
 @pytest.mark.parametrize(("min_points", "task_edges"), [(4, 150), (7, 10_000)])
 def test_density_forest_is_a_minimum_forest(spark, monkeypatch, min_points, task_edges):
     monkeypatch.setattr(point_index, "BLOCK_ROWS", 100)
