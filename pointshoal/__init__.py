@@ -9,15 +9,18 @@ from pointshoal.jobs.cluster_store import ClusterStore
 from pointshoal.operators.box_join import box_join
 from pointshoal.operators.boxes import box_counts, count_points_in_boxes, points_in_box
 from pointshoal.operators.components import connected_components
+from pointshoal.operators.cycles import strongly_connected_components
 from pointshoal.operators.dbscan import dbscan, dbscan_by_group, flag_points
 from pointshoal.operators.density import classify_points
 from pointshoal.operators.features import clean_points
+from pointshoal.operators.gaps import fill_gaps
 from pointshoal.operators.grid import assign_cells, bounding_box, cell_histogram, distinct_points
 from pointshoal.operators.merging import cluster_aliases, global_cluster_ids, merge_tile_labels, relabel, resolve_labels
 from pointshoal.operators.model import ClusterModel
 from pointshoal.operators.nearest import k_nearest_neighbours, nearest_distance, nearest_join
 from pointshoal.operators.outliers import local_outlier_factors
 from pointshoal.operators.outlines import cluster_outlines, outline_corners
+from pointshoal.operators.peaks import density_peak_clusters
 from pointshoal.operators.projection import Projection, project_2d
 from pointshoal.operators.radius import radius_digest, radius_join
 from pointshoal.operators.reachability import reachable_from
@@ -53,8 +56,10 @@ __all__ = [
     "dbscan",
     "dbscan_by_group",
     "dbscan_with_tuned_eps",
+    "density_peak_clusters",
     "distance_curve",
     "distinct_points",
+    "fill_gaps",
     "flag_points",
     "global_cluster_ids",
     "halo_join",
@@ -76,6 +81,7 @@ __all__ = [
     "resolve_labels",
     "scratch_scope",
     "stage",
+    "strongly_connected_components",
     "suggest_eps",
     "tile_margins",
     "tile_zones",

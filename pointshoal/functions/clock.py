@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import quoted
 
 
-def clock_micros(name: str) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz``, with no daylight saving in between."""
+def clock_minute(name: str) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to a ``timestamp_ntz``, with no daylight saving in between."""
     time = quoted(name)
-    minutes = f"(unix_date(date({time})) * 24L + hour({time})) * 60 + minute({time})"
-    return F.expr(f"({minutes}) * 60000000 + bigint(extract(SECOND FROM {time}) * 1000000)")
+    return F.expr(f"(unix_date(date({time})) * 24L + hour({time})) * 60 + minute({time})")
+
+
+def time_of_minute(name: str) -> Column:
+    """The ``timestamp_ntz`` at which a ``clock_minute`` begins."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {quoted(name)} * INTERVAL '1' MINUTE")
+
+
+def clock_micros(name: str) -> Column:
+    """``clock_minute`` to the microsecond."""
+    return clock_minute(name) * 60_000_000 + F.expr(f"bigint(extract(SECOND FROM {quoted(name)}) * 1000000)")
 
 
 def week_start(name: str) -> Column:

@@ -44,6 +44,11 @@ def other_label(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.where((low[-1] != 0) | (high[-1] != 0), _without_last_axis(low, high), np.inf)
 
 
+def lower_rank(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The last axis is a rank: it adds no distance, but must be lower than the query's."""
+    return np.where(low[-1] < 0, _without_last_axis(low, high), np.inf)
+
+
 def first_octant(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Admits only offsets with ``0 <= dy <= dx`` and ``dx > 0`` on the last two axes."""
     admissible = (high[-1] >= 0) & (high[-2] > 0) & (high[-2] >= low[-1])

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointshoal.operators import multiscale, spanning, stability
+from pointshoal.operators import multiscale, peaks, spanning, stability
 from pointshoal.operators.dbscan import dbscan, dbscan_by_group
 from pointshoal.operators.density import approx_dbscan
 from pointshoal.operators.tuning import dbscan_with_tuned_eps
@@ -17,6 +17,7 @@ from pointshoal.sources.tables import read_positions
 
 SWEEP_MIN_POINTS = (4, 8, 16)
 TIME_WINDOW = timedelta(hours=24)
+PEAK_SEPARATION = 2 * EPS
 
 _LABEL = ("cluster_id", "flag")
 _WITHIN_MEASURED_EPS = f"sqrt({sql.squared()}) <= a.eps"
@@ -135,3 +136,26 @@ def stable_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One set of links from which the core clusters of any radius up to twice the usual can be read."""
     return spanning.density_spanning_forest(read_positions(spark, data_dir), 2 * EPS, MIN_POINTS)
+
+
+def density_peak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point's nearest denser point and the peak that it belongs to, which parts dense areas that touch."""
+    return peaks.density_peak_clusters(read_positions(spark, data_dir), EPS, PEAK_SEPARATION, MIN_POINTS).drop("x", "y")
+
+
+DENSITY_PEAK_CLUSTERS_SQL = f"""
+    WITH RECURSIVE counted AS MATERIALIZED (
+        SELECT a.point_id, a.x, a.y, count(*) AS n FROM {sql.close_pairs("points", "points")} GROUP BY ALL),
+    leaders AS (
+        SELECT a.point_id, unnest(min({{'squared': {sql.squared()}, 'leader_id': b.point_id}}))
+        FROM counted a JOIN counted b ON b.n >= a.n WHERE b.n > a.n OR b.point_id < a.point_id GROUP BY a.point_id),
+    led AS MATERIALIZED (
+        SELECT *, coalesce(squared > {PEAK_SEPARATION**2}, true) AS is_peak
+        FROM counted LEFT JOIN leaders USING (point_id)),
+    members(point_id, cluster_id) AS (
+        SELECT point_id, row_number() OVER (ORDER BY point_id) FROM led WHERE is_peak AND n >= {MIN_POINTS}
+        UNION ALL
+        SELECT led.point_id, cluster_id FROM members JOIN led ON leader_id = members.point_id AND NOT is_peak)
+    SELECT point_id, coalesce(n, 0) AS n_neighbours, leader_id, sqrt(squared) AS leader_distance,
+           coalesce(cluster_id, 0) AS cluster_id
+    FROM points LEFT JOIN led USING (point_id) LEFT JOIN members USING (point_id)"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pointshoal.jobs.readings import cluster_readings
 from pointshoal.operators import meters
 from pointshoal.operators.features import profile_features
+from pointshoal.operators.gaps import fill_gaps
 from pointshoal.operators.kmeans import kmeans
 from pointshoal.operators.nearest import nearest_positions
 from pointshoal.operators.projection import Projection, project_2d
@@ -20,6 +21,7 @@ from pointshoal.staging import scratch_path, stage
 HISTORY_ENDS = "2024-03-04"
 KMEANS_GROUPS = 8
 NEAREST_SLACK = 1.5
+MAX_GAP_MINUTES = 30
 
 _FEATURE_LIST = ", ".join(FEATURES)
 
@@ -130,3 +132,36 @@ ABNORMAL_METER_EPISODES_SQL = f"""
            max(active_kw) AS peak_kw
     FROM (SELECT *, sum(opens) OVER (PARTITION BY meter_id ORDER BY read_at) AS episode FROM unusual)
     GROUP BY meter_id, episode"""
+
+
+def fill_meter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's per-minute series, with short outages and single missing features interpolated."""
+    return fill_gaps(read_table(spark, data_dir, "meter_readings"), MAX_GAP_MINUTES)
+
+
+def _interpolated_sql(name: str) -> str:
+    (start, low), (end, high) = (
+        [f"last({value} IGNORE NULLS) OVER {side}" for value in (f"if({name} IS NULL, NULL, tick)", name)]
+        for side in ("earlier", "later")
+    )
+    value = f"{low} + ({high} - {low}) * (tick - {start}) / ({end} - {start})"
+    return f"if({name} IS NULL AND {end} - {start} <= {MAX_GAP_MINUTES}, {value}, NULL)"
+
+
+FILL_METER_GAPS_SQL = f"""
+    WITH kept AS MATERIALIZED (
+        SELECT meter_id, datediff('minute', TIMESTAMP '1900-01-01', read_at) AS tick, reading_id,
+               {", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in FEATURES)}
+        FROM meter_readings
+        QUALIFY row_number() OVER (PARTITION BY meter_id, tick ORDER BY received_at DESC, reading_id DESC) = 1),
+    ticks AS (
+        SELECT meter_id, unnest(range(tick, if(next_tick - tick <= {MAX_GAP_MINUTES}, next_tick, tick + 1))) AS tick
+        FROM (SELECT *, lead(tick) OVER (PARTITION BY meter_id ORDER BY tick) AS next_tick FROM kept)),
+    series AS (
+        SELECT *, [{", ".join(map(_interpolated_sql, FEATURES))}] AS filled
+        FROM ticks LEFT JOIN kept USING (meter_id, tick)
+        WINDOW earlier AS (PARTITION BY meter_id ORDER BY tick), later AS (PARTITION BY meter_id ORDER BY tick DESC))
+    SELECT meter_id, TIMESTAMP '1900-01-01' + to_minutes(tick) AS read_at, reading_id,
+           {", ".join(f"coalesce({name}, filled[{at}]) AS {name}" for at, name in enumerate(FEATURES, start=1))},
+           list_count(filled)::INT AS n_filled
+    FROM series"""

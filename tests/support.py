@@ -1,7 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 import os
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -37,6 +40,29 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counted_work(spark, folder):
+    """Yields a counter that ends up with the rows ``read`` and ``shuffled`` in the block, from an event log."""
+    folder.mkdir()
+    context, jvm, work = spark._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("work", *place, settings)
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "work").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            work["read"] += metrics["Input Metrics"]["Records Read"]
+            work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def open_duckdb(data_dir):
     connection = duckdb.connect()
     for name in SCHEMAS:

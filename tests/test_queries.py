@@ -26,6 +26,7 @@ EXPECTED = {
     clustering.cluster_parameter_sweep: clustering.CLUSTER_PARAMETER_SWEEP_SQL,
     clustering.recluster_noise: clustering.RECLUSTER_NOISE_SQL,
     clustering.cluster_hierarchy: clustering.CLUSTER_HIERARCHY_SQL,
+    clustering.density_peak_clusters: clustering.DENSITY_PEAK_CLUSTERS_SQL,
     tuning.distance_curve: tuning.DISTANCE_CURVE_SQL,
     tuning.suggest_eps: tuning.SUGGEST_EPS_SQL,
     tuning.suggest_eps_by_site: tuning.SUGGEST_EPS_BY_SITE_SQL,
@@ -54,6 +55,7 @@ EXPECTED = {
     tiles.cluster_points_tiled: tiles.CLUSTER_POINTS_TILED_SQL,
     tiles.cluster_through_tiles: tiles.CLUSTER_THROUGH_TILES_SQL,
     graphs.connected_components: graphs.CONNECTED_COMPONENTS_SQL,
+    graphs.strong_components: graphs.STRONG_COMPONENTS_SQL,
     graphs.reachable_undirected: graphs.REACHABLE_UNDIRECTED_SQL,
     graphs.reachable_directed: graphs.REACHABLE_DIRECTED_SQL,
     graphs.cluster_aliases: graphs.CLUSTER_ALIASES_SQL,
@@ -75,6 +77,7 @@ EXPECTED = {
     readings.nearest_reading_distances: readings.NEAREST_READING_DISTANCES_SQL,
     readings.site_operating_modes: readings.SITE_OPERATING_MODES_SQL,
     readings.abnormal_meter_episodes: readings.ABNORMAL_METER_EPISODES_SQL,
+    readings.fill_meter_gaps: readings.FILL_METER_GAPS_SQL,
     files.validate_point_files: files.VALIDATE_POINT_FILES_SQL,
     files.clean_feature_rows: files.CLEAN_FEATURE_ROWS_SQL,
     files.cluster_three_features: files.CLUSTER_THREE_FEATURES_SQL,
