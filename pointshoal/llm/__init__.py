@@ -8,7 +8,8 @@ from pointshoal.llm.mixing import mix_documents, mix_sources
 from pointshoal.llm.packing import pack_pieces, packed_sequences
 from pointshoal.llm.quality_classifier import QualityClassifier, score_quality
 from pointshoal.llm.quality_rules import Rule, apply_quality_rules, profile_rules
-from pointshoal.llm.secret_scan import learn_formats, scan_secrets
+from pointshoal.llm.secret_formats import learn_formats
+from pointshoal.llm.secret_scan import scan_secrets
 from pointshoal.llm.sentence_pieces import decode_pieces, encode_pieces
 from pointshoal.llm.spelling import group_spelling_variants, word_occurrences
 from pointshoal.llm.text_dedup import drop_near_duplicates, jaccard_join

@@ -1,152 +1,115 @@
 """Finding credentials in texts, by fixed patterns and by formats learned from labelled credentials.
 
-The patterns label what they find. An automaton is inferred per label, and one more from ordinary words. Every
-long run of credential characters is then scored by how much likelier a format makes it than ordinary text does,
-which finds keys that stand in a text without a telling name or prefix.
+The patterns label what they find, and ``secret_formats`` learns from that. Every run of the formats' characters
+that is long enough for one of them is a candidate. It is scored by how much likelier a format makes it than the
+background does, which finds keys that stand in a text without a telling name or prefix.
 """
 
 from __future__ import annotations
 
-import math
-import random
 import re
 import string
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from itertools import groupby
+from collections.abc import Iterator
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.sampling import lot
-from pointshoal.llm.automata import Automaton
-from pointshoal.llm.batches import map_texts
+from pointshoal.llm.batches import map_texts, raw_bytes, starts_character, text_slices
+from pointshoal.llm.secret_formats import UNLABELLED, VALUE_CHARACTER, SecretFormats, learn_formats, random_keys
 from pointshoal.llm.text import boxed, unboxed, whole_text
-from pointshoal.operators.relational import small_frame
-from pointshoal.operators.skew import Lookup
-from pointshoal.staging import stage
 
-# The kinds of span, in the order in which those with the same start are listed.
-BASE_KINDS = ("assign", "access", "hex")
 LEARNED = "learned"
-ORDINARY = "ordinary"
 
 # The fixed patterns: a value assigned to a telling name, an access key id, and a long hexadecimal number.
 _NAMES = "password|passwd|secret|token|api_?key"
-_VALUE = "[A-Za-z0-9+/_.=-]"
-_ASSIGN = re.compile(rf"""({_NAMES})["']?\x20*[:=]\x20*["']?({_VALUE}+)""", re.ASCII | re.IGNORECASE)
+_ASSIGN = re.compile(rf"""({_NAMES})["']?\x20*[:=]\x20*["']?({VALUE_CHARACTER}+)""", re.ASCII | re.IGNORECASE)
 _ASSIGNED_LENGTH = 12
 _BARE = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
+_ANY_BARE = "|".join(pattern.pattern for pattern in _BARE.values())
+_WIDEST_ALPHABET = string.ascii_letters + string.digits + "+/_.-"
 
-# The alphabets that random keys are commonly written in.
-KEY_ALPHABETS = {
-    "base16_upper": string.digits + "ABCDEF",
-    "base36_lower": string.digits + string.ascii_lowercase,
-    "base36_upper": string.digits + string.ascii_uppercase,
-    "base64": string.digits + string.ascii_letters + "+/",
-    "base64_url": string.digits + string.ascii_letters + "-_",
-}
-
-_CANDIDATE = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
-_ORDINARY_WORD = re.compile(rf"\s({_VALUE}+)")
-_JOINED_WORDS = re.compile(r"(?:[A-Z][a-z]+|[a-z]{2,}|[A-Z]{2,}|[0-9]{1,8}(?![0-9A-Za-z])|[+/_.=-])++")
-# A string fits no format that gives it less than this per character; random base64 gets -4.2.
-_LEAST_LOG_LIKELIHOOD = -4.8
+_NAME_PART = re.compile(r"[A-Z][a-z]+|[a-z]{2,}|[A-Z]{2,}|[0-9]{1,8}(?![0-9A-Za-z])|[+/_.-]")
+_WITHOUT_VOWEL = re.compile("[b-df-hj-np-tv-xz]+", re.IGNORECASE)
+# What precedes the content of a file that is embedded in an address.
+_EMBEDDED_FILE = ";base64,"
+_PADDING = re.compile("(==?(?![A-Za-z0-9=]))?")
 
 # Kind, start, end, and the credential itself.
 _Match = tuple[str, int, int, str]
+# Kind, start, end, format and score.
+_Span = tuple[str, int, int, str | None, float | None]
 
 
-def _matches(texts: pa.Array) -> Iterator[tuple[str, list[_Match], list[re.Match]]]:
-    """Each text, its matches of the fixed patterns, and its candidates. Arrow first rules out most texts."""
-    has_name = pc.match_substring_regex(texts, _NAMES, ignore_case=True).to_pylist()
-    has_run = pc.match_substring_regex(texts, _CANDIDATE.pattern).to_pylist()
-    for text, named, with_run in zip(texts.to_pylist(), has_name, has_run):
-        candidates = list(_CANDIDATE.finditer(text)) if with_run else []
-        assigned = _ASSIGN.finditer(text) if named else ()
-        base = [("assign", *match.span(), match[2]) for match in assigned if len(match[2]) >= _ASSIGNED_LENGTH]
+def _base_matches(texts: pa.Array) -> Iterator[tuple[int, _Match]]:
+    """The matches of the fixed patterns, each after the number of its text. Arrow first rules out most texts."""
+    has_name = pc.match_substring_regex(texts, _NAMES, ignore_case=True)
+    for at in pc.indices_nonzero(pc.or_(has_name, pc.match_substring_regex(texts, _ANY_BARE))).to_pylist():
+        text = texts[at].as_py()
+        assigned = (match for match in _ASSIGN.finditer(text) if len(match[2]) >= _ASSIGNED_LENGTH)
+        yield from ((at, ("assign", *match.span(), match[2])) for match in assigned)
         for kind, pattern in _BARE.items():
-            bare = (match for run in candidates for match in pattern.finditer(text, *run.span()))
-            base += [(kind, *match.span(), match[0]) for match in bare]
-        yield text, sorted(base, key=lambda match: match[1]), candidates
+            yield from ((at, (kind, *match.span(), match[0])) for match in pattern.finditer(text))
 
 
-def _uncovered(candidates: list[re.Match], base: list[_Match]) -> Iterator[re.Match]:
-    """The candidates that lie inside no base match. Both are in order of their starts."""
-    passed, covered_to = 0, 0
-    for candidate in candidates:
-        while passed < len(base) and base[passed][1] <= candidate.start():
-            covered_to = max(covered_to, base[passed][2])
-            passed += 1
-        if candidate.end() > covered_to:
-            yield candidate
+def _candidates(texts: pa.Array, alphabet: str, least_length: int) -> pa.RecordBatch:
+    """``text, start, end, value`` of the long enough runs of the alphabet. A dot counts only inside a run."""
+    data, bounds = raw_bytes(texts)
+    data, bounds = np.insert(data, bounds, 0), bounds + np.arange(1, len(bounds) + 1)
+    inside = np.isin(np.arange(256), list(alphabet.replace(".", "").encode())).take(data)
+    if "." in alphabet:
+        inside[1:-1] |= (data[1:-1] == ord(".")) & inside[:-2] & inside[2:]
+    runs = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2) + 1
+    runs = runs[runs[:, 1] - runs[:, 0] >= least_length]
 
+    buffers = [None, pa.py_buffer(np.append(runs, len(data))), pa.py_buffer(data)]
+    values = pa.Array.from_buffers(pa.large_string(), runs.size, buffers).take(np.arange(0, runs.size, 2))
+    text, continuing = np.searchsorted(bounds, runs[:, 0], "right") - 1, np.flatnonzero(~starts_character(data))
+    first, start, end = (at - np.searchsorted(continuing, at) for at in (bounds[text], *runs.T))
+    return pa.record_batch({"text": text, "start": start - first, "end": end - first, "value": values})
 
-def _examples(texts: pa.Array) -> list[list[tuple[str, str]]]:
-    examples = []
-    for text, base, _ in _matches(texts):
-        word = None if base else _ORDINARY_WORD.search(text, len(text) // 2)
-        examples.append([(ORDINARY, word[1])] if word else [(kind, value) for kind, _, _, value in base])
-    return examples
+
+def _reads_as_words(value: str) -> bool:
+    """Names in code and paths are ordinary even if the corpus has too few of them for its background."""
+    parts = _NAME_PART.findall(value)
+    return "".join(parts) == value and not any(map(_WITHOUT_VOWEL.fullmatch, parts))
+
+
+def _learned_spans(texts: pa.Array, formats: SecretFormats, min_score: float) -> Iterator[tuple[int, _Span]]:
+    candidates = _candidates(texts, formats.alphabet, formats.least_length)
+    coded = pc.dictionary_encode(candidates["value"])
+    labels, scores = (column[coded.indices.to_numpy()] for column in formats.scores(coded.dictionary))
+    likely = np.flatnonzero(scores >= min_score)
+    found = candidates.take(likely).to_pydict()
+    whole = {at: texts[at].as_py() for at in set(found["text"])}
+    for at, start, end, value, label, score in zip(*found.values(), labels[likely], scores[likely].tolist()):
+        if not (_reads_as_words(value) or whole[at].endswith(_EMBEDDED_FILE, 0, start)):
+            yield at, (LEARNED, start, _PADDING.match(whole[at], end).end(), label, score)
+
+
+def _without_covered(spans: list[_Span]) -> Iterator[_Span]:
+    """The spans by their starts, less the learned ones that lie inside another."""
+    covered_to = 0
+    for span in sorted(spans, key=itemgetter(1)):
+        if span[0] != LEARNED or span[2] > covered_to:
+            covered_to = max(covered_to, span[2])
+            yield span
 
 
 def labelled_strings(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
-    """``label, value``: what the fixed patterns find, by kind, and one ``ordinary`` word of each other text."""
-    found = map_texts(_examples, "array<struct<label: string, value: string>>", whole_text(text_col))
-    return docs.select(F.inline_outer(found)).dropna()
-
-
-def random_keys(spark: SparkSession, per_alphabet: int = 60) -> DataFrame:
-    """``label, value`` of made-up keys in the ``KEY_ALPHABETS``, for formats of which a corpus labels too few."""
-    chance = random.Random(0)
-    keys = [
-        (label, "".join(chance.choices(alphabet, k=chance.randint(20, 48))))
-        for label, alphabet in KEY_ALPHABETS.items()
-        for _ in range(per_alphabet)
-    ]
-    return small_frame(spark, "label string, value string", keys)
-
-
-@dataclass(frozen=True)
-class SecretFormats:
-    """An automaton for each kind of credential, and one for ordinary words."""
-
-    formats: Mapping[str, Automaton]
-    ordinary: Automaton
-
-    def score(self, value: str) -> tuple[str | None, float | None]:
-        """The likeliest format and its log-likelihood ratio to ordinary text; nulls if no format fits."""
-        fits = ((automaton.log_likelihood(value), label) for label, automaton in self.formats.items())
-        best, label = max(fits, default=(-math.inf, None))
-        if best < _LEAST_LOG_LIKELIHOOD * len(value):
-            return None, None
-        ordinary = self.ordinary.log_likelihood(value)
-        # Words, names in code and paths are ordinary even if the examples have nothing like them.
-        if _JOINED_WORDS.fullmatch(value):
-            ordinary = max(ordinary, -len(value) * math.log(26))
-        return label, best - ordinary
-
-
-def learn_formats(
-    examples: DataFrame, max_examples: int = 1000, min_examples: int = 8, max_length: int = 256
-) -> SecretFormats:
-    """Infer the formats from rows of ``label, value``, where the label ``ordinary`` marks what is no secret.
-
-    Each label contributes a random sample of at most ``max_examples`` of its distinct values of up to
-    ``max_length`` credential characters; with fewer than ``min_examples`` it yields no format. Nulls are ignored.
-    """
-    usable = examples.filter(F.isnotnull("label") & F.col("value").rlike(rf"\A{_VALUE}{{1,{max_length}}}\z"))
-    distinct = stage(usable.select("label", "value").distinct())
-    sized = Lookup(distinct.groupBy("label").count(), ["label"]).join(distinct).withColumn("draw", lot("value"))
-    sample = sized.filter(F.col("draw") * F.col("count") <= max_examples)
-    drawn = sorted(sample.select("label", "draw", "value").collect())
-    values = {label: [row.value for row in own][:max_examples] for label, own in groupby(drawn, itemgetter(0))}
-    ordinary = Automaton.infer(values.pop(ORDINARY, []))
-    enough = {label: strings for label, strings in values.items() if len(strings) >= min_examples}
-    return SecretFormats({label: Automaton.infer(strings) for label, strings in enough.items()}, ordinary)
+    """``label, value``: what the fixed patterns find, by kind, and as ``unlabelled`` every run that could be such."""
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
+            found = [{"label": kind, "value": value} for _, (kind, _, _, value) in _base_matches(texts)]
+            runs = pc.unique(_candidates(texts, _WIDEST_ALPHABET, _ASSIGNED_LENGTH)["value"]).cast(pa.string())
+            unlabelled = pa.record_batch({"label": pa.repeat(UNLABELLED, len(runs)), "value": runs})
+            yield pa.concat_batches([pa.RecordBatch.from_pylist(found, unlabelled.schema), unlabelled])
+
+    return docs.select(whole_text(text_col).alias("text")).mapInArrow(examples, "label string, value string")
 
 
 def scan_secrets(
@@ -156,24 +119,23 @@ def scan_secrets(
 
     Positions are code points from 0, the end exclusive. The kinds ``assign`` (name and value), ``access`` and
     ``hex`` come from the fixed patterns, each leftmost and without overlap in itself, and are always reported.
-    The kind ``learned`` marks any other run of 16 or more credential characters with a ``score`` of ``min_score``
-    or more. Without ``formats``, they are learned from the documents' ``labelled_strings`` and ``random_keys``.
+    The kind ``learned`` marks any other candidate with a ``score`` of ``min_score`` or more, unless it reads as
+    joined words or is the content of a ``data:`` address. Without ``formats``, they are learned from the documents'
+    ``labelled_strings`` and from ``random_keys``.
 
-    A null or empty text has no spans, and repeated rows get the same ones. Other columns pass through unless named
-    ``secrets``. No rows give no rows.
+    A null or empty text has no spans, a very long one is scanned whole, and repeated rows get the same spans. Other
+    columns pass through unless named ``secrets``. No rows give no rows.
     """
     formats = formats or learn_formats(labelled_strings(docs, text_col=text_col).union(random_keys(docs.sparkSession)))
 
-    def scan(texts: pa.Array) -> list[list[tuple]]:
-        results = []
-        for _, base, candidates in _matches(texts):
-            spans = [(kind, start, end, *formats.score(value)) for kind, start, end, value in base]
-            for candidate in _uncovered(candidates, base):
-                label, score = formats.score(candidate[0])
-                if label is not None and score >= min_score:
-                    spans.append((LEARNED, *candidate.span(), label, score))
-            results.append(sorted(spans, key=lambda span: span[1]))
-        return results
+    def scan(texts: pa.Array) -> list[list[_Span]]:
+        spans, base = [[] for _ in range(len(texts))], list(_base_matches(texts))
+        labels, scores = formats.scores([value.rstrip("=") or value for _, (*_, value) in base])
+        for (at, (kind, start, end, _)), label, score in zip(base, labels, scores.tolist()):
+            spans[at].append((kind, start, end, label, label and score))
+        for at, span in _learned_spans(texts, formats, min_score):
+            spans[at].append(span)
+        return [list(_without_covered(own)) for own in spans]
 
     spans = "array<struct<kind: string, start: long, end: long, format: string, score: double>>"
     return unboxed(boxed(docs, text=whole_text(text_col)), secrets=map_texts(scan, spans, F.col("text")))

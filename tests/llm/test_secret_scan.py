@@ -1,13 +1,17 @@
 # Every credential in this file is made up for the tests.
+import base64
 import math
 import random
 import re
 import string
+import uuid
+from collections import Counter
 
 import pytest
 
 from pointshoal.llm import learn_formats, scan_secrets
 from pointshoal.llm.automata import Automaton
+from pointshoal.llm.secret_formats import random_keys
 from pointshoal.operators.relational import small_frame
 from tests.llm.support import in_order, prose, text_frame, with_clashing_columns, words
 
@@ -58,6 +62,60 @@ def test_a_format_seen_in_assignments_is_found_where_it_stands_alone(spark):
     assert learned == {made_up_key(seed): "assign" for seed in range(100, 150)} | {unlabelled: "base16_upper"}
 
 
+def made_up_base64(seed, size):
+    return base64.b64encode(random.Random(seed).randbytes(size)).decode()
+
+
+KEYS = {
+    "short": lambda seed: made_up_key(seed, "", length=12 + seed % 4),
+    "dotted": lambda seed: ".".join(made_up_key(f"{seed}{size}", "", length=size) for size in (10, 6, 12)),
+    "padded": lambda seed: made_up_base64(seed, 64),
+}
+HARMLESS = {
+    "uuid": lambda seed: str(uuid.UUID(int=random.Random(seed).getrandbits(128), version=4)),
+    "image": lambda seed: f"data:image/png;base64,{made_up_base64(seed, seed - 980)}",
+    "blob": lambda seed: made_up_base64(seed, 3 * seed - 2_850),
+    "tracking id": lambda seed: made_up_key(seed, "", string.ascii_uppercase + string.digits, 26),
+}
+
+
+def flagged_of_a_hundred(spark, labelled, bare):
+    """How many of 100 strings of each ``bare`` kind are marked, after 200 assignments of each ``labelled`` kind."""
+    rows = [(None, None, f"{prose(at, 9)} token = {make(at)} end") for make in labelled.values() for at in range(200)]
+    values = ((kind, make(seed)) for kind, make in bare.items() for seed in range(1_000, 1_100))
+    rows += [(kind, value, f"{prose(value, 30)} é😀 {value}. The end") for kind, value in values]
+    flagged = Counter()
+    for row in scan_secrets(small_frame(spark, "kind string, value string, text string", rows)).collect():
+        for span in row.secrets:
+            assert span.kind != "learned" or row.text[span.start : span.end] == row.value
+            flagged[row.kind] += span.kind == "learned"
+    return {kind: flagged[kind] for kind in bare}
+
+
+def test_short_and_dotted_keys_are_found_among_harmless_random_strings(spark):
+    flagged = flagged_of_a_hundred(spark, KEYS, KEYS | HARMLESS)
+    assert min(flagged[kind] for kind in KEYS) >= 90, flagged
+    assert max(flagged[kind] for kind in HARMLESS) <= 2, flagged
+
+
+def test_words_that_serve_as_passwords_do_not_make_words_secrets(spark):
+    phrases = {"words": lambda seed: "".join(words(seed, 6))}
+    assert flagged_of_a_hundred(spark, phrases, phrases) == {"words": 0}
+
+
+def test_the_background_holds_common_shapes_and_a_lone_uuid_fits_no_format(spark):
+    tracking_id = HARMLESS["tracking id"]
+
+    def learned(unlabelled):
+        examples = [("token", made_up_key(seed, "", BASE62 + "-_", 36)) for seed in range(99)]
+        examples += [("unlabelled", value) for value in unlabelled]
+        return learn_formats(small_frame(spark, "label string, value string", examples).union(random_keys(spark)))
+
+    formats = learned(words(0, 99))
+    assert formats.score(HARMLESS["uuid"](1))[1] < 0 < 15 < formats.score(tracking_id(-1))[1]
+    assert learned(map(tracking_id, range(2, 99))).score(tracking_id(-1))[1] < 5
+
+
 def test_held_out_keys_are_given_their_own_format(spark):
     shapes = {"demo": ("demo_", BASE62), "upper": ("", string.hexdigits.upper()), "dashed": ("xx-9-", BASE62)}
     examples = [(label, made_up_key(seed, *shape)) for label, shape in shapes.items() for seed in range(80)]
