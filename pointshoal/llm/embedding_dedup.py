@@ -7,16 +7,22 @@ of the plane between their pivots, so it is enough to copy each vector to the ce
 Vectors within ``r / 2`` of a pivot all link to each other by the triangle inequality. They form a cell of their
 own, the pivot's ball, whose inner links are counted without comparing anything. A crowd of near copies is sure to
 hold a pivot, so it costs linear time. Cells are cut into blocks, so no task grows with a cell.
+
+Only a bounded number of pivots is broadcast, so on a large input the cells fill many blocks, each of which must meet
+all others. Such a cell is split again by pivots of its own, which travel with its vectors, for as many levels as
+that saves copies. Its visitors then go to every part that could hold a vector within ``r`` of them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.sampling import lot
@@ -24,13 +30,24 @@ from pointshoal.kernels.arrays import expand, list_column
 from pointshoal.llm.batches import as_matrix
 from pointshoal.llm.links import clique_tallies, compare_blocks, distinct_items, with_classes
 from pointshoal.llm.text import fingerprint, named
+from pointshoal.operators.relational import spread_out, union_all
 from pointshoal.operators.skew import Lookup
-from pointshoal.staging import release, stage
+from pointshoal.staging import release, scratch_scope, stage
 
 # Room for rounding, given to every bound on the side that causes more comparisons.
 _SLACK = 1e-6
 # Vectors are multiplied with pivots or with a block this many at a time.
 _STRIP_ROWS = 512
+# A cell is split if its blocks would take more than this many copies of each member, by at most this many pivots.
+_MAX_COPIES = 3
+CELL_PIVOTS = 4096
+# Its pivots are picked from a sample this many times as large, and each task routes this many vectors per pivot.
+_DRAWN_PER_PIVOT, _ROUTED_PER_PIVOT = 8, 16
+
+_ROUTE = "struct<home: int, visits: array<int>>"
+# ``reach`` lists the cells that a vector at home also visits, and in which it counts its links with their vectors.
+# Those vectors may visit it in turn. Such a visitor ``yields_to`` its own cell, if the host has that within reach.
+_MEMBER = ["node", "copies", "vector", "draw", "cell", "at_home", "reach", "yields_to"]
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -52,82 +69,142 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
-def _choose_pivots(items: DataFrame, n_items: int, n_pivots: int, radius: float) -> np.ndarray:
-    """Up to ``n_pivots`` random items, thinned until they are so far apart that their balls cannot link."""
-    drawn = items.withColumn("draw", lot("digest")).filter(F.col("draw") * n_items <= 2 * n_pivots + 50)
-    sample = _padded(drawn.orderBy("draw").limit(n_pivots).select("vector").toArrow()["vector"].combine_chunks())
-    pivots, count = np.empty_like(sample), 0
+def _thinned(sample: np.ndarray, n_pivots: int, radius: float) -> np.ndarray:
+    """Up to ``n_pivots`` of the unit vectors, in their order, that are so far apart that their balls cannot link."""
+    pivots, count = np.empty_like(sample[:n_pivots]), 0
     for vector in sample:
-        if (_distance(pivots[:count] @ vector) > 2 * radius + _SLACK).all():
+        if count < n_pivots and (_distance(pivots[:count] @ vector) > 2 * radius + _SLACK).all():
             pivots[count] = vector
             count += 1
     return pivots[:count]
 
 
-def _route(vectors: pa.ListArray, pivots: np.ndarray, radius: float) -> pa.StructArray:
-    """Each vector's ``home`` cell, the cells that it ``visits``, and those again as the bitset ``reach``.
+def _route(vectors: pa.ListArray, pivots: np.ndarray, radius: float, at_home: np.ndarray = np.True_) -> pa.StructArray:
+    """Each vector's ``home`` cell and the cells that it ``visits``. One that is not ``at_home`` only visits.
 
-    Cell ``p`` belongs to pivot ``p``, and its ball has the number ``len(pivots) + p``.
+    Cell ``p`` belongs to pivot ``p``, and its ball has the negative number ``p - len(pivots)``.
     """
-    n_pivots, width = pivots.shape
-    cosine, each = _padded(vectors, width)[:, :width] @ pivots.T, np.arange(len(vectors))
+    (n_pivots, width), each = pivots.shape, np.arange(len(vectors))
+    cosine, at_home = _padded(vectors, width)[:, :width] @ pivots.T, np.broadcast_to(at_home, len(each))
     home = cosine.argmax(axis=1)
-    nearest = cosine[each, home]
-    in_ball = _distance(nearest) <= radius / 2 - _SLACK
-    near_plane = nearest[:, None] - cosine <= (radius / 2 + _SLACK) * _distance(pivots[home] @ pivots.T)
-    near_plane[each, home] = False
+    nearest, reach = cosine[each, home], np.where(at_home, radius / 2, radius) + _SLACK
+    in_ball = at_home & (_distance(nearest) <= radius / 2 - _SLACK)
+    near_plane = nearest[:, None] - cosine <= reach[:, None] * _distance(pivots[home] @ pivots.T)
+    near_plane[each, home] = ~at_home
     near_ball = _distance(cosine) <= 1.5 * radius + _SLACK
-    visitor, cell = np.nonzero(np.hstack([near_plane, near_ball]) & ~in_ball[:, None])
-    return pa.StructArray.from_arrays(
-        [
-            pa.array(home + n_pivots * in_ball, pa.int32()),
-            list_column(visitor, pa.array(cell, pa.int32()), len(vectors)),
-            pa.array([bits.tobytes() for bits in np.packbits(near_plane, axis=1)], pa.binary()),
-        ],
-        ["home", "visits", "reach"],
-    )
+    visitor, cell = np.nonzero(np.hstack([near_ball, near_plane]) & ~in_ball[:, None])
+    homes = pa.array(home - n_pivots * in_ball, pa.int32(), mask=~at_home)
+    visits = list_column(visitor, pa.array(cell - n_pivots, pa.int32()), len(each))
+    return pa.StructArray.from_arrays([homes, visits], ["home", "visits"])
+
 
+def _route_in_strips(vectors: pa.Array, pivots: np.ndarray, radius: float, at_home: np.ndarray) -> pa.StructArray:
+    strips = (slice(first, first + _STRIP_ROWS) for first in range(0, len(vectors), _STRIP_ROWS))
+    return pa.concat_arrays([_route(vectors[strip], pivots, radius, at_home[strip]) for strip in strips])
 
-def _routed(items: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
-    shared = items.sparkSession.sparkContext.broadcast(pivots)
 
-    @F.arrow_udf("struct<home: int, visits: array<int>, reach: binary>")
+def _by_common_pivots(items: DataFrame, n_items: int, n_pivots: int, radius: float) -> DataFrame:
+    """All items with their ``route``. They start in one cell per length, so different lengths never meet."""
+    drawn = items.withColumn("draw", lot("digest")).filter(F.col("draw") * n_items <= 2 * n_pivots + 50)
+    sample = _padded(drawn.orderBy("draw").limit(n_pivots).select("vector").toArrow()["vector"].combine_chunks())
+    shared = items.sparkSession.sparkContext.broadcast(_thinned(sample, n_pivots, radius))
+
+    @F.arrow_udf(_ROUTE)
     def route(vectors: pa.Array) -> pa.Array:
-        strips = (vectors[first : first + _STRIP_ROWS] for first in range(0, len(vectors), _STRIP_ROWS))
-        return pa.concat_arrays([_route(strip, shared.value, radius) for strip in strips])
+        return _route_in_strips(vectors, shared.value, radius, np.ones(len(vectors), dtype=bool))
 
-    routed = items.withColumn("route", route("vector"))
-    return stage(routed.select("node", "copies", "vector", F.col("digest.low").alias("draw"), "route.*"))
+    start = "bigint(size(vector))", "true", "cast(array() AS array<bigint>)", "bigint(NULL)"
+    members = items.selectExpr("node", "copies", "vector", "digest.low", *start).toDF(*_MEMBER)
+    return members.withColumn("route", route("vector"))
 
 
-def _cell(number: str) -> Column:
-    """Vectors of different lengths never share a cell."""
-    return F.shiftleft(F.size("vector").cast("long"), 32) + F.col(number)
+def _by_own_pivots(members: DataFrame, radius: float, block_rows: int) -> DataFrame:
+    """The members of large cells, which have ``n_members``, with their ``route`` among pivots of their cell.
 
+    Visitors are drawn as pivots too. A cluster that only visits then gets a part without hosts, which is dropped.
+    """
 
-def _in_blocks(routed: DataFrame, n_pivots: int, block_rows: int) -> DataFrame:
-    """The vectors once per cell that they are in. Those at home fill its first blocks, and visitors the others."""
-    placed = routed.withColumn("number", F.explode(F.concat(F.array("home"), "visits")))
-    placed = placed.withColumns({"cell": _cell("number"), "at_home": F.col("number") == F.col("home")})
-    at_home = F.col("at_home")
-    sizes = placed.groupBy("cell").agg(
-        F.ceil(F.count_if(at_home) / block_rows).cast("int").alias("home_blocks"),
-        F.ceil(F.count_if(~at_home) / block_rows).cast("int").alias("visiting_blocks"),
+    def choose(sample: pa.Table) -> pa.Table:
+        vectors = _padded(sample.sort_by("draw")["vector"].combine_chunks())
+        pivots = _thinned(vectors, sample["n_pivots"][0].as_py(), radius)
+        return sample.select(["cell", "n_parts"])[:1].append_column("pivots", pa.array([pivots.tobytes()]))
+
+    def route(rows: pa.Table, chosen: pa.Table) -> pa.Table:
+        vectors = rows["vector"].combine_chunks()
+        pivots = np.frombuffer(chosen["pivots"][0].as_py()).reshape(-1, len(vectors[0]))
+        routes = _route_in_strips(vectors, pivots, radius, rows["at_home"].to_numpy())
+        return rows.select(_MEMBER).append_column("route", routes)
+
+    members = members.withColumn("n_pivots", F.least(F.ceil(F.col("n_members") * 4 / block_rows), F.lit(CELL_PIVOTS)))
+    part_rows = F.greatest(F.col("n_pivots") * _ROUTED_PER_PIVOT, F.lit(_STRIP_ROWS))
+    members = members.withColumn("n_parts", F.ceil(F.col("n_members") / part_rows))
+    sample = members.filter(lot("draw", "cell") * F.col("n_members") <= F.col("n_pivots") * _DRAWN_PER_PIVOT + 50)
+    chosen = stage(sample.groupBy("cell").applyInArrow(choose, "cell long, n_parts long, pivots binary"))
+
+    parts = members.select(*_MEMBER, F.pmod("draw", "n_parts").alias("part"))
+    copies = chosen.selectExpr("cell", "explode(sequence(0, n_parts - 1)) AS part", "pivots")
+    parts, copies = (spread_out(side, "cell", "part").groupBy("cell", "part") for side in (parts, copies))
+    schema = members.select(_MEMBER).withColumn("route", F.lit(None).cast(_ROUTE)).schema
+    return parts.cogroup(copies).applyInArrow(route, schema)
+
+
+def _one_level_down(routed: DataFrame) -> DataFrame:
+    """The members once per part of their ``parent`` cell that their route leads to."""
+    routed, home, number = routed.withColumnRenamed("cell", "parent"), F.col("route.home"), F.col("number")
+    placed = routed.withColumn("number", F.explode(F.array_compact(F.array_prepend("route.visits", home))))
+    higher = F.transform(F.filter("route.visits", lambda part: part > home), lambda part: F.xxhash64("parent", part))
+    return placed.select(
+        *("node", "copies", "vector", "draw", "parent"),
+        F.xxhash64("parent", number).alias("cell"),
+        (number < 0).alias("in_ball"),
+        number.eqNullSafe(home).alias("at_home"),
+        F.when(number == home, F.concat("reach", higher)).alias("reach"),
+        F.when(home > number, F.xxhash64("parent", home)).otherwise(F.col("yields_to")).alias("yields_to"),
     )
-    placed = Lookup(sizes.filter("home_blocks > 0"), ["cell"]).join(placed.drop("visits"))
-    homes, visiting = F.col("home_blocks"), F.col("visiting_blocks")
+
+
+def _cell_sizes(members: DataFrame, block_rows: int) -> DataFrame:
+    """For each cell that has hosts: its ``n_members``, its blocks, and as ``cost`` the copies that they take."""
+    cells = members.groupBy("parent", "cell", "in_ball")
+    cells = cells.agg(F.count("*").alias("n_members"), F.count_if("at_home").alias("n_hosts")).filter("n_hosts > 0")
+    hosts, visitors = F.col("n_hosts"), F.col("n_members") - F.col("n_hosts")
+    home_blocks, visiting_blocks = (F.ceil(count / block_rows).cast("int") for count in (hosts, visitors))
+    cost = hosts * (F.when(F.col("in_ball"), 0).otherwise(home_blocks) + visiting_blocks) + visitors * home_blocks
+    return cells.withColumns({"home_blocks": home_blocks, "visiting_blocks": visiting_blocks, "cost": cost})
+
+
+def _final_cells(routed: DataFrame, radius: float, block_rows: int) -> Iterator[DataFrame]:
+    """Level by level, the members and sizes of the cells that are not split any further."""
+    is_large = f"NOT is_ball AND cost > {_MAX_COPIES} * n_members"
+    while True:
+        members = _one_level_down(routed)
+        sizes = _cell_sizes(members, block_rows).drop("parent").withColumnRenamed("in_ball", "is_ball")
+        sizes = Lookup(sizes, ["cell"], n_large=F.count_if(F.expr(is_large)))
+        if not sizes.seen["n_large"]:
+            yield sizes.join(members)
+            return
+        routed = stage(_by_own_pivots(sizes.where(is_large).join(members), radius, block_rows))
+        parts = _cell_sizes(_one_level_down(routed), block_rows).groupBy(F.col("parent").alias("cell"))
+        costs = parts.agg(F.sum("cost").alias("cost_if_split")).join(sizes.table, "cell")
+        split = Lookup(costs.filter("cost_if_split + n_members < cost").select("cell"), ["cell"])
+        yield sizes.join(split.join(members, "left_anti"), keys=members)
+        routed = split.join(routed, "left_semi")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """The vectors at home fill a cell's first blocks, and visitors the others."""
+    at_home, homes, visiting = F.col("at_home"), F.col("home_blocks"), F.col("visiting_blocks")
     block = F.when(at_home, F.pmod("draw", homes)).otherwise(homes + F.pmod("draw", visiting))
-    first = F.when(at_home & (F.col("home") >= n_pivots), homes).otherwise(0)
+    first = F.when(at_home & F.col("in_ball"), homes).otherwise(0)
     last = F.when(at_home, homes + visiting).otherwise(homes) - 1
-    return placed.filter(first <= last).select(
-        *("node", "copies", "vector", "cell", "home", "at_home"),
-        F.when(at_home, F.col("reach")).alias("reach"),
+    return members.filter(first <= last).select(
+        *("node", "copies", "vector", "cell", "reach", "yields_to"),
         block.cast("int").alias("block"),
         F.sequence(first, last).alias("partners"),
     )
 
 
-def _cosine_links(hosts: pa.RecordBatch, others: pa.RecordBatch, threshold: float, n_pivots: int) -> np.ndarray:
+def _cosine_links(hosts: pa.RecordBatch, others: pa.RecordBatch, threshold: float) -> np.ndarray:
     """Single precision settles all pairs but those close to the threshold, which are done again in double."""
     left, right = _unit(as_matrix(hosts["vector"])), _unit(as_matrix(others["vector"]))
     rough_left, rough_right = left.astype(np.float32), right.astype(np.float32).T
@@ -141,11 +218,9 @@ def _cosine_links(hosts: pa.RecordBatch, others: pa.RecordBatch, threshold: floa
             linked[first + row, close] = (right[close] * left[first + row]).sum(axis=1) >= threshold
 
     # Two vectors that visit each other meet in both their cells. The cell with the higher number counts the link.
-    cell, origin = hosts["home"][0].as_py(), others["home"].to_numpy()
-    if cell < n_pivots and not others["at_home"][0].as_py():
+    if others["yields_to"].null_count < len(right):
         for row in np.flatnonzero(linked.any(axis=1)):
-            visited = np.unpackbits(np.frombuffer(hosts["reach"][row].as_py(), np.uint8)).view(bool)
-            linked[row] &= ~(visited[origin] & (origin > cell))
+            linked[row] &= ~pc.is_in(others["yields_to"], hosts["reach"][row].values).to_numpy(zero_copy_only=False)
     return linked
 
 
@@ -178,14 +253,15 @@ def embedding_near_duplicates(
     )
     items, n_items = distinct_items(rows.dropna(subset="digest"), F.first("vector").alias("vector"))
 
-    radius = math.sqrt(2 - 2 * threshold)
-    pivots = _choose_pivots(items, n_items, min(2 * n_items // block_rows + 1, max_pivots), radius)
-    routed = _routed(items, pivots, radius)
-    test = partial(_cosine_links, threshold=threshold, n_pivots=len(pivots))
-    compared = compare_blocks(_in_blocks(routed, len(pivots), block_rows), test)
-    balls = routed.filter(F.col("home") >= len(pivots)).select("node", "copies", _cell("home").alias("cell"))
-    classes = with_classes(rows.drop("vector"), items, compared.unionByName(clique_tallies(balls)))
-    release(items, routed)
+    radius, n_pivots = math.sqrt(2 - 2 * threshold), min(2 * n_items // block_rows + 1, max_pivots)
+    with scratch_scope(vectors.sparkSession) as scope:
+        routed = stage(_by_common_pivots(items, n_items, n_pivots, radius))
+        members = union_all(_final_cells(routed, radius, block_rows))
+        compared = compare_blocks(_in_blocks(members), partial(_cosine_links, threshold=threshold))
+        in_balls = clique_tallies(members.filter("at_home AND in_ball").select("node", "copies", "cell"))
+        with scope.outside():
+            classes = with_classes(rows.drop("vector"), items, compared.unionByName(in_balls))
+    release(items)
     return classes.select(
         F.col("id").alias(id_col),
         "n_links",

@@ -7,12 +7,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from pointshoal.llm import embedding_near_duplicates
+from pointshoal.kernels.graph import component_roots
+from pointshoal.llm import embedding_dedup, embedding_near_duplicates
 from pointshoal.llm.embedding_dedup import _route, _unit
 from pointshoal.llm.links import matrix_roots
 from pointshoal.operators.relational import small_frame
 from tests.llm.support import in_order, links_and_classes, with_clashing_columns
-from tests.support import rows_of
+from tests.support import counted_work, rows_of
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -38,6 +39,37 @@ def test_links_across_many_cells_and_blocks_equal_brute_force(spark, dimensions,
     assert rows_of(found) == sorted(zip(ids, n_links, lowest, np.equal(ids, lowest).tolist()))
 
 
+def assert_equals_brute_force(spark, vectors, threshold, **options):
+    linked = _unit(vectors) @ _unit(vectors).T >= threshold
+    lowest = component_roots(len(vectors), *np.nonzero(linked))
+    found = embedding_near_duplicates(small_frame(spark, SCHEMA, enumerate(vectors.tolist())), threshold, **options)
+    assert rows_of(found.drop("kept")) == list(zip(range(len(vectors)), linked.sum(axis=1) - 1, lowest))
+
+
+@pytest.mark.parametrize("dimensions", [3, 4])
+def test_links_through_several_levels_of_pivots_equal_brute_force(spark, monkeypatch, dimensions):
+    levels, split = [], embedding_dedup._by_own_pivots
+    monkeypatch.setattr(embedding_dedup, "CELL_PIVOTS", 5)
+    monkeypatch.setattr(embedding_dedup, "_by_own_pivots", lambda *given: levels.append(given) or split(*given))
+    chance = np.random.default_rng(dimensions)
+    scattered = _unit(chance.normal(size=(3_000, dimensions)))
+    crowds = np.repeat(scattered[:30], 40, axis=0) + chance.normal(size=(1_200, dimensions)) * 0.012
+    assert_equals_brute_force(spark, np.vstack([scattered, crowds]), 0.998, block_rows=16, max_pivots=3)
+    assert len(levels) >= 3
+
+
+def test_shuffled_copies_stay_level_as_clusters_outnumber_the_broadcast_pivots(spark, tmp_path):
+    def rows_shuffled_per_vector(n_clusters):
+        chance = np.random.default_rng(n_clusters)
+        centres = np.repeat(_unit(chance.normal(size=(n_clusters, 32))), 32, axis=0)
+        with counted_work(spark, tmp_path / str(n_clusters)) as work:
+            vectors = centres + chance.normal(size=centres.shape) * 0.045
+            assert_equals_brute_force(spark, vectors, 0.95, block_rows=32, max_pivots=4)
+        return work["shuffled"] / len(centres)
+
+    assert rows_shuffled_per_vector(256) <= 1.3 * rows_shuffled_per_vector(32)
+
+
 def test_vectors_of_distant_clusters_are_not_replicated():
     pivots, chance = np.eye(16)[:4], np.random.default_rng(0)
     vectors = np.repeat(pivots, 50, axis=0) + chance.normal(size=(200, 16)) * 0.08
