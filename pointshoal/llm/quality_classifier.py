@@ -1,15 +1,18 @@
 """Document quality from a trained classifier and from the company that a document keeps.
 
-A logistic regression turns a text into a likelihood ratio. The prior that it is combined with comes from the other
-documents of the same host and section, so a doubtful page of a good site stays and the same page of a bad one goes.
+A logistic regression turns a text's characters, shape, words and character n-grams into a likelihood ratio. The prior
+that it is combined with comes from the other documents of the same host and section, so a doubtful page of a good
+site stays and the same page of a bad one goes.
 """
 
 from __future__ import annotations
 
 import math
 import operator
+import random
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +21,18 @@ from pyspark.sql import functions as F
 
 from pointshoal.functions.sampling import lot
 from pointshoal.llm.batches import as_matrix, map_texts
+from pointshoal.llm.ngram_odds import N_FOLDS, N_NGRAM_FEATURES, TABLE_SHAPE, fold_tables, ngram_features
 from pointshoal.llm.priors import group_keys, with_priors
 from pointshoal.llm.text import WORD, named, unboxed, whole_text
-from pointshoal.staging import stage
+from pointshoal.operators.relational import spread_out, union_all
+from pointshoal.staging import release, stage
 
-N_FEATURES = 129 + 6
+N_FEATURES = 129 + 6 + N_NGRAM_FEATURES
 # No text counts for more than these log-odds, and one without words counts this much against.
 MAX_EVIDENCE = 30.0
 _NEWTON_STEPS = 50
+# This share of the good examples is shown again with its letters scrambled, as bad: labels seldom cover gibberish.
+_SCRAMBLED_SHARE = 0.25
 
 
 def _features(text: bytes) -> np.ndarray:
@@ -44,8 +51,31 @@ def _features(text: bytes) -> np.ndarray:
     return np.concatenate([np.sqrt(np.append(counts[:128], counts[128:].sum()) / max(len(text), 1)), shape])
 
 
-def _feature_rows(texts: pa.Array) -> list[np.ndarray]:
-    return [_features(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+def _feature_rows(texts: pa.Array, ngram_table: np.ndarray) -> np.ndarray:
+    surface = [_features(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+    return np.hstack([surface, ngram_features(texts, ngram_table)])
+
+
+def _scrambled(text: str) -> str:
+    chance = random.Random(text)
+    return re.sub(r"\w+", lambda word: "".join(sorted(word[0], key=lambda _: chance.random())), text)
+
+
+def _with_scrambled_copies(examples: DataFrame) -> DataFrame:
+    originals = examples.filter((F.col("good") == 1) & (lot("draw") < _SCRAMBLED_SHARE))
+    text = map_texts(lambda texts: [_scrambled(text) for text in texts.to_pylist()], "string", F.col("text"))
+    return examples.unionByName(originals.withColumns({"good": F.lit(0.0), "text": text}))
+
+
+def _held_out_features(examples: DataFrame, tables: np.ndarray) -> pa.Table:
+    """Each example is measured with the n-grams of another fold, as its own would all look familiar."""
+
+    def of_fold(fold: int) -> DataFrame:
+        table = tables[fold - 1]
+        features = map_texts(lambda texts: list(_feature_rows(texts, table)), "array<double>", F.col("text"))
+        return examples.filter(F.col("fold") == fold).select("draw", "good", features.alias("features"))
+
+    return union_all(map(of_fold, range(N_FOLDS))).toArrow().sort_by([("draw", "ascending"), ("good", "ascending")])
 
 
 def _logistic_regression(features: np.ndarray, good: np.ndarray, offset: float, ridge: float) -> np.ndarray:
@@ -72,6 +102,7 @@ class QualityClassifier:
     """Weights that turn a text's features into the log-likelihood ratio of good to bad."""
 
     weights: np.ndarray
+    ngram_table: np.ndarray = field(default_factory=lambda: np.zeros(TABLE_SHAPE, np.float32))
 
     @classmethod
     def fit(
@@ -94,22 +125,25 @@ class QualityClassifier:
         drawn = labels.withColumn("draw", lot("id")).filter(F.col("draw") * labels.count() <= max_examples)
         chosen = drawn.groupBy("id", "draw").agg(F.avg("good").alias("good")).orderBy("draw").limit(max_examples)
         texts = docs.select(named(id_col).alias("id"), whole_text(text_col).alias("text"))
-        examples = texts.join(F.broadcast(chosen), "id").select(
-            "draw", "good", map_texts(_feature_rows, "array<double>", F.col("text")).alias("features")
-        )
-        table = examples.groupBy("draw", "good").agg(F.min("features").alias("features")).toArrow().sort_by("draw")
+        drawn = texts.join(F.broadcast(chosen), "id").groupBy("draw", "good").agg(F.min("text").alias("text"))
+        drawn = stage(spread_out(drawn, "draw").withColumn("fold", F.pmod(F.hash("draw"), F.lit(N_FOLDS))))
+        examples = _with_scrambled_copies(drawn)
+        ngram_tables = fold_tables(examples)
+        table = _held_out_features(examples, ngram_tables)
+        release(drawn)
         if not table.num_rows:
             return cls(np.zeros(N_FEATURES))
         good = table["good"].to_numpy()
         base_odds = math.log((good.sum() + 1) / ((1 - good).sum() + 1))
-        return cls(_logistic_regression(as_matrix(table["features"].combine_chunks()), good, base_odds, ridge))
+        weights = _logistic_regression(as_matrix(table["features"].combine_chunks()), good, base_odds, ridge)
+        return cls(weights, ngram_tables.mean(axis=0))
 
     def evidence(self, text: Column) -> Column:
         """The log-likelihood ratio of a non-null text."""
-        weights = self.weights
+        weights, ngram_table = self.weights, self.ngram_table
 
         def weigh(texts: pa.Array) -> np.ndarray:
-            return np.clip(np.array(_feature_rows(texts)) @ weights, -MAX_EVIDENCE, MAX_EVIDENCE)
+            return np.clip(_feature_rows(texts, ngram_table) @ weights, -MAX_EVIDENCE, MAX_EVIDENCE)
 
         return F.when(text.rlike(WORD), map_texts(weigh, "double", text)).otherwise(-MAX_EVIDENCE)
 

@@ -40,3 +40,19 @@ def links_and_classes(ids, linked):
         reach = further
     known = ([ids[other] for other in np.flatnonzero(row) if ids[other] is not None] for row in reach)
     return linked.sum(axis=1).tolist(), [min(reached, default=None) for reached in known]
+
+
+def priors_by_loop(paths, evidence, strength):
+    """Each row's prior: the mean evidence of the others on its path, shrunk towards that of the path before."""
+    priors = []
+    for at, path in enumerate(paths):
+        prior = (evidence.sum(axis=0) + 1) / (len(paths) + evidence.shape[1])
+        for depth in (depth for depth, level in enumerate(path, start=1) if level is not None):
+            others = [other for other, own in enumerate(paths) if other != at and own[:depth] == path[:depth]]
+            prior = (evidence[others].sum(axis=0) + strength * prior) / (len(others) + strength)
+        priors.append(prior)
+    return np.array(priors)
+
+
+def normalised(weights):
+    return weights / weights.sum(axis=1, keepdims=True)

@@ -1,10 +1,14 @@
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pointshoal.llm import LanguageModel, identify_language, web
+from pointshoal.llm import LanguageModel, identify_language, priors, web
+from pointshoal.llm.language_id import N_TRIGRAMS, _trigrams
 from pointshoal.llm.queries import read_corpus
 from pointshoal.operators.relational import small_frame
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import normalised, priors_by_loop, prose, with_clashing_columns
 from tests.support import rows_of
 
 # Two made-up languages.
@@ -20,6 +24,27 @@ def test_held_out_documents_get_their_language(spark, corpus_dir):
     assert sum(label == language for label, language in pairs) >= 0.97 * len(pairs) > 400
 
 
+def test_posteriors_equal_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(priors, "prior_strength", lambda *_: 2.0)
+    chance, tags = random.Random(4), ("aa", "bb", "cc")
+    model = LanguageModel(tags, -3 * np.random.default_rng(4).random((len(tags), N_TRIGRAMS)))
+    hosts = [None, *(f"{sub}.{site}.{suffix}" for sub in ("www", "m") for site in "xy" for suffix in ("aa", "org"))]
+    rows = [(at, prose(at, 2), chance.choice([*tags, None]), chance.choice(hosts)) for at in range(80)]
+    found = identify_language(small_frame(spark, SCHEMA, rows), model, F.col("declared"), F.col("host"))
+
+    _, texts, declared, hosts = zip(*rows)
+    from_text = normalised(np.exp([model.log_chances[:, _trigrams(text.encode())].sum(axis=1) / 3 for text in texts]))
+    counts = {tag: np.where(np.array(tags) == tag, 9, 0.5) for tag in tags}
+    for tag, evidence in zip(declared, from_text):
+        if tag:
+            counts[tag] += evidence - evidence.min()
+    from_markup = [counts[tag] / sum(counts.values()) if tag else np.ones(len(tags)) for tag in declared]
+    paths = [host.split(".")[::-1] if host else [] for host in hosts]
+    posterior = normalised(from_text * from_markup * priors_by_loop(paths, from_text, 2.0))
+    expected = [(at, tags[own.argmax()], pytest.approx(own.max())) for at, own in enumerate(posterior)]
+    assert rows_of(found, "doc_id", "language", "confidence") == expected
+
+
 def test_markup_host_domain_and_suffix_decide_what_the_text_cannot(spark):
     examples = [(tag, prose(seed, 50, own)) for tag, own in SYLLABLES.items() for seed in range(20)]
     model = LanguageModel.fit(small_frame(spark, "lang string, text string", examples))

@@ -1,15 +1,16 @@
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pointshoal.llm import QualityClassifier, score_quality, web
+from pointshoal.llm import QualityClassifier, priors, score_quality, web
 from pointshoal.llm.priors import prior_strength
 from pointshoal.llm.quality_classifier import N_FEATURES
 from pointshoal.llm.queries import read_corpus
 from pointshoal.operators.relational import small_frame
-from tests.llm.support import text_frame, with_clashing_columns
+from tests.llm.support import normalised, priors_by_loop, text_frame, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -22,6 +23,34 @@ def test_held_out_documents_are_classified_rightly(spark, corpus_dir):
     assert np.mean([kept for good, kept in verdicts if good == 0]) <= 0.1
 
 
+def test_good_texts_are_rejected_once_the_letters_of_their_words_are_rearranged(spark, corpus_dir):
+    docs, labels = (read_corpus(spark, corpus_dir, name) for name in ("documents", "labels"))
+    classifier = QualityClassifier.fit(docs, labels.filter("doc_id % 2 = 0"))
+    good = [text for text, in rows_of(docs.join(labels.filter("doc_id % 2 = 1 AND quality = 1"), "doc_id"), "text")]
+    # These texts are spoiled on purpose, in ways that the classifier was never shown.
+    for rearranged in (sorted, reversed):
+        spoiled = (re.sub(r"\w+", lambda word: "".join(rearranged(word[0])), text) for text in good)
+        assert np.mean(rows_of(score_quality(text_frame(spark, enumerate(spoiled)), classifier), "kept")) <= 0.02
+
+
+def test_posteriors_equal_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(priors, "prior_strength", lambda *_: 3.0)
+    chance, weights = random.Random(1), np.zeros(N_FEATURES)
+    weights[[ord("g"), ord("b")]] = 2, -1.5
+    paths = [(chance.choice(["a", "b", "c", None]), chance.choice(["news", "shop", None])) for _ in range(60)]
+    texts = [chance.choice("ggx" if host == "a" else "gbbx") for host, _ in paths]
+    rows = [(at, *path, text) for at, (path, text) in enumerate(zip(paths, texts))]
+    pages = small_frame(spark, "doc_id long, host string, section string, text string", rows)
+    scored = score_quality(pages, QualityClassifier(weights), [F.col("host"), F.col("section")])
+
+    likelihoods, shares = np.array([[np.exp(weights[ord(text)]), 1] for text in texts]), np.array([0.5, 0.5])
+    for _ in range(200):
+        shares = (normalised(likelihoods * shares).sum(axis=0) + 1) / (len(texts) + 2)
+    prior = priors_by_loop(paths, normalised(likelihoods * shares), 3.0)
+    expected = np.column_stack([range(len(texts)), prior[:, 0], normalised(likelihoods * prior)[:, 0]])
+    assert np.array(rows_of(scored, "doc_id", "site_prior", "quality")) == pytest.approx(expected)
+
+
 def test_a_doubtful_text_follows_its_section_then_its_host_then_the_corpus(spark):
     weights = np.zeros(N_FEATURES)
     weights[[ord("g"), ord("b")]] = 8, -8
