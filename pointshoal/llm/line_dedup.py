@@ -49,7 +49,8 @@ def drop_repeated_lines(
 
     Every row stays. A null text is one empty line and comes back empty, as does a text that loses all its lines.
     Rows that share an id, null included, count as one document, however often they hold a line, and each is
-    cleaned on its own. Other columns pass through unless named like a new one. No rows give no rows.
+    cleaned on its own. A very long text is cleaned whole, in time linear in its lines. Other columns pass through
+    unless named like a new one. No rows give no rows.
     """
     if min_documents < 1:
         raise ValueError("min_documents must be at least 1")

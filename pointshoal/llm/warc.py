@@ -3,7 +3,8 @@
 Only headers are shuffled. Deduplication groups them by payload digest to find each payload's original, sends the
 verdicts back to their archive, and there copies the compressed bytes of the records that stay.
 
-Tasks open archives through ``pyarrow.fs``, so folders must be on storage that it can reach from every executor.
+Tasks open archives through ``pyarrow.fs``, so folders must be on HDFS, S3, Google Cloud Storage, Azure or a shared
+mount. PyArrow takes its credentials from the executors' environment, not from Hadoop's settings.
 """
 
 from __future__ import annotations
@@ -48,6 +49,30 @@ HEADER_SCHEMA = (
 _BATCH_BYTES = 8 << 20
 _BUFFER_BYTES = 1 << 20
 
+# Hadoop's URL schemes, and the ones under which PyArrow reaches the same storage.
+_ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "wasb": "abfs",
+    "wasbs": "abfss",
+}
+
+
+def task_url(spark: SparkSession, folder: str) -> str:
+    """The URL by which tasks open a folder. Storage that they cannot reach is refused before any of them starts."""
+    url = quote(folder, safe="/:@") if "://" in folder else filesystem.full_url(spark, folder)
+    scheme, _, place = url.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"archives cannot be kept on {scheme} storage; use one of {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[scheme]}:{place.rstrip('/')}"
+
 
 def _timestamp(moment: datetime | None = None) -> str:
     return (moment or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -78,11 +103,10 @@ def _new_archive(folder: str, name: str, date: str) -> Iterator[pa.NativeFile]:
 
 def _write_folder(rows: DataFrame, folder: str, write: Callable[[Iterator[dict], str], None]) -> None:
     """Have each task ``write`` its rows to a new folder, and mark the folder as finished."""
-    spark = rows.sparkSession
+    spark, url = rows.sparkSession, task_url(rows.sparkSession, folder)
     if filesystem.child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     filesystem.make_folder(spark, folder)
-    url = filesystem.full_url(spark, folder)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch.slice(first, 256) for batch in batches for first in range(0, batch.num_rows, 256))
@@ -164,9 +188,10 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """The records of a folder's ``.warc.gz`` files, less their ``warcinfo``: ``HEADER_SCHEMA`` and ``payload``.
 
     Only responses have a payload; their digest and size are computed from it. A damaged archive fails the read.
+    Payloads of any length come whole, fields that a record lacks are null, and a folder without archives gives no rows.
     """
     schema = StructType.fromDDL(HEADER_SCHEMA + ", payload binary" * payloads)
-    arrow_schema, url = to_arrow_schema(schema), filesystem.full_url(spark, folder)
+    arrow_schema, url = to_arrow_schema(schema), task_url(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -229,7 +254,7 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_byte
                     stored, position = old.read(record["stored_bytes"]), record["offset"] + record["stored_bytes"]
                     new.write(_revisit(record, url) if record["original"] else stored)
 
-    source_url = filesystem.full_url(spark, source)
+    source_url = task_url(spark, source)
     _write_folder(spread_out(verdicts, "archive").sortWithinPartitions("archive", "offset"), target, rewrite)
     release(headers, originals.table)
 
@@ -237,9 +262,10 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_byte
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit of ``read_archives`` its original's payload and size, and its page id as ``refers_to``.
 
-    A revisit whose original is not among the records keeps nulls there.
+    A revisit whose original is not among the records keeps nulls there. Repeated rows each stay. Other columns pass
+    through, except that an earlier ``refers_to`` is replaced. No rows give no rows.
     """
-    records, is_revisit = stage(records), F.col("record_type").eqNullSafe("revisit")
+    records, is_revisit = stage(records.drop("refers_to")), F.col("record_type").eqNullSafe("revisit")
     revisits, others = records.filter(is_revisit), records.filter(~is_revisit)
     inherited = [name for name in ("payload_bytes", "payload") if name in records.columns]
     originals = others.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *inherited)

@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import pytest
 
 from pointshoal.llm import drop_repeated_lines
@@ -32,6 +35,19 @@ def test_shared_lines_go_and_all_others_keep_their_place(spark, monkeypatch, bro
     assert found == in_order((doc_id, *expected, "own", "own") for doc_id, _, *expected in CASES)
 
 
+def test_random_texts_equal_a_plain_loop(spark):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aAbÉé \t\r\n\n\n", k=chance.randrange(40))) for _ in range(400)]
+
+    def key(line):
+        return line.encode().strip().lower()
+
+    spread = Counter(found for text in texts for found in set(map(key, text.split("\n"))) if found)
+    expected = ["\n".join(line for line in text.split("\n") if spread[key(line)] < 4) for text in texts]
+    cleaned = drop_repeated_lines(text_frame(spark, enumerate(texts)), min_documents=4)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_short_lines_can_be_spared(spark):
     cleaned = drop_repeated_lines(text_frame(spark, [(1, "}\nfooter"), (2, "footer\n}")]), 2, min_length=2)
     assert rows_of(cleaned, "text") == [("}",), ("}",)]

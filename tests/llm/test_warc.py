@@ -1,5 +1,6 @@
 import gzip
 import io
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pointshoal.llm import deduplicate_archives, read_archives, resolve_revisits, write_archives
+from pointshoal.llm.warc import task_url
 from pointshoal.llm.warc_records import decode_record, encode_record, gzip_members, http_headers
 from pointshoal.operators.relational import small_frame
 from tests.llm.support import in_order, prose, with_clashing_columns
@@ -72,6 +74,40 @@ def test_small_payloads_can_stay_responses_until_a_later_pass(spark, crawl, tmp_
     assert read_archives(spark, f"{tmp_path}/all").filter("record_type = 'revisit'").count() == 5
 
 
+def test_revisits_of_random_pages_equal_a_plain_loop(spark, tmp_path):
+    chance, first = random.Random(0), {}
+    pages = [(page_id, f"http://c.example/{page_id}", "é" * chance.randrange(25)) for page_id in range(-50, 150)]
+    write_archives(small_frame(spark, SCHEMA, pages).repartition(5), f"{tmp_path}/crawl")
+    deduplicate_archives(spark, f"{tmp_path}/crawl", f"{tmp_path}/kept", min_bytes=6)
+    records = resolve_revisits(with_clashing_columns(read_archives(spark, f"{tmp_path}/kept"), "Refers_To"))
+
+    expected = []
+    for page_id, _, html in pages:
+        original = first.setdefault(html, page_id) if len(html.encode()) >= 6 else page_id
+        expected.append((page_id, None if original == page_id else original, html.encode(), "own"))
+    assert rows_of(records, "page_id", "refers_to", "payload", "key") == expected
+
+
+@pytest.mark.parametrize(
+    ("folder", "url"),
+    [
+        ("s3a://bucket/first crawl/", "s3://bucket/first%20crawl"),
+        ("wasbs://box@account.blob.core.windows.net/crawl", "abfss://box@account.blob.core.windows.net/crawl"),
+        ("hdfs://names:8020/crawl", "hdfs://names:8020/crawl"),
+        ("/mount/crawl", "file:/mount/crawl"),
+    ],
+)
+def test_tasks_get_the_scheme_by_which_they_know_the_storage(spark, folder, url):
+    assert task_url(spark, folder).replace(":///", ":/") == url
+
+
+def test_storage_that_tasks_cannot_reach_is_refused_at_once(spark):
+    with pytest.raises(ValueError, match="cannot be kept on ftp"):
+        write_archives(small_frame(spark, SCHEMA), "ftp://files.example/crawl")
+    with pytest.raises(ValueError, match="cannot be kept on ftp"):
+        read_archives(spark, "ftp://files.example/crawl")
+
+
 def test_a_folder_with_files_is_not_written_to(spark, crawl):
     with pytest.raises(FileExistsError):
         write_archives(small_frame(spark, SCHEMA), crawl)
