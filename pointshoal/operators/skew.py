@@ -83,7 +83,8 @@ def deal(rows: DataFrame, name: str, parts: str, most_parts: int) -> DataFrame:
     Rows with several parts are shuffled round robin and numbered by where they land. Spark sorts rows by their
     bytes before it deals them, so a task that is repeated after a loss deals exactly as it did before.
     """
-    single = rows.withColumn(name, F.lit(0).cast("long"))
+    # Not a literal 0, which Spark would fold out of the join keys, and then shuffle both sides once more.
+    single = rows.withColumn(name, F.col(parts) - 1)
     if most_parts == 1:
         return single
     several = rows.filter(F.col(parts) > 1).repartition(max(most_parts, partition_budget(rows.sparkSession)))
