@@ -1,8 +1,20 @@
-"""A stored clustering that follows its points as they are added, moved and deleted."""
+"""A stored clustering that follows its points as they are added, moved and deleted.
+
+Five tables, each sorted by what it is searched for, let an update find all that it needs without a scan:
+
+``positions``  where each point id lies, and so which blocks it leaves when it moves
+``blocks``     the locally clustered blocks
+``links``      the pairs of fragments that share a core, with their cluster; filed under the block of either end
+``extents``    the blocks in which each cluster has links
+``labels``     the result
+
+A batch appends to them in this order. Each step reads only what the earlier ones stored, so it can be resumed.
+"""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +25,7 @@ from pointshoal.operators.clustering.blocks import cluster_blocks, copy_to_block
 from pointshoal.operators.clustering.fragments import label_home_rows, name_fragments
 from pointshoal.operators.clustering.rule import DensityRule
 from pointshoal.operators.components import lowest_connected
+from pointshoal.operators.key_set import KeySet
 from pointshoal.operators.relational import for_each
 from pointshoal.operators.skew import Lookup
 from pointshoal.sources import filesystem
@@ -20,44 +33,157 @@ from pointshoal.sources.delta_table import DeltaTable
 from pointshoal.staging import scratch_scope, stage, stage_counted
 
 _BLOCK = ["_block0", "_block1"]
-_COPY_SCHEMA = "point_id long, x double, y double, _block0 double, _block1 double, _home boolean, _shared boolean"
-_BLOCK_SCHEMA = f"{_COPY_SCHEMA}, flag string, _fragment long, _rivals array<long>"
-_END = "struct<_block0: double, _block1: double, _fragment: long>"
-_LINK_SCHEMA = f"one {_END}, other {_END}, anchor_id long"
+_END = [*_BLOCK, "_fragment"]
+_LINK = [*_END, "other"]
+
+_BLOCK_KEY = "_block0 double, _block1 double"
+_POSITION_SCHEMA = "point_id long, x double, y double, is_present boolean"
+_BLOCK_SCHEMA = (
+    f"point_id long, x double, y double, {_BLOCK_KEY}, _home boolean, _shared boolean, "
+    "flag string, _fragment long, _rivals array<long>"
+)
+_LINK_SCHEMA = f"{_BLOCK_KEY}, _fragment long, other struct<{_BLOCK_KEY}, _fragment long>, anchor_id long"
+_EXTENT_SCHEMA = f"anchor_id long, {_BLOCK_KEY}"
 _LABEL_SCHEMA = "point_id long, anchor_id long, flag string, changed_in string"
 
 # Points without a position are spread over this many blocks at infinity, where they stay noise.
 _BLOCKS_AT_INFINITY = 1 << 20
 
 
-class _Blocks:
-    """A set of blocks to pick rows by. Its bounding box reaches the scan, which skips the files' other parts."""
+@dataclass(frozen=True)
+class _Tables:
+    positions: DeltaTable
+    blocks: DeltaTable
+    links: DeltaTable
+    extents: DeltaTable
+    labels: DeltaTable
+
+
+def _shared_core_links(blocks: DataFrame) -> DataFrame:
+    """A point lies in only a few blocks and pieces, so its sets of ends are tiny."""
+    cores = blocks.filter("flag = 'core' AND _shared").groupBy("point_id")
+    ends = cores.agg(F.collect_set(F.struct(*_END)).alias("ends"))
+    pairs = ends.withColumn("one", F.explode("ends")).withColumn("other", F.explode("ends"))
+    return pairs.filter("one <> other").select("one.*", "other")
+
+
+def _with_anchors(links: DataFrame) -> DataFrame:
+    """Add the ``anchor_id`` that the links marked ``is_now`` lead to; the others get null."""
+    links, count = stage_counted(links)
+    edges = links.filter("is_now AND _fragment < other._fragment").selectExpr("_fragment src", "other._fragment dst")
+    roots = Lookup(lowest_connected(edges, contracted=True, at_most=count), ["vertex"]).renamed(vertex="_fragment")
+    return roots.join(links, "left").withColumn("anchor_id", F.expr("if(is_now, coalesce(root, _fragment), NULL)"))
+
+
+@dataclass(frozen=True)
+class _Load:
+    """What the first batch adds to each table."""
+
+    tables: _Tables
+    rule: DensityRule
+    batch: str
+
+    @cached_property
+    def _edits(self) -> DataFrame:
+        return self.tables.positions.written_in(self.batch)
+
+    def _copies(self, positions: DataFrame) -> DataFrame:
+        points = positions.filter("is_present").select("point_id", *XY)
+        spread = F.pmod(F.hash("point_id"), F.lit(_BLOCKS_AT_INFINITY))
+        nowhere = {"_block0": F.lit(float("inf")), "_block1": spread, "_home": F.lit(True)}
+        unusable = points.filter(~self.rule.usable).withColumns(nowhere)
+        return copy_to_blocks(points, self.rule).unionByName(unusable, allowMissingColumns=True)
+
+    def _clustered(self, copies: DataFrame) -> DataFrame:
+        noise = copies.filter(~self.rule.usable).withColumns({"flag": F.lit("noise"), "_fragment": F.col("point_id")})
+        return cluster_blocks(copies.filter(self.rule.usable), self.rule).unionByName(noise, allowMissingColumns=True)
+
+    def blocks(self) -> DataFrame:
+        return self._clustered(self._copies(self._edits))
+
+    def links(self) -> DataFrame:
+        links = _shared_core_links(self.tables.blocks.written_in(self.batch)).distinct()
+        return _with_anchors(links.withColumn("is_now", F.lit(True)))
+
+    def extents(self) -> DataFrame:
+        """Blocks that a cluster has left stay listed, which only makes an update look there in vain."""
+        return self.tables.links.written_in(self.batch).select("anchor_id", *_BLOCK).dropna().distinct()
+
+    def labels(self) -> DataFrame:
+        rows, linked = self.tables.blocks.read(), self.tables.links.read()
+        names = name_fragments(rows, linked.selectExpr("_fragment AS vertex", "anchor_id AS root"), self.rule)
+        return label_home_rows(rows, names, "anchor_id", self.rule).withColumn("changed_in", F.lit(self.batch))
+
+
+class _Update(_Load):
+    """What a later batch changes in each table."""
+
+    @cached_property
+    def _touched(self) -> KeySet:
+        """The blocks that the batch's points leave or enter."""
+        earlier = KeySet(self._edits, ["point_id"]).pick(self.tables.positions.read(before=self.batch))
+        return KeySet(self._copies(earlier.unionByName(self._edits)), _BLOCK)
 
-    def __init__(self, blocks: DataFrame):
-        ends = {f"{end.__name__}{axis}": end(axis) for axis in _BLOCK for end in (F.min, F.max)}
-        self._blocks = Lookup(blocks.select(_BLOCK).distinct(), _BLOCK, **ends)
-        self.table = self._blocks.table
+    def blocks(self) -> DataFrame:
+        fresh, stored = self._copies(self._edits), self._touched.pick(self.tables.blocks.read())
+        staying = stored.filter("_home IS NOT NULL").join(self._edits, "point_id", "left_anti")
+        redone = self._clustered(stage(staying.select(*fresh.columns).unionByName(fresh)))
+        # A blank row makes sure that a block is replaced even if its last point has gone.
+        return redone.unionByName(self._touched.table, allowMissingColumns=True)
+
+    def links(self) -> DataFrame:
+        """Only the clusters that gain or lose a link are merged anew."""
+        around = for_each(for_each(self._touched.table, "step0", (-1, 0, 1)), "step1", (-1, 0, 1))
+        around = KeySet(around.selectExpr("_block0 + step0 AS _block0", "_block1 + step1 AS _block1"), _BLOCK)
+        stored, fresh = self.tables.links.read(), _shared_core_links(around.pick(self.tables.blocks.read()))
+        both = stored.selectExpr(*_LINK, "false AS is_now").union(fresh.selectExpr(*_LINK, "true"))
+        states = self._touched.pick(both).groupBy(_LINK).agg(F.collect_set("is_now").alias("states"))
+        altered, n_altered = stage_counted(states.filter("size(states) = 1").selectExpr(*_LINK, "states[0] AS is_now"))
+        if not n_altered:
+            return stored.limit(0)
+
+        altered = altered.union(altered.select("other.*", F.struct(*_END), "is_now"))
+        clusters = KeySet(around.pick(stored).join(altered, _END, "left_semi"), ["anchor_id"])
+        before = clusters.pick(KeySet(clusters.pick(self.tables.extents.read()), _BLOCK).pick(stored))
+        links = before.withColumn("is_now", F.lit(True)).unionByName(altered, allowMissingColumns=True).groupBy(_LINK)
+        links = links.agg(F.every("is_now").alias("is_now"), F.max("anchor_id").alias("old_anchor_id"))
+        return _with_anchors(links).filter("NOT anchor_id <=> old_anchor_id")
 
-    def pick(self, rows: DataFrame) -> DataFrame:
-        for axis in _BLOCK:
-            rows = rows.filter(F.col(axis).between(self._blocks.seen[f"min{axis}"], self._blocks.seen[f"max{axis}"]))
-        return self._blocks.join(rows, "left_semi")
+    def labels(self) -> DataFrame:
+        """Label the affected blocks as they are now and as they were, as two groups of one run, and compare."""
+        rule, renamed = replace(self.rule, by=["is_now"]), self.tables.links.written_in(self.batch).select(_BLOCK)
+        affected = KeySet(self._touched.table.union(renamed), _BLOCK)
+
+        def both_states(table: DeltaTable) -> DataFrame:
+            now, before = table.read(), table.read(before=self.batch)
+            return affected.pick(now.selectExpr("*", "true AS is_now").union(before.selectExpr("*", "false")))
+
+        rows = stage(both_states(self.tables.blocks).drop(*XY, *_BLOCK))
+        linked = both_states(self.tables.links).selectExpr("is_now", "_fragment AS vertex", "anchor_id AS root")
+        label, is_now = F.struct("anchor_id", "flag"), F.col("is_now")
+        states = label_home_rows(rows, name_fragments(rows, linked, rule), "anchor_id", rule).groupBy("point_id")
+        states = states.agg(F.max(F.when(is_now, label)).alias("now"), F.max(F.when(~is_now, label)).alias("before"))
+        return states.filter("NOT now <=> before").select("point_id", "now.*", F.lit(self.batch).alias("changed_in"))
 
 
 class ClusterStore:
-    """Keeps the locally clustered blocks and the links between their fragments beside the labels.
+    """Labels that are kept right at a cost that follows the change, not the size of the store.
 
-    An update clusters the blocks that it touches, merges fragments rather than points, and relabels only those
-    blocks and the ones in which a cluster's name changed. Only what changed is written. Clusters are named by
-    their lowest core id, ``anchor_id``, which unlike a running number stays the same when others come and go.
+    An update clusters the blocks that it touches, merges the fragments of the clusters whose links it alters, and
+    relabels only those blocks and the ones in which a cluster's name changed. Clusters are named by their lowest
+    core id, ``anchor_id``, which unlike a running number stays the same when others come and go.
     """
 
     def __init__(self, spark: SparkSession, path: str, eps: float, min_points: int = 4):
         self._spark, self._rule = spark, DensityRule(eps, min_points)
-        self._blocks = DeltaTable(spark, f"{path}/blocks", _BLOCK_SCHEMA, _BLOCK, "flag")
-        self._links = DeltaTable(spark, f"{path}/links", _LINK_SCHEMA, ["one", "other"], "anchor_id")
-        self._labels = DeltaTable(spark, f"{path}/labels", _LABEL_SCHEMA, ["point_id"], "flag")
-        settings = f"eps={float(eps)!r},min_points={min_points}"
+        self._tables = _Tables(
+            DeltaTable(spark, f"{path}/positions", _POSITION_SCHEMA, ["point_id"], "is_present"),
+            DeltaTable(spark, f"{path}/blocks", _BLOCK_SCHEMA, _BLOCK, "flag"),
+            DeltaTable(spark, f"{path}/links", _LINK_SCHEMA, _LINK, "anchor_id"),
+            DeltaTable(spark, f"{path}/extents", _EXTENT_SCHEMA, ["anchor_id", *_BLOCK], "anchor_id"),
+            DeltaTable(spark, f"{path}/labels", _LABEL_SCHEMA, ["point_id"], "flag"),
+        )
+        settings = f"eps={float(eps)!r},min_points={min_points},layout=2"
         stored = filesystem.child_names(spark, f"{path}/settings")
         if stored and stored != [settings]:
             raise ValueError(f"{path} was built with {stored[0]}, not {settings}")
@@ -65,78 +191,36 @@ class ClusterStore:
 
     def labels(self) -> DataFrame:
         """``point_id, anchor_id, flag`` and ``changed_in``, the batch that last added the point or changed these."""
-        return self._labels.read()
+        return self._tables.labels.read()
 
     def apply_changes(self, batch: int | str, changes: DataFrame) -> None:
         """``update`` from a feed of upserts and deletes."""
-        with scratch_scope(self._spark):
-            last = stage(last_changes(changes))
-            self.update(batch, last.filter("change_kind = 'upsert'"), last.filter("change_kind = 'delete'"))
+        is_present = F.when(F.col("change_kind") == "upsert", True)
+        self._apply(batch, last_changes(changes).withColumn("is_present", is_present))
 
     def update(self, batch: int | str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Add or move the points ``point_id, x, y`` and drop those in ``deletes``.
 
-        Repeating a ``batch`` finishes it if it was interrupted, and does nothing otherwise.
+        Repeating a ``batch`` does nothing. An interrupted one is finished by the next call, whatever its batch.
         """
-        upserts = upserts.select("point_id", *XY)
-        outdated = upserts.select("point_id")
+        edits = upserts.select("point_id", *XY, F.lit(True).alias("is_present"))
         if deletes is not None:
-            outdated = outdated.unionByName(deletes.select("point_id"))
+            edits = edits.unionByName(deletes.select("point_id"), allowMissingColumns=True)
+        self._apply(batch, edits)
+
+    def _apply(self, batch: int | str, edits: DataFrame) -> None:
+        self._catch_up()
+        self._tables.positions.append(batch, lambda: edits)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Bring the other tables up to the last batch of positions."""
+        tables, batch = self._tables, self._tables.positions.last_batch()
+        if batch == tables.labels.last_batch():
+            return
+        step = (_Load if tables.positions.is_new(before=batch) else _Update)(tables, self._rule, batch)
         with scratch_scope(self._spark):
-            self._blocks.append(batch, lambda: self._changed_blocks(upserts, outdated))
-            self._links.append(batch, lambda: self._changed_links(batch))
-            self._labels.append(batch, lambda: self._changed_labels(batch))
-
-    def _copies(self, points: DataFrame) -> DataFrame:
-        spread = F.pmod(F.hash("point_id"), F.lit(_BLOCKS_AT_INFINITY))
-        nowhere = {"_block0": F.lit(float("inf")), "_block1": spread, "_home": F.lit(True)}
-        unusable = points.filter(~self._rule.usable).withColumns(nowhere)
-        return copy_to_blocks(points, self._rule).unionByName(unusable, allowMissingColumns=True)
-
-    def _changed_blocks(self, upserts: DataFrame, outdated: DataFrame) -> DataFrame:
-        rule, fresh, stored = self._rule, self._copies(upserts), self._blocks.read().filter("_home IS NOT NULL")
-        touched = _Blocks(fresh.select(_BLOCK).union(stored.join(outdated, "point_id", "left_semi").select(_BLOCK)))
-        staying = touched.pick(stored).join(outdated, "point_id", "left_anti")
-        copies = stage(staying.select(*fresh.columns).unionByName(fresh))
-        noise = copies.filter(~rule.usable).withColumns({"flag": F.lit("noise"), "_fragment": F.col("point_id")})
-        redone = cluster_blocks(copies.filter(rule.usable), rule).unionByName(noise, allowMissingColumns=True)
-        # A blank row makes sure that a block is replaced even if its last point has gone.
-        return redone.unionByName(touched.table, allowMissingColumns=True)
-
-    def _changed_links(self, batch: int | str) -> DataFrame:
-        """A link joins two fragments that share a core. Those of the touched blocks and around them are made anew."""
-        touched = stage(self._blocks.written_in(batch).filter("flag IS NULL").select(_BLOCK))
-        around = for_each(for_each(touched, "step0", (-1, 0, 1)), "step1", (-1, 0, 1))
-        around = _Blocks(around.selectExpr("_block0 + step0 AS _block0", "_block1 + step1 AS _block1"))
-        shared = around.pick(self._blocks.read()).filter("flag = 'core' AND _shared").groupBy("point_id")
-        shared = shared.agg(F.collect_set(F.struct(*_BLOCK, "_fragment")).alias("ends"))
-        fresh = shared.select(F.array_min("ends").alias("one"), F.explode("ends").alias("other")).filter("one <> other")
-
-        before = staying = self._links.read()
-        for end in ("one", "other"):
-            staying = staying.join(touched, [staying[end][axis] == touched[axis] for axis in _BLOCK], "left_anti")
-        links, count = stage_counted(staying.select("one", "other").union(fresh).distinct())
-        edges = links.selectExpr("one._fragment AS src", "other._fragment AS dst")
-        roots = Lookup(lowest_connected(edges, contracted=True, at_most=count), ["vertex"])
-        now = roots.join(links.withColumn("vertex", F.col("one._fragment")), "left")
-        now = now.select("one", "other", F.coalesce("root", "vertex").alias("anchor_id"))
-        compared = now.join(before.withColumnRenamed("anchor_id", "old_anchor_id"), ["one", "other"], "full")
-        return compared.filter("NOT anchor_id <=> old_anchor_id")
-
-    def _changed_labels(self, batch: int | str) -> DataFrame:
-        """Label the affected blocks as they are now and as they were, as two groups of one run, and compare."""
-        ends, rule = F.inline(F.array("one", "other")), replace(self._rule, by=["is_now"])
-        touched = self._blocks.written_in(batch).filter("flag IS NULL").select(_BLOCK)
-        affected = _Blocks(touched.union(self._links.written_in(batch).select(ends).select(_BLOCK)))
-
-        def both_states(table: DeltaTable) -> DataFrame:
-            now, before = table.read(), table.read(before=batch)
-            return now.withColumn("is_now", F.lit(True)).union(before.withColumn("is_now", F.lit(False)))
-
-        rows = stage(affected.pick(both_states(self._blocks)).drop(*XY, *_BLOCK))
-        linked = affected.pick(both_states(self._links).select(ends, "is_now", "anchor_id"))
-        names = name_fragments(rows, linked.selectExpr("is_now", "_fragment AS vertex", "anchor_id AS root"), rule)
-        label, is_now = F.struct("anchor_id", "flag"), F.col("is_now")
-        states = label_home_rows(rows, names, "anchor_id", rule).groupBy("point_id")
-        states = states.agg(F.max(F.when(is_now, label)).alias("now"), F.max(F.when(~is_now, label)).alias("before"))
-        return states.filter("NOT now <=> before").select("point_id", "now.*", F.lit(str(batch)).alias("changed_in"))
+            tables.blocks.append(batch, step.blocks)
+            tables.links.append(batch, step.links)
+            tables.extents.append(batch, step.extents)
+            tables.labels.append(batch, step.labels)

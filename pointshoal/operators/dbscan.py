@@ -52,6 +52,18 @@ def dbscan_by_group(
     return dbscan(points, eps, min_points, by=by, **options)
 
 
+def anchor_points(points: DataFrame, eps: float | str, min_points: int | str = 4, **options) -> DataFrame:
+    """``dbscan`` with the cluster's lowest core id, ``anchor_id``, in place of its number; null for noise.
+
+    Unlike a running number, that name stays the same when other clusters come and go.
+    """
+    rule = DensityRule(eps, min_points, **options)
+    points = points.drop("anchor_id", "flag")
+    blocks, seen = stage_observed(cluster_blocks(copy_to_blocks(points, rule), rule), size=merge_size(rule))
+    labels = label_home_rows(blocks, anchor_fragments(blocks, rule, seen["size"]), "anchor_id", rule)
+    return _with_unusable(labels.select(*points.columns, "anchor_id", "flag"), points, rule)
+
+
 def flag_points(points: DataFrame, eps: float | str, min_points: int | str = 4, **options) -> DataFrame:
     """Add only the ``flag`` that ``dbscan`` would give, at the cost of a single shuffle."""
     rule = DensityRule(eps, min_points, **options)

@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from pointshoal.operators.relational import small_frame, union_all
 from pointshoal.sources import filesystem
 
-# The batches since the last full copy are merged into a new one when they outweigh it. Before that, the latest of
-# them are merged among themselves whenever a reader would have to open more than this many.
+# The batches since the last full copy are merged into a new one when they weigh as much. Before that, the latest
+# of them are merged among themselves whenever a reader would have to open more than this many.
 MAX_DELTAS = 8
 # Files are sorted by key, and a search for a few keys reads only the pages of this many rows that may hold them.
 PAGE_ROWS = 2_000
@@ -85,10 +85,13 @@ class DeltaTable:
             self._write(str(batch), changed())
 
     def _merge_if_due(self) -> None:
-        """A folder is merged only with later ones that outweigh it, so a row is seldom written again."""
+        """A folder is merged only with later ones that weigh as much, so a row is seldom written again.
+
+        It weighs its rows and one for itself. The bytes of a small folder would be mostly file headers.
+        """
         folders = self._needed()
-        sizes = [self._n_rows(folder) for folder in folders]
-        if sum(sizes[1:]) > sum(sizes[:1]):
+        sizes = [1 + self._n_rows(folder) for folder in folders]
+        if sizes and sum(sizes[1:]) >= sizes[0]:
             self._write(_MERGED, self.read().repartitionByRange(*self.keys))
         elif len(folders) > max(MAX_DELTAS, 2):
             first = next((at for at in range(1, len(sizes)) if sum(sizes[at + 1 :]) >= sizes[at]), len(sizes) - 2)
@@ -115,7 +118,6 @@ class DeltaTable:
         filesystem.touch(self.spark, f"{location}/{_ROW_COUNT}{written.get['n']}")
 
     def _n_rows(self, folder: _Folder) -> int:
-        """Folders are weighed by rows, as the bytes of small ones are mostly file headers."""
         for name in filesystem.child_names(self.spark, self._location(folder)):
             if name.startswith(_ROW_COUNT):
                 return int(name.removeprefix(_ROW_COUNT))

@@ -1,4 +1,4 @@
-"""A partitioned Parquet table whose partitions get new versions, one named batch at a time."""
+"""A small Parquet table, such as daily totals, whose partitions get new versions one named batch at a time."""
 
 from __future__ import annotations
 
@@ -35,11 +35,6 @@ class PartitionedTable:
             return small_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).drop(_VERSION)
 
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into; no other partition is read."""
-        values = [row[0] for row in rows.select(self.partition_col).distinct().collect()]
-        return self.read().filter(F.col(self.partition_col).isin(values))
-
     def replace(self, batch: int | str, revised: Callable[[], DataFrame]) -> None:
         """Replace the partitions that ``revised()`` has rows for, exactly once per ``batch``.
 

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pointshoal.functions.geometry import XY, is_finite
-from pointshoal.operators.dbscan import dbscan_by_group
+from pointshoal.operators.dbscan import anchor_points
 from pointshoal.operators.grid import assign_cells
 from pointshoal.operators.model import unexplained
+from pointshoal.operators.ranking import number_rows
+from pointshoal.operators.skew import Lookup
 from pointshoal.sources.delta_table import DeltaTable
 from pointshoal.sources.partitioned_table import PartitionedTable
 from pointshoal.staging import stage
-from pointshoal.streaming.batches import for_each_batch
+from pointshoal.streaming.batches import for_each_batch, on_same_days
 
 _ID = "arrival_id"
 _ARRIVAL = [_ID, "site_id", *XY, "seen_at"]
@@ -55,27 +57,26 @@ class CellHistogram:
 class NoiseAlerts:
     """An alert for each arrival with none of the ``known_cores`` within ``eps``."""
 
-    _SCHEMA = "arrival_id long, site_id long, x double, y double, seen_at timestamp_ntz, batch long"
+    _SCHEMA = "arrival_id long, site_id long, x double, y double, seen_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, path: str, cores: DataFrame, eps: float):
         self._path, self._cores, self._eps = path, cores, eps
-        self._alerts = PartitionedTable(spark, f"{path}/alerts", self._SCHEMA, "batch")
-        self._unusable = PartitionedTable(spark, f"{path}/unusable", self._SCHEMA, "batch")
+        self._alerts = DeltaTable(spark, f"{path}/alerts", self._SCHEMA, [_ID], _ID)
+        self._unusable = DeltaTable(spark, f"{path}/unusable", self._SCHEMA, [_ID], _ID)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return for_each_batch(_first_deliveries(arrivals), self._path, self._append)
 
     def _append(self, rows: DataFrame, batch: int) -> None:
-        rows = rows.withColumn("batch", F.lit(batch))
-        self._unusable.replace(batch, lambda: rows.filter(~is_finite(*XY)))
-        self._alerts.replace(batch, lambda: unexplained(rows, self._cores, self._eps, _ID))
+        self._unusable.append(batch, lambda: rows.filter(~is_finite(*XY)))
+        self._alerts.append(batch, lambda: unexplained(rows, self._cores, self._eps, _ID))
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("batch")
+        return self._alerts.read()
 
     def read_unusable(self) -> DataFrame:
         """The arrivals that were set aside for lack of finite coordinates."""
-        return self._unusable.read().drop("batch")
+        return self._unusable.read()
 
 
 class DailyNoiseRates:
@@ -96,7 +97,7 @@ class DailyNoiseRates:
             key, valid = ["site_id", "seen_on"], is_finite(*XY).cast("long")
             arrived = rows.select(*key, valid, 1 - valid, F.lit(0)).toDF(*key, *self._COUNTS)
             noise = unexplained(rows, self._cores, self._eps, _ID).select(*key, F.lit(0), F.lit(0), F.lit(1))
-            counts = arrived.union(noise).unionByName(self._table.partitions_of(rows))
+            counts = arrived.union(noise).unionByName(on_same_days(self._table.read(), rows, "seen_on"))
             return counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
         self._table.replace(batch, revised)
@@ -107,24 +108,35 @@ class DailyNoiseRates:
 
 
 class DailyClusters:
-    """Each day's arrivals clustered on their own. A batch clusters again only the days that it adds to."""
+    """Each day's arrivals clustered on their own. A batch clusters again only the days that it adds to.
 
-    _SCHEMA = "arrival_id long, x double, y double, cluster_id long, flag string, seen_on date"
+    It appends only the labels that are new or have changed. They name a cluster by its lowest core id, so one more
+    cluster does not renumber the rest of its day; the running numbers are given when the labels are read.
+    """
+
+    _SCHEMA = "arrival_id long, x double, y double, anchor_id long, flag string, seen_on date"
 
     def __init__(self, spark: SparkSession, path: str, eps: float, min_points: int = 4):
         self._path, self._eps, self._min_points = path, eps, min_points
-        self._table = PartitionedTable(spark, f"{path}/table", self._SCHEMA, "seen_on")
+        self._table = DeltaTable(spark, f"{path}/table", self._SCHEMA, ["seen_on", _ID], "flag", ["seen_on"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return for_each_batch(_with_day(arrivals).select(_ID, *XY, "seen_on"), self._path, self._recluster)
 
     def _recluster(self, rows: DataFrame, batch: int) -> None:
-        def revised() -> DataFrame:
+        def changed() -> DataFrame:
+            label, stored = F.struct("anchor_id", "flag"), on_same_days(self._table.read(), rows, "seen_on")
+            days = stored.select(*rows.columns, label.alias("before")).unionByName(rows, allowMissingColumns=True)
             # Repeats fall on the same day, so the stored day serves as the memory of ids.
-            days = self._table.partitions_of(rows).select(*rows.columns).unionByName(rows).dropDuplicates([_ID])
-            return dbscan_by_group(stage(days), ["seen_on"], self._eps, self._min_points, id_col=_ID)
+            kept = (F.first(name, ignorenulls=True).alias(name) for name in (*XY, "before"))
+            days = stage(days.groupBy("seen_on", _ID).agg(*kept))
+            labels = anchor_points(days, self._eps, self._min_points, id_col=_ID, by=["seen_on"])
+            return labels.filter(~label.eqNullSafe(F.col("before"))).hint("rebalance", "seen_on")
 
-        self._table.replace(batch, revised)
+        self._table.append(batch, changed)
 
     def read(self) -> DataFrame:
-        return self._table.read().select(_ID, "seen_on", "cluster_id", "flag")
+        labels, cluster = self._table.read(), ["seen_on", "anchor_id"]
+        anchors = labels.filter(F.col(_ID) == F.col("anchor_id")).select(cluster)
+        numbers = Lookup(number_rows(anchors, ["anchor_id"], "cluster_id", ["seen_on"]), [], cluster)
+        return numbers.join(labels, "left").fillna({"cluster_id": 0}).select(_ID, "seen_on", "cluster_id", "flag")

@@ -40,6 +40,11 @@ def for_each_batch(
     return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint").foreachBatch(run)
 
 
+def on_same_days(stored: DataFrame, rows: DataFrame, day_col: str) -> DataFrame:
+    """The stored rows of the days that ``rows`` fall on. The list of days reaches the scan, which skips the others."""
+    return stored.filter(stored[day_col].isin([day for day, in rows.select(day_col).distinct().collect()]))
+
+
 def catch_up(job: StreamJob, stream: DataFrame) -> DataFrame:
     """Process all that has arrived, stop, and return the job's result. ``job.writer(stream).start()`` keeps running."""
     job.writer(stream).trigger(availableNow=True).start().awaitTermination()

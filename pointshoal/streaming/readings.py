@@ -10,24 +10,33 @@ from pointshoal.functions.geometry import finite_or_null
 from pointshoal.operators.features import feature_covariance
 from pointshoal.operators.meters import complete_readings, current_readings
 from pointshoal.operators.relational import small_frame
+from pointshoal.sources.delta_table import DeltaTable
 from pointshoal.sources.partitioned_table import PartitionedTable
 from pointshoal.sources.tables import FEATURE_SCHEMA, FEATURES, SCHEMAS
-from pointshoal.streaming.batches import for_each_batch
+from pointshoal.streaming.batches import for_each_batch, on_same_days
 
 
 class CurrentReadings:
-    """One row per meter and minute. A batch rewrites only the days that it has readings for."""
+    """One row per meter and minute. A batch reads only the days that it concerns, and appends only its winners."""
+
+    _SCHEMA = f"{SCHEMAS['meter_readings']}, read_on date"
+    _KEY = ("read_on", "meter_id", "read_at")
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self._table = PartitionedTable(spark, f"{path}/table", f"{SCHEMAS['meter_readings']}, read_on date", "read_on")
+        self._table = DeltaTable(spark, f"{path}/table", self._SCHEMA, self._KEY, "reading_id")
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         cleaned = {name: finite_or_null(name) for name in FEATURES} | {"read_on": F.col("read_at").cast("date")}
         return for_each_batch(readings.withColumns(cleaned), self._path, self._upsert)
 
     def _upsert(self, rows: DataFrame, batch: int) -> None:
-        self._table.replace(batch, lambda: current_readings(self._table.partitions_of(rows).unionByName(rows)))
+        def winners() -> DataFrame:
+            rivals = on_same_days(self._table.read(), rows, "read_on")
+            rivals = rivals.join(rows.select(*self._KEY).distinct(), list(self._KEY), "left_semi")
+            return current_readings(rivals.unionByName(rows)).join(rivals, [*self._KEY, "reading_id"], "left_anti")
+
+        self._table.append(batch, winners)
 
     def read(self) -> DataFrame:
         return self._table.read().select("meter_id", "read_at", "reading_id", "site_id", *FEATURES)

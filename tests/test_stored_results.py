@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,12 +11,12 @@ from pointshoal import staging
 from pointshoal.jobs.cluster_store import ClusterStore
 from pointshoal.jobs.point_table import merge_changes
 from pointshoal.operators.relational import small_frame
-from pointshoal.sources import filesystem
+from pointshoal.sources import delta_table, filesystem
 from pointshoal.sources.delta_table import DeltaTable
 from pointshoal.sources.partitioned_table import PartitionedTable
 from pointshoal.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import NAN, point_frame, rows_of
+from tests.support import NAN, counted_work, point_frame, rows_of
 
 
 def change_frame(spark, *changes):
@@ -83,6 +84,19 @@ def test_appended_batches_replace_keys_and_are_merged_in_time(spark, tmp_path):
     assert rows_of(table.read(before=3)) == [(1, 12), (2, 21), (3, 30)]
 
 
+def test_small_batches_are_merged_without_copying_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delta_table, "MAX_DELTAS", 3)
+    table = DeltaTable(spark, str(tmp_path), "key long, value long", ["key"], "value")
+    table.append("load", lambda: spark.range(50_000).selectExpr("id AS key", "id AS value"))
+    expected = {key: key for key in range(6)}
+    for batch in range(12):
+        expected[batch % 5] = None if batch % 4 == 0 else -batch
+        table.append(batch, lambda: small_frame(spark, table.schema, [(batch % 5, expected[batch % 5])]))
+        assert dict(rows_of(table.read().filter("key < 6"))) == {k: v for k, v in expected.items() if v is not None}
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 4
+    assert spark.read.parquet(f"{tmp_path}/*").count() < 50_050
+
+
 def test_merging_changes_again_alters_nothing(spark, tmp_path):
     changes = change_frame(spark, (0, "delete", None, None), (5, "upsert", 1, NAN), (1, "touch", 9, 9))
     once = merge_changes(point_frame(spark, [(0, 0), (1, 1)]), changes, str(tmp_path / "once"))
@@ -126,3 +140,46 @@ def test_a_local_update_writes_only_its_blocks_and_the_labels_that_change(spark,
     assert move("shorten", 399, (399, 9)) == [pytest.approx(50, abs=25), 2]
     assert move("split", 100, (100, 9)) == [pytest.approx(70, abs=25), 300]
     assert move("fuse", 100, (100, 0)) == [pytest.approx(70, abs=25), 300]
+
+
+def test_an_update_does_no_more_work_in_a_store_ten_times_as_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delta_table, "PAGE_ROWS", 100)
+
+    def work_of_a_split(n_lines):
+        """The clusters are lines of 100 points, each across three blocks, and their ids tell nothing of places."""
+        lines = spark.range(100 * n_lines).selectExpr("xxhash64(id) point_id", "id % 100 * 1D x", "id div 100 * 64D y")
+        store = ClusterStore(spark, f"{tmp_path}/{n_lines}", eps=1, min_points=3)
+        store.update("load", lines)
+        moved = staging.stage(lines.filter("x = 50 AND y = 640").withColumn("y", F.lit(650.0)))
+        with counted_work(spark, tmp_path / f"log{n_lines}") as work:
+            store.update("split", moved)
+        assert store.labels().agg(F.count_distinct("anchor_id")).first()[0] == n_lines + 1
+        return work
+
+    small, large = work_of_a_split(1_000), work_of_a_split(10_000)
+    assert large["read"] <= 1.25 * small["read"] < 100_000 and large["shuffled"] <= 1.25 * small["shuffled"]
+
+
+def test_random_edits_across_block_corners_survive_a_stop_at_every_table(spark, tmp_path, monkeypatch):
+    store, chance = ClusterStore(spark, str(tmp_path), eps=1, min_points=3), np.random.default_rng(3)
+    cloud, write = dict(enumerate(chance.uniform(23, 41, (420, 2)).tolist())), DeltaTable._write
+    store.update("load", point_frame(spark, cloud.values()))
+
+    for stopped in ("blocks", "links", "extents", "labels", "nowhere"):
+        touched = chance.permutation(460)[:70].tolist()
+        moved, gone = dict(zip(touched[:40], chance.uniform(23, 41, (40, 2)).tolist())), touched[40:]
+        cloud = {point_id: position for point_id, position in sorted((cloud | moved).items()) if point_id not in gone}
+
+        def write_or_stop(table, batch, rows):
+            if batch == stopped == Path(table.path).name:
+                raise InterruptedError
+            write(table, batch, rows)
+
+        monkeypatch.setattr(DeltaTable, "_write", write_or_stop)
+        upserts = small_frame(spark, "point_id long, x double, y double", [(at, *xy) for at, xy in moved.items()])
+        with nullcontext() if stopped == "nowhere" else pytest.raises(InterruptedError):
+            store.update(stopped, upserts, small_frame(spark, "point_id long", zip(gone)))
+
+    ids, labels = list(cloud), brute_force.dbscan(brute_force.squared_distances(np.array([*cloud.values()])) <= 1, 3)
+    expected = [(at, ids[labels.index((own, "core"))] if own else None, flag) for at, (own, flag) in zip(ids, labels)]
+    assert rows_of(store.labels().drop("changed_in")) == expected

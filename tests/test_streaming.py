@@ -1,5 +1,6 @@
 """Each stream, fed in shuffled deliveries and stopped in between, must end with the batch result."""
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -87,3 +88,37 @@ def test_daily_clusters(rough_run, duck):
 def test_maintained_clusters(rough_run, duck):
     job = rough_run(clusters.MaintainedClusters, "points", EPS)
     assert_equals_sql(job.read(), duck, f"SELECT point_id, anchor_id, flag FROM {sql.clustered()}")
+
+
+@pytest.mark.parametrize(
+    ("job_type", "name", "settings", "one_day", "statement"),
+    [
+        (
+            readings.CurrentReadings,
+            "meter_readings",
+            (),
+            "DATE '2024-03-01' + read_at::TIME AS read_at",
+            streams.CURRENT_READINGS_SQL,
+        ),
+        (
+            arrivals.DailyClusters,
+            "new_points",
+            (EPS,),
+            "DATE '2024-03-01' + seen_at::TIME AS seen_at",
+            streams.DAILY_CLUSTERS_SQL,
+        ),
+    ],
+    ids=["readings", "daily clusters"],
+)
+def test_twenty_batches_a_day_store_few_rows(spark, data_dir, tmp_path, job_type, name, settings, one_day, statement):
+    connection, feed = duckdb.connect(), tmp_path / f"{name}.parquet"
+    table = connection.sql(f"SELECT * REPLACE ({one_day}) FROM '{data_dir}/{name}.parquet'").to_arrow_table()
+    connection.register(name, table)
+    feed.mkdir()
+    for number, rows in enumerate(np.array_split(np.arange(len(table)), 20)):
+        pq.write_table(table.take(rows), feed / f"{number}.parquet")
+
+    job = job_type(spark, str(tmp_path / "job"), *settings)
+    assert_equals_sql(batches.catch_up(job, stream_table(spark, str(tmp_path), name, 1)), connection, statement)
+    assert len(list(tmp_path.glob("job/table/*.19"))) == 1
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("job/table/**/part-*")) <= 4 * len(table)
