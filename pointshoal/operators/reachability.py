@@ -10,23 +10,25 @@ Along the direction of the links, a plain search would take one pass per step. T
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.operators import skew
 from pointshoal.operators.components import lowest_connected, proper_edges
 from pointshoal.operators.cycles import cycle_roots
 from pointshoal.operators.relational import spread_out, union_all
 from pointshoal.operators.shortcuts import shortcut_levels
 from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
-from pointshoal.staging import release, scratch_scope, stage, stage_counted, staged_count
+from pointshoal.staging import release, scratch_scope, stage, stage_counted, stage_scoped, staged_count
 
 # A search that ends within this many passes builds no shortcuts.
 _PLAIN_PASSES = 3
 # When the pairs found fill this many tables, they are merged and those of finished sources are retired.
 _MAX_SEEN_TABLES = 9
+# The edges of a vertex are joined in parts of about this many, as each multiplies the pairs that arrive there.
+_HUB_EDGES = 10_000
 
 _PAIR = ["source_id", "vertex_id"]
 
@@ -86,10 +88,18 @@ def _moved(rows: DataFrame, groups: Lookup, *ends: str) -> DataFrame:
 def _step(reached: DataFrame, edges: DataFrame, may_crowd: bool = True) -> DataFrame:
     """The pairs one edge further. Hubs, and vertices where many sources meet, are split over tasks."""
     links = edges.selectExpr("src AS vertex_id", "dst")
-    hubs = crowded_keys(reached, links, ["vertex_id"]) if may_crowd else None
+    hubs = crowded_keys(reached, links, ["vertex_id"], right_rows=_HUB_EDGES) if may_crowd else None
     return balanced_join(reached, links, ["vertex_id"], crowded=hubs).selectExpr("source_id", "dst AS vertex_id")
 
 
+def _news(frontier: DataFrame, links: list[DataFrame], seen: list[DataFrame]) -> DataFrame:
+    """The unseen pairs one step beyond the frontier. ``links`` holds the edges and then their shortcuts."""
+    may_crowd = max(staged_count(frontier), staged_count(links[0])) > _HUB_EDGES
+    found = _step(frontier, union_all(links), may_crowd).withColumn("is_new", F.lit(True))
+    pairs = found.unionByName(union_all(seen).withColumn("is_new", F.lit(False))).groupBy(_PAIR)
+    return pairs.agg(F.every("is_new").alias("is_new")).filter("is_new").select(_PAIR)
+
+
 def _retire(seen: list[DataFrame], frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge the tables into one for the sources that are finished and one for those still on the frontier."""
     still_open = Lookup(frontier.select("source_id").distinct(), ["source_id"])
@@ -104,10 +114,7 @@ def _search(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     with shortcut_levels(edges) as levels:
         for passes in count(1):
             seen.append(frontier)
-            may_crowd = max(staged_count(frontier), staged_count(edges)) > skew.KEY_ROWS
-            found = _step(frontier, union_all(links), may_crowd).withColumn("is_new", F.lit(True))
-            pairs = found.unionByName(union_all(seen).withColumn("is_new", F.lit(False))).groupBy(_PAIR)
-            frontier = stage(pairs.agg(F.every("is_new").alias("is_new")).filter("is_new").select(_PAIR))
+            frontier = stage_scoped(edges.sparkSession, partial(_news, frontier, links, seen))
             if not staged_count(frontier):
                 release(frontier)
                 return union_all([*retired, *seen])

@@ -30,7 +30,8 @@ COMMIT_RECORD = "_COMMIT"
 
 def content_digest(rows: DataFrame) -> Column:
     """An aggregate that tells one bag of such rows from another, whatever their order and partitioning."""
-    values = (quoted(f.name) if isinstance(f.dataType, NumericType) else f"string({quoted(f.name)})" for f in rows.schema)
+    columns = ((quoted(field.name), isinstance(field.dataType, NumericType)) for field in rows.schema)
+    values = (name if is_number else f"string({name})" for name, is_number in columns)
     hashed = ", ".join(f"{value}, isnull({value})" for value in values)
     return F.expr(f"concat_ws(':', count(*), sum(cast(xxhash64({hashed}) AS decimal(20))))")
 
