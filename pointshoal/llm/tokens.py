@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -22,7 +23,17 @@ ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 700_000
 
 _LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!,.:;?]*)")
-_PROBE = "The  quick\tbrown Fox's\n\nDÉJÀ-vu, (naïve) Straße!? It is 12.5% unmistakably New York. end"
+# The steps of a tokenizer that folds case, drops white space, and splits off contractions, digits and punctuation.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def _as_bytes(ids: Sequence[int]) -> bytes:
@@ -65,12 +76,14 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether added tokens, if any, are bracketed markers, and a probe text comes out the same either way."""
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if not all(re.fullmatch(r"[<\[]\S+[>\]]", content) for content in added):
-        return False
-    ids, _ = _WordIds(tokenizer).encode(pa.array([_PROBE]))
-    return ids.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+    """Whether its settings are those that ``_WordIds`` relies on, and its added tokens are bracketed markers."""
+    settings = json.loads(tokenizer.to_str())
+    return (
+        settings["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_PRE_TOKENIZERS}
+        and not settings["model"].get("dropout")
+        and all(re.fullmatch(r"[<\[]\S+[>\]]", token["content"]) for token in settings["added_tokens"])
+    )
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, max_length: int, end_id: int) -> pa.RecordBatch:
