@@ -80,7 +80,7 @@ def keyed_like(docs: DataFrame, key: Column, other: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
     """The boxed documents, joined to the ``findings`` about them, which have one row per ``key``.
 
-    Copies of a text differ in their keys. Only wholly repeated rows share one, and adaptive execution splits those.
+    Copies of a text differ in their keys. Only wholly repeated rows share one, and a crowd of those is split.
     """
     findings = Lookup(findings, ["key"])
-    return findings.join_unsalted(keyed_like(docs, key, findings.table), how)
+    return findings.join(keyed_like(docs, key, findings.table), how)
