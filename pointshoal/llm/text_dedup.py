@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pointshoal.llm.chosen_path import PathPlan, candidate_groups
 from pointshoal.llm.links import clique_tallies, compare_blocks, distinct_items, with_classes
 from pointshoal.llm.shingles import shingle_set, shingle_summary
-from pointshoal.llm.text import document_key, unboxed, whole_text, with_findings
+from pointshoal.llm.text import document_key, keyed_like, unboxed, whole_text, with_findings
 from pointshoal.operators.components import lowest_connected
 from pointshoal.operators.ranking import top_per_group
 from pointshoal.operators.skew import Lookup
@@ -168,7 +168,15 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each class of ``jaccard_join``: one with the lowest id."""
-    leading = _classes(docs, threshold, n, recall, bucket_rows, id_col, text_col).filter("leads AND id <=> class_id")
-    kept = leading.groupBy("digest").agg(F.min("key").alias("key")).select("key")
-    return unboxed(with_findings(docs, document_key(id_col, text_col), kept, "inner").dropDuplicates(["key"]))
+    """Exactly one row, with all its columns, of each class of ``jaccard_join``: one with the lowest id.
+
+    Only rows that are equal in id and text are shuffled to pick one of them.
+    """
+    classes = _classes(docs, threshold, n, recall, bucket_rows, id_col, text_col)
+    leading = classes.filter("leads AND id <=> class_id")
+    kept = leading.groupBy("digest").agg(F.min("key").alias("key"), (F.count("*") > 1).alias("may_repeat"))
+    kept = Lookup(kept.drop("digest"), ["key"], n_repeated=F.count_if("may_repeat"))
+    rows = kept.join(keyed_like(docs, document_key(id_col, text_col), kept.table), keys=classes)
+    if kept.seen["n_repeated"]:
+        rows = rows.filter("NOT may_repeat").unionByName(rows.filter("may_repeat").dropDuplicates(["key"]))
+    return unboxed(rows)

@@ -46,3 +46,53 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_run_goes_from_documents_to_pieces(spark, tmp_path, rows, doc_ids):
     small_frame(spark, SCHEMAS["documents"], rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == doc_ids
+
+
+AWKWARD = [
+    *((doc_id, text, None, None, None) for doc_id, text in enumerate([None, "", " \n\t"], start=1)),
+    *[(4, prose(4, 40), "en", "source0", 0)] * 2,
+    (5, prose(5, 60_000), "en", "source0", 0),
+    (None, prose(6, 40), None, "source0", None),
+]
+
+
+def kept_ids(rows):
+    return Counter(row.doc_id for row in rows)
+
+
+@pytest.fixture
+def apply_stage(spark):
+    """Runs one stage directly on the awkward rows, after checking that it gives no rows for none."""
+
+    def apply(name):
+        docs = with_clashing_columns(small_frame(spark, SCHEMAS["documents"], AWKWARD), "kept", "size", "ids")
+        stage_function = dict(corpus_pipeline.STAGES)[name]
+        assert stage_function(spark, docs.limit(0), "").collect() == []
+        return stage_function(spark, docs.selectExpr("*", "map(1, 2) AS tags"), "").collect()
+
+    return apply
+
+
+def test_quality_rules_drop_null_and_blank_texts(apply_stage):
+    assert kept_ids(apply_stage("quality_rules")) == Counter([4, 4, 5, None])
+
+
+def test_line_dedup_keeps_every_awkward_row(apply_stage):
+    expected = [(doc_id, text or "", lang, source, len(text or "")) for doc_id, text, lang, source, _ in AWKWARD]
+    assert Counter(map(tuple, apply_stage("line_dedup"))) == Counter(expected)
+
+
+def test_jaccard_join_keeps_one_blank_text_and_one_of_repeated_rows(apply_stage):
+    assert kept_ids(apply_stage("jaccard_join")) == Counter([1, 4, 5, None])
+
+
+def test_source_mixing_takes_no_blank_text_and_the_long_one_whole(apply_stage):
+    mixed = apply_stage("source_mixing")
+    assert set(map(tuple, mixed)) == set(AWKWARD[3:]) and kept_ids(mixed)[5] == 1
+
+
+def test_packing_gives_every_awkward_row_its_pieces(apply_stage):
+    pieces = apply_stage("best_fit_packing")
+    assert kept_ids(piece for piece in pieces if piece.piece == 0) == Counter(row[0] for row in AWKWARD)
+    assert [piece.length for piece in pieces if piece.doc_id in (1, 2, 3)] == [1, 1, 1]
+    assert_gapless(pieces, 2048)
