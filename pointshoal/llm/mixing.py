@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.llm.text import boxed, document_key, keyed_like, named, unboxed, whole_text, word_count
 from pointshoal.operators.ranking import number_rows, running_total
+from pointshoal.operators.relational import computed_once
 from pointshoal.operators.skew import Lookup, balanced_join, crowded_keys
 from pointshoal.staging import stage, stage_observed
 
@@ -49,11 +50,18 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFr
         per_weight = (budget - supplied) / open_weight
 
 
+def _draw(seed: int) -> Column:
+    """What shuffles the turns of a source within an ``epoch``."""
+    return F.xxhash64("id", "source", "size", "epoch", F.lit(seed)).alias("draw")
+
+
+def _turns(rows: DataFrame, max_epochs: int) -> DataFrame:
+    return rows.filter("size > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
+
+
 def _queue(rows: DataFrame, targets: Lookup, max_epochs: int, whole_documents: bool, seed: int) -> DataFrame:
     """``number, epoch, size, finish, draw`` for every turn that a document, or a part of one, could get."""
-    turns = rows.filter("size > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
-    draw = F.xxhash64("id", "source", "size", "epoch", F.lit(seed))
-    turns = turns.select("number", "source", "size", "epoch", draw.alias("draw"))
+    turns = _turns(rows, max_epochs).select("number", "source", "size", "epoch", _draw(seed))
     turns = targets.join(running_total(turns, ["epoch", "draw", "number"], F.col("size"), "end", ["source"]), keys=rows)
     if not whole_documents:
         start, end, mark = F.col("end") - F.col("size"), F.col("end"), F.floor("target")
@@ -121,12 +129,32 @@ def mix_sources(
     )
 
 
+def _up_to_last_turns(rows: DataFrame, mix: DataFrame, max_epochs: int, seed: int) -> DataFrame:
+    """The rows once per turn that the mix of their sizes gives them, found from each source's last turn alone.
+
+    Rows alike in id, source and size share their turns' places in the queue, so the mix may end among them.
+    """
+    n_turns, turn = F.size("mix_offsets"), F.struct("epoch", _draw(seed))
+    alike = mix.groupBy("id", "source", "size")
+    alike = alike.agg(F.max(n_turns).alias("epoch"), F.count("*").alias("n_alike"), F.sum(n_turns).alias("n_turns"))
+    last = F.struct(turn.alias("turn"), F.expr("n_alike * epoch - n_turns").alias("n_left_out"))
+    ends = alike.filter("epoch > 0").groupBy("source").agg(F.max(last).alias("last"))
+    ends = Lookup(ends, [], ["source"], n_split=F.count_if(F.col("last.n_left_out") > 0))
+    turns = _turns(ends.join(rows, keys=mix), max_epochs).filter(turn <= F.col("last.turn"))
+    if not ends.seen["n_split"]:
+        return turns
+    is_split = (turn == F.col("last.turn")) & (F.col("last.n_left_out") > 0)
+    split = number_rows(turns.filter(is_split), [F.xxhash64("text")], "place", ["source"])
+    return turns.filter(~is_split).unionByName(split.filter("place > last.n_left_out").drop("place"))
+
+
 def mix_documents(
     docs: DataFrame,
     weights: Weights,
     budget_share: float = 1.0,
     max_epochs: int = 2,
     *,
+    offsets: bool = True,
     seed: int = 0,
     id_col: str = "doc_id",
     source_col: str = "source",
@@ -135,8 +163,17 @@ def mix_documents(
     """The whole documents that ``mix_sources`` takes by their words, once per turn. ``mix_offset`` orders them.
 
     The mix is worked out on sizes alone, and texts move at most once. Of rows with equal id, source and text, one
-    takes the turns of all. Null and blank texts are never taken.
+    takes the turns of all. Without ``offsets`` the same documents come unordered, and no text is shuffled at all.
+
+    Null and blank texts are never taken, and very long ones are taken whole or not at all. A null id or source is a
+    value like any other. Other columns pass through, except that ``mix_offset`` is replaced. No rows give no rows.
     """
+    if not offsets:
+        rows = boxed(docs, id=named(id_col), source=named(source_col).cast("string"), text=whole_text(text_col))
+        rows = rows.withColumn("size", computed_once(word_count(F.col("text"))))
+        mix = mix_sources(rows.drop("row", "text"), weights, budget_share, max_epochs, seed=seed, id_col="id")
+        return unboxed(_up_to_last_turns(rows, mix, max_epochs, seed))
+
     key = document_key(id_col, text_col).withField("source", named(source_col))
     sizes = docs.select(key.alias("key"), word_count(whole_text(text_col)).alias("size"))
     sizes = sizes.select("*", "key.id", "key.source")

@@ -4,10 +4,10 @@ from collections import Counter
 import pytest
 
 from pointshoal.llm import mix_documents, mix_sources
-from pointshoal.operators import ranking
+from pointshoal.operators import ranking, skew
 from pointshoal.operators.relational import small_frame
 from tests.llm.support import with_clashing_columns
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 SCHEMA = "doc_id long, source string, size long"
 
@@ -70,6 +70,38 @@ def test_every_stretch_of_the_stream_holds_whole_documents_in_proportion(spark):
     assert len(set(books[:300])) == 300 < len(books) and books[:300] != sorted(books[:300])
 
 
+def test_the_stream_equals_a_plain_fair_queue(spark):
+    docs, weights = small_frame(spark, SCHEMA, documents({"a": 90, "b": 20, "c": 60})), {"a": 1, "b": 3, "c": 2}
+    turns = docs.selectExpr("*", "explode(array(1, 2)) AS epoch")
+    turns = turns.selectExpr("*", "xxhash64(doc_id, source, size, epoch, 7) AS draw").orderBy("epoch", "draw").collect()
+    sizes = by_source(docs.collect(), "size")
+    budget = 1.25 * sum(sizes.values())
+    targets, served, offsets = shared_out(sizes, weights, budget), Counter(), {turn.doc_id: [] for turn in turns}
+    queues = [[turn for turn in turns if turn.source == source] for source in weights]
+
+    def finish(queue):
+        return (served[queue[0].source] + queue[0].size) / targets[queue[0].source], queue[0].draw
+
+    while served.total() + (turn := min(filter(None, queues), key=finish).pop(0)).size <= budget:
+        offsets[turn.doc_id].append(served.total())
+        served[turn.source] += turn.size
+    assert dict(rows_of(mix_sources(docs, weights, 1.25, seed=7), "doc_id", "mix_offsets")) == offsets
+
+
+@pytest.mark.parametrize("copies", [1, 300], ids=["distinct rows", "a crowd of equal rows"])
+def test_the_same_documents_come_with_and_without_offsets(spark, monkeypatch, copies):
+    monkeypatch.setattr(skew, "KEY_ROWS", 50)
+    rows = documents({"web": 200, None: 60, "unlisted": 9}) + [(None, "copied", 5)] * copies
+    docs = small_frame(spark, SCHEMA, [*rows, (900, "books", 100_000), (901, "web", None), (902, "web", 0)])
+    docs = with_clashing_columns(docs, "last").selectExpr("*", "repeat('word ', size) text", "map('k', doc_id) tags")
+    weights = {"web": 3, None: 1, "copied": 2, "books": 150}
+    ordered, unordered = (mix_documents(docs, weights, 1.5, offsets=offsets) for offsets in (True, False))
+    assert unordered.columns == docs.columns
+    compared = "doc_id", "source", "text", "tags.k", "last"
+    assert rows_of(unordered, *compared) == rows_of(ordered, *compared)
+    assert (900,) in rows_of(unordered, "doc_id") and (copies > 1 or "hashpartitioning" not in physical_plan(unordered))
+
+
 def test_a_budget_beyond_all_limits_takes_everything_twice(spark):
     mixed = mix_sources(small_frame(spark, SCHEMA, [(1, "a", 4), (2, "b", 9), (3, "c", 0)]), (1,), budget_share=5)
     assert rows_of(mixed, "doc_id", "target", "taken") == [(1, 8.0, 8), (2, 18.0, 18), (3, 0.0, 0)]
