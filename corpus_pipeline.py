@@ -38,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, always whole. Texts without words go; null is a source too."""
-    return mix_documents(docs.select(*COLUMNS), **MIX).select(*COLUMNS)
+    return mix_documents(docs.select(*COLUMNS), **MIX, offsets=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
