@@ -65,13 +65,20 @@ class OpenBins:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, open_bins: int = 1024, lookahead: int = 2048, *, length_col: str = "length"
+    pieces: DataFrame,
+    capacity: int = 2048,
+    open_bins: int = 1024,
+    lookahead: int = 2048,
+    *,
+    shuffle: bool = True,
+    length_col: str = "length",
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset``: each piece's place in a sequence of at most ``capacity`` tokens.
 
     A stream arrives in random lots of about ``lookahead`` pieces, each with its longest pieces first, which saves
     about one sequence in a hundred over a purely random order. The order is stored before packing begins, so a
-    task that is run again gives the same sequences.
+    task that is run again gives the same sequences. Without ``shuffle``, a stream takes whole stored partitions: no
+    piece crosses the network, but a sequence then mixes only pieces that were stored together.
 
     Repeated rows are each packed, and equal lengths go in their random order. A piece of null or zero length
     takes no room; a negative length or one above ``capacity`` raises ``ValueError``. Other columns pass through,
@@ -94,13 +101,13 @@ def pack_pieces(
             sequence = places[:, 0] * n_streams + batch["stream"].to_numpy()
             yield pa.record_batch({"row": batch["row"], "sequence_id": sequence, "offset": places[:, 1]})
 
-    streams = (
-        rows.withColumn("lot", F.pmod("arrival", F.lit(n_lots)))
-        .withColumn("stream", (F.col("lot") % n_streams).cast("int"))
-        .repartitionById(n_streams, "stream")
-        .sortWithinPartitions("lot", F.desc("length"), "arrival")
-        .select("row", "length", "stream")
-    )
+    if shuffle:
+        lots = rows.withColumn("lot", F.pmod("arrival", F.lit(n_lots)))
+        lots = lots.repartitionById(n_streams, (F.col("lot") % n_streams).cast("int"))
+    else:
+        lots = rows.withColumn("lot", F.pmod("arrival", F.lit(math.ceil(n_lots / n_streams)))).coalesce(n_streams)
+    lots = lots.sortWithinPartitions("lot", F.desc("length"), "arrival")
+    streams = lots.select("row", "length", F.spark_partition_id().alias("stream"))
     packed = streams.mapInArrow(pack, StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long"))
     return unboxed(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 

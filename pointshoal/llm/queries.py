@@ -45,9 +45,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, with_ids: bool) -> DataFrame:
-    """The documents' packed pieces, with a checksum of their token ids and, if wanted, the ids themselves."""
+    """The documents' packed pieces, with a checksum of their token ids and, if wanted, the ids themselves.
+
+    The ids are as large as the corpus, so pieces that carry them are packed where they are stored.
+    """
     pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
-    packed = pack_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_LENGTH)
+    packed = pack_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_LENGTH, shuffle=not with_ids)
     return packed.select(sorted(packed.columns, key="ids".__eq__))
 
 
