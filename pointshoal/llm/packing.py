@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pointshoal.llm.text import boxed, named, unboxed
 from pointshoal.operators.relational import partition_budget
@@ -94,22 +93,22 @@ def pack_pieces(
     n_lots = max(1, math.ceil(seen["pieces"] / lookahead))
     n_streams = max(1, min(seen["pieces"] // STREAM_PIECES, partition_budget(pieces.sparkSession)))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bins = OpenBins(capacity, open_bins)
-        for batch in batches:
-            places = np.array([bins.place(each) for each in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
-            sequence = places[:, 0] * n_streams + batch["stream"].to_numpy()
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequence, "offset": places[:, 1]})
+        for lengths in batches:
+            places = np.array([bins.place(each) for each in lengths.to_pylist()], np.int64).reshape(-1, 2)
+            yield pa.StructArray.from_arrays(list(places.T), ["number", "offset"])
 
     if shuffle:
         lots = rows.withColumn("lot", F.pmod("arrival", F.lit(n_lots)))
         lots = lots.repartitionById(n_streams, (F.col("lot") % n_streams).cast("int"))
     else:
         lots = rows.withColumn("lot", F.pmod("arrival", F.lit(math.ceil(n_lots / n_streams)))).coalesce(n_streams)
-    lots = lots.sortWithinPartitions("lot", F.desc("length"), "arrival")
-    streams = lots.select("row", "length", F.spark_partition_id().alias("stream"))
-    packed = streams.mapInArrow(pack, StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long"))
-    return unboxed(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    # Only the lengths go to Python. A place depends on all pieces before it, so no filter may be moved below it.
+    place = F.arrow_udf(pack, "number long, offset long").asNondeterministic()("length")
+    streams = lots.sortWithinPartitions("lot", F.desc("length"), "arrival").withColumn("stream", F.spark_partition_id())
+    sequence_id = F.col("place.number") * n_streams + F.col("stream")
+    return unboxed(streams.withColumn("place", place), sequence_id=sequence_id, offset=F.col("place.offset"))
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from pointshoal.llm import pack_pieces, packed_sequences, packing, token_pieces
 from pointshoal.llm.packing import OpenBins
-from pointshoal.llm.tokens import _WordIds, tokenizer_path
+from pointshoal.llm.tokens import _WordIds, _works_by_word, tokenizer_path
 from pointshoal.operators.relational import small_frame
 from tests.llm.support import in_order, prose, text_frame, with_clashing_columns
+from tests.support import physical_plan
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -59,6 +60,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(word_tokenizer, texts
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_one_more_normalising_step_rules_out_encoding_word_by_word():
+    tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    assert _works_by_word(tokenizer)
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Replace("ad hoc", "adhoc"), tokenizer.normalizer])
+    assert not _works_by_word(tokenizer)
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_sequences_give_back_every_row_token_for_token(spark, name):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "Twice, here."), (3, "Twice, here."), (4, prose(1, 3000))]
@@ -77,17 +85,20 @@ def test_sequences_give_back_every_row_token_for_token(spark, name):
     assert in_order(found) == in_order(expected)
 
 
-def test_many_streams_share_no_sequence_and_repeat_their_result(spark, monkeypatch):
+@pytest.mark.parametrize("shuffle", [True, False], ids=["shuffled", "in place"])
+def test_many_streams_share_no_sequence_and_repeat_their_result(spark, monkeypatch, shuffle):
     monkeypatch.setattr(packing, "STREAM_PIECES", 500)
     chance = random.Random(0)
     lengths = [None, 0, 100, 50, 50, *(chance.randint(1, 60) for _ in range(3000))]
     pieces = with_clashing_columns(small_frame(spark, "length int", [[each] for each in lengths]), "OFFSET", "lot")
-    packed = pack_pieces(pieces, capacity=100, open_bins=32, lookahead=64)
+    packed = pack_pieces(pieces, capacity=100, open_bins=32, lookahead=64, shuffle=shuffle)
+    assert ("Exchange" in physical_plan(packed)) == shuffle
     assert packed.columns.count("offset") == 1 and "OFFSET" not in packed.columns
     rows = packed.collect()
     assert assert_gapless(rows, 100) <= sum(lengths[1:]) / 100 * 1.02
     assert {(row.lot, row.row, row["odd.name"]) for row in rows} == {("own",) * 3}
     assert packed.select("*").collect() == rows
+    assert packed.filter("length > 30").collect() == [row for row in rows if (row.length or 0) > 30]
 
 
 def test_no_documents_give_no_pieces(spark):
