@@ -21,7 +21,7 @@ from pointshoal.llm.secret_scan import LEARNED, scan_secrets
 from pointshoal.llm.sentence_pieces import decode_pieces, encode_pieces
 from pointshoal.llm.text import whole_text, word_count
 from pointshoal.llm.text_dedup import jaccard_join
-from pointshoal.llm.tokens import ID_TYPE, token_pieces, tokenizer_path
+from pointshoal.llm.tokens import CACHED_WORDS, ID_TYPE, token_pieces, tokenizer_path
 from pointshoal.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
 from pointshoal.staging import scratch_path, scratch_scope
 
@@ -44,12 +44,13 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def pack_documents(docs: DataFrame, with_ids: bool) -> DataFrame:
+def pack_documents(docs: DataFrame, with_ids: bool, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The documents' packed pieces, with a checksum of their token ids and, if wanted, the ids themselves.
 
     The ids are as large as the corpus, so pieces that carry them are packed where they are stored.
     """
-    pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH, cached_words=cached_words)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     packed = pack_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_LENGTH, shuffle=not with_ids)
     return packed.select(sorted(packed.columns, key="ids".__eq__))
 

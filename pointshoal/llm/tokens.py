@@ -19,7 +19,6 @@ from pointshoal.llm.batches import split_words, text_slices
 from pointshoal.llm.text import named, whole_text
 
 ID_TYPE = np.dtype("<u4")
-# A task forgets the words it has encoded once it holds this many.
 CACHED_WORDS = 700_000
 
 _LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!,.:;?]*)")
@@ -43,9 +42,9 @@ def _as_bytes(ids: Sequence[int]) -> bytes:
 class _WordIds(dict):
     """The ids of single words, for a tokenizer that drops white space, folds case and splits off punctuation."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, limit: int = CACHED_WORDS):
         super().__init__()
-        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+        self._encode, self._merge, self._limit = tokenizer.encode, tokenizer.model.tokenize, limit
 
     def __missing__(self, word: str) -> bytes:
         parts = _LATIN_WORD.fullmatch(word)
@@ -60,7 +59,7 @@ class _WordIds(dict):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
-        if len(self) > CACHED_WORDS:
+        if len(self) > self._limit:
             self.clear()
         distinct, word, bounds = split_words(texts)
         encoded = pa.array([self[each] for each in distinct], pa.large_binary()).take(word)
@@ -108,6 +107,7 @@ def token_pieces(
     max_length: int = 2048,
     end_id: int = 0,
     *,
+    cached_words: int = CACHED_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -115,7 +115,8 @@ def token_pieces(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; executors need no copy of it. ``start`` counts
     the document's ids before the piece, and ``ids`` holds them as little-endian unsigned 32-bit numbers. Where
-    the tokenizer treats words independently, each distinct word is encoded only once per task.
+    the tokenizer treats words independently, a task encodes each distinct word only once, until it holds
+    ``cached_words`` of them and starts over. That trades time for memory and changes no result.
 
     A null or empty text is one piece that holds ``end_id`` alone. Every row is encoded, whether its id is null
     or repeated. Other columns are not read, and no rows give no pieces.
@@ -128,9 +129,11 @@ def token_pieces(
     by_word, shared = _works_by_word(tokenizer), docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(shared.value)
+        words = _WordIds(shared.value, cached_words)
         for batch in batches:
             for part in text_slices(batch["text"]):
+                # A worker serves many jobs, and Arrow would keep the most memory that any of them needed.
+                pa.default_memory_pool().release_unused()
                 texts = batch["text"][part]
                 ids, bounds = words.encode(texts) if by_word else _encode_whole(shared.value, texts)
                 yield _cut(batch["id"][part], ids, bounds, max_length, end_id)
