@@ -18,6 +18,8 @@ from pointshoal.llm.queries import MIX, pack_documents, read_corpus
 from pointshoal.staging import release, stage_scoped
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Executors reach the last stage with their heaps fully grown, which leaves little room for the tokenizer's cache.
+CACHED_WORDS = 80_000
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, repeated ones included, with their token ids and their places in the sequences."""
-    return pack_documents(docs, with_ids=True)
+    return pack_documents(docs, with_ids=True, cached_words=CACHED_WORDS)
 
 
 STAGES = [
