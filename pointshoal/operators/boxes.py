@@ -96,7 +96,7 @@ def box_totals(items: DataFrame, boxes: DataFrame, by: Sequence[str] = ()) -> Da
     items, n_items = stage_counted(items.filter(is_finite(*XY)).select(*XY, "n_points", *by))
     boxes = proper_boxes(boxes).select("box_id", *BOX)
     lookup, n_sampled = BoxLookup(boxes), min(_ESTIMATE_SAMPLE_ROWS, n_items)
-    sample, affordable = items.sample(n_sampled / max(n_items, 1), seed=0), BOXES_PER_ITEM * n_sampled
+    sample, affordable = items.sample(fraction=n_sampled / max(n_items, 1), seed=0), BOXES_PER_ITEM * n_sampled
     if lookup.join(F.broadcast(sample)).limit(affordable + 1).count() <= affordable:
         parts = _single_items(lookup.join(items), by)
     else:

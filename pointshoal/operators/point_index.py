@@ -193,7 +193,7 @@ class PointIndex:
         sample = np.zeros((len(self._axes), 1))
         if n_blocks > 1:
             fraction = min(min(n_blocks * _SAMPLE_ROWS_PER_BLOCK, MAX_SAMPLE_ROWS) / count, 1.0)
-            sample = coordinates(points.select(*self._axes).sample(fraction, seed=0).toArrow(), self._axes)
+            sample = coordinates(points.select(*self._axes).sample(fraction=fraction, seed=0).toArrow(), self._axes)
         size = sample.shape[1]
         return build_tree(sample, math.ceil(1.4 * size / n_blocks), np.ones(size, dtype=np.int64))[0]
 
@@ -302,7 +302,7 @@ class PointIndex:
 
     def _copies_needed(self, asked: DataFrame, block: Column) -> np.ndarray:
         fraction = min(_SAMPLE_ROWS_PER_BLOCK / BLOCK_ROWS, 1.0)
-        demand = asked.sample(fraction, seed=0).select(block.alias(BLOCK)).groupBy(BLOCK).count().toArrow()
+        demand = asked.sample(fraction=fraction, seed=0).select(block.alias(BLOCK)).groupBy(BLOCK).count().toArrow()
         copies = np.ones(self.n_blocks, dtype=np.int64)
         copies[demand[BLOCK].to_numpy()] = np.ceil(demand["count"].to_numpy() / fraction / (2 * BLOCK_ROWS))
         return copies

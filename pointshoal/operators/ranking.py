@@ -83,7 +83,8 @@ def first_rows(rows: DataFrame, order: Sequence[str], n: int, name: str) -> Data
     """
     if n > 10 * _CUTOFF_SAMPLE:
         key = F.struct(*order)
-        sample = rows.select(*order).sample(_CUTOFF_SAMPLE / n, seed=0).orderBy(*order).limit(2 * _CUTOFF_SAMPLE)
+        sample = rows.select(*order).sample(fraction=_CUTOFF_SAMPLE / n, seed=0)
+        sample = sample.orderBy(*order).limit(2 * _CUTOFF_SAMPLE)
         early, count = stage_counted(rows.filter(key <= sample.agg(F.max(key)).scalar()))
         if count >= n:
             rows = early

@@ -112,7 +112,7 @@ def heavy_keys(rows: DataFrame, on: Sequence[str], by: Sequence[str], part_rows:
     """The keys that a sample shows to have more than ``part_rows`` rows, with the number of ``_parts`` they need."""
     fraction = min(_SAMPLE_ROWS_PER_PART / part_rows, 1.0)
     parts = F.ceil(F.count("*") / fraction / part_rows).alias("_parts")
-    heavy = rows.select(*by, *on).sample(fraction, seed=0).groupBy(*by, *on).agg(parts).filter("_parts > 1")
+    heavy = rows.select(*by, *on).sample(fraction=fraction, seed=0).groupBy(*by, *on).agg(parts).filter("_parts > 1")
     return _unless_empty(Lookup(heavy, on, by))
 
 
@@ -134,7 +134,7 @@ def crowded_keys(
 
     def shares(rows: DataFrame, side: str, part_rows: int) -> DataFrame:
         fraction = min(_SAMPLE_ROWS_PER_PART / part_rows, 1.0)
-        return rows.select(*by, *on).sample(fraction, seed=0).withColumn(side, F.lit(1 / fraction / part_rows))
+        return rows.select(*by, *on).sample(fraction=fraction, seed=0).withColumn(side, F.lit(1 / fraction / part_rows))
 
     sample = shares(left, "left", KEY_ROWS)
     sample = sample.unionByName(shares(right, "right", right_rows or KEY_ROWS), allowMissingColumns=True)

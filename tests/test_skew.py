@@ -81,3 +81,14 @@ def test_long_values_count_against_broadcasting(spark, rows, value):
 )
 def test_operators_give_the_same_results_with_salted_joins(spark, data_dir, duck, nothing_is_small, query, statement):
     assert_equals_sql(query(spark, data_dir), duck, statement)
+
+
+def test_reruns_split_hot_keys_alike(spark):
+    borderline = spark.range(100_000).selectExpr("id % 100 AS key")
+
+    def splits():
+        heavy = skew.heavy_keys(borderline, ["key"], [], part_rows=1_000)
+        crowded = skew.crowded_keys(borderline, borderline, ["key"], right_rows=1_000)
+        return rows_of(heavy.table, "key", "_parts"), rows_of(crowded.table, "key", "_right_parts")
+
+    assert splits() == splits()
