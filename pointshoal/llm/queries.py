@@ -23,6 +23,7 @@ from pointshoal.llm.text import whole_text, word_count
 from pointshoal.llm.text_dedup import jaccard_join
 from pointshoal.llm.tokens import CACHED_WORDS, ID_TYPE, token_pieces, tokenizer_path
 from pointshoal.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
+from pointshoal.sources import filesystem
 from pointshoal.staging import scratch_path, scratch_scope
 
 SCHEMAS = {
@@ -37,6 +38,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 2048
 # Sources take these weights in turn and share one and a half times the corpus, none more than twice over.
 MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
+# A table that is one file up to this size is dealt out for costly work, in parts of at least the second size.
+LONE_FILE_BYTES, PART_BYTES = 256 << 20, 2 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +47,19 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_corpus`` for work that costs far more per row than a shuffle does.
+
+    A lone small file is usually one row group, which a single task would work through. Folders of files and larger
+    files are read as they lie.
+    """
+    rows = read_corpus(spark, data_dir, name)
+    system, location = filesystem.resolve(spark, f"{data_dir}/{name}.parquet")
+    size = system.getFileStatus(location).getLen() if system.isFile(location) else 0
+    parts = min(size // PART_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(parts) if parts > 1 and size <= LONE_FILE_BYTES else rows
+
+
 def pack_documents(docs: DataFrame, with_ids: bool, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The documents' packed pieces, with a checksum of their token ids and, if wanted, the ids themselves.
 
@@ -119,7 +135,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it fails a base rule, and whether it passes all rules."""
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = apply_quality_rules(read_corpus(spark, data_dir, "documents"), report=report)
+    judged = apply_quality_rules(read_on_all_cores(spark, data_dir, "documents"), report=report)
     base_failed = reduce(operator.or_, (rule.rejects(judged) for rule in BASE_RULES))
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
@@ -155,7 +171,7 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
     model = tokenizer_path(PIECE_MODEL)
-    encoded = encode_pieces(read_corpus(spark, data_dir, "documents"), model, packed=True)
+    encoded = encode_pieces(read_on_all_cores(spark, data_dir, "documents"), model, packed=True)
     return decode_pieces(encoded, model).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
