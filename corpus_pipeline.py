@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshoal.llm import apply_quality_rules, drop_near_duplicates, drop_repeated_lines, mix_documents
-from pointshoal.llm.queries import MIX, pack_documents, read_corpus
+from pointshoal.llm.queries import MIX, pack_documents, read_on_all_cores
 from pointshoal.staging import release, stage_scoped
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``<sf_dir>/documents.parquet``."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs = read_on_all_cores(spark, sf_dir, "documents")
     for _, apply in STAGES:
         result = stage_scoped(spark, partial(apply, spark, docs, sf_dir))
         release(docs)
