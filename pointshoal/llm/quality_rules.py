@@ -2,18 +2,20 @@
 
 A sample shows what each rule costs and which documents it rejects. The rules are then ordered greedily by
 rejections per cost (Babu et al., 2004), and a document is tested only until one rejects it. The order changes the
-work done, never which documents are kept.
+work done, never which documents are kept. Rules may share measures, which only the first of them pays for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointshoal.llm.sampling import sample_by_files
 from pointshoal.llm.text import WORD, boxed, let, lines_of, unboxed, whole_text, words_of
 from pointshoal.operators.relational import computed_once
 
@@ -100,16 +102,28 @@ class Measures:
     text: Column
     words: Column
     known: Mapping[str, Column] = field(default_factory=dict)
+    asked_for: set[str] = field(default_factory=set, init=False)
 
     def __getitem__(self, name: str) -> Column:
+        self.asked_for.add(name)
         return self.known[name] if name in self.known else MEASURES[name](self.text, self.words).cast("long")
 
+    def knowing(self, values: Mapping[str, Column]) -> Measures:
+        return Measures(self.text, self.words, {**self.known, **values})
+
 
 @dataclass(frozen=True)
 class Rule:
     name: str
     rejects: Callable[[Measures], Column]
 
+    @cached_property
+    def needs(self) -> frozenset[str]:
+        """The names of the measures that the rule asks for."""
+        measures = Measures(F.col("text"), F.col("words"))
+        self.rejects(measures)
+        return frozenset(measures.asked_for)
+
 
 BASE_RULES = (
     Rule("too_few_words", lambda m: m["n_words"] < 20),
@@ -131,48 +145,82 @@ def _rejects(rule: Rule, measures: Measures) -> Column:
 
 @dataclass(frozen=True)
 class RuleProfile:
-    """What a sample showed: nanoseconds spent per rule, and how many documents each set of rules rejected."""
+    """What a sample showed.
+
+    Attributes:
+        cost: The nanoseconds spent on each rule once its measures were known.
+        rejections: How many documents each set of rules rejected.
+        measure_cost: For each rule, the nanoseconds spent on each measure that it needs.
+    """
 
     cost: Mapping[str, float]
     rejections: Mapping[frozenset[str], int]
+    measure_cost: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+
+    def order(self, rules: Sequence[Rule], known: Iterable[str] = ()) -> list[Rule]:
+        """Next comes the rule that rejects most of the documents still left, per cost. Ties go to the cheaper.
 
-    def order(self, rules: Sequence[Rule]) -> list[Rule]:
-        """Next comes the rule that rejects most of the documents still left, per cost. Ties go to the cheaper."""
-        waiting, left, ordered = list(rules), dict(self.rejections), []
+        A rule is not charged for measures that are ``known`` beforehand, or that an earlier rule has computed.
+        """
+        waiting, left, known, ordered = list(rules), dict(self.rejections), set(known), []
 
         def merit(rule: Rule) -> tuple[float, float]:
-            cost = max(self.cost[rule.name], 1.0)
+            needs = self.measure_cost.get(rule.name, {})
+            cost = max(self.cost[rule.name] + sum(needs[name] for name in needs.keys() - known), 1.0)
             return sum(count for names, count in left.items() if rule.name in names) / cost, -cost
 
         while waiting:
             best = max(waiting, key=merit)
             waiting.remove(best)
             ordered.append(best)
+            known.update(self.measure_cost.get(best.name, ()))
             left = {names: count for names, count in left.items() if best.name not in names}
         return ordered
 
 
+def _timed(value: Column) -> Column:
+    """The ``value`` between two readings of the executor's clock."""
+    began, ended = (F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long") for _ in range(2))
+    return F.struct(began.alias("began"), value.alias("value"), ended.alias("ended"))
+
+
+def _time_spent(timed: Column) -> Column:
+    return F.sum(timed["ended"] - timed["began"])
+
+
 def profile_rules(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 2000, *, text_col: str = "text"
 ) -> RuleProfile:
-    """Run every rule on about ``sample_rows`` documents, reading the executor's clock between the rules."""
-    fraction = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = docs.select(whole_text(text_col).alias("text")).sample(fraction, seed=0)
+    """Time every measure and every rule on about ``sample_rows`` documents, drawn from a few of the table's files."""
+    sample = sample_by_files(docs, sample_rows).select(whole_text(text_col).alias("text"))
     sample = sample.withColumn("words", computed_once(words_of(F.col("text"))))
-    measures = Measures(F.col("text"), F.col("words"))
-
-    def clock(name: str) -> Column:
-        return F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long").alias(name)
-
-    trials = [F.struct(clock("began"), _rejects(rule, measures).alias("rejects"), clock("ended")) for rule in rules]
-    spent = [F.sum(F.col("trials")[at]["ended"] - F.col("trials")[at]["began"]) for at in range(len(rules))]
-    outcomes = sample.select(F.array(*trials).alias("trials")).groupBy("trials.rejects").agg(F.count("*"), *spent)
-    cost, rejections = dict.fromkeys((rule.name for rule in rules), 0.0), {}
-    for verdicts, count, *nanoseconds in outcomes.collect():
-        rejections[frozenset(rule.name for rule, rejects in zip(rules, verdicts) if rejects)] = count
-        for rule, time in zip(rules, nanoseconds):
-            cost[rule.name] += time
-    return RuleProfile(cost, rejections)
+    needed, measures = sorted({name for rule in rules for name in rule.needs}), Measures(F.col("text"), F.col("words"))
+    sample = sample.select("*", *(_timed(measures[name]).alias(name) for name in needed))
+    measures = measures.knowing({name: F.col(name)["value"] for name in needed})
+    sample = sample.withColumn("trials", F.array(*(_timed(_rejects(rule, measures)) for rule in rules)))
+
+    timings = [*(F.col("trials")[at] for at in range(len(rules))), *map(F.col, needed)]
+    outcomes = sample.groupBy("trials.value").agg(F.count("*"), F.array(*map(_time_spent, timings))).collect()
+    names = [rule.name for rule in rules]
+    totals = [sum(spent[at] for _, _, spent in outcomes) for at in range(len(timings))]
+    per_measure = dict(zip(needed, totals[len(rules) :]))
+    return RuleProfile(
+        cost=dict(zip(names, totals)),
+        rejections={frozenset(compress(names, verdicts)): count for verdicts, count, _ in outcomes},
+        measure_cost={rule.name: {name: per_measure[name] for name in rule.needs} for rule in rules},
+    )
+
+
+def _first_rejection(rules: Sequence[Rule], measures: Measures) -> Column:
+    """The name of the first rule that rejects. A measure is computed at the first rule that needs it, and handed on."""
+    verdicts = []
+    for at, rule in enumerate(rules):
+        needed_later = {name for later in rules[at + 1 :] for name in later.needs}
+        if shared := min(rule.needs & needed_later - measures.known.keys(), default=None):
+            rest = let(measures[shared], lambda value: _first_rejection(rules[at:], measures.knowing({shared: value})))
+            return F.coalesce(*verdicts, rest)
+        verdicts.append(F.when(rule.rejects(measures), rule.name))
+    return F.coalesce(*verdicts)
 
 
 def apply_quality_rules(
@@ -194,12 +242,11 @@ def apply_quality_rules(
     """
     if not rules:
         raise ValueError("give at least one rule")
-    ordered = (profile or profile_rules(docs, rules, text_col=text_col)).order(rules)
+    ordered = (profile or profile_rules(docs, rules, text_col=text_col)).order(rules, known=report)
     rows = boxed(docs, text=whole_text(text_col)).withColumn("words", computed_once(words_of(F.col("text"))))
     measures = Measures(F.col("text"), F.col("words"))
     if report:
         rows = rows.withColumn("known", computed_once(F.struct(*(measures[name].alias(name) for name in report))))
-        measures = Measures(measures.text, measures.words, {name: F.col("known")[name] for name in report})
-    first_rejection = F.coalesce(*(F.when(rule.rejects(measures), rule.name) for rule in ordered))
-    rows = rows.withColumn("rejected_by", computed_once(first_rejection))
+        measures = measures.knowing({name: F.col("known")[name] for name in report})
+    rows = rows.withColumn("rejected_by", computed_once(_first_rejection(ordered, measures)))
     return unboxed(rows, **measures.known, rejected_by=F.col("rejected_by"), kept=F.isnull("rejected_by"))

@@ -4,9 +4,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from pointshoal.llm import Rule, apply_quality_rules, profile_rules
-from pointshoal.llm.quality_rules import DEFAULT_RULES, RuleProfile
+from pointshoal.llm.quality_rules import DEFAULT_RULES, MEASURES, RuleProfile
 from tests.llm.support import in_order, prose, text_frame, with_clashing_columns, words
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 IN_GIVEN_ORDER = RuleProfile(Counter(), {})
 
@@ -57,6 +57,23 @@ def test_rules_are_ordered_by_new_rejections_per_cost():
     assert [rule.name for rule in ordered] == ["broad", "narrow", "slow", "idle", "shadowed"]
 
 
+def test_a_rule_is_not_charged_for_measures_that_are_known_by_then():
+    rejections = {frozenset({"opener"}): 90, frozenset({"follower"}): 1, frozenset({"loner"}): 5}
+    needs = {"opener": {"shared": 100}, "follower": {"shared": 100}, "loner": {"own": 10}}
+    profile, rules = RuleProfile(dict.fromkeys(needs, 1), rejections, needs), [Rule(name, None) for name in needs]
+    assert [rule.name for rule in profile.order(rules)] == ["opener", "follower", "loner"]
+    assert [rule.name for rule in profile.order(rules, known=["own"])] == ["loner", "opener", "follower"]
+
+
+def test_a_shared_measure_is_computed_once_and_only_for_documents_that_reach_it(spark, monkeypatch):
+    monkeypatch.setitem(MEASURES, "inverse", lambda text, words: F.ceil(1 / (F.size(words) - 1)))
+    sharing = [Rule("low", lambda m: m["inverse"] < 1), Rule("high", lambda m: m["inverse"] > 1)]
+    docs = text_frame(spark, [(1, "short"), (2, prose(1, 30))])
+    judged = apply_quality_rules(docs, [DEFAULT_RULES[0], *sharing], profile=IN_GIVEN_ORDER)
+    assert physical_plan(judged.filter("kept")).upper().count("CEIL(") == 1
+    assert rows_of(judged, "doc_id", "kept") == [(1, False), (2, True)]
+
+
 def test_the_sample_shows_cost_and_selectivity(spark):
     rules = [Rule("costly", lambda m: m["n_repeat_words"] > 0), Rule("cheap", lambda m: m.text.startswith("x"))]
     docs = text_frame(spark, [(seed, "x " * 20 * (seed < 10) + prose(seed, 3000)) for seed in range(40)])
