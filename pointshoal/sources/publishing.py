@@ -2,7 +2,8 @@
 
 1. All tables are written to a hidden draft folder beside the result's path.
 2. The run *commits*: the file ``_COMMIT``, which names the draft and what it was made from, appears at the path.
-   Where the file system renames folders in one step, the whole draft arrives with it.
+   Where the file system renames folders in one step, the whole draft arrives with it. The run reads the file back,
+   and gives way if it is that of another run.
 3. Whatever is left of the draft follows, and the files are counted.
 4. ``_SUCCESS`` marks the result as finished. It is the only such marker, however many tables there are.
 
@@ -76,6 +77,12 @@ class Draft:
         """The signature of the rows that were written."""
         return signature_of({part: observation.get for part, observation in self._contents.items()})
 
+    def take_back(self, path: str) -> None:
+        """A folder that is moved to a path which has just been taken lands inside it. Undo that for this draft."""
+        strayed = f"{path}/{self.folder.rpartition('/')[2]}"
+        if filesystem.exists(self._spark, strayed):
+            filesystem.move(self._spark, strayed, self.folder)
+
     def discard(self) -> None:
         system, location = filesystem.resolve(self._spark, self.folder)
         system.delete(location, True)
@@ -108,6 +115,9 @@ def _commit(spark: SparkSession, draft: Draft, path: str, signature: str) -> _Co
     else:
         filesystem.make_folder(spark, path)
         filesystem.move(spark, f"{draft.folder}/{COMMIT_RECORD}", f"{path}/{COMMIT_RECORD}")
+    if _Commit.at(spark, path) != commit:
+        draft.take_back(path)
+        raise FileExistsError(f"another run has just taken {path}; choose another path")
     return commit
 
 

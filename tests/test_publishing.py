@@ -125,6 +125,21 @@ def test_a_run_that_is_overtaken_leaves_the_other_result_and_no_draft(spark, tmp
     assert (list(tmp_path.iterdir()), written_lines(tmp_path / "out")) == ([tmp_path / "out"], ["0"])
 
 
+def test_a_run_that_is_overtaken_during_its_commit_is_refused_and_takes_its_draft_back(spark, tmp_path, monkeypatch):
+    output = tmp_path / "out"
+
+    def overtaken(spark, source, target):
+        monkeypatch.undo()
+        publish(spark, target, two_tables(spark, size=1))
+        (system, old), (_, new) = (filesystem.resolve(spark, path) for path in (source, target))
+        assert system.rename(old, new)
+
+    monkeypatch.setattr(filesystem, "move", overtaken)
+    with pytest.raises(FileExistsError, match="another run"):
+        publish(spark, str(output), two_tables(spark))
+    assert (list(tmp_path.rglob("_draft-*")), written_lines(output)) == ([], ["0"])
+
+
 def test_digest_ignores_order_but_notices_repeats_nulls_and_maps(spark):
     def digest(*rows):
         table = small_frame(spark, "a int, b int, tags map<string, int>", rows)
