@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
@@ -40,6 +41,26 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def in_changing_order(frame):
+    """The same partitions, whose rows come in another order each time, as they do when fetched from many machines."""
+
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(len(batch)))
+
+    return frame.mapInArrow(shuffled, frame.schema)
+
+
+def rows_across_a_loss(frame):
+    """The sorted rows, if all shuffle output is lost after half of the tasks and computed again for the others."""
+    spark, rows = frame.sparkSession, frame.rdd
+    partitions = list(range(rows.getNumPartitions()))
+    assert len(partitions) > 1
+    before = spark.sparkContext.runJob(rows, list, partitions[::2])
+    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
+    return sorted(map(tuple, before + spark.sparkContext.runJob(rows, list, partitions[1::2])))
+
+
 @contextmanager
 def counted_work(spark, folder):
     """Yields a counter that ends up with the rows ``read`` and ``shuffled`` in the block, from an event log."""
