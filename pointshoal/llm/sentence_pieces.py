@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from functools import cached_property
-from itertools import filterfalse, pairwise
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +33,8 @@ MAX_MODEL_BYTES = 64 << 20
 
 _ID_TYPE = np.dtype("<i4")
 _CACHE_ENTRY_BYTES = 120
+# Joining bytes takes 80 more for each item, so the ids of a very long text are joined in lots of this many.
+_JOINED_PIECES = 1 << 12
 # A lone surrogate, which no piece can hold, and an id that no model has.
 _SEPARATOR, _SEPARATOR_ID = "\ud800", 2**31 - 1
 
@@ -72,7 +74,7 @@ class _SegmentEncoder:
     def _learn(self, segments: list[bytes]) -> None:
         """Search all segments as one text, which spares the cost of starting a search for each."""
         pieces = self._pieces("".join(segment.decode() + _SEPARATOR for segment in segments))
-        ids = b"".join(map(self._id_of.__getitem__, pieces))
+        ids = b"".join(map(b"".join, batched(map(self._id_of.__getitem__, pieces), _JOINED_PIECES)))
         width = _ID_TYPE.itemsize
         ends = (np.flatnonzero(np.frombuffer(ids, _ID_TYPE) == _SEPARATOR_ID) * width).tolist()
         self._known.update(zip(segments, [ids[start + width : end] for start, end in pairwise([-width, *ends])]))
