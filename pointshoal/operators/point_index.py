@@ -11,7 +11,7 @@ several blocks that share the leaf's box: leaf ``i`` of ``n`` has the blocks ``i
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -32,6 +32,8 @@ from pointshoal.staging import stage, stage_observed, staged_count
 BLOCK_ROWS = 100_000
 # Small inputs are still spread over the cluster, down to blocks of this size.
 MIN_BLOCK_ROWS = 1_000
+# Queries that are searched for at a time, so that the working memory does not follow a task's share of them.
+QUERY_LOT = 1 << 15
 # Bounds on what leaves the executors: the sample, and through its leaves the broadcast tree.
 MAX_LEAVES = 1 << 20
 MAX_SAMPLE_ROWS = 1 << 22
@@ -45,6 +47,11 @@ def _stacked(pairs: Iterable[tuple[np.ndarray, ...]]) -> np.ndarray:
     return np.hstack([np.empty((2, 0), dtype=np.int64), *(np.array(pair[:2]) for pair in pairs)])
 
 
+def _in_lots(rows: pa.Table) -> Iterator[pa.Table]:
+    """No rows still make one lot, which gives the task's result its columns."""
+    return (rows.slice(start, QUERY_LOT) for start in range(0, max(rows.num_rows, 1), QUERY_LOT))
+
+
 class _SharedTree:
     """A broadcast tree. It travels as plain arrays, which executors can load without this package."""
 
@@ -78,13 +85,17 @@ class _Nearest:
     def combine(self) -> str:
         return f"slice(sort_array(concat(_answer, _more)), 1, {self.k})"
 
-    def in_block(self, asked: np.ndarray, bound: np.ndarray, block: pa.Table, axes: list[str]) -> pa.Array:
-        """One block's answer. Lowers ``bound`` to what another block would have to beat."""
+    def in_block(self, block: pa.Table, axes: list[str]) -> Callable[[np.ndarray, np.ndarray], pa.Array]:
+        """How one block answers. It lowers ``bound`` to what another block would have to beat."""
         block = block.sort_by(self.payload[0]) if self.payload else block
         search = BlockSearch(coordinates(block, axes), self.metric)
-        who, row, squared = search.nearest(asked, self.k, bound, self.slack)
-        fields = [pa.array(squared), *(block[name].take(row).combine_chunks() for name in self.payload)]
-        return list_column(who, pa.StructArray.from_arrays(fields, ["squared", *self.payload]), len(bound))
+
+        def answer(asked: np.ndarray, bound: np.ndarray) -> pa.Array:
+            who, row, squared = search.nearest(asked, self.k, bound, self.slack)
+            fields = [pa.array(squared), *(block[name].take(row).combine_chunks() for name in self.payload)]
+            return list_column(who, pa.StructArray.from_arrays(fields, ["squared", *self.payload]), len(bound))
+
+        return answer
 
     def beyond(self, asked: np.ndarray, bound: np.ndarray, answer: pa.Array, tree: KdTree, home: int) -> tuple:
         """The answer so far, and the (query, leaf) pairs that could still change it."""
@@ -101,9 +112,8 @@ class _Weight:
     is_news = "_answer > 0"
     combine = "_answer + _more"
 
-    def in_block(self, asked: np.ndarray, bound: np.ndarray, block: pa.Table, axes: list[str]) -> np.ndarray:
-        search = BlockSearch(coordinates(block, axes), weights=block[self.payload[0]].to_numpy())
-        return search.weight_within(asked, bound)
+    def in_block(self, block: pa.Table, axes: list[str]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        return BlockSearch(coordinates(block, axes), weights=block[self.payload[0]].to_numpy()).weight_within
 
     def beyond(self, asked: np.ndarray, bound: np.ndarray, answer: np.ndarray, tree: KdTree, home: int) -> tuple:
         """Blocks that lie wholly within the radius are counted without a visit."""
@@ -229,7 +239,8 @@ class PointIndex:
             leaf = choose_leaf(shared.value, np.array([column.to_numpy() for column in columns], dtype=np.float64))
             return pa.array(np.searchsorted(shared.value.leaves, leaf), pa.int32())
 
-        return F.arrow_udf(route, IntegerType())(*self._axes)
+        # If the block could be null, a join on it would test for that by routing twice, in two Python workers a task.
+        return F.coalesce(F.arrow_udf(route, IntegerType())(*self._axes), F.lit(0))
 
     def _ask(self, queries: DataFrame, limit: Column | None, question: _Question, reread: bool = False) -> DataFrame:
         first = self._ask_at_home(queries, F.lit(UNLIMITED) if limit is None else limit, question)
@@ -254,10 +265,9 @@ class PointIndex:
         asked = (queries if are_stored else self._with_group(queries)).withColumn("_bound", limit)
         carried = asked.columns
 
-        def answer(rows: pa.Table, block: pa.Table) -> pa.Table:
+        def answer_lot(rows: pa.Table, search: Callable, home: int) -> pa.Table:
             points, bound, tree = coordinates(rows, axes), rows["_bound"].to_numpy().copy(), shared.value
-            home = block[BLOCK][0].as_py()
-            found = question.in_block(points, bound, block, axes)
+            found = search(points, bound)
             found, (who, leaf) = question.beyond(points, bound, found, tree, tree.leaves[home % len(tree.leaves)])
             pair, visited = shared.blocks_of(leaf)
             who, visited = who[pair[visited != home]], visited[visited != home]
@@ -265,6 +275,10 @@ class PointIndex:
             visits = list_column(who[order], pa.array(visited[order]), len(bound))
             return with_columns(rows, carried, {"_bound": bound, "_answer": found, "_visits": visits})
 
+        def answer(rows: pa.Table, block: pa.Table) -> pa.Table:
+            search, home = question.in_block(block, axes), block[BLOCK][0].as_py()
+            return pa.concat_tables(answer_lot(lot, search, home) for lot in _in_lots(rows))
+
         schema = StructType(list(asked.schema)).add("_answer", question.answer_type)
         schema.add("_visits", ArrayType(LongType()))
         if are_stored:
@@ -276,10 +290,14 @@ class PointIndex:
     def _ask_elsewhere(self, unsettled: DataFrame, n_visits: int, question: _Question) -> DataFrame:
         axes = self._axes
 
-        def answer(rows: pa.Table, block: pa.Table) -> pa.Table:
-            found = question.in_block(coordinates(rows, axes), rows["_bound"].to_numpy().copy(), block, axes)
+        def answer_lot(rows: pa.Table, search: Callable) -> pa.Table:
+            found = search(coordinates(rows, axes), rows["_bound"].to_numpy().copy())
             return pa.table({"_query": rows["_query"], "_answer": found})
 
+        def answer(rows: pa.Table, block: pa.Table) -> pa.Table:
+            search = question.in_block(block, axes)
+            return pa.concat_tables(answer_lot(lot, search) for lot in _in_lots(rows))
+
         visits = unsettled.select("_query", *axes, "_bound", F.explode("_visits").alias("_visit"))
         schema = StructType().add("_query", LongType()).add("_answer", question.answer_type)
         return self._meet(visits, F.col("_visit"), n_visits, question).applyInArrow(answer, schema)

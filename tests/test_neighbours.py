@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pointshoal import staging
 from pointshoal.operators import point_index, radius
 from pointshoal.operators.nearest import knn_classify, nearest_distance, nearest_join
 from pointshoal.operators.relational import small_frame
@@ -82,3 +83,18 @@ def test_blocks_stay_small_when_the_tree_may_not_grow(spark, cloud, tiny_blocks,
     assert [ids for _, ids in nearest] == np.argsort(squared, axis=1, kind="stable")[:, :3].tolist()
     counts = rows_of(index.weight_within(points, F.lit(30.0), "n"), "point_id", "n")
     assert [n for _, n in counts] == (squared <= 30).sum(axis=1).tolist()
+
+
+def test_queries_for_blocks_in_high_demand_are_routed_by_one_worker_a_task(spark, cloud, tiny_blocks, staged_plans):
+    index = point_index.PointIndex(point_frame(spark, cloud[:80]), ["x", "y"], payload=["point_id"])
+    queries = staging.stage(point_frame(spark, cloud))
+    staged_plans.clear()
+    index.nearest(queries, 3)
+    assert "RoundRobinPartitioning" in staged_plans[0] and staged_plans[0].count("ArrowEvalPython") == 1
+
+
+def test_answering_in_lots_changes_no_neighbour(spark, cloud, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(point_index, "QUERY_LOT", 7)
+    found = nearest_join(point_frame(spark, cloud), point_frame(spark, cloud[:200]), 3)
+    expected = np.argsort(brute_force.squared_distances(cloud, cloud[:200]), axis=1, kind="stable")[:, :3]
+    assert [ids for _, ids in rows_of(found, "point_id", "neighbours.point_id")] == expected.tolist()
