@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from pointshoal.functions.geometry import (
     squared_distance_sql,
 )
 from pointshoal.functions.slots import ROUNDING_MARGIN, slot_key, with_covering_keys
+from pointshoal.kernels.arrays import runs, with_columns
 from pointshoal.operators.grid import distinct_points
 from pointshoal.operators.point_index import PointIndex
 from pointshoal.operators.relational import Passengers
@@ -27,6 +31,8 @@ from pointshoal.staging import stage
 HEAVY_SLOT_ROWS = 2_048
 # Further axes count towards the distance but are left out of the grid, as each one doubles the copies of a query.
 _MAX_GRID_AXES = 3
+# Arrow batches of matches that are condensed together.
+_BATCHES_PER_LOT = 16
 
 NEAR = "near_"
 
@@ -139,6 +145,19 @@ def radius_pairs(
     )
 
 
+def _closest_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each ``_row``'s matches in a lot only the closest stay, and the first of these counts for all."""
+    for lot in batched(batches, _BATCHES_PER_LOT):
+        matches = pa.Table.from_batches(lot)
+        order = np.argsort(matches["_row"].to_numpy(), kind="stable")
+        row, squared, count = (matches[name].to_numpy()[order] for name in ("_row", "squared", "_n"))
+        start, size = runs(row)
+        closest = np.flatnonzero(squared == np.repeat(np.minimum.reduceat(squared, start), size))
+        totals = np.zeros(len(closest), dtype=np.int64)
+        totals[runs(row[closest])[0]] = np.add.reduceat(count, start)
+        yield from with_columns(matches.take(order[closest]), matches.column_names, {"_n": totals}).to_batches()
+
+
 def radius_match(
     queries: DataFrame,
     targets: DataFrame,
@@ -150,14 +169,17 @@ def radius_match(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Per ``query_id``: ``n_matches`` within ``radius``, and ``nearest_id`` and ``distance`` of the closest."""
-    queries = stage(queries.select(query_id, *by, *coords))
+    queries = stage(queries.select(query_id, *by, *coords, F.monotonically_increasing_id().alias("_row")))
     positions = stage(distinct_points(targets, coords, id_col=id_col, by=by))
     matches = radius_digest(queries, positions, radius, coords, by=by, id_col=id_col, weight="n_points")
-    closest = F.struct("squared", F.col(NEAR + id_col).alias("id")).alias("closest")
+    matches = matches.select(query_id, "_row", "squared", NEAR + id_col, "near_n_points")
+    matches = matches.toDF("query", "_row", "squared", "id", "_n")
+    # Spark finds the least of a struct by sorting all rows of a task, which must therefore not be all its pairs.
+    matches = matches.mapInArrow(_closest_matches, matches.schema)
     return (
-        matches.select(query_id, "near_n_points", closest)
-        .unionByName(queries.select(query_id, F.lit(0).alias("near_n_points")), allowMissingColumns=True)
+        matches.select(F.col("query").alias(query_id), "_n", F.struct("squared", "id").alias("closest"))
+        .unionByName(queries.select(query_id, F.lit(0).alias("_n")), allowMissingColumns=True)
         .groupBy(query_id)
-        .agg(F.sum("near_n_points").alias("n_matches"), F.min("closest").alias("closest"))
+        .agg(F.sum("_n").alias("n_matches"), F.min("closest").alias("closest"))
         .selectExpr(quoted(query_id), "n_matches", "closest.id AS nearest_id", "sqrt(closest.squared) AS distance")
     )

@@ -31,6 +31,12 @@ def point_frame(spark, positions, first_id=0):
     return small_frame(spark, "point_id long, x double, y double", rows)
 
 
+def even_cloud(spark, n_points, side):
+    """Random points in a square."""
+    ids = spark.range(n_points, numPartitions=2)
+    return ids.selectExpr("id AS point_id", f"rand(1) * {side} AS x", f"rand(99) * {side} AS y")
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples, nulls first."""
     rows = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
@@ -63,7 +69,10 @@ def rows_across_a_loss(frame):
 
 @contextmanager
 def counted_work(spark, folder):
-    """Yields a counter that ends up with the rows ``read`` and ``shuffled`` in the block, from an event log."""
+    """Yields a counter that ends up with the rows ``read`` and ``shuffled`` in the block, from an event log.
+
+    It also has the rows ``written``, the ``bytes_written`` and the most ``task_memory`` that one task took.
+    """
     folder.mkdir()
     context, jvm, work = spark._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -82,6 +91,9 @@ def counted_work(spark, folder):
         if metrics := event.get("Task Metrics"):
             work["read"] += metrics["Input Metrics"]["Records Read"]
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["written"] += metrics["Output Metrics"]["Records Written"]
+            work["bytes_written"] += metrics["Output Metrics"]["Bytes Written"]
+            work["task_memory"] = max(work["task_memory"], metrics["Peak Execution Memory"])
 
 
 def open_duckdb(data_dir):
