@@ -2,6 +2,7 @@
 
 A metric takes the offsets from each query to a box's lower and upper corner, one row per axis, and returns
 the least squared distance to any admissible point of the box, or infinity. A point is a box with equal corners.
+Only the last axis may be left out of the distance.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,19 +39,28 @@ def nearest_join(
 
 
 def nearest_among(
-    points: DataFrame, k: int, coords: Sequence[str] = XY, *, id_col: str = "point_id", by: Sequence[str] = ()
+    points: DataFrame,
+    k: int,
+    coords: Sequence[str] = XY,
+    *,
+    id_col: str = "point_id",
+    by: Sequence[str] = (),
+    measures: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """``nearest_join`` of a table with itself, in which the indexed points are the queries.
 
     Only the ``k`` lowest ids of a position are indexed. Any further points there get the answer of the last.
+    ``measures`` are columns to compute from ``neighbours`` and return in its place, which spares storing the lists.
     """
     points = points.filter(is_finite(*coords)).select(*by, *coords, id_col)
     indexed = stage(top_per_group(points, [*by, *coords], [id_col], k, "_rank"))
     index = PointIndex(indexed, coords, payload=[id_col], by=by)
-    found = index.nearest(index.points, k, reread=True)
-    last = found.filter(F.col("_rank") == k).select(*by, *coords, F.col(id_col).alias("_last_id"), "neighbours")
+    added = measures or {"neighbours": F.col("neighbours")}
+    report = [*indexed.columns, *(value.alias(name) for name, value in added.items())]
+    found = index.nearest(index.points, k, reread=True, report=report)
+    last = found.filter(F.col("_rank") == k).select(*by, *coords, F.col(id_col).alias("_last_id"), *added)
     further = Lookup(last, coords, by).join(points).filter(F.col(id_col) > F.col("_last_id"))
-    return found.select(*points.columns, "neighbours").unionByName(further.drop("_last_id"))
+    return found.select(*points.columns, *added).unionByName(further.drop("_last_id"))
 
 
 def _others(points: DataFrame, k: int, coords: Sequence[str], id_col: str, by: Sequence[str]) -> DataFrame:

@@ -19,14 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from pointshoal.functions.slots import ROUNDING_MARGIN
 from pointshoal.kernels.arrays import coordinates, expand, list_column, with_columns
 from pointshoal.kernels.kdtree import BlockSearch, KdTree, build_tree
 from pointshoal.kernels.metrics import GROUP_SPACING, UNLIMITED, Metric, euclidean
 from pointshoal.operators.relational import group_into_tasks
 from pointshoal.operators.skew import Lookup, deal
-from pointshoal.staging import stage, stage_observed, staged_count
+from pointshoal.staging import stage, stage_counted, stage_observed, staged_count
 
 # Points in a block, and queries in a task, that the index aims for.
 BLOCK_ROWS = 100_000
@@ -38,6 +40,12 @@ QUERY_LOT = 1 << 15
 MAX_LEAVES = 1 << 20
 MAX_SAMPLE_ROWS = 1 << 22
 _SAMPLE_ROWS_PER_BLOCK = 128
+# Visitors meet only the points in the windows that they can reach, if no more than this many must be broadcast.
+_MAX_WINDOWS = 200_000
+# With more axes than this, nearly every point of a block lies on its rim.
+_MAX_WINDOW_AXES = 3
+# An offset below this may square to 0.
+_VANISHING_OFFSET = 2.0**-500
 
 BLOCK = "_block"
 
@@ -68,6 +76,13 @@ class _SharedTree:
         index, part = expand(np.zeros_like(first), self._arrays.value[1][first])
         return index, first[index] + part * len(self.value.leaves)
 
+    def visits(self, who: np.ndarray, leaf: np.ndarray, home: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (query, leaf) as pairs (query, block other than ``home``), in the order of the queries."""
+        pair, visited = self.blocks_of(leaf)
+        who, visited = who[pair[visited != home]], visited[visited != home]
+        order = np.argsort(who)
+        return who[order], visited[order]
+
 
 @dataclass(frozen=True)
 class _Nearest:
@@ -169,25 +184,69 @@ class PointIndex:
         self._tree = _SharedTree(self._spark, tree, blocks_per_leaf)
 
     def nearest(
-        self, queries: DataFrame, k: int = 1, limit: Column | None = None, slack: float = 1.0, *, reread: bool = False
+        self,
+        queries: DataFrame,
+        k: int = 1,
+        limit: Column | None = None,
+        slack: float = 1.0,
+        *,
+        reread: bool = False,
+        report: Sequence[str | Column] = (),
     ) -> DataFrame:
         """Add ``neighbours``: up to ``k`` structs of ``squared`` distance and payload, closest first.
 
         ``limit`` bounds the squared distance. With ``slack`` above 1, each neighbour may be up to that many
-        times as far away as the true one. ``reread`` makes the result cheap to read more than once.
+        times as far away as the true one. ``reread`` makes the result cheap to read more than once. ``report`` has
+        the effect of a ``select`` on the result, but what it leaves out is not stored on the way.
         """
         fields = [StructField(name, self.points.schema[name].dataType) for name in self._payload]
         found = ArrayType(StructType([StructField("squared", DoubleType()), *fields]))
         if not self._count:
-            return queries.withColumn("neighbours", F.array().cast(found))
+            return queries.withColumn("neighbours", F.array().cast(found)).select(*(report or ["*"]))
         question = _Nearest(k, self._payload, self._metric, slack * slack, found)
-        return self._ask(queries, limit, question, reread).withColumnRenamed("_answer", "neighbours")
+        return self._ask(queries, limit, question, "neighbours", reread, report)
 
-    def weight_within(self, queries: DataFrame, limit: Column, name: str) -> DataFrame:
+    def weight_within(self, queries: DataFrame, limit: Column, name: str, *, reread: bool = False) -> DataFrame:
         """Add ``name``: the total weight of the points whose squared distance is at most ``limit``."""
         if not self._count:
             return queries.withColumn(name, F.lit(0).cast("long"))
-        return self._ask(queries, limit, _Weight([self._weight])).withColumnRenamed("_answer", name)
+        return self._ask(queries, limit, _Weight([self._weight]), name, reread)
+
+    def visit(
+        self,
+        visits: DataFrame,
+        n_visits: int,
+        columns: Sequence[str],
+        answer: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType,
+    ) -> DataFrame:
+        """Call ``answer(visitors, points)`` with the axes and ``columns`` of the points that a block's visitors need.
+
+        A visitor has the axes, its squared ``_bound``, the block that it comes ``_from`` and the one to ``_visit``.
+        """
+        nothing = to_arrow_schema(schema)
+
+        def answer_if_met(rows: pa.Table, block: pa.Table) -> pa.Table:
+            return answer(rows, block) if rows.num_rows and block.num_rows else nothing.empty_table()
+
+        met = self._meet(visits, F.col("_visit"), n_visits, self._within_reach(visits), columns)
+        return met.applyInArrow(answer_if_met, schema)
+
+    def _within_reach(self, visits: DataFrame) -> DataFrame:
+        """The visitors from one block come from one side, so the box around their balls cuts off a thin rim."""
+        axes = self._axes if self._metric is euclidean else self._axes[:-1]
+        if self._count <= 4 * BLOCK_ROWS or not 0 < len(axes) <= _MAX_WINDOW_AXES:
+            return self.points
+        reach = F.sqrt("_bound") * ROUNDING_MARGIN + _VANISHING_OFFSET
+        windows = visits.groupBy("_visit", "_from").agg(
+            *(F.min(F.col(axis) - reach).alias(f"_low{at}") for at, axis in enumerate(axes)),
+            *(F.max(F.col(axis) + reach).alias(f"_high{at}") for at, axis in enumerate(axes)),
+        )
+        windows, count = stage_counted(windows)
+        if count > _MAX_WINDOWS:
+            return self.points
+        inside = (F.col(axis).between(F.col(f"_low{at}"), F.col(f"_high{at}")) for at, axis in enumerate(axes))
+        return self.points.join(F.broadcast(windows), [F.col(BLOCK) == F.col("_visit"), *inside], "left_semi")
 
     def _with_group(self, rows: DataFrame) -> DataFrame:
         if not self._by:
@@ -242,22 +301,37 @@ class PointIndex:
         # If the block could be null, a join on it would test for that by routing twice, in two Python workers a task.
         return F.coalesce(F.arrow_udf(route, IntegerType())(*self._axes), F.lit(0))
 
-    def _ask(self, queries: DataFrame, limit: Column | None, question: _Question, reread: bool = False) -> DataFrame:
+    def _ask(
+        self,
+        queries: DataFrame,
+        limit: Column | None,
+        question: _Question,
+        name: str,
+        reread: bool,
+        report: Sequence[str | Column] = (),
+    ) -> DataFrame:
         first = self._ask_at_home(queries, F.lit(UNLIMITED) if limit is None else limit, question)
-        kept = [*queries.columns, "_answer"]
-        if self.n_blocks == 1:
-            return first.select(kept)
+        kept = list(report or dict.fromkeys([*queries.columns, name]))
+
+        def finished(rows: DataFrame, answer: str) -> DataFrame:
+            rows = rows.withColumn(name, F.expr(answer)).select(kept)
+            return stage(rows) if reread else rows
 
-        first = first.withColumn("_query", F.monotonically_increasing_id())
-        first, seen = stage_observed(first, visits=F.sum(F.size("_visits")))
+        if self.n_blocks == 1:
+            return finished(first, "_answer")
+
+        # Most queries are settled at home. Only the others store the state of their search.
+        is_open, state = F.size("_visits") > 0, F.struct(*first.columns, "_query")
+        first = first.withColumns({"_query": F.monotonically_increasing_id(), name: F.col("_answer")})
+        first = first.select(F.when(~is_open, F.struct(*kept)).alias("_done"), F.when(is_open, state).alias("_open"))
+        first, seen = stage_observed(first, visits=F.sum(F.array_size("_open._visits")))
+        settled, unsettled = (first.filter(F.isnotnull(part)).select(f"{part}.*") for part in ("_done", "_open"))
         if not seen["visits"]:
-            return first.select(kept)
+            return settled
 
-        settled, unsettled = first.filter("size(_visits) = 0"), first.filter("size(_visits) > 0")
         news = self._ask_elsewhere(unsettled, seen["visits"], question).filter(question.is_news)
         revised = unsettled.join(news.groupBy("_query").agg(F.expr(question.gather).alias("_more")), "_query", "left")
-        revised = revised.withColumn("_answer", F.expr(f"coalesce({question.combine}, _answer)"))
-        return settled.select(kept).unionByName(stage(revised.select(kept)) if reread else revised.select(kept))
+        return settled.unionByName(finished(revised, f"coalesce({question.combine}, _answer)"))
 
     def _ask_at_home(self, queries: DataFrame, limit: Column, question: _Question) -> DataFrame:
         """Adds the closest block's ``_answer``, the ``_bound`` that it leaves, and the blocks still to visit."""
@@ -269,23 +343,22 @@ class PointIndex:
             points, bound, tree = coordinates(rows, axes), rows["_bound"].to_numpy().copy(), shared.value
             found = search(points, bound)
             found, (who, leaf) = question.beyond(points, bound, found, tree, tree.leaves[home % len(tree.leaves)])
-            pair, visited = shared.blocks_of(leaf)
-            who, visited = who[pair[visited != home]], visited[visited != home]
-            order = np.argsort(who)
-            visits = list_column(who[order], pa.array(visited[order]), len(bound))
-            return with_columns(rows, carried, {"_bound": bound, "_answer": found, "_visits": visits})
+            who, visited = shared.visits(who, leaf, home)
+            onward = {"_visits": list_column(who, pa.array(visited), len(bound)), "_from": np.full(len(bound), home)}
+            return with_columns(rows, carried, {"_bound": bound, "_answer": found, **onward})
 
         def answer(rows: pa.Table, block: pa.Table) -> pa.Table:
             search, home = question.in_block(block, axes), block[BLOCK][0].as_py()
             return pa.concat_tables(answer_lot(lot, search, home) for lot in _in_lots(rows))
 
         schema = StructType(list(asked.schema)).add("_answer", question.answer_type)
-        schema.add("_visits", ArrayType(LongType()))
+        schema.add("_visits", ArrayType(LongType())).add("_from", LongType())
         if are_stored:
             blocks = group_into_tasks(asked, F.col(BLOCK), self.n_blocks)
             return blocks.applyInArrow(lambda block: answer(block, block), schema)
         closest = self._route(shared, lambda tree, points: tree.closest_leaf(points, metric))
-        return self._meet(asked, closest, staged_count(queries), question).applyInArrow(answer, schema)
+        met = self._meet(asked, closest, staged_count(queries), self.points, question.payload)
+        return met.applyInArrow(answer, schema)
 
     def _ask_elsewhere(self, unsettled: DataFrame, n_visits: int, question: _Question) -> DataFrame:
         axes = self._axes
@@ -298,13 +371,15 @@ class PointIndex:
             search = question.in_block(block, axes)
             return pa.concat_tables(answer_lot(lot, search) for lot in _in_lots(rows))
 
-        visits = unsettled.select("_query", *axes, "_bound", F.explode("_visits").alias("_visit"))
+        visits = unsettled.select("_query", *axes, "_bound", "_from", F.explode("_visits").alias("_visit"))
         schema = StructType().add("_query", LongType()).add("_answer", question.answer_type)
-        return self._meet(visits, F.col("_visit"), n_visits, question).applyInArrow(answer, schema)
+        return self.visit(visits, n_visits, question.payload, answer, schema)
 
-    def _meet(self, asked: DataFrame, block: Column, count: int, question: _Question) -> PandasCogroupedOps:
+    def _meet(
+        self, asked: DataFrame, block: Column, count: int, points: DataFrame, columns: Sequence[str]
+    ) -> PandasCogroupedOps:
         """Bring each block together with its queries. A block in high demand is copied to several tasks."""
-        points = self.points.select(BLOCK, *dict.fromkeys([*self._axes, *question.payload]))
+        points = points.select(*dict.fromkeys([BLOCK, *self._axes, *columns]))
         task, n_tasks = F.col(BLOCK), self.n_blocks
         copies = self._copies_needed(asked, block) if count > 4 * BLOCK_ROWS else np.ones(n_tasks, dtype=np.int64)
         asked = asked.withColumn(BLOCK, block)

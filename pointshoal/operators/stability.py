@@ -3,54 +3,176 @@
 The ladder of radii rises by a fixed ratio from the smallest core distance to the largest. A point takes part from
 the rung at which it becomes a core. On each rung the cores are pooled into lattice sites a quarter of the radius
 apart or less, so high rungs have few rows and all rungs together a few per point, however long the ladder is.
+
+Even those are never stored. A task climbs a whole band of rungs on a tile of the plane, and reports the fragments of
+clusters that it finds. Spark joins the fragments across the tiles, and points learn their cluster from their fragment.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pointshoal.functions.geometry import XY
+from pointshoal.kernels.arrays import coordinates, expand, group_codes, list_column
+from pointshoal.kernels.density import label_blocks
+from pointshoal.operators.clustering.blocks import group_blocks
 from pointshoal.operators.components import lowest_connected
-from pointshoal.operators.dbscan import dbscan
 from pointshoal.operators.nearest import nearest_among
 from pointshoal.operators.ranking import number_rows
 from pointshoal.operators.skew import Lookup
-from pointshoal.staging import release, stage, stage_observed
+from pointshoal.staging import release, stage, stage_counted, stage_observed
 
 # Points are pooled once per band of this many rungs, and only those pools once per rung.
 _BAND_RUNGS = 8
+# Sites of a band's lowest rung along a tile's side, which bounds its pools at any density. A power of two that
+# exceeds the band's widest radius, which is up to 64 such sites.
+_TILE_SITES = 512
 _SITE = ["rung", *XY]
 _CLUSTER = ["rung", "cluster_id"]
+_FRAGMENT = ["rung", "fragment"]
+_TILE = ["band", "tile_x", "tile_y"]
+_CLIMBED = pa.schema(
+    dict.fromkeys(["rung", "pool_rung"], pa.int32())
+    | dict.fromkeys(["fragment", "n_core", "site"], pa.int64())
+    | dict.fromkeys(XY, pa.float64())
+    | {"path": pa.list_(pa.int64())}
+)
 
 
 def _radius(rung: Column) -> Column:
     return F.pow(2.0, rung / 2)
 
 
+def _side(rung: Column) -> Column:
+    return F.pow(2.0, F.floor(rung / 2) - 2)
+
+
+def _band(rung: Column, low: int) -> Column:
+    return rung - (rung - low) % _BAND_RUNGS
+
+
+def _corner(value: Column, side: Column) -> Column:
+    nearest = F.rint(value / side) * side
+    return F.when(nearest > value, nearest - side).otherwise(nearest) + 0.0
+
+
+def _corners(values: np.ndarray, rung: np.ndarray, n_sites: int = 1) -> np.ndarray:
+    """``_corner`` within a task, for squares of ``n_sites`` of a rung's sites a side."""
+    side = np.ldexp(float(n_sites), rung // 2 - 2)
+    nearest = np.rint(values / side) * side
+    return np.where(nearest > values, nearest - side, nearest) + 0.0
+
+
 def _on_rung(rows: DataFrame, rung: Column) -> DataFrame:
     """The rows moved to their sites on a rung. The lattices are nested, so each cluster lies in one of the next."""
-    side = F.pow(2.0, F.floor(F.col("rung") / 2) - 2)
+    return rows.withColumn("rung", rung).withColumns({axis: _corner(F.col(axis), _side(F.col("rung"))) for axis in XY})
 
-    def corner(axis: str) -> Column:
-        nearest = F.rint(F.col(axis) / side) * side
-        return F.when(nearest > F.col(axis), nearest - side).otherwise(nearest) + 0.0
 
-    return rows.withColumn("rung", rung).withColumns({axis: corner(axis) for axis in XY})
+def _copy_to_tiles(pools: DataFrame) -> DataFrame:
+    """A row for each pool's own tile and for the lower ones within reach, so that any two neighbours meet in one."""
+    top, width = F.col("band") + (_BAND_RUNGS - 1), _side(F.col("band")) * _TILE_SITES
+    for axis in XY:
+        pools = pools.withColumn("reached", _corner(F.col(axis), _side(top)) - _radius(top))
+        tiles = F.array_distinct(F.array(_corner(F.col(axis), width), _corner(F.col("reached"), width)))
+        pools = pools.withColumn(f"tile_{axis}", F.explode(tiles))
+    return pools.drop("reached")
 
 
-def _pooled(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(_SITE).agg(F.min("id").alias("id"), F.sum("n_core").alias("n_core"))
+def _grouped(rows: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of the given rows for each combination of keys, and each row's place among those."""
+    table = pa.table({str(at): key[rows] for at, key in enumerate(keys)})
+    group = group_codes(table, table.column_names)
+    return rows[np.unique(group, return_index=True)[1]], group
 
 
-def _clusters(sites: DataFrame, min_cluster_size: int) -> DataFrame:
+def _climb_tiles(pools: pa.Table, low: int, radii: np.ndarray, min_cluster_size: int) -> pa.Table:
+    """Connect the sites of some tiles on each rung of their band. A row names a ``fragment`` and is of three kinds:
+
+    * the fragment itself, with a place ``x, y`` in it, its ``n_core`` and its ``path`` of fragments up the band;
+    * a ``site`` of it that other tiles see too;
+    * a pool ``pool_rung, x, y`` that lies in it and in no reported fragment below.
+
+    Fragments that are whole and too small for a cluster are reported only on the band's top rung.
+    """
+    pools = pools.sort_by("id")
+    band, pool_rung, n_core = (pools[name].to_numpy() for name in ("band", "rung", "n_core"))
+    ids, tile = pools["id"].to_numpy().astype(np.int64), group_codes(pools, _TILE)
+    places, origin = coordinates(pools, XY), coordinates(pools, _TILE[1:])
+    own, top = _corners(places, band, _TILE_SITES), np.minimum(band + _BAND_RUNGS, low + len(radii)) - 1
+    at_home = (own == origin).all(axis=0)
+    paths, entry, found = np.zeros((len(ids), _BAND_RUNGS), dtype=np.int64), top.copy(), []
+
+    def report(rows: np.ndarray, rung: np.ndarray, **columns: pa.Array | np.ndarray) -> None:
+        found.append(pa.table({"rung": rung[rows], "fragment": paths[rows, rung[rows] - band[rows]], **columns}))
+
+    for step in reversed(range(_BAND_RUNGS)):
+        rung = np.minimum(band + step, top)
+        radius, sites = radii[rung - low], _corners(places, rung)
+        reached = _corners(sites - radius, band, _TILE_SITES)
+        is_seen, is_shared = ((own == origin) | (reached == origin)).all(axis=0), (reached != own).any(axis=0)
+        rows = np.flatnonzero(is_seen & (pool_rung <= rung) & (band + step <= top))
+        if not len(rows):
+            continue
+        heads, site = _grouped(rows, tile, *sites)
+        block, limit, names = _grouped(heads, tile)[1], (radius * radius)[heads], ids[heads]
+        _, member, fragments = label_blocks(block, sites[:, heads], names, limit, np.ones_like(heads), None)
+        names[member] = fragments
+        paths[rows, step] = names[site]
+        shared = heads[is_shared[heads]]
+        report(shared, rung, site=ids[shared])
+
+        heads, fragment = _grouped(rows, tile, paths[:, step])
+        size = np.bincount(fragment, (n_core * at_home)[rows]).astype(np.int64)
+        matters = (size >= min_cluster_size) | (np.bincount(fragment, is_shared[rows]) > 0) | (rung == top)[heads]
+        heads, rows = heads[matters], rows[matters[fragment]]
+        entry[rows] = rung[rows]
+        owner, above = expand(np.full(len(heads), step), (top - rung + 1)[heads])
+        path = list_column(owner, pa.array(paths[heads[owner], above]), len(heads))
+        report(heads, rung, x=sites[0, heads], y=sites[1, heads], n_core=size[matters], path=path)
+
+    rows = np.flatnonzero(at_home)
+    rows = rows[np.argsort(paths[rows, (entry - band)[rows]])]
+    report(rows, entry, x=places[0, rows], y=places[1, rows], pool_rung=pool_rung[rows])
+    return pa.concat_tables([_CLIMBED.empty_table(), *found], promote_options="default")
+
+
+def _climb(cores: DataFrame, low: int, high: int, min_cluster_size: int) -> tuple[DataFrame, DataFrame]:
+    """The fragments, each with the lowest id of its whole cluster as ``cluster_id``, and the pools that enter them."""
+    rung = F.col("rung")
+    band_starts = F.sequence(_band(rung, low), F.lit(high), F.lit(_BAND_RUNGS))
+    in_bands = _on_rung(cores.withColumn("start", F.explode(band_starts)), F.greatest("start", "rung"))
+    pools, n_pools = stage_counted(in_bands.groupBy(_SITE).agg(F.min("id").alias("id"), F.count("*").alias("n_core")))
+    ladder = cores.sparkSession.range(low, high + 1, numPartitions=1)
+    radii = ladder.select(_radius(F.col("id"))).toArrow()[0].to_numpy()
+    tiles = group_blocks(_copy_to_tiles(pools.withColumn("band", _band(rung, low))), _TILE, n_pools)
+    schema = from_arrow_schema(_CLIMBED)
+    climbed = stage(tiles.applyInArrow(lambda rows: _climb_tiles(rows, low, radii, min_cluster_size), schema))
+
+    shared = climbed.filter("site IS NOT NULL").groupBy("rung", "site").agg(F.collect_set("fragment").alias("seen"))
+    links = shared.filter("size(seen) > 1").selectExpr("rung", "array_min(seen) AS src", "explode(seen) AS dst")
+    roots = lowest_connected(links.distinct(), ["rung"], contracted=True).withColumnRenamed("vertex", "fragment")
+    fragments = Lookup(roots, _FRAGMENT).join(climbed.filter("n_core IS NOT NULL"), "left")
+    fragments = fragments.select(*_FRAGMENT, *XY, "n_core", "path", F.coalesce("root", "fragment").alias("cluster_id"))
+    return stage(fragments), climbed.filter("pool_rung IS NOT NULL").select(*_FRAGMENT, "pool_rung", *XY)
+
+
+def _clusters(fragments: DataFrame, first_pools: DataFrame, min_cluster_size: int) -> DataFrame:
     """Each large enough cluster of each rung, with a unique ``node`` and the node of its ``parent`` on the next."""
-    clusters = sites.groupBy(_CLUSTER).agg(F.sum("n_core").alias("n_core"), F.min(F.struct("id", *XY)).alias("first"))
+    first = F.min(F.struct(*XY, F.get("path", 1).alias("fragment"))).alias("first")
+    clusters = fragments.groupBy(_CLUSTER).agg(F.sum("n_core").alias("n_core"), first)
     clusters = clusters.filter(F.col("n_core") >= min_cluster_size).select(*_CLUSTER, "n_core", "first.*")
-    clusters = stage(clusters.withColumn("node", F.monotonically_increasing_id()))
-    above = _on_rung(clusters.select("node", *_SITE), F.col("rung") + 1).join(sites, _SITE).select("node", *_CLUSTER)
-    parents = Lookup(clusters.select(*_CLUSTER, F.col("node").alias("parent")), _CLUSTER).join(above)
-    return stage(clusters.join(parents.select("node", "parent"), "node", "left"))
+    clusters = Lookup(clusters.withColumn("node", F.monotonically_increasing_id()), _CLUSTER)
+    above = _on_rung(clusters.table.select("node", "fragment", *_SITE), F.col("rung") + 1)
+    next_band = first_pools.filter("pool_rung = rung").drop("pool_rung")
+    in_next_band = above.filter("fragment IS NULL").drop("fragment").join(next_band, _SITE)
+    nodes = clusters.renamed(fragment="upper").join(fragments.select(*_CLUSTER, "fragment"))
+    nodes = nodes.selectExpr(*_FRAGMENT, "node AS parent").distinct()
+    parents = above.unionByName(in_next_band).join(nodes, _FRAGMENT).select("node", "parent")
+    return stage(clusters.table.select(*_CLUSTER, "n_core", "node").join(parents, "node", "left"))
 
 
 def _branches(clusters: DataFrame) -> DataFrame:
@@ -62,7 +184,7 @@ def _branches(clusters: DataFrame) -> DataFrame:
     branches = chained.groupBy(F.coalesce("root", "node")).agg(
         F.sum(F.col("n_core") * span).alias("stability"),
         F.min_by("node", "rung").alias("node"),
-        F.max(F.struct(*_CLUSTER, "id", "parent")).alias("top"),
+        F.max(F.struct(*_CLUSTER, "parent")).alias("top"),
     )
     return stage(branches.select("node", "stability", "top.*"))
 
@@ -86,6 +208,23 @@ def _winners(branches: DataFrame) -> DataFrame:
             return judged.filter("stability >= if_split")
 
 
+def _choices(fragments: DataFrame, first_pools: DataFrame, winners: DataFrame, low: int, high: int) -> DataFrame:
+    """Each fragment's ``choice``: the widest winner that holds it, which contains all others that do."""
+    rung, widest = F.col("rung"), F.max("choice").alias("choice")
+    choice = F.struct(_radius(rung).alias("eps"), F.col("cluster_id").alias("anchor"), "stability").alias("choice")
+    won = Lookup(winners.select(*_CLUSTER, choice), _CLUSTER).join(fragments).select(*_FRAGMENT, "choice")
+    asking = fragments.withColumn("asker", F.struct(*_FRAGMENT))
+    on_path = asking.select("asker", "rung", F.posexplode("path").alias("step", "fragment"))
+    on_path = on_path.withColumn("rung", rung + F.col("step")).join(won, _FRAGMENT).select("asker.*", "choice")
+    in_band = Lookup(on_path.groupBy(_FRAGMENT).agg(widest), _FRAGMENT)
+
+    won_pools = Lookup(in_band.join(first_pools).selectExpr("pool_rung AS rung", *XY, "choice"), _SITE)
+    next_band = _band(rung, low) + _BAND_RUNGS
+    band_starts = F.explode(F.sequence(next_band, F.lit(high), F.lit(_BAND_RUNGS)))
+    above = won_pools.join(_on_rung(asking.filter(next_band <= high), band_starts)).select("asker.*", "choice")
+    return stage(in_band.table.unionByName(above).groupBy(_FRAGMENT).agg(widest).select(*_FRAGMENT, "choice.*"))
+
+
 def stable_clusters(
     points: DataFrame, min_points: int = 4, min_cluster_size: int = 10, *, id_col: str = "point_id"
 ) -> DataFrame:
@@ -96,26 +235,20 @@ def stable_clusters(
     between cores are measured between their sites, which is off by a third of the radius at most.
     """
     distance = F.sqrt(F.get("neighbours", min_points - 1)["squared"])
-    cores = nearest_among(points, min_points, id_col=id_col).filter(distance.isNotNull())
-    cores = cores.select(F.col(id_col).alias("id"), *XY, F.ceil(2 * F.log2(distance)).cast("int").alias("rung"))
+    cores = nearest_among(points, min_points, id_col=id_col, measures={"_reach": distance}).dropna(subset="_reach")
+    cores = cores.select(F.col(id_col).alias("id"), *XY, F.ceil(2 * F.log2("_reach")).cast("int").alias("rung"))
     cores, ladder = stage_observed(cores, low=F.min("rung"), high=F.max("rung"))
     low, high = ladder["low"] or 0, ladder["high"] or 0
-
-    rung = F.col("rung")
-    band = rung - (rung - low) % _BAND_RUNGS
-    band_starts = F.transform(F.sequence(band, F.lit(high), F.lit(_BAND_RUNGS)), lambda start: F.greatest(start, rung))
-    in_bands = _on_rung(cores.fillna({"rung": low}), F.explode(band_starts))
-    pools = stage(_pooled(in_bands.withColumn("n_core", F.lit(1)))).withColumn("pool", F.struct(*_SITE))
-    on_rungs = _on_rung(pools, F.explode(F.sequence(rung, F.least(band + _BAND_RUNGS - 1, F.lit(high)))))
-    sites = stage(dbscan(stage(_pooled(on_rungs).withColumn("eps", _radius(rung))), "eps", 1, id_col="id"))
-
-    # The widest winner that holds a point contains all others that do, and overrules them.
-    winners = _winners(_branches(_clusters(sites, min_cluster_size)))
-    choice = F.struct(_radius(rung).alias("eps"), F.col("id").alias("anchor"), "stability").alias("choice")
-    won_sites = Lookup(winners.select(*_CLUSTER, choice), _CLUSTER).join(sites).select(*_SITE, "choice")
-    won_pools = Lookup(won_sites, _SITE).join(on_rungs).select("pool.*", "choice")
-    members = Lookup(won_pools, _SITE).join(in_bands).groupBy("id").agg(F.max("choice").alias("choice"))
-    members = stage(members.select(F.col("id").alias(id_col), "choice.*"))
-    numbers = number_rows(members.select("anchor").distinct(), ["anchor"], "cluster_id")
-    labels = points.select(id_col).join(Lookup(numbers, ["anchor"]).join(members), id_col, "left")
+    cores = cores.fillna({"rung": low})
+
+    fragments, pools = _climb(cores, low, high, min_cluster_size)
+    first_pools = pools.filter(_band(F.col("pool_rung"), low) == F.col("pool_rung"))
+    winners = _winners(_branches(_clusters(fragments, first_pools, min_cluster_size)))
+    choices = _choices(fragments, first_pools, winners, low, high)
+    numbers = Lookup(number_rows(choices.select("anchor").distinct(), ["anchor"], "cluster_id"), ["anchor"])
+    label = F.struct("eps", "cluster_id", "stability").alias("label")
+    won_pools = Lookup(numbers.join(choices).select(*_FRAGMENT, label), _FRAGMENT).join(pools)
+    members = Lookup(won_pools.selectExpr("pool_rung AS rung", *XY, "label"), _SITE).join(_on_rung(cores, cores.rung))
+    members = members.groupBy("id").agg(F.max("label").alias("label")).select(F.col("id").alias(id_col), "label.*")
+    labels = points.select(id_col).join(members, id_col, "left")
     return labels.fillna({"cluster_id": 0}).select(id_col, "cluster_id", "eps", "stability")
