@@ -48,6 +48,8 @@ _LABEL_SCHEMA = "point_id long, anchor_id long, flag string, changed_in string"
 
 # Points without a position are spread over this many blocks at infinity, where they stay noise.
 _BLOCKS_AT_INFINITY = 1 << 20
+# From this many edits per stored position on, clustering anew costs less than working out what they change.
+REBUILD_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -115,6 +117,20 @@ class _Load:
         return label_home_rows(rows, names, "anchor_id", self.rule).withColumn("changed_in", F.lit(self.batch))
 
 
+class _Rebuild(_Load):
+    """All that each table holds after a large batch."""
+
+    def blocks(self) -> DataFrame:
+        self.tables.positions.compact()
+        return self._clustered(self._copies(self.tables.positions.read()))
+
+    def labels(self) -> DataFrame:
+        before = self.tables.labels.read().toDF("point_id", "old_anchor_id", "old_flag", "old_changed_in")
+        changed_in = F.expr("if(anchor_id <=> old_anchor_id AND flag <=> old_flag, old_changed_in, changed_in)")
+        labels = super().labels().join(before, "point_id", "left").withColumn("changed_in", changed_in)
+        return labels.select("point_id", "anchor_id", "flag", "changed_in").dropDuplicates(["point_id"])
+
+
 class _Update(_Load):
     """What a later batch changes in each table."""
 
@@ -172,6 +188,8 @@ class ClusterStore:
     An update clusters the blocks that it touches, merges the fragments of the clusters whose links it alters, and
     relabels only those blocks and the ones in which a cluster's name changed. Clusters are named by their lowest
     core id, ``anchor_id``, which unlike a running number stays the same when others come and go.
+
+    A batch of at least ``REBUILD_SHARE`` of the store has all points clustered anew, with the same result.
     """
 
     def __init__(self, spark: SparkSession, path: str, eps: float, min_points: int = 4):
@@ -218,9 +236,14 @@ class ClusterStore:
         tables, batch = self._tables, self._tables.positions.last_batch()
         if batch == tables.labels.last_batch():
             return
-        step = (_Load if tables.positions.is_new(before=batch) else _Update)(tables, self._rule, batch)
+        if tables.positions.is_new(before=batch):
+            step, write = _Load(tables, self._rule, batch), DeltaTable.append
+        elif tables.positions.growth(batch) >= REBUILD_SHARE:
+            step, write = _Rebuild(tables, self._rule, batch), DeltaTable.replace
+        else:
+            step, write = _Update(tables, self._rule, batch), DeltaTable.append
         with scratch_scope(self._spark):
-            tables.blocks.append(batch, step.blocks)
-            tables.links.append(batch, step.links)
-            tables.extents.append(batch, step.extents)
-            tables.labels.append(batch, step.labels)
+            write(tables.blocks, batch, step.blocks)
+            write(tables.links, batch, step.links)
+            write(tables.extents, batch, step.extents)
+            write(tables.labels, batch, step.labels)

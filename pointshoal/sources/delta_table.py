@@ -23,6 +23,8 @@ MAX_DELTAS = 8
 PAGE_ROWS = 2_000
 
 _MERGED, _MERGED_SINCE = "_merged", "_since"
+# Ends the name of a folder whose batch replaces the whole table.
+_WHOLE = ".whole"
 # An empty file whose name goes on with the number of rows in its folder.
 _ROW_COUNT = "_rows-"
 
@@ -35,13 +37,18 @@ def check_batch_name(batch: int | str) -> None:
 class _Folder(NamedTuple):
     number: int
     batch: str
+    is_whole: bool = False
+
+    @classmethod
+    def named(cls, number: int, name: str) -> _Folder:
+        return cls(number, name.removesuffix(_WHOLE), name.endswith(_WHOLE))
 
     @property
     def first_covered(self) -> int:
         """The number from which on this folder stands for all earlier ones."""
         if self.batch.startswith(_MERGED_SINCE):
             return int(self.batch.removeprefix(_MERGED_SINCE))
-        return 0 if self.batch == _MERGED else self.number
+        return 0 if self.is_whole or self.batch == _MERGED else self.number
 
 
 @dataclass(frozen=True)
@@ -51,6 +58,7 @@ class DeltaTable:
     Keys are never null. A row whose ``live_col`` is null only records that its key has gone. Keys named in
     ``partition_by`` get a subfolder per value. Finished folders are never changed, so readers always see whole
     batches. Those before the last ``_merged`` one may be deleted, as may those from ``n`` up to a ``_since<n>``.
+    A folder ``<number>.<batch>.whole`` replaces all earlier rows, and so counts as a ``_merged`` one too.
     """
 
     spark: SparkSession
@@ -84,6 +92,22 @@ class DeltaTable:
             self._merge_if_due()
             self._write(str(batch), changed())
 
+    def replace(self, batch: int | str, rows: Callable[[], DataFrame]) -> None:
+        """``append`` after which the table holds nothing but ``rows()``."""
+        check_batch_name(batch)
+        if self.written_in(batch) is None:
+            self._write(f"{batch}{_WHOLE}", rows())
+
+    def compact(self) -> None:
+        """Put the current rows into one folder, from which they are read without a join."""
+        if len(self._needed()) > 1:
+            self._write(_MERGED, self.read())
+
+    def growth(self, batch: int | str) -> float:
+        """The rows that a finished batch wrote, per row of the folders that were needed before it."""
+        own = (folder for folder in self._folders() if folder.batch == str(batch) and self._is_finished(folder))
+        return sum(map(self._n_rows, own)) / max(sum(map(self._n_rows, self._needed(batch))), 1)
+
     def _merge_if_due(self) -> None:
         """A folder is merged only with later ones that weigh as much, so a row is seldom written again.
 
@@ -109,9 +133,9 @@ class DeltaTable:
             rows = rows.join(latest, list(self.keys), "left").filter("_version = coalesce(_latest, 0)")
         return rows.select(versions[0].columns[:-1])
 
-    def _write(self, batch: str, rows: DataFrame) -> None:
+    def _write(self, name: str, rows: DataFrame) -> None:
         rows = rows.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.keys)
-        folder = _Folder(max((folder.number + 1 for folder in self._folders()), default=0), batch)
+        folder = _Folder.named(max((folder.number + 1 for folder in self._folders()), default=0), name)
         written, location = Observation(), self._location(folder)
         writer = rows.observe(written, F.count("*").alias("n")).write.partitionBy(*self.partition_by)
         writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(location)
@@ -124,8 +148,8 @@ class DeltaTable:
         return self._open(folder).count()
 
     def _folders(self) -> list[_Folder]:
-        names = (name.split(".") for name in filesystem.child_names(self.spark, self.path))
-        return sorted(_Folder(int(number), batch) for number, batch in names)
+        names = (name.split(".", 1) for name in filesystem.child_names(self.spark, self.path))
+        return sorted(_Folder.named(int(number), name) for number, name in names)
 
     def _needed(self, before: int | str | None = None) -> list[_Folder]:
         """The finished folders that no later one stands for."""
@@ -138,7 +162,7 @@ class DeltaTable:
         return needed
 
     def _location(self, folder: _Folder) -> str:
-        return f"{self.path}/{folder.number:09d}.{folder.batch}"
+        return f"{self.path}/{folder.number:09d}.{folder.batch}{_WHOLE if folder.is_whole else ''}"
 
     def _is_finished(self, folder: _Folder) -> bool:
         return filesystem.is_finished(self.spark, self._location(folder))

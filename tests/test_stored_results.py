@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointshoal import staging
+from pointshoal.jobs import cluster_store
 from pointshoal.jobs.cluster_store import ClusterStore
 from pointshoal.jobs.point_table import merge_changes
 from pointshoal.operators.relational import small_frame
@@ -183,3 +184,33 @@ def test_random_edits_across_block_corners_survive_a_stop_at_every_table(spark,
     ids, labels = list(cloud), brute_force.dbscan(brute_force.squared_distances(np.array([*cloud.values()])) <= 1, 3)
     expected = [(at, ids[labels.index((own, "core"))] if own else None, flag) for at, (own, flag) in zip(ids, labels)]
     assert rows_of(store.labels().drop("changed_in")) == expected
+
+
+def test_a_large_batch_gives_the_labels_of_an_update_for_less_work_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    cloud, write = np.random.default_rng(7).uniform(0, 70, (6_000, 2)).tolist(), DeltaTable._write
+    upserts = point_frame(spark, [(NAN, 0), *cloud[3_000:]], first_id=2_900)
+    deletes = small_frame(spark, "point_id long", zip(range(50)))
+
+    def write_or_stop(table, name, rows):
+        if Path(table.path).name == "labels":
+            raise InterruptedError
+        write(table, name, rows)
+
+    def after_the_batch(name):
+        store = ClusterStore(spark, f"{tmp_path}/{name}", eps=1, min_points=3)
+        store.update("load", point_frame(spark, cloud[:3_000]))
+        loaded = rows_of(store.labels())
+        with counted_work(spark, tmp_path / f"{name}-log") as work:
+            with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+                broken.setattr(DeltaTable, "_write", write_or_stop)
+                store.update("large", upserts, deletes)
+            assert rows_of(store.labels()) == loaded
+            store.update("large", upserts, deletes)
+        store.update("small", point_frame(spark, [(32, 32), (32.5, 32), (31.5, 32)], first_id=60))
+        return rows_of(store.labels()), work["read"] + work["shuffled"] + work["written"]
+
+    rebuilt, rebuild_rows = after_the_batch("rebuilt")
+    monkeypatch.setattr(cluster_store, "REBUILD_SHARE", float("inf"))
+    updated, update_rows = after_the_batch("updated")
+    assert rebuilt == updated and {row[3] for row in rebuilt} == {"load", "large", "small"}
+    assert rebuild_rows < update_rows
