@@ -6,6 +6,9 @@ the best rank inside them, so a dense point passes over all sparser regions howe
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +16,9 @@ from pointshoal.functions.geometry import XY, is_finite, require_positive
 from pointshoal.kernels.metrics import lower_rank
 from pointshoal.operators.components import lowest_connected
 from pointshoal.operators.grid import distinct_points
-from pointshoal.operators.point_index import PointIndex
-from pointshoal.operators.radius import radius_digest
+from pointshoal.operators.point_index import BLOCK, PointIndex
 from pointshoal.operators.ranking import number_rows
-from pointshoal.operators.relational import Passengers
+from pointshoal.operators.relational import TASK, Passengers, group_into_tasks
 from pointshoal.operators.skew import Lookup
 from pointshoal.staging import stage
 
@@ -26,24 +28,48 @@ _RANK_SCALE = 2.0**-900
 _ADDED = ("n_neighbours", "leader_id", "leader_distance", "cluster_id")
 
 
-def _with_leaders(points: DataFrame, eps: float) -> DataFrame:
-    """Each position with its lowest id as ``vertex``, ``n_neighbours``, and that point's ``leader``."""
-    positions = stage(distinct_points(points, id_col="vertex"))
-    near = radius_digest(positions.select("vertex", *XY), positions, eps, weight="n_points", nearest=False)
-    counts = stage(near.groupBy("vertex", *XY).agg(F.sum("near_n_points").alias("n_neighbours")))
-    ordered = counts.orderBy(F.desc("n_neighbours"), "vertex")
+def _with_leaders(points: DataFrame, eps: float) -> tuple[DataFrame, int]:
+    """Each position with its lowest id as ``vertex``, ``n_neighbours``, that point's ``leader`` and its ``BLOCK``.
+
+    The second result is the number of blocks.
+    """
+    kept = ["vertex", *XY, "n_neighbours"]
+    index = PointIndex(stage(distinct_points(points, id_col="vertex")), XY, weight="n_points")
+    counts = index.weight_within(index.points, F.lit(float(eps) * eps), "n_neighbours", reread=True)
+    ordered = counts.select(kept).orderBy(F.desc("n_neighbours"), "vertex")
     ranked = stage(ordered.withColumn("rank", F.monotonically_increasing_id() * _RANK_SCALE))
     index = PointIndex(ranked, [*XY, "rank"], payload=["vertex"], metric=lower_rank)
-    return stage(index.nearest(index.points).select(*counts.columns, F.get("neighbours", 0).alias("leader")))
+    return index.nearest(index.points, report=[*kept, F.get("neighbours", 0).alias("leader"), BLOCK]), index.n_blocks
+
+
+def _follow_within_block(rows: pa.Table) -> pa.Table:
+    """Move each ``end`` along its chain, up to the peak or to the first point in another block, where it ``leaves``."""
+    onward = pc.index_in(rows["end"], value_set=rows["vertex"].combine_chunks())
+    last = pc.coalesce(onward, pa.array(np.arange(rows.num_rows, dtype=np.int32))).to_numpy()
+    for _ in range(rows.num_rows.bit_length()):
+        last = last[last]
+    moved = rows.drop_columns([BLOCK, TASK, "end"]).append_column("end", rows["end"].take(last))
+    return moved.append_column("leaves", onward.is_null())
 
 
-def _with_clusters(positions: DataFrame, separation: float, min_points: int) -> DataFrame:
-    """Chains of close leaders form trees, each with one peak, so components find the peaks at any depth."""
+def _with_clusters(positions: DataFrame, n_blocks: int, separation: float, min_points: int) -> DataFrame:
+    """Chains of close leaders form trees, each with one peak, so components find the peaks at any depth.
+
+    Blocks follow their own stretches first, which leaves only the points at which a chain enters a block.
+    """
     follows = F.coalesce(F.col("leader.squared") <= separation * separation, F.lit(False))
-    trees = lowest_connected(positions.filter(follows).selectExpr("vertex AS src", "leader.vertex AS dst"))
-    placed = stage(positions.join(trees, "vertex", "left").withColumn("root", F.coalesce("root", "vertex")))
-    peaks = placed.filter(~follows & (F.col("n_neighbours") >= min_points)).select("root", "vertex")
-    return Lookup(number_rows(peaks, ["vertex"], "cluster_id").drop("vertex"), ["root"]).join(placed, "left")
+    positions = positions.withColumn("end", F.when(follows, F.col("leader.vertex")).otherwise(F.col("vertex")))
+    schema = positions.drop(BLOCK).withColumn("leaves", F.lit(False)).schema
+    placed = stage(group_into_tasks(positions, F.col(BLOCK), n_blocks).applyInArrow(_follow_within_block, schema))
+    entries = Lookup(placed.filter("leaves").select(F.col("end").alias("src")).distinct(), ["src"])
+    stretches = entries.join_unsalted(placed.select("vertex", "end").toDF("src", "dst"), "left_semi")
+    trees = stage(lowest_connected(stretches, contracted=True))
+
+    peaks = placed.filter(~follows & (F.col("n_neighbours") >= min_points)).select("vertex")
+    peaks = stage(number_rows(peaks, ["vertex"], "cluster_id"))
+    on_the_way = Lookup(trees.join(peaks, "vertex").drop("vertex"), ["root"]).join(trees).drop("root")
+    numbers = Lookup(peaks.unionByName(on_the_way).distinct().withColumnRenamed("vertex", "end"), ["end"])
+    return numbers.join(placed, "left").drop("end", "leaves")
 
 
 def density_peak_clusters(
@@ -59,10 +85,11 @@ def density_peak_clusters(
     Points of other peaks get cluster 0. So do rows without finite coordinates, which have no neighbours or leader.
     """
     require_positive("separation", separation)
+    require_positive("radius", eps)
     own = Passengers(points, XY)
     rows = own.rows.withColumn("id", own.rows[points.columns.index(id_col)])
-    positions = _with_leaders(rows.select(F.col("id").alias("vertex"), *XY), eps)
-    positions = Lookup(_with_clusters(positions, separation, min_points).drop("root"), XY)
+    positions, n_blocks = _with_leaders(rows.select(F.col("id").alias("vertex"), *XY), eps)
+    positions = Lookup(_with_clusters(positions, n_blocks, separation, min_points), XY)
     labelled = positions.join(rows.filter(is_finite(*XY)))
 
     # The first point of a position leads all others there.

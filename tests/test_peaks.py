@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 
 from pointshoal import dbscan, density_peak_clusters
-from pointshoal.operators import point_index
+from pointshoal.operators import components, point_index
 from tests import brute_force
-from tests.support import INF, NAN, point_frame, rows_of
+from tests.support import INF, NAN, even_cloud, point_frame, rows_of
 
 ADDED = ("point_id", "n_neighbours", "leader_id", "leader_distance", "cluster_id")
 
@@ -51,3 +51,15 @@ def test_unusable_rows_and_other_columns_stay_and_no_rows_give_none(spark):
         (4, 0, None, None, 0, "own"),
     ]
     assert density_peak_clusters(point_frame(spark, []), 1, 1).collect() == []
+
+
+def test_only_chains_that_cross_blocks_are_joined_by_spark(spark, monkeypatch):
+    sizes, connect = [], components.lowest_connected
+
+    def recording(edges, **options):
+        sizes.append(edges.count())
+        return connect(edges, **options)
+
+    monkeypatch.setattr("pointshoal.operators.peaks.lowest_connected", recording)
+    assert density_peak_clusters(even_cloud(spark, 20_000, 12), 0.25, 0.5).filter("cluster_id > 0").count() == 20_000
+    assert 0 < sum(sizes) < 2_000
