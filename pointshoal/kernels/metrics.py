@@ -50,7 +50,17 @@ def lower_rank(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.where(low[-1] < 0, _without_last_axis(low, high), np.inf)
 
 
-def first_octant(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Admits only offsets with ``0 <= dy <= dx`` and ``dx > 0`` on the last two axes."""
-    admissible = (high[-1] >= 0) & (high[-2] > 0) & (high[-2] >= low[-1])
-    return np.where(admissible, euclidean(low, high), np.inf)
+def _octant(steep: bool, leftward: bool) -> Metric:
+    """Admits only offsets with ``0 <= dy <= dx`` and ``dx > 0`` on the last two axes, or a mirror image of these."""
+    along, across = (-1, -2) if steep else (-2, -1)
+
+    def metric(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        least, most = ((-high[-2], low[-1]), (-low[-2], high[-1])) if leftward else (low, high)
+        admissible = (most[across] >= 0) & (most[along] > 0) & (most[along] >= least[across])
+        return np.where(admissible, euclidean(low, high), np.inf)
+
+    return metric
+
+
+first_octant = _octant(False, False)
+UPPER_OCTANTS = (first_octant, _octant(True, False), _octant(True, True), _octant(False, True))

@@ -81,9 +81,10 @@ def density_validity(labels: DataFrame, eps: float, min_points: int = 4, *, id_c
     radius would split or fuse it. The last two are null if there is only one cluster.
     """
     labels = stage(labels.select(id_col, *XY, "cluster_id"))
-    cores, n_parts = core_positions(labels, eps, min_points, id_col)
-    cores = stage(cores.join(labels.filter("cluster_id > 0").select(F.col(id_col).alias("id"), "cluster_id"), "id"))
-    links = position_forest(cores, n_parts, eps, min_points).groupBy(F.col("id_a").alias("id")).max("weight")
+    index = core_positions(labels, eps, min_points, id_col)
+    members = labels.filter("cluster_id > 0").select(F.col(id_col).alias("id"), "cluster_id")
+    cores = stage(index.points.join(members, "id"))
+    links = position_forest(index.holding(cores), eps, min_points).groupBy(F.col("id_a").alias("id")).max("weight")
     inside = cores.join(links.toDF("id", "weight"), "id", "left").groupBy("cluster_id")
     inside = inside.agg(
         F.sum("n_points").alias("n_core"), F.max(F.greatest("weight", "core_distance")).alias("sparseness")

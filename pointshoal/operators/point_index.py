@@ -10,6 +10,7 @@ several blocks that share the leaf's box: leaf ``i`` of ``n`` has the blocks ``i
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
@@ -212,6 +213,27 @@ class PointIndex:
             return queries.withColumn(name, F.lit(0).cast("long"))
         return self._ask(queries, limit, _Weight([self._weight]), name, reread)
 
+    def holding(self, points: DataFrame) -> PointIndex:
+        """The same blocks for neighbour searches among some of the stored points, which may have gained columns."""
+        other = copy.copy(self)
+        other.points, other._weight = points, None
+        return other
+
+    def in_each_block(self, work: Callable[[pa.Table, Callable], pa.Table], schema: StructType) -> DataFrame:
+        """Call ``work(points, onward)`` on each block.
+
+        ``onward(queries, bound, metric)`` gives the pairs (query, other block) in which a search has to go on.
+        """
+        shared = self._tree
+
+        def run(block: pa.Table) -> pa.Table:
+            def onward(queries: np.ndarray, bound: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
+                return shared.visits(*_stacked(shared.value.search(queries, bound, metric)), block[BLOCK][0].as_py())
+
+            return work(block, onward)
+
+        return group_into_tasks(self.points, F.col(BLOCK), self.n_blocks).applyInArrow(run, schema)
+
     def visit(
         self,
         visits: DataFrame,

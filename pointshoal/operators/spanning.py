@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pointshoal.functions.geometry import XY, double_sql, require_positive, squared_limit_sql
+from pointshoal.kernels.arrays import coordinates
 from pointshoal.kernels.graph import grow_forest
-from pointshoal.kernels.metrics import first_octant
+from pointshoal.kernels.kdtree import BlockSearch
+from pointshoal.kernels.metrics import UPPER_OCTANTS
 from pointshoal.operators.components import between_roots, lowest_connected
 from pointshoal.operators.grid import distinct_points
 from pointshoal.operators.point_index import BLOCK, PointIndex
@@ -23,9 +29,9 @@ TASK_EDGES = 500_000
 
 _EDGE = ["weight", "id_a", "id_b"]
 _CONTRACTED = "weight double, id_a long, id_b long, src long, dst long"
-
-# Reflections that bring each of the four upper octants onto the first one.
-_UPPER_OCTANTS = "stack(4, 0, x, y, 1, y, x, 2, y, -x, 3, -x, y) AS (octant, along, across)"
+_CORE = ["id", "core_distance", BLOCK, *XY]
+_LINK = "src long, dst long, weight double, src_part int, dst_part int"
+_VISIT = f"id long, core_distance double, {BLOCK} int, x double, y double, octant long, _bound double, _visit long"
 
 
 def _contract_part(edges: pa.Table) -> pa.Table:
@@ -78,42 +84,81 @@ def minimum_spanning_forest(edges: DataFrame, n_parts: int) -> DataFrame:
     return union_all(forest).select("id_a", "id_b", "weight")
 
 
-def core_positions(points: DataFrame, max_distance: float, min_points: int, id_col: str) -> tuple[DataFrame, int]:
-    """The positions that become core within ``max_distance``, and the number of compact parts they are put in.
+def core_positions(points: DataFrame, max_distance: float, min_points: int, id_col: str) -> PointIndex:
+    """An index of the positions that become core within ``max_distance``.
 
-    Columns: ``id`` (the lowest), ``x, y, n_points``, ``core_distance`` and ``part``.
+    Its points have ``id`` (the lowest), ``x, y, n_points`` and ``core_distance``.
     """
     require_positive("max_distance", max_distance)
     positions = stage(distinct_points(points, id_col=id_col).withColumnRenamed(id_col, "id"))
     index = PointIndex(positions, XY, payload=["n_points"])
-    found = index.nearest(index.points, min_points, _limit(max_distance)).withColumnRenamed(BLOCK, "part")
     each_point = f"flatten(transform(neighbours, n -> array_repeat(n.squared, int(least(n.n_points, {min_points})))))"
-    cores = found.withColumn("core_distance", F.expr(f"sqrt(get({each_point}, {min_points - 1}))"))
-    return stage(cores.drop("neighbours").filter("core_distance IS NOT NULL")), index.n_blocks
+    report = [*index.points.columns, F.expr(f"sqrt(get({each_point}, {min_points - 1}))").alias("core_distance")]
+    found = index.nearest(index.points, min_points, _limit(max_distance), reread=True, report=report)
+    return index.holding(found.filter("core_distance IS NOT NULL"))
 
 
 def _limit(max_distance: float) -> Column:
     return F.expr(squared_limit_sql(double_sql(max_distance)))
 
 
-def position_forest(cores: DataFrame, n_parts: int, max_distance: float, min_points: int) -> DataFrame:
+def _links(askers: pa.Table, block: pa.Table, who: np.ndarray, row: np.ndarray, squared: np.ndarray) -> pa.Table:
+    src, dst = (rows.select(["id", "core_distance", BLOCK]).take(at) for rows, at in ((askers, who), (block, row)))
+    weight = np.maximum.reduce([np.sqrt(squared), src["core_distance"].to_numpy(), dst["core_distance"].to_numpy()])
+    parts = {"src_part": src[BLOCK], "dst_part": dst[BLOCK]}
+    return pa.table({"src": src["id"], "dst": dst["id"], "weight": weight, **parts})
+
+
+def _link_at_home(k: int, block: pa.Table, onward: Callable) -> pa.Table:
+    """A minimum forest of the links within a block, and a row for each search that must visit another block."""
+    block = block.sort_by("id")
+    points = coordinates(block, XY)
+    search, links, ends, visits = BlockSearch(points), [], np.empty((2, 0), dtype=np.int64), []
+    for octant, metric in enumerate(UPPER_OCTANTS):
+        search.metric, bound = metric, block["_bound"].to_numpy().copy()
+        who, row, squared = search.nearest(points, k, bound, 1.0)
+        found, ends = pa.concat_tables([*links, _links(block, block, who, row, squared)]), np.hstack([ends, [who, row]])
+        order = np.argsort(found["weight"].to_numpy())
+        kept = order[grow_forest(*ends[:, order], np.zeros(block.num_rows, dtype=bool))[0]]
+        links, ends = [found.take(kept)], ends[:, kept]
+
+        who, visited = onward(points, bound, metric)
+        state = {"octant": np.full(len(who), octant), "_bound": bound[who], "_visit": visited}
+        visits.append(pa.table({name: block[name].take(who) for name in _CORE} | state))
+    return pa.concat_tables([*links, *visits], promote_options="default")
+
+
+def _link_visitors(k: int, visitors: pa.Table, block: pa.Table) -> pa.Table:
+    """The links of the visitors into a block, with their ``octant`` and ``squared`` length."""
+    block, visitors = block.sort_by("id"), visitors.drop_columns(BLOCK).append_column(BLOCK, visitors["_from"])
+    search, links = BlockSearch(coordinates(block, XY)), []
+    for octant, metric in enumerate(UPPER_OCTANTS):
+        search.metric, askers = metric, visitors.filter(visitors["octant"].to_numpy() == octant)
+        who, row, squared = search.nearest(coordinates(askers, XY), k, askers["_bound"].to_numpy().copy(), 1.0)
+        found = _links(askers, block, who, row, squared).append_column("octant", askers["octant"].take(who))
+        links.append(found.append_column("squared", pa.array(squared)))
+    return pa.concat_tables(links)
+
+
+def position_forest(cores: PointIndex, max_distance: float, min_points: int) -> DataFrame:
     """The mutual-reachability forest over ``core_positions``, from a fixed number of links per position.
 
     Take a link from p up to q. If ``min_points - 2`` positions in the same octant are no farther from p, the first
     of them is core at that distance and nearer to q, so the way through it is as good (the argument of Yao, 1982).
+    A link that is the heaviest on a cycle within its block is not needed either, and never leaves its task.
     """
-    views = cores.selectExpr("id", "core_distance", "part", _UPPER_OCTANTS)
-    payload = ["id", "core_distance", "part"]
-    index = PointIndex(views, ["along", "across"], payload=payload, by=["octant"], metric=first_octant)
-    found = index.nearest(index.points, max(min_points - 2, 1), _limit(max_distance))
-    links = found.select(*payload, F.explode("neighbours").alias("other")).selectExpr(
-        "id AS src",
-        "other.id AS dst",
-        "greatest(sqrt(other.squared), core_distance, other.core_distance) AS weight",
-        "part AS src_part",
-        "other.part AS dst_part",
-    )
-    return minimum_spanning_forest(links, n_parts)
+    k, typed = max(min_points - 2, 1), ["bigint(id) AS id", *(f"double({axis}) AS {axis}" for axis in XY)]
+    rows = cores.points.selectExpr(*typed, "core_distance", BLOCK)
+    cores = cores.holding(rows.withColumn("_bound", _limit(max_distance)))
+    found = cores.in_each_block(partial(_link_at_home, k), StructType.fromDDL(f"{_LINK}, {_VISIT}"))
+    found, seen = stage_observed(found, visits=F.count("_visit"))
+    links = found.filter("_visit IS NULL").select(StructType.fromDDL(_LINK).names)
+    if seen["visits"]:
+        visits = found.filter("_visit IS NOT NULL").drop(*links.columns).withColumnRenamed(BLOCK, "_from")
+        schema = StructType.fromDDL(f"{_LINK}, octant long, squared double")
+        across = cores.visit(visits, seen["visits"], _CORE, partial(_link_visitors, k), schema)
+        links = links.union(top_per_group(across, ["src", "octant"], ["squared", "dst"], k).select(links.columns))
+    return minimum_spanning_forest(links, cores.n_blocks)
 
 
 def density_spanning_forest(
@@ -123,7 +168,7 @@ def density_spanning_forest(
 
     A link weighs the most of its length and the distances at which its two ends become core.
     """
-    cores, n_parts = core_positions(points, max_distance, min_points, id_col)
-    copies = Lookup(cores.filter("n_points > 1"), XY).join(points.select(F.col(id_col).alias("id_b"), *XY))
+    cores = core_positions(points, max_distance, min_points, id_col)
+    copies = Lookup(cores.points.filter("n_points > 1"), XY).join(points.select(F.col(id_col).alias("id_b"), *XY))
     copies = copies.filter("id < id_b").selectExpr("id AS id_a", "id_b", "core_distance AS weight")
-    return position_forest(cores, n_parts, max_distance, min_points).unionByName(copies)
+    return position_forest(cores, max_distance, min_points).unionByName(copies)
