@@ -68,8 +68,9 @@ def _separations(cores: DataFrame) -> DataFrame:
     # One core per cluster searches without limit; what it finds limits the search of all the others.
     scouts = index.nearest(stage(top_per_group(cores, ["cluster_id"], ["id"], 1)))
     limits = Lookup(scouts.select("cluster_id", closest.alias("limit")).dropna(), ["cluster_id"])
-    found = index.nearest(stage(limits.join(cores)), limit=F.col("limit"))
-    return found.groupBy("cluster_id").agg(F.sqrt(F.min(closest)).alias("separation"))
+    index = index.holding(limits.join(index.points.drop("id")))
+    found = index.nearest(index.points, limit=F.col("limit"), report=["cluster_id", closest.alias("squared")])
+    return found.groupBy("cluster_id").agg(F.sqrt(F.min("squared")).alias("separation"))
 
 
 def density_validity(labels: DataFrame, eps: float, min_points: int = 4, *, id_col: str = "point_id") -> DataFrame:
