@@ -2,20 +2,25 @@
 
 A position is among the nearest neighbours of only a few others, a number that depends on ``k`` and the dimension
 alone. Once coincident points are collapsed, the joins along neighbour links therefore have no hot keys.
+Only the links that leave a block of the neighbour index are joined; the others are followed within its task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY, is_finite
-from pointshoal.operators.point_index import PointIndex
-from pointshoal.operators.relational import never_broadcast, union_all
+from pointshoal.kernels.arrays import coordinates, with_columns
+from pointshoal.kernels.metrics import euclidean
+from pointshoal.operators.point_index import BLOCK, PointIndex
+from pointshoal.operators.relational import group_into_tasks, union_all
 from pointshoal.operators.skew import Lookup
-from pointshoal.staging import stage_counted, stage_observed
+from pointshoal.staging import stage, stage_counted
 
 SCORES = ("k_distance", "density", "outlier_factor")
 
@@ -23,40 +28,69 @@ SCORES = ("k_distance", "density", "outlier_factor")
 _TIE_GROWTH = 8
 
 
-def _neighbourhoods(positions: DataFrame, k: int, coords: Sequence[str]) -> DataFrame:
-    """Each of more than ``k`` positions with its ``k_distance`` and all other positions within it, ``neighbours``."""
-    index = PointIndex(positions, coords, payload=["_position"])
-    asking, limit, wanted, settled = index.points, None, k + 2, []
+def _neighbourhoods(index: PointIndex, k: int, coords: Sequence[str]) -> DataFrame:
+    """Each of more than ``k`` positions with its block ``_part``, its ``_k_squared`` distance, all ``_others`` within
+    that, and those of them that lie ``_abroad``, in other blocks."""
+    asking, part, limit, wanted, settled = index.points, BLOCK, None, k + 2, []
+    # The position itself is among the nearest.
+    last = f"neighbours[{k}].squared"
     while True:
-        found = index.nearest(asking, wanted, limit)
-        found = found.withColumn("_others", F.expr("filter(neighbours, one -> one._position != _position)"))
-        found = found.withColumn("_k_squared", F.col("_others")[k - 1]["squared"]).select(
-            "_position",
-            *coords,
-            "_k_squared",
-            F.expr(f"size(neighbours) = {wanted} AND element_at(neighbours, -1).squared = _k_squared").alias("_tied"),
-            F.expr("filter(_others, one -> one.squared <= _k_squared)").alias("neighbours"),
-        )
-        found, seen = stage_observed(found, tied=F.count_if("_tied"))
+        report = {
+            "_part": part,
+            "_k_squared": last,
+            "_tied": f"size(neighbours) = {wanted} AND element_at(neighbours, -1).squared = {last}",
+            "_others": f"filter(neighbours, one -> one._position != _position AND one.squared <= {last})._position",
+            "_abroad": f"filter(neighbours, one -> one.{BLOCK} != {part} AND one.squared <= {last})._position",
+        }
+        report = ["_position", *coords, *(F.expr(value).alias(name) for name, value in report.items())]
+        found = index.nearest(asking, wanted, limit, reread=True, report=report)
         settled.append(found.filter("NOT _tied"))
-        if not seen["tied"]:
-            return union_all(settled).withColumn("k_distance", F.sqrt("_k_squared")).drop("_k_squared", "_tied")
-        asking = found.filter("_tied").select("_position", *coords, "_k_squared")
-        limit, wanted = F.col("_k_squared"), wanted * _TIE_GROWTH
+        asking, n_tied = stage_counted(found.filter("_tied").select("_position", *coords, "_part", "_k_squared"))
+        if not n_tied:
+            return union_all(settled).drop("_tied")
+        part, limit, wanted = "_part", F.col("_k_squared"), wanted * _TIE_GROWTH
+
+
+def _ratios(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+    return np.divide(above, below, out=np.full(len(below), np.nan), where=below > 0)
+
+
+def _means(owner: np.ndarray, values: np.ndarray, n_owners: int) -> np.ndarray:
+    """NaN stands for null: it is skipped, and is the mean of no values."""
+    known = ~np.isnan(values)
+    return _ratios(np.bincount(owner[known], values[known], n_owners), np.bincount(owner[known], minlength=n_owners))
+
+
+def _score_block(rows: pa.Table, coords: Sequence[str]) -> pa.Table:
+    """Score a block's own positions, given also those that lie one or two ``_hops`` along the links from them."""
+    own_first = np.argsort(rows["_hops"].to_numpy(), kind="stable")
+    ids, first = np.unique(rows["_position"].to_numpy()[own_first], return_index=True)
+    rows = rows.take(own_first[first])
+    points, others = coordinates(rows, coords), rows["_others"].combine_chunks()
+    src, dst = others.value_parent_indices().to_numpy(), np.searchsorted(ids, others.flatten().to_numpy())
+    k_distance, offset = np.sqrt(rows["_k_squared"].to_numpy()), points[:, dst] - points[:, src]
+    reach = np.maximum(np.sqrt(euclidean(offset, offset)), k_distance[dst])
+    density = _ratios(np.ones(len(ids)), _means(src, reach, len(ids)))
+    scores = k_distance, density, _ratios(_means(src, density[dst], len(ids)), density)
+    scores = {name: pa.array(values, mask=np.isnan(values)) for name, values in zip(SCORES, scores)}
+    return with_columns(rows, coords, scores).filter(rows["_hops"].to_numpy() == 0)
 
 
 def _position_scores(positions: DataFrame, k: int, coords: Sequence[str]) -> DataFrame:
-    found = _neighbourhoods(positions, k, coords)
-    links = found.select("_position", F.explode("neighbours").alias("one"))
-    links = links.select("_position", F.col("one._position").alias("_other"), F.sqrt("one.squared").alias("_distance"))
-
-    radii = Lookup(found.select(F.col("_position").alias("_other"), "k_distance"), ["_other"])
-    density = F.try_divide(F.lit(1.0), F.avg(F.greatest("_distance", "k_distance"))).alias("density")
-    densities = Lookup(radii.join_unsalted(links, "inner").groupBy("_position").agg(density), ["_position"])
-    around = densities.renamed(_position="_other").join_unsalted(links, "inner")
-    around = around.groupBy("_position").agg(F.avg("density").alias("_around"))
-    scored = densities.join_unsalted(found.join(never_broadcast(around), "_position"), "inner")
-    return scored.withColumn("outlier_factor", F.try_divide("_around", "density")).select(*coords, *SCORES)
+    index = PointIndex(positions, coords, payload=["_position", BLOCK])
+    found = _neighbourhoods(index, k, coords)
+
+    def fetched_for(asking: DataFrame, wanted: str, *columns: str) -> DataFrame:
+        requests = Lookup(asking.select("_part", F.explode(wanted).alias("_position")).distinct(), ["_position"])
+        return requests.join_unsalted(found.select("_position", *coords, "_k_squared", *columns), "inner")
+
+    near = stage(fetched_for(found, "_abroad", "_others"))
+    far = fetched_for(near, "_others").withColumn("_others", F.array().cast("array<long>"))
+    rings = enumerate([found.drop("_abroad"), near, far])
+    rows = union_all(ring.withColumn("_hops", F.lit(hops)) for hops, ring in rings)
+    schema = positions.select(*coords, *(F.lit(None).cast("double").alias(name) for name in SCORES)).schema
+    blocks = group_into_tasks(rows, F.col("_part"), index.n_blocks)
+    return blocks.applyInArrow(lambda block: _score_block(block, coords), schema)
 
 
 def local_outlier_factors(points: DataFrame, k: int = 4, coords: Sequence[str] = XY) -> DataFrame:

@@ -7,7 +7,7 @@ from pointshoal.operators.outliers import SCORES, local_outlier_factors
 from pointshoal.plans import neighbours
 from pointshoal.sources.tables import read_positions
 from tests import brute_force
-from tests.support import INF, NAN, point_frame, rows_of
+from tests.support import INF, NAN, counted_work, even_cloud, point_frame, rows_of
 
 
 def assert_scores(scored, points, k):
@@ -53,3 +53,12 @@ def test_too_few_positions_give_nulls(spark, points):
 def test_five_positions_are_enough(spark):
     points = [(0.0, 0.0), (1.0, 0.0), (0.0, 1.0), (1.0, 1.0), (9.0, 9.0)]
     assert_scores(local_outlier_factors(point_frame(spark, points)), points, 4)
+
+
+def test_links_within_a_block_are_not_shuffled_when_nothing_can_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with counted_work(spark, tmp_path / "log") as work:
+        assert local_outlier_factors(even_cloud(session, 20_000, 50), 12).dropna().count() == 20_000
+    assert work["shuffled"] < 12 * 20_000
