@@ -27,15 +27,15 @@ from pointshoal.staging import stage, stage_observed
 _BINS_PER_E_FOLD = 256
 
 
-def _with_gaps(positions: DataFrame, coords: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def _gaps(positions: DataFrame, coords: Sequence[str], kept: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     index = PointIndex(stage(positions), coords, by=by)
-    found = index.nearest(index.points, 2, reread=True)
-    return found.withColumn("distance", F.sqrt(F.get("neighbours", 1)["squared"]))
+    distance = F.sqrt(F.get("neighbours", 1)["squared"]).alias("distance")
+    return index.nearest(index.points, 2, reread=True, report=[*kept, distance])
 
 
 def position_gaps(points: DataFrame, coords: Sequence[str] = XY, *, by: Sequence[str] = ()) -> DataFrame:
     """For each distinct finite position of a group, its ``n_points`` and the ``distance`` to the nearest other."""
-    return _with_gaps(count_by_position(points, coords, by), coords, by).select(*by, "n_points", "distance")
+    return _gaps(count_by_position(points, coords, by), coords, [*by, "n_points"], by)
 
 
 def core_radii(
@@ -143,7 +143,7 @@ def suggest_eps_with_and_without_last(rows: DataFrame, columns: Sequence[str]) -
     # A further axis keeps the two sets out of each other's reach in one index.
     flat = distinct.groupBy(*columns[:-1]).agg(F.count("*").alias("n_points"))
     flat = flat.withColumns({columns[-1]: F.lit(0.0), "_way": F.lit(GROUP_SPACING)})
-    gaps = _with_gaps(whole.unionByName(flat), ["_way", *columns]).filter("n_points = 1")
+    gaps = _gaps(whole.unionByName(flat), ["_way", *columns], ["_way", "n_points"]).filter("n_points = 1")
     return curve_knee(gaps.withColumn("measured", F.expr("if(_way = 0, 'all', 'all_but_last')")), ["measured"])
 
 

@@ -6,7 +6,7 @@ import pytest
 from pointshoal.functions.geometry import squared_limit_sql
 from pointshoal.operators import tuning
 from pointshoal.operators.relational import small_frame
-from tests.support import point_frame, rows_of
+from tests.support import counted_work, even_cloud, point_frame, rows_of
 
 
 def test_knees_of_ordinary_flat_and_empty_curves(spark):
@@ -45,3 +45,10 @@ def test_squared_limit_is_the_last_square_within_the_radius(spark):
     radii = small_frame(spark, "radius double", zip([0.25, 1.0, *10 ** np.random.default_rng(7).uniform(-9, 9, 2000)]))
     for radius, limit in radii.selectExpr("radius", squared_limit_sql("radius")).collect():
         assert math.sqrt(limit) <= radius < math.sqrt(math.nextafter(limit, math.inf))
+
+
+def test_tuning_stores_one_distance_per_position_in_place_of_its_neighbours(spark, tmp_path):
+    with counted_work(spark, tmp_path / "log") as work:
+        assert tuning.position_gaps(even_cloud(spark, 100_000, 100)).filter("distance > 0").count() == 100_000
+    # Two copies of two coordinates and a distance are 40 bytes.
+    assert work["bytes_written"] < 50 * 100_000
